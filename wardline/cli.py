@@ -1,0 +1,235 @@
+"""The command line. Each job prints what it wrote as one line of JSON."""
+
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, Feed
+from wardline.incremental.views import VIEWS
+from wardline.jobs.daily import run_daily
+from wardline.jobs.publish import forward_to_kafka, publish_waiting
+from wardline.jobs.refresh import refresh_gold, refresh_silver
+from wardline.jobs.setup import create_bronze, import_bronze
+from wardline.queries.catalog import all_queries
+from wardline.session import build_session
+from wardline.sources.exports import read_exports
+from wardline.sources.extract import Extract
+from wardline.sources.messages import folder_messages, kafka_messages
+from wardline.sources.tables import Warehouse
+from wardline.streaming import live
+from wardline.streaming.ingest import ingest
+
+_VIEWS = {view.table.name: view for view in VIEWS}
+_DIMENSIONS = {
+    "patients": (live.follow_patients, ADMISSIONS),
+    "diagnoses": (live.follow_diagnoses, DIAGNOSES),
+    "bed_board": (live.follow_bed_board, BED_EVENTS),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wardline").setLevel(logging.INFO)
+    report = args.run(args)
+    if report is not None:
+        print(json.dumps(report))
+
+
+def _setup(args: Namespace) -> object:
+    """Create the namespace and the raw tables, and optionally import existing raw rows."""
+    warehouse = _warehouse(args)
+    if args.history:
+        return import_bronze(Extract(warehouse.spark, args.history), warehouse)
+    return [table.sql_name for table in create_bronze(warehouse)]
+
+
+def _publish(args: Namespace) -> object:
+    """Publish the export files that were not published before."""
+    warehouse = _warehouse(args)
+    feeds = [feed for feed in _feeds(args) if not args.feed or feed.name in args.feed]
+    files = read_exports(warehouse.spark, args.exports, streaming=True)
+    sent = publish_waiting(files, warehouse, feeds)
+    if args.to_kafka:
+        forward_to_kafka(warehouse, args.to_kafka)
+    return sent
+
+
+def _ingest(args: Namespace) -> object:
+    """Land messages in the raw tables, or in the rejects table."""
+    warehouse = _warehouse(args)
+    return ingest(_messages(warehouse.spark, args), warehouse, _feeds(args), args.every)
+
+
+def _silver(args: Namespace) -> object:
+    """Rebuild the dimensions and facts from the raw tables."""
+    warehouse = _warehouse(args)
+    return refresh_silver(_source(warehouse, args), warehouse, args.run_time)
+
+
+def _gold(args: Namespace) -> object:
+    """Rebuild the KPI tables from the stored facts."""
+    warehouse = _warehouse(args)
+    return refresh_gold(_source(warehouse, args), warehouse)
+
+
+def _daily(args: Namespace) -> object:
+    """Publish, ingest, and rebuild silver and gold."""
+    warehouse = _warehouse(args)
+    return run_daily(
+        warehouse,
+        read_exports(warehouse.spark, args.exports, streaming=True),
+        _messages(warehouse.spark, args),
+        args.run_time,
+        _feeds(args),
+        timedelta(seconds=args.retry_seconds),
+    )
+
+
+def _live_views(args: Namespace) -> None:
+    """Keep the live facts, and reports on them, current from the raw tables."""
+    warehouse = _warehouse(args)
+    streams = {feed: _bronze_stream(warehouse, feed, args) for feed in (ADMISSIONS, BED_EVENTS)}
+    live.follow_facts(streams, warehouse, [_VIEWS[name] for name in args.view or _VIEWS], args.every)
+
+
+def _live_dimension(args: Namespace) -> None:
+    """Keep a dimension or the bed board current from its raw table."""
+    warehouse = _warehouse(args)
+    follow, feed = _DIMENSIONS[args.dimension]
+    follow(_bronze_stream(warehouse, feed, args), warehouse, args.every)
+
+
+def _hot_keys(args: Namespace) -> None:
+    """Keep the list of keys that flood a topic current from the messages."""
+    warehouse = _warehouse(args)
+    live.follow_hot_keys(_messages(warehouse.spark, args), warehouse, _feeds(args), args.every)
+
+
+def _query(args: Namespace) -> None:
+    """Run a ready-made query, and show or store its result."""
+    result = all_queries()[args.name](build_session(), args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+def _queries(args: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name:30}{query.__doc__.splitlines()[0]}")
+
+
+def _warehouse(args: Namespace) -> Warehouse:
+    return Warehouse(build_session(), args.warehouse, args.namespace)
+
+
+def _source(warehouse: Warehouse, args: Namespace) -> Extract:
+    return Extract(warehouse.spark, args.source or warehouse.root)
+
+
+def _bronze_stream(warehouse: Warehouse, feed: Feed, args: Namespace) -> DataFrame:
+    return _source(warehouse, args).stream(feed.bronze, args.batch_bytes)
+
+
+def _feeds(args: Namespace) -> list[Feed]:
+    return [replace(feed, topic=getattr(args, f"{feed.name}_topic")) for feed in FEEDS]
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    if args.kafka:
+        return kafka_messages(spark, args.kafka, _feeds(args))
+    return folder_messages(spark, args.messages, args.batch_bytes) if args.messages else None
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def _warehouse_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="root folder of the tables to write")
+    parser.add_argument("--namespace", default="hospital", help="catalog namespace of the tables")
+
+
+def _source_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", help="folder of the tables to read; by default the warehouse")
+
+
+def _exports_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--exports", required=True, help="folder of <feed>*.json files")
+
+
+def _run_time_option(parser: ArgumentParser) -> None:
+    now = datetime.now(timezone.utc)
+    parser.add_argument("--run-time", type=_instant, default=now, help="ISO time; by default now")
+
+
+def _topic_options(parser: ArgumentParser) -> None:
+    for feed in FEEDS:
+        parser.add_argument(f"--{feed.name.replace('_', '-')}-topic", default=feed.topic)
+
+
+def _batch_size_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--batch-bytes", type=int, help="most file bytes to read per micro-batch")
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", help="such as '10 seconds': run until stopped, not until drained")
+    _batch_size_option(parser)
+
+
+def _message_options(parser: ArgumentParser, required: bool = True) -> None:
+    source = parser.add_mutually_exclusive_group(required=required)
+    source.add_argument("--messages", help="folder of message files")
+    source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    _topic_options(parser)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wardline", description="Hospital operations analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, *option_groups: Callable) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(subparser)
+        return subparser
+
+    setup = command("setup", _setup, _warehouse_options)
+    setup.add_argument("--history", help="folder of bronze tables to import")
+
+    publish = command("publish", _publish, _warehouse_options, _exports_option, _topic_options)
+    publish.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS])
+    publish.add_argument("--to-kafka", metavar="SERVERS", help="also send the messages to Kafka")
+
+    command("ingest", _ingest, _warehouse_options, _message_options, _stream_options)
+    command("silver", _silver, _warehouse_options, _source_option, _run_time_option)
+    command("gold", _gold, _warehouse_options, _source_option)
+
+    daily = command(
+        "daily", _daily, _warehouse_options, _exports_option, _run_time_option, _batch_size_option
+    )
+    _message_options(daily, required=False)
+    daily.add_argument("--retry-seconds", type=float, default=300, help="wait before the one retry")
+
+    following = (_warehouse_options, _source_option, _stream_options)
+    views = command("live-views", _live_views, *following)
+    views.add_argument("--view", action="append", choices=_VIEWS, help="by default all of them")
+    dimension = command("live-dimension", _live_dimension, *following)
+    dimension.add_argument("dimension", choices=_DIMENSIONS)
+    command("hot-keys", _hot_keys, _warehouse_options, _message_options, _stream_options)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--data", required=True, help="folder of input tables, or a warehouse")
+    query.add_argument("--output", help="new folder for the result; by default a preview is shown")
+    command("queries", _queries)
+    return parser

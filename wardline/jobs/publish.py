@@ -13,6 +13,7 @@ from wardline.plans import event_files
 from wardline.schemas import FEED_MESSAGES, table_spec
 from wardline.session import run_together
 from wardline.sources.loads import Load
+from wardline.sources.messages import send_to_kafka
 from wardline.sources.tables import Warehouse
 from wardline.streaming.runner import run_stream
 
@@ -78,3 +79,12 @@ def publish_waiting(
     warehouse.table(PUBLISHED_MESSAGES).create()
     warehouse.table(SKIPPED_FILES).create()
     return run_together(warehouse.spark, {feed.topic: partial(drain, feed) for feed in feeds})
+
+
+def forward_to_kafka(warehouse: Warehouse, servers: str) -> None:
+    """Send the published messages that were not sent before to their topics, at least once."""
+
+    def handle(messages: DataFrame, load: Load) -> None:
+        send_to_kafka(messages, servers)
+
+    run_stream(warehouse.table(PUBLISHED_MESSAGES).stream(), warehouse, "forward_to_kafka", handle)

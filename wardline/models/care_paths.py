@@ -1,19 +1,21 @@
 """Typical care paths, found by clustering patients' sequences of wards and diagnoses."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.feeds import OCCUPIED
 from wardline.functions.measures import all_present, constant
-from wardline.models.clustering import fit_kmeans
+from wardline.models.clustering import cluster_rows
 from wardline.models.training import SCORE_DECIMALS
 from wardline.operators.joins import stack
 from wardline.operators.timeline import annotate, previous
 from wardline.sources.scratch import stage
 
-_TYPICAL_MOVES = 3
+_RARE = "(rare)"
+_TYPICAL_TERMS = 4
 
 
 def cluster_patients(
@@ -21,50 +23,55 @@ def cluster_patients(
     bed_events: DataFrame,
     records: DataFrame,
     clusters: int = 8,
-    vocabulary_size: int = 256,
+    vocabulary_size: int = 1024,
 ) -> DataFrame:
     """Assign every patient with a dated ward or diagnosis to a cluster of similar paths.
 
     A path is the wards and diagnosis categories that a patient went through, in order and without
-    immediate repeats. It is described by its stops and its moves (two stops in a row), weighted by
-    TF-IDF. The ``vocabulary_size`` most widespread of these each have a dimension, and all others
-    share one more. The unit-length vectors are clustered by k-means.
+    immediate repeats. Its *terms* are its stops and its moves (two stops in a row). Each of the
+    ``vocabulary_size`` most frequent terms is a dimension, and all others share one more, so a path
+    of any length has a vector of bounded size. The unit-length vectors are clustered by k-means.
+    Rare terms get no extra weight, because the aim is what is typical.
 
     Returns:
         Per ``patient_id``: ``path_length``, ``cluster``, the cosine ``similarity`` to its centre,
-        and ``typical_path``, the stops and moves that weigh most in that centre.
+        and ``typical_path``, the terms that weigh most in that centre.
     """
     terms = stage(_path_terms(_stops(stays, bed_events, records)))
-    patient_count = terms.select("patient_id").distinct().count()
-    widespread = terms.groupBy("term").count().orderBy(F.desc("count"), "term")
-    vocabulary = widespread.limit(vocabulary_size).collect()
-    paths = stage(_path_vectors(terms, vocabulary, patient_count))
-    if patient_count == 0:
-        return paths.selectExpr(
-            "patient_id", "path_length", "0 AS cluster", "0D AS similarity", "'' AS typical_path"
+    frequent = terms.groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocabulary_size)
+    vocabulary = [term for term, _ in frequent.collect() if term != _RARE] + [_RARE]
+    dimension_of = constant({term: n for n, term in enumerate(vocabulary)}, "map<string, int>")
+
+    listed = F.when(F.map_contains_key(dimension_of, F.col("term")), F.col("term")).otherwise(_RARE)
+    paths = stage(
+        terms.groupBy("patient_id").agg(
+            F.count_if("is_stop").alias("path_length"),
+            F.sort_array(F.collect_set(listed)).alias("terms"),
         )
+    )
+    vectorizer = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(vocabulary, "terms", "held"),
+            Normalizer(inputCol="held", outputCol="features"),
+        ]
+    )
+    assigned, centres = cluster_rows(paths, ["terms"], vectorizer.transform, clusters)
 
-    dimensions = F.sequence(F.lit(0), F.lit(len(vocabulary)))
-    dense = F.transform(dimensions, lambda n: F.coalesce(F.try_element_at("weights", n), F.lit(0.0)))
-    points = paths.withColumn("features", array_to_vector(dense))
-    learner = KMeans(k=clusters, predictionCol="cluster", tol=0.01)
-    model = fit_kmeans(points, patient_count, ["patient_id"], learner, restarts=2)
-
-    centres = model.clusterCenters()
-    directions = [(centre / (centre @ centre) ** 0.5).tolist() for centre in centres]
-    direction = constant(directions, "array<array<double>>")[F.col("cluster")]
-    similarity = _sum(F.transform_values("weights", lambda n, weight: weight * direction[n]))
-    names = [row["term"] for row in vocabulary] + ["(rare moves)"]
-    descriptions = [
-        "; ".join(names[n] for n in (-centre.round(9)).argsort(kind="stable")[:_TYPICAL_MOVES])
-        for centre in centres
-    ]
-    return model.transform(points).select(
+    cluster = F.col("cluster")
+    directions = [(centre / np.linalg.norm(centre)).tolist() for centre in centres]
+    direction = constant(directions, "array<array<double>>")[cluster]
+
+    def add_weight(total: Column, term: Column) -> Column:
+        return total + direction[dimension_of[term]]
+
+    similarity = F.aggregate("terms", F.lit(0.0), add_weight) / F.sqrt(F.size("terms"))
+    descriptions = [_describe(centre, vocabulary) for centre in centres]
+    return assigned.select(
         "patient_id",
         "path_length",
-        "cluster",
+        cluster,
         F.round(similarity, SCORE_DECIMALS).alias("similarity"),
-        F.lit(descriptions)[F.col("cluster")].alias("typical_path"),
+        constant(descriptions, "array<string>")[cluster].alias("typical_path"),
     )
 
 
@@ -84,39 +91,17 @@ def _stops(stays: DataFrame, bed_events: DataFrame, records: DataFrame) -> DataF
 
 
 def _path_terms(stops: DataFrame) -> DataFrame:
-    """How many ``times`` each stop and each move occurs in each patient's path."""
+    """One row per stop and per move in each patient's path."""
     order = [F.col("time"), F.col("stop"), F.col("event_id")]
     path = annotate(stops, ["patient_id"], order, before=previous("stop"))
     terms = F.array_compact(F.array("stop", F.concat("before", F.lit(" > "), "stop")))
     return (
         path.where(~F.col("stop").eqNullSafe(F.col("before")))
-        .select("patient_id", F.posexplode(terms).alias("is_move", "term"))
-        .groupBy("patient_id", "term")
-        .agg(F.count("*").alias("times"), F.count_if(F.col("is_move") == 0).alias("stops"))
-    )
-
-
-def _path_vectors(terms: DataFrame, vocabulary: list, patient_count: int) -> DataFrame:
-    """Per patient, ``weights``: a map from dimension to weight, of unit length.
-
-    It has at most one entry per dimension, however long the path is.
-    """
-    dimension_of = {row["term"]: n for n, row in enumerate(vocabulary)}
-    dimension = F.try_element_at(constant(dimension_of, "map<string, int>"), F.col("term"))
-    holders = [row["count"] for row in vocabulary] + [patient_count]
-    rarity = F.log1p(patient_count / constant(holders, "array<bigint>")[F.col("dimension")])
-    entries = F.sort_array(F.collect_list(F.struct("dimension", "weight")))
-    length = F.sqrt(_sum(F.transform_values("weights", lambda _, weight: weight * weight)))
-    return (
-        terms.groupBy("patient_id", F.coalesce(dimension, F.lit(len(vocabulary))).alias("dimension"))
-        .agg(F.sum("times").alias("times"), F.sum("stops").alias("stops"))
-        .withColumn("weight", F.log1p("times") * rarity)
-        .groupBy("patient_id")
-        .agg(F.sum("stops").alias("path_length"), F.map_from_entries(entries).alias("weights"))
-        .withColumn("length", length)
-        .withColumn("weights", F.transform_values("weights", lambda _, w: w / F.col("length")))
+        .select("patient_id", F.posexplode(terms).alias("index", "term"))
+        .selectExpr("patient_id", "term", "index = 0 AS is_stop")
     )
 
 
-def _sum(weights: Column) -> Column:
-    return F.aggregate(F.map_values(weights), F.lit(0.0), lambda total, weight: total + weight)
+def _describe(centre: np.ndarray, vocabulary: list[str]) -> str:
+    heaviest = np.argsort(-centre.round(9), kind="stable")[:_TYPICAL_TERMS]
+    return "; ".join(vocabulary[n] for n in heaviest if centre[n] > 0)

@@ -1,35 +1,61 @@
 """Repeatable k-means."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardline.session import run_together
+from wardline.sources.scratch import stage_counted
 
-_POINTS_PER_PARTITION = 100_000
+_POINTS_PER_PARTITION = 50_000
+_RESTARTS = 3
 
 
-def fit_kmeans(
-    points: DataFrame, point_count: int, identity: list[str], learner: KMeans, restarts: int
-) -> KMeansModel:
-    """Fit ``learner`` from several starts; keep the tightest fit among those using most clusters.
+def cluster_rows(
+    rows: DataFrame,
+    traits: Sequence[str],
+    add_features: Callable[[DataFrame], DataFrame],
+    clusters: int,
+) -> tuple[DataFrame, list[np.ndarray]]:
+    """Add ``cluster`` to stored or staged ``rows``, and return the centres as well.
 
-    MLlib draws its starting centres partition by partition. Laying the points out by their
-    ``identity`` columns and their number alone makes the draw independent of the cluster and of
-    how the input was stored.
-    """
-    partitions = point_count // _POINTS_PER_PARTITION + 1
-    laid_out = points.repartition(partitions, *identity).sortWithinPartitions(*identity).persist()
+    Rows with equal ``traits`` are fitted as one weighted point, which shrinks the work and keeps a
+    very common point from being drawn as several centres.
 
-    def attempt(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-        model = learner.copy().setSeed(seed).fit(laid_out)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        return (-used, float(f"{model.summary.trainingCost:.9g}")), model
+    Args:
+        add_features: Adds the vector column ``features``, computed from ``traits`` alone.
+    """
+    points, point_count = stage_counted(rows.groupBy(*traits).count())
+    if point_count < 2:
+        centres = [point.features.toArray() for point in add_features(points).collect()]
+        return rows.withColumn("cluster", F.lit(0)), centres
 
+    # MLlib draws its starting centres partition by partition. This layout depends on the points
+    # alone, so the draw is the same on any cluster and however the input was stored.
+    partitions = point_count // _POINTS_PER_PARTITION + 1
+    laid_out = points.repartition(partitions, *traits).sortWithinPartitions(*traits)
+    training = add_features(laid_out).persist()
     try:
-        fits = run_together(points.sparkSession, {n: partial(attempt, n) for n in range(restarts)})
+        attempts = {seed: partial(_fit, training, clusters, seed) for seed in range(_RESTARTS)}
+        best = min(run_together(rows.sparkSession, attempts).values(), key=_shortfall)
     finally:
-        laid_out.unpersist()
-    _, best = min(fits.values(), key=lambda fit: fit[0])
-    return best
+        training.unpersist()
+    assigned = best.transform(add_features(rows)).select(*rows.columns, "cluster")
+    return assigned, best.clusterCenters()
+
+
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    learner = KMeans(
+        k=clusters, initSteps=clusters, tol=0.01, seed=seed, weightCol="count", predictionCol="cluster"
+    )
+    return learner.fit(points)
+
+
+def _shortfall(model: KMeansModel) -> tuple[int, float]:
+    """Orders fits by how many clusters they use, then by their squared error."""
+    used = sum(size > 0 for size in model.summary.clusterSizes)
+    return -used, float(f"{model.summary.trainingCost:.9g}")

@@ -1,13 +1,12 @@
 """Patient segments by how often, how long and how urgently patients use the hospital."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.measures import all_present, plausible_stay_hours
 from wardline.functions.times import whole_seconds_between
-from wardline.models.clustering import fit_kmeans
+from wardline.models.clustering import cluster_rows
 from wardline.sources.scratch import stage_observed
 
 _USAGE = ["stays", "avg_los_hours", "er_share"]
@@ -30,22 +29,12 @@ def segment_patients(stays: DataFrame, segments: int = 5) -> DataFrame:
         )
     )
     axes = [F.log1p("stays"), F.log1p("avg_los_hours"), F.col("er_share")]
-    usage, totals = stage_observed(
-        usage,
-        patients=F.count("*"),
-        **{name: F.round(F.stddev_pop(axis), 9) for name, axis in zip(_USAGE, axes)},
+    usage, spreads = stage_observed(
+        usage, **{name: F.round(F.stddev_pop(axis), 9) for name, axis in zip(_USAGE, axes)}
     )
-    if totals["patients"] == 0:
-        return usage.withColumn("segment", F.lit(0))
-
-    def scaled(name: str, axis: Column) -> Column:
-        return axis / totals[name] if totals[name] else F.lit(0.0)
-
-    features = array_to_vector(F.array(*map(scaled, _USAGE, axes)))
-    # Training on distinct points keeps a very common one from being drawn as several centres.
-    points = usage.groupBy(*_USAGE).count().withColumn("features", features)
-    learner = KMeans(
-        k=segments, weightCol="count", predictionCol="segment", initSteps=segments, tol=0.01
+    scaled = (axis / (spreads[name] or 1) for name, axis in zip(_USAGE, axes))
+    features = array_to_vector(F.array(*scaled))
+    segmented, _ = cluster_rows(
+        usage, _USAGE, lambda rows: rows.withColumn("features", features), segments
     )
-    model = fit_kmeans(points, totals["patients"], _USAGE, learner, restarts=3)
-    return model.transform(usage.withColumn("features", features)).drop("features")
+    return segmented.withColumnRenamed("cluster", "segment")

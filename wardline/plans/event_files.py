@@ -50,9 +50,15 @@ def typed_records(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def inspect(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The files of ``feeds`` with their ``verdict``, and the ids and keys of their ``records``."""
+    """The files of ``feeds`` with their ``verdict``, and the ids and keys of their ``records``.
+
+    A file that belongs to no feed at all is kept, as an ``unknown_feed``, so that it is reported.
+    """
     ids = dict.fromkeys(["event_id", *(feed.key for feed in feeds)], "string")
-    return _parse(files.where(F.col("feed").isin([feed.name for feed in feeds])), ids)
+    is_wanted = F.col("feed").isin([feed.name for feed in feeds])
+    is_known = F.col("feed").isin([feed.name for feed in FEEDS])
+    verdict = F.when(is_wanted, F.col("verdict")).otherwise("unknown_feed")
+    return _parse(files.where(is_wanted | ~is_known), ids).withColumn("verdict", verdict)
 
 
 def messages(inspected: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.sources.folders import Folder
 
 
+def checked_load_id(load_id: str) -> str:
+    """``load_id``, if it is safe as part of a folder name."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", load_id):
+        raise ValueError(f"load id {load_id!r} must be letters, digits, '-' and '_'")
+    return load_id
+
+
 @dataclass(frozen=True)
 class Load:
     """Names one batch of input and remembers the results of its steps.
@@ -27,8 +34,7 @@ class Load:
     journal: str
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", self.load_id):
-            raise ValueError(f"load id {self.load_id!r} must be letters, digits, '-' and '_'")
+        checked_load_id(self.load_id)
 
     def has_done(self, step: str) -> bool:
         return self._marker(step).exists()

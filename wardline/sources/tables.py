@@ -11,7 +11,7 @@ from wardline.operators.joins import join_null_safe
 from wardline.schemas import TableSpec
 from wardline.session import configure
 from wardline.sources.folders import Folder
-from wardline.sources.loads import Load
+from wardline.sources.loads import Load, checked_load_id
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ class Table:
 
     def of_load(self, load_id: str) -> "Table":
         """The part of the table that :meth:`append_once` writes for ``load_id``."""
-        return Table(self.spark, self.spec, f"{self.path}/load={load_id}")
+        return Table(self.spark, self.spec, f"{self.path}/load={checked_load_id(load_id)}")
 
     def append_once(self, rows: DataFrame, load_id: str) -> int:
         """Add the rows of one load to an undivided table. Repeating the load adds nothing.
