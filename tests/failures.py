@@ -13,7 +13,7 @@ class Interrupted(Exception):
 
 @contextmanager
 def failing_after_writes(count: int):
-    """Raise :class:`Interrupted` right after the ``count``-th Parquet write, and at any later one."""
+    """Raise :class:`Interrupted` right after the ``count``-th Parquet write, and from then on."""
     write, lock, done = DataFrameWriter.parquet, threading.Lock(), []
 
     def write_then_fail(writer, path, **options):

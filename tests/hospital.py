@@ -163,5 +163,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for value in ("{}", '{"age": 4.5}', '{"patient_id": 12}', "{'a': 1}", "[1]", " \n", None):
             messages.append(message(len(messages), feed.topic, value, load=4800))
     messages += [message(-1, None, "{}"), message(-2, "Hospital.Admissions", "{}")]
-    codes = [{"diagnosis_code": code, "diagnosis_desc": f"About {code}"} for code in events.CODES[:5]]
+    listed = events.CODES[:5]
+    codes = [{"diagnosis_code": code, "diagnosis_desc": f"About {code}"} for code in listed]
     return {**tables, "feed_messages": messages, "event_files": files, "diagnosis_codes": codes}

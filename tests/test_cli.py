@@ -2,7 +2,14 @@
 
 import json
 
+import pytest
+
+from tests.comparing import assert_same_rows, duckdb_over
 from wardline.cli import main
+from wardline.feeds import FEEDS
+from wardline.queries.statements import statement
+from wardline.sources.database import Database
+from wardline.sources.extract import Extract
 
 
 def test_from_setup_to_a_report(spark, tmp_path, awkward_dir, capsys):
@@ -34,6 +41,42 @@ def test_from_setup_to_a_report(spark, tmp_path, awkward_dir, capsys):
     assert written.count() == report["gold"]["kpi_er_wait_times"]
 
 
+def test_reconciliation_fails_once_a_raw_row_has_missed_the_refresh(spark, tmp_path, awkward_dir):
+    def run(command, *arguments):
+        main([command, "--warehouse", str(tmp_path), "--namespace", "annex", *arguments])
+
+    run("ingest", "--messages", f"{awkward_dir}/feed_messages.parquet")
+    for command in ("silver", "gold", "reconcile"):
+        run(command)
+    spark.sql("INSERT INTO annex.bronze_bed_events (event_id) VALUES ('new')")
+    with pytest.raises(SystemExit, match="fact_bed_utilization: rows"):
+        run("reconcile")
+
+
+def test_layers_can_be_rebuilt_inside_an_existing_database(spark, awkward_dir):
+    spark.sql("CREATE DATABASE existing")
+    database = Database(spark, "existing", "orc")
+    for feed in FEEDS:
+        database.table(feed.bronze).replace(Extract(spark, awkward_dir).read(feed.bronze))
+    for command in ("silver", "gold", "gold"):
+        main([command, "--database", "existing", "--format", "orc"])
+
+    stored = spark.table("existing.kpi_readmission_risk")
+    expected = duckdb_over(awkward_dir).sql(statement("kpi_readmission_risk")).fetchall()
+    assert_same_rows(stored, expected)
+    assert all(file.endswith(".orc") for file in stored.inputFiles())
+
+
+def test_a_query_takes_its_options_from_the_command_line(spark, tmp_path, awkward_dir):
+    query = ["query", "bed_occupancy_by_time", "--data", awkward_dir]
+    main([*query, "--set", "cutoff=2025-01-03", "--output", str(tmp_path / "report")])
+    days = spark.read.parquet(str(tmp_path / "report")).select("report_date").distinct()
+    assert days.count() == 2
+    for mistake, complaint in [("cut=2025-01-03", "takes cutoff"), ("cutoff=soon", "soon")]:
+        with pytest.raises(SystemExit, match=complaint):
+            main([*query, "--set", mistake])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     lines = capsys.readouterr().out.splitlines()

@@ -118,10 +118,9 @@ def test_the_diagnosis_dimension_compares_first_with_latest(spark):
         ("d0", None, "S72.0", "2024-01-01", 9),
     ]
     dimension = silver.dim_diagnoses(frame(spark, DIAGNOSES.bronze, [diagnosis(*c) for c in cases]))
+    codes = ["original_diagnosis_code", "current_diagnosis_code"]
     assert_same_rows(
-        dimension.select(
-            "patient_id", "original_diagnosis_code", "current_diagnosis_code", "diagnosis_was_revised"
-        ),
+        dimension.select("patient_id", *codes, "diagnosis_was_revised"),
         [
             ("P1", "I21.0", "J18.9", True),
             ("P2", "E11.9", "E11.9", False),
@@ -151,4 +150,4 @@ def test_order_partitioning_and_exact_repeats_change_nothing(
 ):
     redelivered = frame(spark, ADMISSIONS.bronze, shuffled + repeats).repartition(partitions)
     assert_same_rows(silver.fact_admissions(redelivered), stays)
-    assert_same_rows(silver.dim_patients(redelivered, START), silver.dim_patients(admissions, START))
+    assert_same_rows(*(silver.dim_patients(rows, START) for rows in (redelivered, admissions)))

@@ -94,4 +94,5 @@ def test_json_types_have_their_json_names(spark):
         "[]": "array",
         "null": "null",
     }
-    assert evaluate(spark, expected, strict_json.json_type(F.parse_json("text"))) == expected
+    json_type = strict_json.json_type(F.schema_of_variant(F.parse_json("text")))
+    assert evaluate(spark, expected, json_type) == expected

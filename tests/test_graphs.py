@@ -81,7 +81,9 @@ def within_one_edit(a: str, b: str) -> bool:
 def test_one_edit_links_connect_the_same_groups_as_all_pairs(spark):
     chooser = random.Random(3)
     texts = ["".join(letters) for size in (3, 4, 5) for letters in product("aé😀", repeat=size)]
-    distinct = {(chooser.choice(texts), chooser.choice("FM"), chooser.randrange(12)) for _ in range(400)}
+    distinct = {
+        (chooser.choice(texts), chooser.choice("FM"), chooser.randrange(12)) for _ in range(400)
+    }
     long_text = "".join(chooser.choice("abc") for _ in range(700))
     distinct |= {(long_text, "F", 1), (long_text[:-1], "F", 2), ("xy" + long_text, "F", 1)}
     profiles = [(node, *profile) for node, profile in enumerate(sorted(distinct))]

@@ -83,8 +83,8 @@ def test_a_batch_repeated_after_a_failure_lands_once(spark, warehouse, tmp_path,
 
 def test_ingestion_can_run_until_it_is_stopped(spark, warehouse, tmp_path):
     add_file(tmp_path / "log", FEED_MESSAGES, [message(1, ADMISSIONS.topic, "{}")])
-    arguments = (folder_messages(spark, str(tmp_path / "log")), warehouse, FEEDS, "100 milliseconds")
-    job = threading.Thread(target=ingest, args=arguments)
+    messages = folder_messages(spark, str(tmp_path / "log"))
+    job = threading.Thread(target=ingest, args=(messages, warehouse, FEEDS, "100 milliseconds"))
     job.start()
     while job.is_alive() and not spark.streams.active:
         time.sleep(0.05)
@@ -103,7 +103,8 @@ def test_ingestion_can_run_until_it_is_stopped(spark, warehouse, tmp_path):
 
 
 def test_kafka_records_round_trip(spark):
-    messages = frame(spark, FEED_MESSAGES, [message(1, "t", '{"é": 1}', "k"), message(2, "t", None)])
+    sent = [message(1, "t", '{"é": 1}', "k"), message(2, "t", None)]
+    messages = frame(spark, FEED_MESSAGES, sent)
     on_broker = to_kafka_records(messages).selectExpr(
         "topic",
         "CAST(key AS binary) AS key",

@@ -2,6 +2,7 @@
 
 import random
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -25,7 +26,10 @@ STATEMENTS = {
     views.BED_ASSIGNMENTS.table: "live_bed_assignment",
     views.BED_BURSTS.table: "live_bed_bursts",
     views.OVERDUE_CLEANINGS.table: "live_cleaning_overdue",
+    kpis.BED_KPI_BY_DAY: "kpi_bed_utilization",
+    kpis.LIVE_READMISSION_KPI: "kpi_readmission_risk",
 }
+REPORTS = (*views.VIEWS, *kpis.REPORTS)
 
 
 def shuffled_batches(rows: list, seed: int) -> list[list]:
@@ -57,9 +61,10 @@ def test_all_views_survive_any_order_and_a_failure_in_every_batch(
     feeds = (ADMISSIONS, BED_EVENTS)
     batches = zip(*(shuffled_batches(awkward[feed.bronze.name], seed) for feed in feeds))
     for rows, writes in zip(batches, failures):
-        with failing_after_writes(writes), pytest.raises(StreamingQueryException, match="Interrupt"):
-            follow(warehouse, views.VIEWS, dict(zip(feeds, rows)))
-        resume(warehouse, views.VIEWS, feeds)
+        interruption = pytest.raises(StreamingQueryException, match="Interrupt")
+        with failing_after_writes(writes), interruption:
+            follow(warehouse, REPORTS, dict(zip(feeds, rows)))
+        resume(warehouse, REPORTS, feeds)
 
     for spec, name in STATEMENTS.items():
         assert_equals_statement(warehouse.read(spec), awkward_dir, name)
@@ -103,6 +108,12 @@ def test_a_silent_bed_raises_an_alert_that_late_events_change_and_withdraw(wareh
     assert deliver("e", "B1", "AVAILABLE", "2025-01-01T02:00:00", load=1501) == []
 
 
+def test_an_event_ahead_of_the_clock_makes_a_cleaning_overdue_that_was_not_yet_due(warehouse):
+    for event in (("c", "B1", "CLEANING", at(-30)), ("d", "B1", "AVAILABLE", at(600))):
+        follow(warehouse, [views.OVERDUE_CLEANINGS], {BED_EVENTS: [bed_event(*event)]})
+    assert shown(warehouse, views.OVERDUE_CLEANINGS, "event_id") == [("c",)]
+
+
 def test_either_side_of_an_assignment_can_arrive_first(warehouse):
     def deliver(admissions, bed_events):
         follow(warehouse, [views.BED_ASSIGNMENTS], {ADMISSIONS: admissions, BED_EVENTS: bed_events})
@@ -136,6 +147,27 @@ def test_a_view_added_later_starts_from_all_stored_facts(warehouse):
     assert len(shown(warehouse, views.ER_WAIT_TIMES, "report_date")) == 2
 
 
+def test_a_view_whose_first_write_failed_still_starts_from_all_stored_facts(warehouse):
+    def leave_a_folder_and_fail(batch, stays):
+        warehouse.table(views.ER_WAIT_TIMES.table).create()
+        raise Interrupted
+
+    follow(warehouse, [], {ADMISSIONS: [admission("s1", "P1", "2025-01-01", ward="Emergency")]})
+    later = {ADMISSIONS: [admission("s2", "P2", "2025-03-01", ward="Emergency")]}
+    with pytest.raises(StreamingQueryException):
+        follow(warehouse, [replace(views.ER_WAIT_TIMES, compute=leave_a_folder_and_fail)], later)
+    resume(warehouse, [views.ER_WAIT_TIMES], later)
+    assert len(shown(warehouse, views.ER_WAIT_TIMES, "report_date")) == 2
+
+
+def test_a_second_job_cannot_add_to_the_same_facts(spark, warehouse):
+    stays = [admission("s1", "P1", "2025-01-01")]
+    follow(warehouse, [], {ADMISSIONS: stays})
+    with pytest.raises(RuntimeError, match="kept by the job"):
+        load = warehouse.load("nightly", "monday")
+        facts.add_new_stays(frame(spark, ADMISSIONS.bronze, stays), warehouse, load)
+
+
 def test_a_view_without_its_stream_is_refused(warehouse):
     with pytest.raises(ValueError, match="bed_events"):
         follow(warehouse, [views.BED_ASSIGNMENTS], {ADMISSIONS: []})

@@ -29,7 +29,8 @@ def stays(spark, samples):
 def test_readmission_risk_ranks_and_is_calibrated_on_the_test_period(spark, large):
     test = models.readmission_risk_model(spark, large).where("data_split = 'test'").toPandas()
     returns, others = test.readmitted.sum(), (~test.readmitted).sum()
-    area = (test.risk.rank()[test.readmitted].sum() - returns * (returns + 1) / 2) / returns / others
+    rank_sum = test.risk.rank()[test.readmitted].sum()
+    area = (rank_sum - returns * (returns + 1) / 2) / returns / others
     assert len(test) >= 2000
     assert area >= 0.66
     assert test.risk.mean() == pytest.approx(test.readmitted.mean(), abs=0.05)
@@ -81,7 +82,8 @@ def test_the_forecast_beats_the_mean(spark, large):
 
 def test_the_forecast_ignores_the_days_it_is_about(stays):
     def forecasts(rows):
-        return forecast.backtest(rows, date(2025, 1, 1), date(2025, 5, 31)).drop("actual_admissions")
+        tested = forecast.backtest(rows, date(2025, 1, 1), date(2025, 5, 31))
+        return tested.drop("actual_admissions")
 
     assert_same_rows(forecasts(stays.where(F.col("admit_ts") < utc(2025, 6, 1))), forecasts(stays))
 

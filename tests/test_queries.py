@@ -1,8 +1,16 @@
-"""Every query against its SQL statement: on the samples, on awkward rows and on no rows."""
+"""Every query against its SQL statement: on the samples, on awkward rows and on no rows.
+
+On inputs this small a query mostly waits for planning, so several run at a time.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
-from tests.comparing import assert_same_rows, duckdb_over
+from tests.comparing import assert_same_rows, duckdb_over, rows_of
+from tests.plan_checks import hazards_in, refusing_hazardous_writes
+from wardline.operators.slicing import MIN_SLICE_ROWS_SETTING
 from wardline.queries.catalog import all_queries
 from wardline.queries.statements import has_statement, statement
 
@@ -10,28 +18,70 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark, str(folder))
-    expected = duckdb_over(folder).sql(statement(name))
-    assert result.columns == expected.columns
-    expected_rows = expected.fetchall()
-    assert_same_rows(result, expected_rows)
-    return expected_rows
+@contextmanager
+def running(request, spark, folder):
+    """Start the queries that the requesting class was selected to test; yield their futures."""
+
+    def run(name):
+        result = QUERIES[name](spark, str(folder))
+        assert hazards_in(result) == []
+        return result.columns, rows_of(result)
 
+    selected = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_samples(spark, samples, name):
-    assert check(spark, name, samples / "sf0.01")
 
+def check(outcomes, name, folder):
+    columns, rows = outcomes[name].result()
+    if has_statement(name):
+        expected = duckdb_over(folder).sql(statement(name))
+        assert columns == expected.columns
+        assert_same_rows(rows, expected.fetchall())
+    return rows
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_hot_keys_sliced(spark, awkward_dir, small_slices, name):
-    assert check(spark, name, awkward_dir)
 
+class TestOnTheSamples:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(request, spark, samples):
+        with running(request, spark, samples / "sf0.01") as futures:
+            yield futures
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if has_statement(name):
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, outcomes, samples, name):
+        assert check(outcomes, name, samples / "sf0.01")
+
+
+class TestOnAwkwardRowsPlannedLikeHugeTables:
+    """Hot keys are sliced, nothing is broadcast for being small, and every plan is inspected."""
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(request, spark, awkward_dir):
+        session = spark.newSession()
+        session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        with refusing_hazardous_writes(), running(request, session, awkward_dir) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, outcomes, awkward_dir, name):
+        assert check(outcomes, name, awkward_dir)
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(request, spark, empty_dir):
+        with running(request, spark, empty_dir) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, outcomes, empty_dir, name):
+        rows = check(outcomes, name, empty_dir)
+        assert has_statement(name) or rows == []

@@ -4,7 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from tests.comparing import assert_same_rows
 from tests.failures import Interrupted, failing_after_writes
@@ -34,6 +34,23 @@ def test_replace_leaves_nothing_of_the_old_rows_and_reports_the_new(spark, wareh
     assert_same_rows(table.read(), numbers(spark, 5, 12))
 
 
+def test_replace_also_removes_appended_rows_and_can_leave_none(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    table.append_once(numbers(spark, 0, 30), "monday")
+    for size in (4, 0, 2):
+        assert table.replace(numbers(spark, 0, size)) == size
+        assert_same_rows(table.read(), numbers(spark, 0, size))
+
+
+def test_a_replacement_that_fails_while_writing_leaves_the_old_rows(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    table.replace(numbers(spark, 0, 5))
+    failing = numbers(spark, 0, 99).selectExpr("if(id < 98, id, raise_error('lost')) AS id", "tens")
+    with pytest.raises(PySparkException, match="lost"):
+        table.replace(failing)
+    assert_same_rows(table.read(), numbers(spark, 0, 5))
+
+
 def test_a_load_is_appended_once_however_often_it_is_tried(spark, warehouse):
     table = warehouse.table(NUMBERS)
     table.append(numbers(spark, 0, 5))
@@ -92,6 +109,16 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_release_removes_what_was_staged_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_folder_of_application", {})
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    (tmp_path / "of another application").mkdir()
+    scratch.stage(spark.range(3))
+    scratch.release(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["of another application"]
+    assert scratch.stage(spark.range(3)).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2, 1, 1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

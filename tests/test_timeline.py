@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from wardline.operators import timeline
+from wardline.operators import slicing, timeline
 from wardline.operators.asof import look_ahead, look_back
 from wardline.operators.quantiles import percentile, ranked_groups
 from wardline.operators.timeline import Timeline
@@ -92,7 +92,7 @@ def test_a_key_with_a_third_of_the_rows_is_split_even_if_all_its_times_tie(spark
     measured = sliced.annotate(slice_rows=slice_rows, key_rows=timeline.total_count()).rows
     largest_slice, largest_key = measured.agg(F.max("slice_rows"), F.max("key_rows")).first()
     assert largest_key == 500_000
-    assert largest_slice < 2 * timeline.DEFAULT_MIN_SLICE_ROWS
+    assert largest_slice < 2 * slicing.DEFAULT_MIN_SLICE_ROWS
 
 
 @pytest.mark.parametrize("look, sign", [(look_back, 1), (look_ahead, -1)])

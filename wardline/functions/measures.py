@@ -15,6 +15,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(F.try_multiply(part, F.lit(100.0)), whole)
 
 
+def array_total(numbers: Column) -> Column:
+    """The sum of an array, as a double."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def diagnosis_category(code: Column | str) -> Column:
     """An ICD-10 code up to its first dot: ``I21.0`` gives ``I21``."""
     return F.substring_index(code, ".", 1)

@@ -83,8 +83,8 @@ def is_blank(name: str) -> Column:
     return F.col(name).rlike(r"^[ \t\r\n]*\z")
 
 
-def json_type(value: Column) -> Column:
-    """The JSON name of a variant's type: string, number, boolean, object, array or null."""
-    sql_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+def json_type(variant_schema: Column) -> Column:
+    """The JSON name for a ``schema_of_variant``: string, number, boolean, object, array or null."""
+    sql_type = F.lower(F.substring_index(variant_schema, "<", 1))
     names = F.str_to_map(F.lit("string:string,boolean:boolean,object:object,array:array,void:null"))
     return F.coalesce(names[sql_type], F.lit("number"))

@@ -10,6 +10,7 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 MICROSECOND = timedelta(microseconds=1)
+MICROS_PER_HOUR = HOUR / MICROSECOND
 
 # Later than the ``unix_micros`` of any event: stands for the end of an open period.
 NEVER_MICROS = 2**63 - 1

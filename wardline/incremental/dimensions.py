@@ -60,7 +60,7 @@ LIVE_BED_BOARD = _bucketed(
 def upsert_patients(
     admissions: DataFrame, warehouse: Warehouse, load: Load, run_time: datetime
 ) -> DataFrame:
-    """Merge admissions into the patient dimension. Returns the changes, as ``Table.revise`` does."""
+    """Merge admissions into the patient dimension. Returns the changes; see ``Table.revise``."""
     return _upsert(
         warehouse.table(LIVE_PATIENTS),
         "patient_id",

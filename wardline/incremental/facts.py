@@ -8,6 +8,7 @@ of each event month, so new and late events never cause old files to be rewritte
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ def _growing(facts: TableSpec) -> TableSpec:
     )
 
 
+# The streaming job that keeps these tables and their reports.
+FACTS_JOB = "facts"
+
 LIVE_STAYS = _growing(FACT_ADMISSIONS)
 LIVE_BED_EVENTS = _growing(FACT_BED_UTILIZATION)
 
@@ -59,6 +63,7 @@ class FactUpdate:
     def changed(self) -> DataFrame:
         return self.added.unionByName(self.withdrawn)
 
+    @cached_property
     def changed_days(self) -> set[date | None]:
         """The calendar days that the changed facts fall on; ``None`` stands for undated ones."""
         return {day for (day,) in self.changed.select("event_date").distinct().collect()}
@@ -70,10 +75,14 @@ class FactUpdate:
 
 
 class FactStore:
-    """The growing fact table of the admission or bed feed."""
+    """The growing fact table of the admission or bed feed.
+
+    Only one job may add to it, since a second would hide new events from the first one's reports.
+    """
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
         spec, self._build_facts, self._time = _FACTS_OF_FEED[feed.name]
+        self.warehouse = warehouse
         self.table = warehouse.table(spec)
 
     def insert_unseen(self, deliveries: DataFrame, load: Load) -> FactUpdate:
@@ -100,6 +109,7 @@ class FactStore:
             "load_id": F.lit(load.load_id),
         }
         spec = self.table.spec
+        self.warehouse.claim(spec, load.job)
         facts = self._build_facts(deliveries).withColumns(placement).select(*spec.columns)
         return load.once(f"{spec.name}-arrivals", facts) if self.table.exists() else facts
 

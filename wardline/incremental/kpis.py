@@ -1,4 +1,7 @@
-"""Applying new and late events to stored KPI tables."""
+"""Applying new and late events to stored KPI tables.
+
+Each table has a function for batch jobs, and a report for the streaming job that keeps the facts.
+"""
 
 from dataclasses import replace
 from datetime import date
@@ -8,8 +11,9 @@ from pyspark.sql import functions as F
 
 from wardline.feeds import ADMISSIONS, BED_EVENTS
 from wardline.functions.measures import percent
+from wardline.incremental.batches import Batch
 from wardline.incremental.facts import FactStore, FactUpdate
-from wardline.incremental.views import BED_UTILIZATION, Batch
+from wardline.incremental.views import BED_UTILIZATION
 from wardline.operators.joins import join_null_safe, stack
 from wardline.plans.gold import kpi_readmission_risk
 from wardline.schemas import KPI_BED_UTILIZATION, KPI_READMISSION_RISK, table_spec
@@ -33,6 +37,41 @@ RESTATEMENTS = table_spec(
 _FIGURE = ["report_date", "ward"]
 
 
+class _ReadmissionRestatement:
+    """Keeps the readmission KPI equal to its full rebuild, and logs each figure that changes.
+
+    A late stay can change the flag of the patient's next one, on another day and in another ward.
+    So the patients concerned are counted with and without the batch, and the difference is applied.
+    """
+
+    table = LIVE_READMISSION_KPI
+    feeds = (ADMISSIONS,)
+
+    def update(self, batch: Batch) -> None:
+        kpi, log = batch.warehouse.table(self.table), batch.warehouse.table(RESTATEMENTS)
+        facts, load = batch.facts[ADMISSIONS], batch.load
+        if batch.is_first_for(kpi):
+            kpi.replace(kpi_readmission_risk(facts.stored))
+            log.append_once(log.no_rows(), load.load_id)
+            return
+
+        restated = load.once("restated", _restated_figures(kpi.read(), _count_changes(facts, load)))
+        rate = F.round(percent("readmissions_after", "admissions_after"), 1)
+        fresh = restated.where("admissions_after > 0").select(
+            *_FIGURE,
+            F.col("admissions_after").alias("total_admissions"),
+            F.col("readmissions_after").alias("readmissions_30day"),
+            rate.alias("readmission_rate_pct"),
+        )
+        kpi.revise(join_null_safe(kpi.read(), restated, _FIGURE, "left_semi"), fresh, load)
+        log.append_once(restated, load.load_id)
+
+
+BED_KPI_BACKFILL = replace(BED_UTILIZATION, table=BED_KPI_BY_DAY)
+READMISSION_RESTATEMENT = _ReadmissionRestatement()
+REPORTS = (BED_KPI_BACKFILL, READMISSION_RESTATEMENT)
+
+
 def backfill_bed_kpi(
     bed_deliveries: DataFrame, warehouse: Warehouse, load: Load
 ) -> set[date | None]:
@@ -45,36 +84,22 @@ def backfill_bed_kpi(
     """
     facts = FactStore(warehouse, BED_EVENTS).insert_unseen(bed_deliveries, load)
     batch = Batch(warehouse, load, {BED_EVENTS: bed_deliveries}, {BED_EVENTS: facts})
-    replace(BED_UTILIZATION, table=BED_KPI_BY_DAY).update(batch)
-    return facts.changed_days()
+    BED_KPI_BACKFILL.update(batch)
+    return facts.changed_days
 
 
 def restate_readmissions(admissions: DataFrame, warehouse: Warehouse, load: Load) -> DataFrame:
     """Add admissions, and bring the stored readmission KPI to what a full rebuild would give.
 
-    A late stay can change the flag of the patient's next one, on another day and in another ward.
-    So the patients concerned are counted with and without the load, and the difference is applied.
-
     Returns:
         Each changed figure before and after, as also kept in ``live_readmission_restatements``.
+        The load that first builds the KPI restates nothing.
     """
     log = warehouse.table(RESTATEMENTS)
     if not log.has_load(load.load_id):
-        kpi = warehouse.table(LIVE_READMISSION_KPI)
-        stored = kpi.read_or_empty()
         facts = FactStore(warehouse, ADMISSIONS).keep_first_copies(admissions, load)
-        restated = load.once("restated", _restated_figures(stored, _count_changes(facts, load)))
-        fresh = restated.select(
-            *_FIGURE,
-            F.col("admissions_after").alias("total_admissions"),
-            F.col("readmissions_after").alias("readmissions_30day"),
-            F.round(percent("readmissions_after", "admissions_after"), 1).alias(
-                "readmission_rate_pct"
-            ),
-        )
-        stale = join_null_safe(stored, restated, _FIGURE, "left_semi")
-        kpi.revise(stale, fresh.where("total_admissions > 0"), load)
-        log.append_once(restated, load.load_id)
+        batch = Batch(warehouse, load, {ADMISSIONS: admissions}, {ADMISSIONS: facts})
+        READMISSION_RESTATEMENT.update(batch)
     return log.of_load(load.load_id).read()
 
 

@@ -1,99 +1,30 @@
-"""Stored reports that follow the growing fact tables.
+"""The live reports: for each, its table, its plan, and which rows a batch can have affected."""
 
-A view is an ordinary plan plus a rule for which of its rows a batch can have affected. Those rows
-are recomputed by that same plan and swapped in, so a view always equals its full rebuild, and a
-late or replaced event can add, change or withdraw rows however old they are.
-"""
-
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
-from functools import cached_property
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.feeds import ADMISSIONS, BED_EVENTS, CLEANING, Feed
+from wardline.feeds import ADMISSIONS, BED_EVENTS, CLEANING
 from wardline.functions.measures import all_present, among
-from wardline.incremental.facts import FactStore, FactUpdate
+from wardline.functions.times import month_of
+from wardline.incremental.batches import Batch, Scope, View
+from wardline.incremental.facts import FACTS_JOB, FactStore, FactUpdate
 from wardline.operators.joins import join_null_safe, stack, unseen
-from wardline.plans import beds, gold, readmissions, wards
+from wardline.plans import beds, gold, placements, readmissions, wards
 from wardline.schemas import KPI_BED_UTILIZATION, KPI_ER_WAIT_TIMES, TableSpec, table_spec
-from wardline.sources.loads import Load
 from wardline.sources.tables import Warehouse
 
-_BED_CLOCK = table_spec("live_bed_clock", loaded_at="timestamp")
 _HISTORIC_STAYS = table_spec("live_historic_stays", event_id="string")
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One load: each feed's new bronze rows, and what they did to its fact table."""
-
-    warehouse: Warehouse
-    load: Load
-    deliveries: Mapping[Feed, DataFrame]
-    facts: Mapping[Feed, FactUpdate]
-
-    @cached_property
-    def bed_clock(self) -> tuple[Column, Column]:
-        """The latest load time of any bed delivery, before this batch and with it."""
-        clock = self.warehouse.table(_BED_CLOCK)
-        earlier = clock.read_or_empty().withColumn("before", F.col("loaded_at"))
-        readings = stack([earlier, self.deliveries[BED_EVENTS].select("loaded_at")])
-        latest = readings.agg(F.max("before").alias("before"), F.max("loaded_at").alias("loaded_at"))
-        latest = self.load.once(_BED_CLOCK.name, latest)
-        clock.replace(latest)
-        micros = latest.select(F.unix_micros("before"), F.unix_micros("loaded_at")).first()
-        before, now = (F.timestamp_micros(F.lit(value).cast("bigint")) for value in micros)
-        return before, now
-
-
-@dataclass(frozen=True)
-class Scope:
-    """The part of a view that a batch can have changed.
-
-    Attributes:
-        facts: Per feed of the view, enough stored facts to recompute that part.
-        pick: Keeps the rows of the view that belong to it.
-    """
-
-    facts: Sequence[DataFrame]
-    pick: Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class View:
-    """A stored report.
-
-    Attributes:
-        compute: The report, given the batch and the facts of each of ``feeds``.
-        scope: What to recompute, given the batch and the view's stored rows.
-    """
-
-    table: TableSpec
-    feeds: Sequence[Feed]
-    compute: Callable[..., DataFrame]
-    scope: Callable[[Batch, DataFrame], Scope]
-
-    def update(self, batch: Batch) -> None:
-        """Bring the stored report up to date, or build it from all facts if it is new."""
-        table = batch.warehouse.table(self.table)
-        stored = table.read_or_empty()
-        if table.exists():
-            scope = self.scope(batch, stored)
-        else:
-            scope = Scope([batch.facts[feed].stored for feed in self.feeds], lambda rows: rows)
-        fresh = self.compute(batch, *scope.facts)
-        table.revise(scope.pick(stored), scope.pick(fresh), batch.load)
-
-
 def _by_month(name: str, /, **columns: str) -> TableSpec:
     return table_spec(name, **columns, month="date").divided_by("month")
 
 
 def _filed_under(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("month", F.trunc(time, "month"))
+    return rows.withColumn("month", month_of(time))
 
 
 def _shifted(days: Collection[date | None], *offsets: int) -> set[date]:
@@ -102,7 +33,7 @@ def _shifted(days: Collection[date | None], *offsets: int) -> set[date]:
 
 
 def _changed_days(facts: FactUpdate) -> Scope:
-    days = facts.changed_days()
+    days = facts.changed_days
     return Scope([facts.on_days(days)], lambda rows: rows.where(among("report_date", days)))
 
 
@@ -124,7 +55,7 @@ ER_WAIT_TIMES = View(
 def _windows_around_changes(batch: Batch, stored: DataFrame) -> Scope:
     """A window can start the day before an admission in it, and end the day after its start."""
     stays = batch.facts[ADMISSIONS]
-    starts = _shifted(stays.changed_days(), -1, 0)
+    starts = _shifted(stays.changed_days, -1, 0)
     return Scope(
         [stays.on_days(_shifted(starts, 0, 1))],
         lambda rows: rows.where(among(F.to_date("window_start"), starts)),
@@ -187,7 +118,7 @@ def seed_stay_history(admissions: DataFrame, warehouse: Warehouse) -> None:
 
     Call it before the first batch. Later calls do nothing.
     """
-    load = warehouse.load("stay_history", "history")
+    load = warehouse.load(FACTS_JOB, "history")
     historic = warehouse.table(_HISTORIC_STAYS)
     if not historic.has_load(load.load_id):
         seeded = FactStore(warehouse, ADMISSIONS).insert_unseen(admissions, load)
@@ -197,7 +128,7 @@ def seed_stay_history(admissions: DataFrame, warehouse: Warehouse) -> None:
 def _stays_near_changes(batch: Batch, stored: DataFrame) -> Scope:
     """An occupation can serve its patient's stays of the same day and of the day before."""
     stays, bed_events = batch.facts[ADMISSIONS], batch.facts[BED_EVENTS]
-    days = _shifted(stays.changed_days(), 0) | _shifted(bed_events.changed_days(), -1, 0)
+    days = _shifted(stays.changed_days, 0) | _shifted(bed_events.changed_days, -1, 0)
     changed = stack(facts.changed.select("patient_id") for facts in (stays, bed_events))
     patients = batch.load.once("assignment-patients", changed.distinct())
     nearby = [stays.on_days(days), bed_events.on_days(_shifted(days, 0, 1))]
@@ -219,7 +150,7 @@ BED_ASSIGNMENTS = View(
         wait_minutes="double",
     ),
     [ADMISSIONS, BED_EVENTS],
-    compute=lambda batch, *facts: _filed_under(beds.bed_assignments(*facts), "admit_ts"),
+    compute=lambda batch, *facts: _filed_under(placements.bed_assignments(*facts), "admit_ts"),
     scope=_stays_near_changes,
 )
 
@@ -232,21 +163,27 @@ def _from_then_on(rows: DataFrame, time: Column, beds_since: DataFrame) -> DataF
     return rows.join(beds_since, "bed_id").where(time >= F.col("since")).drop("since")
 
 
+def _events_since(facts: FactUpdate, beds_since: DataFrame) -> DataFrame:
+    """Each listed bed's stored events from its own time on. Earlier months are not read."""
+    first_month = beds_since.select(F.min(month_of("since"))).scalar()
+    recent = facts.stored.where(F.col("event_month") >= first_month)
+    return _from_then_on(recent, F.col("event_ts"), beds_since)
+
+
 def _bursts_near_changes(batch: Batch, stored: DataFrame) -> Scope:
     """Each changed bed, from the start of any series of events that its changes can touch.
 
     Such a series is either a stored burst, or has so few events that it began within ``reach``.
     """
     facts = batch.facts[BED_EVENTS]
-    reach: timedelta = beds.BURST_GAP * (beds.BURST_MIN_EVENTS - 1)
+    reach = beds.BURST_GAP * (beds.BURST_MIN_EVENTS - 1)
     changed = batch.load.once(
         "burst-changes", _earliest_per_bed(facts.changed, F.col("event_ts") - reach)
     )
     touched = _from_then_on(stored, F.col("end_ts"), changed).select("bed_id", "start_ts")
     since = batch.load.once("burst-starts", _earliest_per_bed(changed.union(touched), "since"))
     return Scope(
-        [_from_then_on(facts.stored, F.col("event_ts"), since)],
-        lambda rows: _from_then_on(rows, F.col("start_ts"), since),
+        [_events_since(facts, since)], lambda rows: _from_then_on(rows, F.col("start_ts"), since)
     )
 
 
@@ -266,27 +203,26 @@ BED_BURSTS = View(
 
 
 def _cleanings_near_changes(batch: Batch, stored: DataFrame) -> Scope:
-    """Each changed bed from its last event before the change, whose successor may now differ.
+    """Each bed from the earliest cleaning whose verdict or next event the batch can have changed.
 
-    A silent bed sends nothing, so a cleaning that fell due during the batch counts as a change.
+    That is a cleaning that was not yet due before the batch, one within the allowance before a
+    changed event, or one whose stored alert reaches up to that event.
     """
-    facts, time = batch.facts[BED_EVENTS], F.col("event_ts")
-    before, now = (moment - beds.CLEANING_ALLOWANCE for moment in batch.bed_clock)
-    fell_due = facts.stored.where((F.col("status") == CLEANING) & (time >= before) & (time < now))
-    changed = batch.load.once(
-        "cleaning-changes", _earliest_per_bed(facts.changed.unionByName(fell_due), time)
-    )
-    preceding = (
-        facts.stored.join(changed, "bed_id")
-        .where(time < F.col("since"))
-        .groupBy("bed_id")
-        .agg(F.max(time))
+    facts, time, allowance = batch.facts[BED_EVENTS], F.col("event_ts"), beds.CLEANING_ALLOWANCE
+    decided_until = batch.bed_clock[0] - allowance
+    undecided = facts.stored.where(
+        (F.col("event_month") >= month_of(decided_until))
+        & (F.col("status") == CLEANING)
+        & (time >= decided_until)
     )
-    since = batch.load.once("cleaning-starts", _earliest_per_bed(changed.union(preceding), "since"))
-    return Scope(
-        [_from_then_on(facts.stored, time, since)],
-        lambda rows: _from_then_on(rows, F.col("due_ts") - beds.CLEANING_ALLOWANCE, since),
+    changed = batch.load.once(
+        "cleaning-changes", _earliest_per_bed(stack([facts.changed, undecided]), time - allowance)
     )
+    began = F.col("due_ts") - allowance
+    silent_until = F.coalesce("next_event_ts", "since")
+    touched = _from_then_on(stored, silent_until, changed).select("bed_id", began)
+    since = batch.load.once("cleaning-starts", _earliest_per_bed(changed.union(touched), "since"))
+    return Scope([_events_since(facts, since)], lambda rows: _from_then_on(rows, began, since))
 
 
 def _overdue_cleanings(batch: Batch, bed_events: DataFrame) -> DataFrame:

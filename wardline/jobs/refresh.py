@@ -14,13 +14,10 @@ from wardline import schemas
 from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES
 from wardline.plans import gold, silver
 from wardline.session import run_together
-from wardline.sources.extract import Extract
-from wardline.sources.tables import Warehouse
+from wardline.sources.stores import Source, Target
 
 
-def refresh_silver(
-    source: Extract | Warehouse, target: Warehouse, run_time: datetime
-) -> dict[str, int]:
+def refresh_silver(source: Source, target: Target, run_time: datetime) -> dict[str, int]:
     """Rebuild the three dimensions and two facts from the bronze tables of ``source``.
 
     Returns:
@@ -39,7 +36,7 @@ def refresh_silver(
     return replace_tables(target, plans)
 
 
-def refresh_gold(source: Extract | Warehouse, target: Warehouse) -> dict[str, int]:
+def refresh_gold(source: Source, target: Target) -> dict[str, int]:
     """Rebuild the three KPI tables from the two stored fact tables of ``source``.
 
     Returns:
@@ -56,7 +53,7 @@ def refresh_gold(source: Extract | Warehouse, target: Warehouse) -> dict[str, in
 
 
 def replace_tables(
-    target: Warehouse, plans: Mapping[schemas.TableSpec, Callable[[], DataFrame]]
+    target: Target, plans: Mapping[schemas.TableSpec, Callable[[], DataFrame]]
 ) -> dict[str, int]:
     """Build and store tables that don't depend on each other, at the same time."""
 

@@ -4,7 +4,7 @@ from functools import partial
 
 from wardline.feeds import FEEDS
 from wardline.session import run_together
-from wardline.sources.extract import Extract
+from wardline.sources.stores import Source
 from wardline.sources.tables import Table, Warehouse
 
 HISTORY_LOAD = "history"
@@ -16,7 +16,7 @@ def create_bronze(warehouse: Warehouse) -> list[Table]:
 
 
 def import_bronze(
-    source: Extract | Warehouse, warehouse: Warehouse, load_id: str = HISTORY_LOAD
+    source: Source, warehouse: Warehouse, load_id: str = HISTORY_LOAD
 ) -> dict[str, int]:
     """Append raw tables that were landed elsewhere, unchanged. Repeating it adds nothing.
 

@@ -59,7 +59,7 @@ def cluster_patients(
 
     cluster = F.col("cluster")
     directions = [(centre / np.linalg.norm(centre)).tolist() for centre in centres]
-    direction = constant(directions, "array<array<double>>")[cluster]
+    direction = F.get(constant(directions, "array<array<double>>"), cluster)
 
     def add_weight(total: Column, term: Column) -> Column:
         return total + direction[dimension_of[term]]
@@ -71,7 +71,7 @@ def cluster_patients(
         "path_length",
         cluster,
         F.round(similarity, SCORE_DECIMALS).alias("similarity"),
-        constant(descriptions, "array<string>")[cluster].alias("typical_path"),
+        F.get(constant(descriptions, "array<string>"), cluster).alias("typical_path"),
     )
 
 

@@ -49,10 +49,8 @@ def cluster_rows(
 
 
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    learner = KMeans(
-        k=clusters, initSteps=clusters, tol=0.01, seed=seed, weightCol="count", predictionCol="cluster"
-    )
-    return learner.fit(points)
+    learner = KMeans(k=clusters, initSteps=clusters, tol=0.01, seed=seed, weightCol="count")
+    return learner.setPredictionCol("cluster").fit(points)
 
 
 def _shortfall(model: KMeansModel) -> tuple[int, float]:

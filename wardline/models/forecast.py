@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.measures import all_present
+from wardline.functions.measures import all_present, array_total
 from wardline.plans.wards import daily_admissions
 from wardline.sources.scratch import stage
 
@@ -15,7 +15,9 @@ _LEVEL_HALF_LIFE_DAYS = 28
 _HOSPITAL_PATTERN_WEIGHT = 70
 
 
-def backtest(stays: DataFrame, first_day: date, last_day: date, horizon_days: int = 14) -> DataFrame:
+def backtest(
+    stays: DataFrame, first_day: date, last_day: date, horizon_days: int = 14
+) -> DataFrame:
     """Forecast the days after ``last_day`` from the history since ``first_day``.
 
     Returns:
@@ -73,5 +75,5 @@ def _fit(history: DataFrame, days: list[date]) -> DataFrame:
             by_weekday.alias("by_weekday"),
         )
         .withColumn("pattern", F.transform("by_weekday", factor))
-        .withColumn("level", F.col("recent") / F.aggregate(weighted, F.lit(0.0), lambda a, b: a + b))
+        .withColumn("level", F.col("recent") / array_total(weighted))
     )

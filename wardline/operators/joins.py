@@ -32,3 +32,18 @@ def unseen(arrivals: DataFrame, history: DataFrame, keys: Sequence[str]) -> Data
     """
     known = join_null_safe(history.select(*keys), arrivals.select(*keys), keys, "left_semi")
     return join_null_safe(arrivals, known, keys, "left_anti")
+
+
+def differences(keys: Sequence[str], /, **versions: DataFrame) -> DataFrame:
+    """The keys on which two versions of a table disagree, with both versions' values.
+
+    Each version has at most one row per key. A value column comes out once per version, with the
+    version's name as a suffix, and is null where that version lacks the key.
+    """
+    (left, first), (right, _) = versions.items()
+    values = [name for name in first.columns if name not in keys]
+    boxed = (rows.select(*keys, F.struct(*values).alias(name)) for name, rows in versions.items())
+    paired = stack(boxed).groupBy(*keys).agg(*(F.max(name).alias(name) for name in versions))
+    return paired.where(~F.col(left).eqNullSafe(F.col(right))).select(
+        *keys, *(F.col(side)[name].alias(f"{name}_{side}") for name in values for side in versions)
+    )

@@ -1,4 +1,4 @@
-"""Building periods from ordered rows, and dividing periods into days."""
+"""Building periods from ordered rows, counting overlapping ones, and dividing them into days."""
 
 from collections.abc import Sequence
 
@@ -7,18 +7,25 @@ from pyspark.sql import functions as F
 
 from wardline.functions.times import DAY, MICROSECOND, elapsed
 from wardline.operators.timeline import (
+    Measure,
     Timeline,
     following,
     max_before,
     previous,
     running_count,
+    running_sum,
     total_count,
 )
 
 
-def unbroken_runs(timeline: Timeline, time: str, state: Sequence[str]) -> Timeline:
+def unbroken_runs(
+    timeline: Timeline, time: str, state: Sequence[str], **measures: Measure
+) -> DataFrame:
     """Collapse successive rows of a key that agree in ``state``; null equals null.
 
+    Args:
+        measures: Further measures, taken over the runs rather than over all rows.
+
     Returns:
         The first row of each run, with ``run_no`` (from 1), ``run_rows``, and ``run_end``: the
         ``time`` at which the next run starts, null for the last.
@@ -27,8 +34,11 @@ def unbroken_runs(timeline: Timeline, time: str, state: Sequence[str]) -> Timeli
         timeline.derive(_state=F.struct(*state))
         .annotate(_state_before=previous("_state"), _row_no=running_count(), _size=total_count())
         .where(~F.col("_state").eqNullSafe(F.col("_state_before")))
-        .annotate(run_no=running_count(), run_end=following(time), _next=following("_row_no"))
-        .derive(run_rows=F.coalesce("_next", F.col("_size") + 1) - F.col("_row_no"))
+        .annotate(
+            run_no=running_count(), run_end=following(time), _next=following("_row_no"), **measures
+        )
+        .rows.withColumn("run_rows", F.coalesce("_next", F.col("_size") + 1) - F.col("_row_no"))
+        .drop("_state", "_state_before", "_row_no", "_size", "_next")
     )
 
 
@@ -45,6 +55,34 @@ def number_islands(
     )
 
 
+def count_open(
+    periods: DataFrame, keys: Sequence[str], start: str, end: str, /, **kinds: Column
+) -> DataFrame:
+    """The stretches of time, from ``since`` to ``until``, in which a key has open periods.
+
+    ``open_periods`` is their number. It is a running sum of starts and ends, so periods are
+    neither compared with each other nor repeated. ``end`` is not part of a period, and ``periods``
+    need an ``event_id`` to tell them apart.
+
+    Args:
+        kinds: Conditions on a period, each of which gives a further count.
+    """
+    opens = F.struct(F.col(start).alias("since"), F.lit(1).alias("step"))
+    closes = F.struct(F.col(end).alias("since"), F.lit(-1).alias("step"))
+    steps = (
+        periods.where(F.col(start) < F.col(end))
+        .withColumns(kinds)
+        .select("event_id", *keys, *kinds, F.inline(F.array(opens, closes)))
+        .withColumns({name: F.when(F.col(name), F.col("step")) for name in kinds})
+    )
+    levels = Timeline.of(steps, keys, [F.col("since"), F.col("event_id")]).annotate(
+        until=following("since"),
+        open_periods=running_sum("step"),
+        **{name: running_sum(name) for name in kinds},
+    )
+    return levels.rows.where("open_periods > 0 AND since < until").drop("event_id", "step")
+
+
 def split_by_day(periods: DataFrame, start: str, end: str) -> DataFrame:
     """One row per period and day that it covers part of. ``end`` is not part of the period.
 

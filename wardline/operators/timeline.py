@@ -4,7 +4,7 @@
 by unidentified arrivals, or one flapping bed sensor, can hold a third of a table. A
 :class:`Timeline` cuts such keys into slices of consecutive rows:
 
-1. A sample of bounded size finds the hot keys and where to cut them.
+1. A sample finds the hot keys and where to cut them; see :mod:`wardline.operators.slicing`.
 2. The window runs per key *and slice*, so the slices of a hot key go to different tasks.
 3. Each slice is also reduced to one summary row, such as its last value or its sum. A window over
    these few rows gives what each slice inherits from the others, which is broadcast back.
@@ -18,19 +18,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-MIN_SLICE_ROWS_SETTING = "spark.wardline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-MAX_SLICES = 20_000
-_SLICES_PER_SHUFFLE_PARTITION = 8
-_SAMPLED_ROWS_PER_SLICE = 32
+from wardline.operators.slicing import IS_HOT, SLICE, find_cuts
 
-_SLICE = "_slice"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
@@ -139,14 +132,12 @@ class Timeline:
         """
         order_columns = {f"_order_{index}": column for index, column in enumerate(order)}
         rows = rows.withColumns(order_columns)
-        slice_number = _slice_number(rows, keys, list(order_columns))
-        if slice_number is not None:
-            rows = rows.withColumn(_SLICE, slice_number)
-        return cls(rows, keys, list(order_columns), slice_number is not None)
+        cuts = find_cuts(rows, keys, list(order_columns))
+        return cls(cuts.apply(rows) if cuts else rows, keys, list(order_columns), cuts is not None)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE, *self._order)
+        return self._rows.drop(SLICE, IS_HOT, *self._order)
 
     def where(self, condition: Column) -> "Timeline":
         """Keep some rows. Later measures see only those."""
@@ -158,31 +149,33 @@ class Timeline:
 
     def annotate(self, **measures: Measure) -> "Timeline":
         """Add one column per measure."""
-        groups = [*self._keys, _SLICE] if self._is_cut else self._keys
+        # With IS_HOT among the groups, a later step's summaries skip the other keys at the scan.
+        groups = [*self._keys, SLICE, IS_HOT] if self._is_cut else self._keys
         window = Window.partitionBy(*groups).orderBy(*self._order)
         rows = self._rows.withColumns({name: m.within(window) for name, m in measures.items()})
+        inherited = {name: F.lit(None) for name in measures}
         if self._is_cut:
-            same_slice = F.struct(*groups) == F.col("_heir")
+            same_slice = F.struct(*self._keys, SLICE) == F.col("_heir")
             rows = rows.join(F.broadcast(self._inheritances(measures)), same_slice, "left")
-        combined = {
-            name: m.combine(F.col(name), F.col("_inherited")[name] if self._is_cut else F.lit(None))
-            for name, m in measures.items()
-        }
-        return replace(self, _rows=rows.withColumns(combined).drop("_heir", "_inherited"))
+            inherited = {name: F.col(f"_inherited_{name}") for name in measures}
+        combined = {name: m.combine(F.col(name), inherited[name]) for name, m in measures.items()}
+        helpers = ["_heir", *(f"_inherited_{name}" for name in measures)]
+        return replace(self, _rows=rows.withColumns(combined).drop(*helpers))
 
     def _inheritances(self, measures: dict[str, Measure]) -> DataFrame:
-        """One row per slice of a hot key, so at most twice ``MAX_SLICES``: safe to broadcast."""
+        """One row per slice of a hot key, so at most twice ``MAX_CUTS``: safe to broadcast."""
         position = F.struct(*self._order)
         summaries = (
-            self._rows.where(F.isnotnull(_SLICE))
-            .groupBy(*self._keys, _SLICE)
+            self._rows.where(IS_HOT)
+            .groupBy(*self._keys, SLICE)
             .agg(*(m.summary(position).alias(name) for name, m in measures.items()))
         )
-        window = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        inherited = (m.inherited(F.col(name), window).alias(name) for name, m in measures.items())
-        return summaries.select(
-            F.struct(*self._keys, _SLICE).alias("_heir"), F.struct(*inherited).alias("_inherited")
+        window = Window.partitionBy(*self._keys).orderBy(SLICE)
+        inherited = (
+            measure.inherited(F.col(name), window).alias(f"_inherited_{name}")
+            for name, measure in measures.items()
         )
+        return summaries.select(F.struct(*self._keys, SLICE).alias("_heir"), *inherited)
 
 
 def annotate(
@@ -190,46 +183,3 @@ def annotate(
 ) -> DataFrame:
     """Add window measures to ``rows`` in one step. See :meth:`Timeline.of`."""
     return Timeline.of(rows, keys, order).annotate(**measures).rows
-
-
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises along each hot key and is null for other keys; None if no key is hot."""
-    settings = rows.sparkSession.conf
-    min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    row_count = rows.count()
-    if row_count < 2 * min_slice_rows:
-        return None
-
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_SLICES, _SLICES_PER_SHUFFLE_PARTITION * partitions)
-    slice_rows = max(min_slice_rows, row_count // slices)
-    stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
-    point, key_hash = F.struct(*keys, *order), F.xxhash64(*keys)
-    cuts = (
-        rows.select(*keys, *order)
-        .sample(stride / slice_rows, seed=0)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_place") % stride == 0)
-        .select(point.alias("point"), key_hash.alias("key_hash"))
-        .limit(MAX_SLICES)
-    )
-    cut_count, hot_keys, cuts_json = cuts.agg(
-        F.count("*"),
-        F.collect_set("key_hash"),
-        F.to_json(F.sort_array(F.collect_list("point")), _EXACT_TIMES),
-    ).first()
-    if cut_count == 0:
-        return None
-
-    points = F.from_json(F.lit(cuts_json), ArrayType(cuts.schema["point"].dataType), _EXACT_TIMES)
-    return F.when(key_hash.isin(hot_keys), _count_at_most(points, cut_count, point))
-
-
-def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = [2**power for power in reversed(range(size.bit_length()))]
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -1,22 +1,26 @@
 """Checks on what the feeds delivered. ``bronze`` arguments map each feed to its raw rows."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.feeds import Feed
+from wardline.feeds import FEEDS, Feed
 from wardline.functions import strict_json
 from wardline.functions.measures import all_present, plausible_age, plausible_stay_hours
 from wardline.functions.times import DAY, HOUR, SECOND, elapsed, event_time
 from wardline.operators.joins import stack
 from wardline.operators.quantiles import percentile, ranked_groups
+from wardline.plans.bronze import classify
 from wardline.plans.silver import first_copies
+from wardline.schemas import REJECTS
 from wardline.sources.scratch import stage
 
 # What loaders that format a missing value as text store in place of null.
 NULL_AS_TEXT = "None"
+# The columns that reports group or match by.
+CODED_COLUMNS = ("patient_id", "gender", "ward", "status", "diagnosis_code", "insurance_type")
 
 
 def _per_table(
@@ -55,25 +59,34 @@ def payload_audit(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def field_drift(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Every top-level payload field and JSON type that occurs, and when it first and last did."""
-    names = F.map_keys("payload")
+    """Every top-level payload field and JSON type that occurs, and when it first and last did.
 
-    def is_last_of_its_name(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+    Payloads come in few shapes, so rows are counted by shape before the fields are listed.
+    """
+    names = F.col("names")
+    later_names = F.slice(names, F.col("index") + 2, F.size(names))
 
     def check(feed: Feed, rows: DataFrame) -> DataFrame:
         payloads = strict_json.parse_all("raw_json", "map<string, variant>")
-        return (
+        types = F.transform(F.map_values("payload"), F.schema_of_variant)
+        shapes = (
             rows.select("loaded_at", F.explode(payloads).alias("payload"))
-            .select("loaded_at", F.inline(F.filter(F.map_entries("payload"), is_last_of_its_name)))
-            .groupBy(
-                F.col("key").alias("field_name"),
-                strict_json.json_type(F.col("value")).alias("json_type"),
+            .groupBy(F.map_keys("payload").alias("names"), types.alias("types"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.min("loaded_at").alias("first_load"),
+                F.max("loaded_at").alias("last_load"),
             )
+        )
+        json_type = strict_json.json_type(F.get("types", "index"))
+        return (
+            shapes.select("*", F.posexplode(names).alias("index", "name"))
+            .where(~F.array_contains(later_names, F.col("name")))
+            .groupBy(F.col("name").alias("field_name"), json_type.alias("json_type"))
             .agg(
-                F.count("*").alias("row_count"),
-                F.min("loaded_at").alias("first_loaded_at"),
-                F.max("loaded_at").alias("last_loaded_at"),
+                F.sum("rows").alias("row_count"),
+                F.min("first_load").alias("first_loaded_at"),
+                F.max("last_load").alias("last_loaded_at"),
             )
             .withColumn("is_declared", F.col("field_name").isin(*feed.fields))
         )
@@ -145,6 +158,73 @@ def lateness(bronze: Mapping[Feed, DataFrame], refresh_at: timedelta = 6 * HOUR)
     )
 
 
+def spelling_variants(
+    bronze: Mapping[Feed, DataFrame], columns: Sequence[str] = CODED_COLUMNS
+) -> DataFrame:
+    """Values that differ only in case or surrounding spaces from a more usual spelling.
+
+    Reports match exact text, so each of these splits a ward or a patient in two. The usual
+    spelling is the most frequent one across all feeds, preferring one without surrounding spaces.
+    """
+
+    def values(feed: Feed, rows: DataFrame) -> DataFrame:
+        present = [name for name in columns if name in feed.fields]
+        return rows.select(*present).unpivot([], present, "column_name", "spelling")
+
+    relevant = {feed: rows for feed, rows in bronze.items() if feed.fields.keys() & set(columns)}
+    spellings = stage(
+        _per_table(relevant, values)
+        .where(all_present("spelling"))
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("plain", F.lower(F.trim("spelling")))
+    )
+    is_padded = F.col("spelling") != F.trim("spelling")
+    most_usual = F.min(F.struct(is_padded, -F.col("row_count"), "spelling", "row_count"))
+    disputed = (
+        spellings.groupBy("column_name", "plain")
+        .agg(most_usual.alias("usual"), F.count("*").alias("variants"))
+        .where("variants > 1")
+    )
+    return (
+        spellings.join(disputed, ["column_name", "plain"])
+        .where("spelling != usual.spelling")
+        .selectExpr(
+            "column_name",
+            "spelling",
+            "row_count",
+            "usual.spelling AS usual_spelling",
+            "usual.row_count AS usual_row_count",
+        )
+    )
+
+
+def feed_health(
+    messages: DataFrame, feeds: Sequence[Feed] = FEEDS, late_after: timedelta = HOUR
+) -> DataFrame:
+    """Per hour of receipt and destination table, how much came in and how much of it is flawed.
+
+    Works on batches and on streams, where the state is a few counters per hour and table.
+    """
+    lands = {feed: (F.col("topic") == feed.topic) & F.isnull("reason") for feed in feeds}
+    tables = (F.when(lands[feed], feed.bronze.name) for feed in feeds)
+    time_text = F.coalesce(*(F.when(lands[feed], F.col(feed.time_field)) for feed in feeds))
+    landed, time = F.isnull("reason"), F.col("time")
+    return (
+        classify(messages, feeds)
+        .withColumns({"destination": F.coalesce(*tables, F.lit(REJECTS.name)), "time": time_text})
+        .withColumn("time", event_time("time"))
+        .groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start"), "destination")
+        .agg(
+            F.count("*").alias("messages"),
+            F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("payload_bytes"),
+            F.count_if(landed & F.isnull("event_id")).alias("without_id"),
+            F.count_if(landed & time.isNull()).alias("without_time"),
+            F.count_if(time + late_after < F.col("received_at")).alias("late"),
+        )
+    )
+
+
 def _admission_rules() -> dict[str, tuple[Column, str]]:
     """Each rule's name, when a stay breaks it, and the column to show as evidence."""
 
@@ -166,13 +246,13 @@ def _admission_rules() -> dict[str, tuple[Column, str]]:
 
 def check_admissions(full_stays: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``broken_rules``: the ``rule_name`` and ``bad_value`` of each rule that a stay breaks."""
-    findings = (
-        F.when(
-            broken,
-            F.struct(F.lit(rule).alias("rule_name"), F.col(shown).cast("string").alias("bad_value")),
-        )
-        for rule, (broken, shown) in _admission_rules().items()
-    )
+
+    def finding(rule: str, shown: str) -> Column:
+        evidence = F.col(shown).cast("string")
+        return F.struct(F.lit(rule).alias("rule_name"), evidence.alias("bad_value"))
+
+    rules = _admission_rules().items()
+    findings = (F.when(broken, finding(rule, shown)) for rule, (broken, shown) in rules)
     listed = codes.select("diagnosis_code", F.lit(True).alias("_is_listed"))
     return full_stays.join(listed, "diagnosis_code", "left").select(
         *full_stays.columns, F.array_compact(F.array(*findings)).alias("broken_rules")

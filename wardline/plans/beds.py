@@ -1,4 +1,4 @@
-"""What happens to beds over time, and how bed events line up with stays."""
+"""What happens to beds over time."""
 
 from datetime import datetime, timedelta
 
@@ -10,75 +10,135 @@ from wardline.functions.measures import all_present, percent
 from wardline.functions.times import (
     DAY,
     HOUR,
-    MICROSECOND,
+    MICROS_PER_HOUR,
     MINUTE,
-    NEVER_MICROS,
     elapsed,
     event_order,
     month_of,
 )
-from wardline.operators.asof import look_ahead, look_back
-from wardline.operators.periods import number_islands, split_by_day, unbroken_runs
+from wardline.operators.periods import count_open, number_islands, split_by_day, unbroken_runs
 from wardline.operators.quantiles import percentile, ranked_groups
-from wardline.operators.timeline import (
-    Timeline,
-    annotate,
-    following,
-    running_max,
-    running_min,
-    total_count,
-)
+from wardline.operators.timeline import Timeline, annotate, following, max_before
 from wardline.sources.scratch import stage
 
 BURST_GAP = 5 * MINUTE
 BURST_MIN_EVENTS = 5
 CLEANING_ALLOWANCE = 2 * HOUR
-ASSIGNMENT_TARGET = 4 * HOUR
+STATUS_TRUSTED_FOR = 30 * DAY
 
 
 def _placed(bed_events: DataFrame) -> DataFrame:
     return bed_events.where(all_present("bed_id", "event_ts"))
 
 
-def _occupations(bed_events: DataFrame, *required: str) -> DataFrame:
-    return bed_events.where((F.col("status") == OCCUPIED) & all_present("event_ts", *required))
-
-
 def bed_timeline(bed_events: DataFrame) -> Timeline:
     """Each bed's dated events in order."""
     return Timeline.of(_placed(bed_events), ["bed_id"], event_order("event_ts"))
 
 
-def occupancy_by_time(
-    bed_events: DataFrame, cutoff: datetime, trusted_for: timedelta = 30 * DAY
+def dim_beds(bed_events: DataFrame) -> DataFrame:
+    """One row per bed with its activity. Its ``home_ward`` is the one it is most often seen in."""
+    per_ward = (
+        bed_events.where(all_present("bed_id"))
+        .groupBy("bed_id", "ward")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(F.col("status") == OCCUPIED).alias("occupations"),
+            F.min("event_ts").alias("first_event_ts"),
+            F.max("event_ts").alias("last_event_ts"),
+        )
+    )
+    return per_ward.groupBy("bed_id").agg(
+        F.min(F.struct(F.isnull("ward"), -F.col("events"), "ward"))["ward"].alias("home_ward"),
+        F.count("ward").alias("wards_seen_in"),
+        F.sum("events").alias("status_events"),
+        F.sum("occupations").alias("occupations"),
+        F.min("first_event_ts").alias("first_event_ts"),
+        F.max("last_event_ts").alias("last_event_ts"),
+    )
+
+
+def held_statuses(
+    bed_events: DataFrame, cutoff: datetime, trusted_for: timedelta = STATUS_TRUSTED_FOR
 ) -> DataFrame:
-    """The share of bed *time* spent occupied, per ward and day.
+    """The events whose status held for some time, with ``held_until``.
 
-    An event's status holds until the bed's next event, but for at most ``trusted_for`` and not
-    beyond ``cutoff``, the end of the data. So a bed also counts on days when it reports nothing.
+    A status holds until the bed's next event, but for at most ``trusted_for`` and not beyond
+    ``cutoff``, the end of the data.
     """
     until = F.least("next_ts", F.col("event_ts") + trusted_for, F.lit(cutoff))
-    periods = bed_timeline(bed_events).annotate(next_ts=following("event_ts")).rows
+    followed = bed_timeline(bed_events).annotate(next_ts=following("event_ts")).rows
+    return followed.withColumn("held_until", until).where("event_ts < held_until").drop("next_ts")
+
+
+def occupancy_by_time(held: DataFrame) -> DataFrame:
+    """The share of bed *time* spent occupied, per ward and day, from :func:`held_statuses`.
+
+    A bed also counts on days when it reports nothing.
+    """
     occupied = F.when(F.col("status") == OCCUPIED, F.col("micros")).otherwise(0)
     return (
-        split_by_day(periods.withColumn("until", until), "event_ts", "until")
+        split_by_day(held, "event_ts", "held_until")
         .groupBy("report_date", "ward")
         .agg(
             F.count_distinct("bed_id").alias("beds"),
-            (F.sum("micros") / (HOUR / MICROSECOND)).alias("tracked_hours"),
-            (F.sum(occupied) / (HOUR / MICROSECOND)).alias("occupied_hours"),
+            (F.sum("micros") / MICROS_PER_HOUR).alias("tracked_hours"),
+            (F.sum(occupied) / MICROS_PER_HOUR).alias("occupied_hours"),
             percent(F.sum(occupied), F.sum("micros")).alias("occupancy_pct"),
         )
     )
 
 
-def _spells(bed_events: DataFrame) -> Timeline:
-    return unbroken_runs(bed_timeline(bed_events), "event_ts", ["status"])
+def pressure(held: DataFrame, crowded_pct: int = 85) -> DataFrame:
+    """Each ward's tightest moments per day, which a daily mean hides, from :func:`held_statuses`.
+
+    ``crowded_hours`` is the time during which at least ``crowded_pct`` of its beds were occupied.
+    """
+    levels = count_open(
+        stage(held.select("event_id", "ward", "status", "event_ts", "held_until")),
+        ["ward"],
+        "event_ts",
+        "held_until",
+        occupied=F.col("status") == OCCUPIED,
+        available=F.col("status") == AVAILABLE,
+    )
+    is_crowded = F.col("occupied") * 100 >= F.col("open_periods") * crowded_pct
+    crowded_micros = F.sum(F.when(is_crowded, F.col("micros")).otherwise(0))
+    return (
+        split_by_day(levels, "since", "until")
+        .groupBy("report_date", "ward")
+        .agg(
+            F.max("occupied").alias("most_occupied"),
+            F.min("available").alias("fewest_available"),
+            F.max(percent("occupied", "open_periods")).alias("peak_occupancy_pct"),
+            (crowded_micros / MICROS_PER_HOUR).alias("crowded_hours"),
+        )
+    )
+
+
+def double_occupancy(held: DataFrame) -> DataFrame:
+    """Occupations that began while the patient still held another bed, from :func:`held_statuses`.
+
+    The other bed's release was probably never reported. Of several, the longest held is named.
+    """
+    occupations = stage(
+        held.where((F.col("status") == OCCUPIED) & all_present("patient_id")).select(
+            "event_id", "patient_id", "bed_id", "ward", "event_ts", "held_until"
+        )
+    )
+    longest_held = max_before(F.struct("held_until", "bed_id"))
+    overlap = elapsed("event_ts", F.least("held_until", "other.held_until"), HOUR)
+    return (
+        annotate(occupations, ["patient_id"], event_order("event_ts"), other=longest_held)
+        .where("other.held_until > event_ts")
+        .withColumns({"other_bed_id": F.col("other.bed_id"), "overlap_hours": overlap})
+        .drop("held_until", "other")
+    )
 
 
 def status_spells(bed_events: DataFrame) -> DataFrame:
     """Each bed's unbroken periods in one status. A change of ward or patient doesn't end one."""
-    return _spells(bed_events).rows.selectExpr(
+    return unbroken_runs(bed_timeline(bed_events), "event_ts", ["status"]).selectExpr(
         "bed_id",
         "run_no AS spell_no",
         "status",
@@ -95,11 +155,10 @@ def turnaround(bed_events: DataFrame) -> DataFrame:
     Cleaning was skipped when a bed went straight from occupied to available.
     """
     status = F.col("status")
+    next_status = following("status")
+    spells = unbroken_runs(bed_timeline(bed_events), "event_ts", ["status"], then=next_status)
     releases = stage(
-        _spells(bed_events)
-        .annotate(next_status=following("status"))
-        .rows.where(status.isin(CLEANING, OCCUPIED) & (F.col("next_status") == AVAILABLE))
-        .select(
+        spells.where(status.isin(CLEANING, OCCUPIED) & (F.col("then") == AVAILABLE)).select(
             "event_id",
             month_of("run_end").alias("month_start"),
             "ward",
@@ -148,96 +207,3 @@ def overdue_cleanings(
         .where(F.coalesce("next_event_ts", now) > F.col("due_ts"))
         .select("event_id", "bed_id", "ward", "due_ts", "next_event_ts")
     )
-
-
-def first_bed(stays: DataFrame, bed_events: DataFrame, limit: timedelta) -> DataFrame:
-    """Add to dated stays the patient's first occupation from admission to ``limit`` later.
-
-    ``bed_id``, ``occupied_ts`` and ``wait_minutes`` are null if there is none. Of simultaneous
-    occupations, the one with the smallest bed id counts.
-    """
-    occupations = _occupations(bed_events, "patient_id").select(
-        "event_id", "patient_id", F.struct("event_ts", "bed_id").alias("occupation")
-    )
-    matched = look_ahead(
-        stays,
-        occupations,
-        ["patient_id"],
-        probe_time=F.unix_micros("admit_ts"),
-        record_time=F.unix_micros("occupation.event_ts"),
-        upcoming=running_min("occupation"),
-    )
-    match = F.when(F.col("upcoming.event_ts") <= F.col("admit_ts") + limit, F.col("upcoming"))
-    return matched.select(
-        *stays.columns,
-        match["bed_id"].alias("bed_id"),
-        match["event_ts"].alias("occupied_ts"),
-        elapsed("admit_ts", match["event_ts"], MINUTE).alias("wait_minutes"),
-    )
-
-
-def bed_assignments(
-    stays: DataFrame, bed_events: DataFrame, target: timedelta = ASSIGNMENT_TARGET
-) -> DataFrame:
-    """Each dated stay of a known patient, with the named bed they got within ``target``, if any."""
-    columns = ["event_id", "patient_id", "ward", "admit_ts"]
-    known = stays.where(all_present("patient_id", "admit_ts")).select(*columns)
-    return first_bed(known, _placed(bed_events), target)
-
-
-def _with_stay_cover(occupations: DataFrame, stays: DataFrame) -> DataFrame:
-    """Add ``patient_stays``, and ``covered_until`` in microseconds: the latest discharge among
-    the patient's stays that had begun by ``event_ts``. An open stay never ends.
-    """
-    stay_end = F.coalesce(F.unix_micros("discharge_ts"), F.lit(NEVER_MICROS))
-    known = stays.where(all_present("patient_id"))
-    return look_back(
-        occupations,
-        known.select("event_id", "patient_id", "admit_ts", stay_end.alias("stay_end")),
-        ["patient_id"],
-        probe_time=F.unix_micros("event_ts"),
-        record_time=F.coalesce(F.unix_micros("admit_ts"), F.lit(NEVER_MICROS)),
-        covered_until=running_max("stay_end"),
-        patient_stays=total_count(F.isnotnull("stay_end")),
-    )
-
-
-def occupancy_without_stay(bed_events: DataFrame, stays: DataFrame) -> DataFrame:
-    """Occupations by a patient who was not admitted at that time, with the likely reason."""
-    covered = F.col("covered_until") >= F.unix_micros("event_ts")
-    reason = (
-        F.when(F.isnull("patient_id"), "no_patient")
-        .when(F.col("patient_stays") == 0, "never_admitted")
-        .otherwise("outside_stay")
-    )
-    return (
-        _with_stay_cover(_occupations(bed_events), stays)
-        .where(~F.coalesce(covered, F.lit(False)))
-        .select("event_id", "bed_id", "ward", "patient_id", "event_ts", reason.alias("reason"))
-    )
-
-
-def transfer_flows(bed_events: DataFrame, stays: DataFrame) -> DataFrame:
-    """Moves between wards: successive occupations of a patient that lie within a single stay."""
-    successive = annotate(
-        _occupations(bed_events, "patient_id", "ward"),
-        ["patient_id"],
-        event_order("event_ts"),
-        to_ward=following("ward"),
-        moved_ts=following("event_ts"),
-    )
-    moves = stage(
-        successive.where("ward != to_ward").selectExpr(
-            "event_id", "patient_id", "ward AS from_ward", "to_ward", "event_ts", "moved_ts"
-        )
-    )
-    return (
-        _with_stay_cover(moves, stays)
-        .where(F.col("covered_until") >= F.unix_micros("moved_ts"))
-        .groupBy("from_ward", "to_ward")
-        .agg(
-            F.count("*").alias("transfers"),
-            F.count_distinct("patient_id").alias("patients"),
-            F.avg(elapsed("event_ts", "moved_ts", HOUR)).alias("avg_hours_before"),
-        )
-    )

@@ -62,7 +62,8 @@ def latest_kpis(kpis: Mapping[TableSpec, DataFrame], row_count: int = 20) -> Dat
         if "ward" in spec.columns:
             order += [F.isnull("ward"), F.col("ward")]
         top = rows.withColumn("_order", F.struct(*order)).orderBy("_order").limit(row_count)
-        listed = top.agg(F.sort_array(F.collect_list(F.struct("_order", *spec.columns))).alias("rows"))
+        row = F.struct("_order", *spec.columns)
+        listed = top.agg(F.sort_array(F.collect_list(row)).alias("rows"))
         return listed.select(F.posexplode("rows")).selectExpr("pos + 1 AS row_no", "col.*")
 
     return headlines({spec: newest(spec, rows) for spec, rows in kpis.items()}, "row_no")

@@ -15,7 +15,7 @@ COMORBIDITY_THRESHOLD = Threshold(baskets=2, share=Fraction(1, 500))
 
 
 def describe_codes(stays: DataFrame, codes: DataFrame) -> DataFrame:
-    """Each stay's admitting code with its description, if the code list has it, and its category."""
+    """Each stay's admitting code with its category and, if it is listed, its description."""
     return stays.join(codes, "diagnosis_code", "left").select(
         "event_id",
         "patient_id",
@@ -42,7 +42,9 @@ def stay_diagnoses(stays: DataFrame, records: DataFrame) -> DataFrame:
         F.posexplode(moments).alias("reading", "moment"),
     )
     timed = records.where(all_present("patient_id", "recorded_ts")).select(
-        "event_id", "patient_id", F.struct("recorded_ts", "event_id", "diagnosis_code").alias("record")
+        "event_id",
+        "patient_id",
+        F.struct("recorded_ts", "event_id", "diagnosis_code").alias("record"),
     )
     readings = look_back(
         probes,

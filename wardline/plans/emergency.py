@@ -1,4 +1,4 @@
-"""Emergency ward reports: the wait for a bed, arrival patterns and frequent visitors."""
+"""Emergency ward reports: the wait for a bed, arrival patterns, and who comes back."""
 
 from datetime import timedelta
 
@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.measures import all_present, percent
-from wardline.functions.times import DAY
+from wardline.functions.times import DAY, HOUR
 from wardline.operators.quantiles import percentile, ranked_groups
 from wardline.operators.timeline import annotate, running_sum
-from wardline.plans.beds import first_bed
+from wardline.plans.placements import first_bed
+from wardline.plans.readmissions import discharges
 from wardline.sources.scratch import stage
 
 LONG_STAY_HOURS = 24
@@ -92,3 +93,24 @@ def frequent_visitors(stays: DataFrame, visits: int = 4, period: timedelta = 90
         )
         .where(F.col("peak_visits_90d") >= visits)
     )
+
+
+def return_visits(stays: DataFrame, within: timedelta = 72 * HOUR) -> DataFrame:
+    """Per week, how many patients sent home from the emergency ward were back ``within``.
+
+    A next stay that begins by the time of the discharge is a transfer, so that patient was not
+    sent home. Weeks start on Monday.
+    """
+    discharged, next_admitted = F.col("discharge_ts"), F.col("next_admit_ts")
+    came_back = next_admitted <= discharged + within
+    return (
+        discharges(stays, "is_er_admission")
+        .where(F.col("is_er_admission") & (next_admitted.isNull() | (next_admitted > discharged)))
+        .groupBy(F.trunc(discharged, "week").alias("week_start"))
+        .agg(
+            F.count("*").alias("sent_home"),
+            F.count_if(came_back).alias("returned"),
+            F.count_if(came_back & F.col("next_is_er_admission")).alias("returned_to_er"),
+            percent(F.count_if(came_back), F.count("*")).alias("return_rate_pct"),
+        )
+    )

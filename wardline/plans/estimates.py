@@ -21,7 +21,7 @@ _TRACKED_KEYS = 3_000
 def daily_patient_sketches(admissions: DataFrame, bed_deliveries: DataFrame) -> DataFrame:
     """Per day and ward, the number of deliveries and a HyperLogLog sketch of their patients."""
     contacts = stack(
-        rows.select(F.to_date(event_time(feed.time_field)).alias("report_date"), "ward", "patient_id")
+        rows.withColumn("report_date", F.to_date(event_time(feed.time_field)))
         for feed, rows in ((ADMISSIONS, admissions), (BED_EVENTS, bed_deliveries))
     )
     # The sketch would pass over an empty id, but not over its hash.

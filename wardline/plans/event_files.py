@@ -18,7 +18,7 @@ SOUND = "ok"
 
 
 def _parse(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``records``, an array with the given fields of each record, and the file's ``verdict``."""
+    """Add ``records``, an array with these fields of each record, and the file's ``verdict``."""
     text = F.col("file_text")
     is_json = (F.size(strict_json.parse_all(text, "string")) > 0) | text.rlike(
         r"^[ \t\r\n]*null[ \t\r\n]*\z"
@@ -40,8 +40,8 @@ def typed_records(files: DataFrame, feed: Feed) -> DataFrame:
     No defaults apply. A mistyped field is null, and the rest of its record is kept.
     """
     parsed = _parse(files.where(F.col("feed") == feed.name), feed.fields)
-    record = F.col("record")
-    values = (strict_json.field_value(record, *field).alias(field[0]) for field in feed.fields.items())
+    record, fields = F.col("record"), feed.fields.items()
+    values = (strict_json.field_value(record, name, kind).alias(name) for name, kind in fields)
     return (
         parsed.where(F.col("verdict") == SOUND)
         .select("file_id", F.explode("records").alias("record"))

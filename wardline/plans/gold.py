@@ -74,8 +74,17 @@ def kpi_readmission_risk(stays: DataFrame, within_days: int = READMISSION_DAYS)
     return counts.withColumn("readmission_rate_pct", F.round("readmission_rate_pct", 1))
 
 
+def all_kpis(stays: DataFrame, bed_events: DataFrame) -> dict[TableSpec, DataFrame]:
+    """The three KPI tables."""
+    return {
+        KPI_BED_UTILIZATION: kpi_bed_utilization(bed_events),
+        KPI_ER_WAIT_TIMES: kpi_er_wait_times(stays),
+        KPI_READMISSION_RISK: kpi_readmission_risk(stays),
+    }
+
+
 def headlines(kpis: Mapping[TableSpec, DataFrame], *further: str) -> DataFrame:
-    """KPI tables stacked in one layout: ``volume``, ``flagged`` and ``headline`` per day and ward."""
+    """KPI tables in one layout: ``volume``, ``flagged`` and ``headline`` per day and ward."""
 
     def in_common_layout(spec: TableSpec, rows: DataFrame) -> DataFrame:
         volume, flagged, headline = _HEADLINE_COLUMNS[spec]

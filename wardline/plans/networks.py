@@ -47,7 +47,9 @@ def care_teams(stays: DataFrame, min_patients: int = 3) -> DataFrame:
         .withColumn("node", F.col("physician_id"))
     )
     teams = graphs.name_groups(physicians, "physician_id", graphs.component_labels(links))
-    return teams.selectExpr("physician_id", "group_id AS team_id", "group_size AS team_size", "links")
+    return teams.selectExpr(
+        "physician_id", "group_id AS team_id", "group_size AS team_size", "links"
+    )
 
 
 def handover_rank(stays: DataFrame, iterations: int = 20) -> DataFrame:

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from wardline.feeds import OCCUPIED
 from wardline.functions.measures import all_present, plausible_age
+from wardline.functions.times import event_order
 from wardline.operators.graphs import component_labels, name_groups
 from wardline.operators.joins import stack
 from wardline.operators.near_matches import one_edit_links
 from wardline.operators.periods import number_islands, unbroken_runs
-from wardline.operators.timeline import annotate, running_min
-from wardline.plans.readmissions import flag_readmissions, patient_timeline
+from wardline.operators.timeline import annotate, previous, running_min
+from wardline.plans.readmissions import (
+    flag_readmissions,
+    gap_days,
+    is_readmission,
+    patient_timeline,
+)
 from wardline.sources.scratch import stage
 
 VERSIONED = ("patient_name", "gender", "insurance_type")
@@ -25,7 +31,7 @@ def history(stays: DataFrame) -> DataFrame:
     ``stays`` needs the versioned columns; see :func:`wardline.plans.silver.full_stays`.
     """
     timeline = patient_timeline(stays.where(all_present("patient_id")))
-    return unbroken_runs(timeline, "admit_ts", VERSIONED).rows.selectExpr(
+    return unbroken_runs(timeline, "admit_ts", VERSIONED).selectExpr(
         "patient_id",
         "CAST(run_no AS int) AS version_no",
         *VERSIONED,
@@ -87,6 +93,30 @@ def care_episodes(stays: DataFrame) -> DataFrame:
     )
 
 
+def continuity_of_care(stays: DataFrame, min_stays: int = 3) -> DataFrame:
+    """How far the care of each patient with ``min_stays`` attended stays lies with one physician.
+
+    ``continuity`` is Bice and Boxerman's index (1977): the chance that two of the patient's stays
+    had the same physician. ``usual_share`` is the share of the physician who had the most.
+    """
+    attended, total = F.col("attended"), F.sum("attended")
+    usual = F.min(F.struct(-attended, "physician_id"))["physician_id"]
+    return (
+        stays.where(all_present("patient_id", "physician_id"))
+        .groupBy("patient_id", "physician_id")
+        .agg(F.count("*").cast("double").alias("attended"))
+        .groupBy("patient_id")
+        .agg(
+            total.cast("bigint").alias("stays"),
+            F.count("*").alias("physicians"),
+            usual.alias("usual_physician_id"),
+            (F.max(attended) / total).alias("usual_share"),
+            F.try_divide(F.sum(attended * (attended - 1)), total * (total - 1)).alias("continuity"),
+        )
+        .where(F.col("stays") >= min_stays)
+    )
+
+
 def duplicate_groups(dim_patients: DataFrame, min_name_length: int = 6) -> DataFrame:
     """Patient ids that probably belong to one person, with the smallest id of each group.
 
@@ -109,3 +139,32 @@ def duplicate_groups(dim_patients: DataFrame, min_name_length: int = 6) -> DataF
     )
     groups = name_groups(members.drop(*profile), "patient_id", component_labels(links))
     return groups.where("group_size > 1").withColumnRenamed("group_id", "master_patient_id")
+
+
+def hidden_readmissions(stays: DataFrame, groups: DataFrame) -> DataFrame:
+    """The stays that only turn out to be readmissions once a person's ids are taken together.
+
+    Args:
+        groups: The stored or staged result of :func:`duplicate_groups`.
+    """
+    of_split_patients = stage(stays.join(groups, "patient_id"))
+    judged_by_own_id = stage(
+        patient_timeline(of_split_patients).annotate(own_discharge_ts=previous("discharge_ts")).rows
+    )
+    linked = annotate(
+        judged_by_own_id,
+        ["master_patient_id"],
+        event_order("admit_ts"),
+        prev_patient_id=previous("patient_id"),
+        prev_discharge_ts=previous("discharge_ts"),
+    )
+    was_counted = is_readmission("own_discharge_ts", "admit_ts")
+    return linked.where(is_readmission("prev_discharge_ts", "admit_ts") & ~was_counted).select(
+        "event_id",
+        "patient_id",
+        "master_patient_id",
+        "ward",
+        "admit_ts",
+        "prev_patient_id",
+        gap_days("prev_discharge_ts", "admit_ts").alias("days_since_last_discharge"),
+    )

@@ -12,7 +12,7 @@ from wardline.functions.measures import all_present, diagnosis_category, percent
 from wardline.functions.times import DAY, elapsed, event_order, month_of, whole_seconds_between
 from wardline.operators.asof import look_ahead, look_back
 from wardline.operators.graphs import follow_paths
-from wardline.operators.joins import join_null_safe
+from wardline.operators.standardizing import observed_and_expected
 from wardline.operators.timeline import (
     Timeline,
     following,
@@ -29,7 +29,8 @@ _DAY_SECONDS = 86_400
 
 def patient_timeline(stays: DataFrame) -> Timeline:
     """Each patient's dated stays in order of admission, across wards."""
-    return Timeline.of(stays.where(all_present("admit_ts")), ["patient_id"], event_order("admit_ts"))
+    dated = stays.where(all_present("admit_ts"))
+    return Timeline.of(dated, ["patient_id"], event_order("admit_ts"))
 
 
 def gap_days(discharge: str, admission: str) -> Column:
@@ -96,7 +97,7 @@ def trend(readmission_kpi: DataFrame) -> DataFrame:
 
 
 def by_revision(flags: DataFrame, dim_diagnoses: DataFrame) -> DataFrame:
-    """Readmission rates by diagnosis category and by whether the patient's diagnosis was revised."""
+    """Readmission rates by diagnosis category and by whether the diagnosis was revised."""
     revised = F.col("diagnosis_was_revised")
     revision = F.when(revised, "revised").when(~revised, "unchanged").otherwise("unknown")
     diagnosed = dim_diagnoses.select("patient_id", "icd10_category", revision.alias("revision"))
@@ -116,36 +117,48 @@ def by_revision(flags: DataFrame, dim_diagnoses: DataFrame) -> DataFrame:
     )
 
 
-def _discharges(stays: DataFrame) -> DataFrame:
-    """The finished stays of known patients, with the time of the patient's next admission."""
+def discharges(stays: DataFrame, *next_columns: str) -> DataFrame:
+    """The finished stays of known patients, with ``next_admit_ts`` from the patient's next stay.
+
+    Each of ``next_columns`` is taken from that stay too, as ``next_<column>``.
+    """
     timeline = patient_timeline(stays.where(all_present("patient_id")))
-    followed = timeline.annotate(next_admit_ts=following("admit_ts"))
-    return followed.rows.where(all_present("discharge_ts"))
+    ahead = {f"next_{name}": following(name) for name in ("admit_ts", *next_columns)}
+    return timeline.annotate(**ahead).rows.where(all_present("discharge_ts"))
 
 
 def physician_ratios(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
     """Readmissions after each physician's discharges, against those their case mix predicts.
 
     A discharge is expected to be followed by a readmission at the rate of its diagnosis category
-    across all physicians (indirect standardization).
+    across all physicians.
     """
-    followed = is_readmission("discharge_ts", "next_admit_ts", within_days)
-    case_mix = stage(
-        _discharges(stays)
-        .groupBy("physician_id", diagnosis_category("diagnosis_code").alias("category"))
-        .agg(F.count("*").alias("discharges"), F.count_if(followed).alias("observed"))
+    outcomes = discharges(stays).select(
+        "physician_id",
+        diagnosis_category("diagnosis_code").alias("category"),
+        is_readmission("discharge_ts", "next_admit_ts", within_days).cast("int").alias("followed"),
     )
-    discharges, observed = F.sum("discharges"), F.sum("observed")
-    rates = stage(case_mix.groupBy("category").agg((observed / discharges).alias("rate")))
-    expected = F.sum(F.col("discharges") * F.col("rate"))
+    compared = observed_and_expected(outcomes, ["physician_id"], "category", "followed")
+    return compared.withColumnRenamed("cases", "discharges")
+
+
+def routes(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
+    """Readmissions by the ward that discharged the patient and the ward that took them back.
+
+    The KPI charges the second ward only. ``overlapping`` ones began before the discharge, so they
+    are transfers rather than returns; ``same_category`` ones have the same kind of diagnosis.
+    """
+    gap = gap_days("discharge_ts", "next_admit_ts")
+    before, after = map(diagnosis_category, ("diagnosis_code", "next_diagnosis_code"))
     return (
-        join_null_safe(case_mix, rates, ["category"])
-        .groupBy("physician_id")
+        discharges(stays, "ward", "diagnosis_code")
+        .where(gap <= within_days)
+        .groupBy(F.col("ward").alias("from_ward"), F.col("next_ward").alias("to_ward"))
         .agg(
-            discharges.alias("discharges"),
-            observed.alias("observed"),
-            expected.alias("expected"),
-            F.try_divide(observed, expected).alias("observed_to_expected"),
+            F.count("*").alias("readmissions"),
+            F.count_if(gap < 0).alias("overlapping"),
+            F.count_if(before == after).alias("same_category"),
+            F.avg(F.when(gap >= 0, gap)).alias("avg_days_away"),
         )
     )
 
@@ -160,7 +173,7 @@ def survival(stays: DataFrame, cutoff: datetime, horizon_days: int = 90) -> Data
     # All outcomes past the horizon share one extra day, which only feeds the numbers at risk.
     day_no = F.least(F.greatest(days, F.lit(0)), F.lit(horizon_days + 1)).cast("int")
     outcomes = (
-        _discharges(stays)
+        discharges(stays)
         .where(F.col("discharge_ts") < cutoff)
         .groupBy("ward", day_no.alias("day_no"))
         .agg(F.array(F.count_if(came_back), F.count_if(~came_back)).alias("counts"))

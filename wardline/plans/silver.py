@@ -25,6 +25,12 @@ def first_copies(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries, ["event_id"], LOAD_ORDER)
 
 
+def last_copies(deliveries: DataFrame) -> DataFrame:
+    """Like :func:`first_copies`, but the latest load wins. Rows without an id correct nothing."""
+    correction_time = F.when(F.isnotnull("event_id"), F.col("loaded_at"))
+    return first_per_key(deliveries, ["event_id"], [correction_time.desc(), *LOAD_ORDER])
+
+
 def full_stays(admissions: DataFrame) -> DataFrame:
     """The admission facts with all their bronze columns; the discharge text is ``discharge_text``.
 

@@ -1,16 +1,22 @@
-"""Ward-level views of the stays: daily load, surges, unusually long stays and case mix."""
+"""Load on wards and physicians: head counts, surges, lengths of stay and case mix."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.measures import all_present, plausible_age, plausible_stay_hours
-from wardline.functions.times import DAY, HOUR, MICROSECOND, whole_seconds_between
+from wardline.functions.measures import (
+    all_present,
+    array_total,
+    diagnosis_category,
+    plausible_age,
+    plausible_stay_hours,
+)
+from wardline.functions.times import DAY, MICROS_PER_HOUR, month_of, whole_seconds_between
 from wardline.operators.joins import join_null_safe
-from wardline.operators.periods import split_by_day
+from wardline.operators.periods import count_open, split_by_day
 from wardline.operators.quantiles import percentile, ranked_groups
-from wardline.operators.timeline import annotate, following, running_sum
+from wardline.operators.standardizing import observed_and_expected
 from wardline.sources.scratch import stage
 
 
@@ -38,31 +44,103 @@ def arrival_windows(stays: DataFrame) -> DataFrame:
     )
 
 
+def _presence(stays: DataFrame, key: str, longest_stay: timedelta) -> DataFrame:
+    """Per ``key`` and day, the stretches of time in which the same stays were present."""
+    bounded = stays.where(F.col("discharge_ts") <= F.col("admit_ts") + longest_stay)
+    return split_by_day(count_open(bounded, [key], "admit_ts", "discharge_ts"), "since", "until")
+
+
+def _patient_hours() -> Column:
+    return (F.sum(F.col("open_periods") * F.col("micros")) / MICROS_PER_HOUR).alias("patient_hours")
+
+
 def census(stays: DataFrame, longest_stay: timedelta = 365 * DAY) -> DataFrame:
     """Per ward and day: the stays present at midnight, the most at once, and patient hours.
 
-    A stay is present from its admission up to, but not at, its discharge. The head count is a
-    running sum of arrivals and departures that holds until the next one, so long stays are not
-    repeated for each of their days.
+    A stay is present from its admission up to, but not at, its discharge.
     """
-    admitted, discharged = F.col("admit_ts"), F.col("discharge_ts")
-    arrives = F.struct(admitted.alias("time"), F.lit(1).alias("step"))
-    leaves = F.struct(discharged.alias("time"), F.lit(-1).alias("step"))
-    steps = stays.where((discharged > admitted) & (discharged <= admitted + longest_stay)).select(
-        "event_id", "ward", F.inline(F.array(arrives, leaves))
+    spans_midnight = F.col("since") <= F.col("report_date").cast("timestamp")
+    at_midnight = F.when(spans_midnight, F.col("open_periods")).otherwise(0)
+    return (
+        _presence(stays, "ward", longest_stay)
+        .groupBy("report_date", "ward")
+        .agg(
+            F.max(at_midnight).alias("midnight_census"),
+            F.max("open_periods").alias("peak_census"),
+            _patient_hours(),
+        )
     )
-    order = [F.col("time"), F.col("event_id")]
-    levels = annotate(steps, ["ward"], order, present=running_sum("step"), until=following("time"))
 
-    present = F.col("present")
-    spans_midnight = F.col("time") <= F.col("report_date").cast("timestamp")
+
+def physician_caseload(stays: DataFrame, longest_stay: timedelta = 365 * DAY) -> DataFrame:
+    """Per physician and month: the days with inpatients, the most at once, and patient hours."""
     return (
-        split_by_day(levels.where(present > 0), "time", "until")
-        .groupBy("report_date", "ward")
+        _presence(stays.where(all_present("physician_id")), "physician_id", longest_stay)
+        .groupBy("physician_id", month_of("report_date").alias("month_start"))
+        .agg(
+            F.count_distinct("report_date").alias("days_with_patients"),
+            F.max("open_periods").alias("peak_caseload"),
+            _patient_hours(),
+        )
+    )
+
+
+def excess_bed_days(stays: DataFrame) -> DataFrame:
+    """Per ward and discharge month, the bed days used against those its diagnoses call for.
+
+    A stay is expected to last as long as the hospital's mean for its diagnosis category.
+    """
+    measured = stays.where(plausible_stay_hours().isNotNull()).select(
+        month_of("discharge_ts").alias("month_start"),
+        "ward",
+        diagnosis_category("diagnosis_code").alias("category"),
+        (F.col("length_of_stay_hours") / 24).alias("days"),
+    )
+    return observed_and_expected(measured, ["month_start", "ward"], "category", "days").selectExpr(
+        "month_start",
+        "ward",
+        "cases AS discharges",
+        "observed AS bed_days",
+        "expected AS expected_bed_days",
+        "observed_to_expected",
+    )
+
+
+def discharge_outlook(stays: DataFrame, today: date, horizon_days: int = 7) -> DataFrame:
+    """How many of each ward's inpatients at the start of ``today`` should remain on later days.
+
+    Someone who has stayed n nights is expected to go on like the ward's earlier patients who
+    stayed at least n, and to remain if there were none. ``actual_remaining`` follows from the
+    recorded or planned discharges, which the expectation never looks at.
+    """
+    start, admitted, discharged = F.lit(today), F.to_date("admit_ts"), F.to_date("discharge_ts")
+    so_far = F.when(discharged >= start, F.datediff(start, admitted)).alias("so_far")
+    counts = stage(
+        stays.where(plausible_stay_hours().isNotNull() & (admitted < start))
+        .groupBy("ward", so_far, F.datediff(discharged, admitted).alias("nights"))
+        .agg(F.count("*").alias("stays"))
+    )
+    # A plausible stay lasts at most a year, which bounds the length of these lists.
+    history = (
+        counts.where(F.isnull("so_far"))
+        .groupBy("ward")
+        .agg(F.collect_list(F.struct("nights", "stays")).alias("earlier"))
+    )
+
+    def earlier_stays_of_at_least(nights: Column) -> Column:
+        return array_total(F.filter("earlier", lambda length: length["nights"] >= nights)["stays"])
+
+    by_then = F.col("so_far") + F.col("days_ahead")
+    share = F.try_divide(*map(earlier_stays_of_at_least, (by_then, F.col("so_far"))))
+    still_there = F.when(F.col("nights") >= by_then, F.col("stays")).otherwise(0)
+    return (
+        join_null_safe(counts.where(all_present("so_far")), history, ["ward"], "left")
+        .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
+        .groupBy("ward", "days_ahead")
         .agg(
-            F.max(F.when(spans_midnight, present).otherwise(0)).alias("midnight_census"),
-            F.max(present).alias("peak_census"),
-            (F.sum(present * F.col("micros")) / (HOUR / MICROSECOND)).alias("patient_hours"),
+            F.sum("stays").alias("inpatients"),
+            F.sum(F.col("stays") * F.coalesce(share, F.lit(1))).alias("expected_remaining"),
+            F.sum(still_there).alias("actual_remaining"),
         )
     )
 

@@ -1,18 +1,41 @@
 """Queries about beds, wards and the emergency department."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import beds, emergency, wards
+from wardline.plans import beds, emergency, placements, wards
 from wardline.queries.inputs import PERIOD_END, Inputs
 
 
 def _stays_and_bed_events(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return Inputs(spark, data_dir).together(Inputs.stored_stays, Inputs.stored_bed_events)
+    inputs = Inputs(spark, data_dir)
+    return inputs.together(inputs.stored_stays, inputs.stored_bed_events)
+
+
+def _held_statuses(spark: SparkSession, data_dir: str, cutoff: datetime) -> DataFrame:
+    return beds.held_statuses(Inputs(spark, data_dir).stored_bed_events(), cutoff)
 
 
-def bed_occupancy_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def bed_occupancy_by_time(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = PERIOD_END
+) -> DataFrame:
     """The true share of bed time spent occupied, per ward and day."""
-    return beds.occupancy_by_time(Inputs(spark, data_dir).stored_bed_events(), PERIOD_END)
+    return beds.occupancy_by_time(_held_statuses(spark, data_dir, cutoff))
+
+
+def bed_pressure(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = PERIOD_END, crowded_pct: int = 85
+) -> DataFrame:
+    """Each ward's tightest moment per day, and the hours it spent above safe occupancy."""
+    return beds.pressure(_held_statuses(spark, data_dir, cutoff), crowded_pct)
+
+
+def double_occupancy(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = PERIOD_END
+) -> DataFrame:
+    """Patients reported in two beds at once, which makes a free bed look taken."""
+    return beds.double_occupancy(_held_statuses(spark, data_dir, cutoff))
 
 
 def bed_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +51,13 @@ def bed_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient moves between wards within a stay."""
     stays, bed_events = _stays_and_bed_events(spark, data_dir)
-    return beds.transfer_flows(bed_events, stays)
+    return placements.transfer_flows(bed_events, stays)
 
 
 def occupancy_without_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beds reported occupied by a patient who was not admitted at that time."""
     stays, bed_events = _stays_and_bed_events(spark, data_dir)
-    return beds.occupancy_without_stay(bed_events, stays)
+    return placements.occupancy_without_stay(bed_events, stays)
 
 
 def ward_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +65,23 @@ def ward_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return wards.census(Inputs(spark, data_dir).stored_stays())
 
 
+def physician_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each physician's monthly load: days with inpatients, the most at once, and patient hours."""
+    return wards.physician_caseload(Inputs(spark, data_dir).stored_stays())
+
+
+def excess_bed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ward's monthly bed days, against what the diagnoses of its patients call for."""
+    return wards.excess_bed_days(Inputs(spark, data_dir).stays())
+
+
+def discharge_outlook(
+    spark: SparkSession, data_dir: str, *, today: date = date(2025, 6, 1)
+) -> DataFrame:
+    """How many of each ward's inpatients should still be there on each of the next seven days."""
+    return wards.discharge_outlook(Inputs(spark, data_dir).stays(), today)
+
+
 def admission_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ward's daily admissions, scored against its previous four weeks."""
     return wards.admission_surges(Inputs(spark, data_dir).stays())
@@ -71,3 +111,8 @@ def er_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def er_frequent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with four or more emergency visits within 90 days."""
     return emergency.frequent_visitors(Inputs(spark, data_dir).stored_stays())
+
+
+def er_return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, the patients who were back within 72 hours of leaving the emergency ward."""
+    return emergency.return_visits(Inputs(spark, data_dir).stored_stays())

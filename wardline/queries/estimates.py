@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.feeds import ADMISSIONS, BED_EVENTS
 from wardline.plans import estimates
 from wardline.queries.inputs import Inputs
-from wardline.schemas import DAILY_PATIENT_SKETCHES, FEED_MESSAGES
+from wardline.schemas import DAILY_PATIENT_SKETCHES
 from wardline.streaming.live import HOT_KEYS, follow_hot_keys
 
 
@@ -28,5 +28,5 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The beds and patients that flood a topic, found from the stream in bounded memory."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
-    follow_hot_keys(inputs.stream(FEED_MESSAGES), warehouse)
+    follow_hot_keys(inputs.message_stream(), warehouse)
     return warehouse.table(HOT_KEYS).read_or_empty()

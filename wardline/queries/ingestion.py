@@ -99,11 +99,13 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message log into empty tables; return what landed where on each day."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
-    ingest(inputs.stream(FEED_MESSAGES), warehouse)
+    ingest(inputs.message_stream(), warehouse)
 
     as_bronze = {"msg_value": "raw_json", "received_at": "loaded_at"}
     landed = stack(
-        warehouse.read(spec).withColumnsRenamed(as_bronze).withColumn("destination", F.lit(spec.name))
+        warehouse.read(spec)
+        .withColumnsRenamed(as_bronze)
+        .withColumn("destination", F.lit(spec.name))
         for spec in _DESTINATIONS
     )
     return landed.groupBy("destination", F.to_date("loaded_at").alias("load_date")).agg(

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +10,7 @@ from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, Feed
 from wardline.plans import bronze, gold, readmissions, silver
 from wardline.session import run_together
 from wardline.sources.extract import Extract
+from wardline.sources.messages import folder_messages
 from wardline.sources.scratch import new_folder, stage
 from wardline.sources.tables import Warehouse
 
@@ -19,7 +19,7 @@ def utc(year: int, month: int, day: int, hour: int = 0) -> datetime:
     return datetime(year, month, day, hour, tzinfo=timezone.utc)
 
 
-# The reporting period is the first half of 2025. The jobs and plans take these as arguments.
+# By default, the queries report on the first half of 2025. Each takes its dates as keywords.
 PERIOD_END = utc(2025, 7, 1)
 RUN_TIME = utc(2025, 7, 1, hour=6)
 
@@ -37,6 +37,9 @@ class Inputs(Extract):
     def all_bronze(self) -> dict[Feed, DataFrame]:
         return {feed: self.bronze(feed) for feed in FEEDS}
 
+    def message_stream(self) -> DataFrame:
+        return folder_messages(self.spark, self.table(schemas.FEED_MESSAGES).path)
+
     def waiting(self, feed: Feed) -> DataFrame:
         """The bronze rows that the messages in the log will land as."""
         return bronze.parse_feed(self.read(schemas.FEED_MESSAGES), feed)
@@ -46,6 +49,9 @@ class Inputs(Extract):
             return self.read(schemas.FACT_ADMISSIONS)
         return silver.fact_admissions(self.bronze(ADMISSIONS))
 
+    def full_stays(self) -> DataFrame:
+        return silver.full_stays(self.bronze(ADMISSIONS))
+
     def bed_events(self) -> DataFrame:
         if self.table(schemas.FACT_BED_UTILIZATION).exists():
             return self.read(schemas.FACT_BED_UTILIZATION)
@@ -55,36 +61,41 @@ class Inputs(Extract):
         return silver.diagnosis_records(self.bronze(DIAGNOSES))
 
     def patients(self) -> DataFrame:
+        if self.table(schemas.DIM_PATIENTS).exists():
+            return self.read(schemas.DIM_PATIENTS)
         return silver.dim_patients(self.bronze(ADMISSIONS), RUN_TIME)
 
     def stored_stays(self) -> DataFrame:
         return self._stored(schemas.FACT_ADMISSIONS, self.stays())
 
     def stored_stays_with(self, *bronze_columns: str) -> DataFrame:
-        stays = silver.full_stays(self.bronze(ADMISSIONS))
-        return stage(stays.select(*schemas.FACT_ADMISSIONS.columns, *bronze_columns))
+        return stage(self.full_stays().select(*schemas.FACT_ADMISSIONS.columns, *bronze_columns))
 
     def stored_bed_events(self) -> DataFrame:
         return self._stored(schemas.FACT_BED_UTILIZATION, self.bed_events())
 
+    def stored_bed_events_with(self, *bronze_columns: str) -> DataFrame:
+        bed_events = silver.full_bed_events(self.bronze(BED_EVENTS))
+        return stage(bed_events.select(*schemas.FACT_BED_UTILIZATION.columns, *bronze_columns))
+
     def stored_records(self) -> DataFrame:
         return stage(self.records())
 
-    def flags(self) -> DataFrame:
-        return readmissions.flag_readmissions(self.stored_stays())
+    def flags(self, within_days: int = readmissions.READMISSION_DAYS) -> DataFrame:
+        return readmissions.flag_readmissions(self.stored_stays(), within_days)
 
     def kpis(self) -> dict[schemas.TableSpec, DataFrame]:
-        stays = self.stored_stays()
-        return {
-            schemas.KPI_BED_UTILIZATION: gold.kpi_bed_utilization(self.bed_events()),
-            schemas.KPI_ER_WAIT_TIMES: gold.kpi_er_wait_times(stays),
-            schemas.KPI_READMISSION_RISK: gold.kpi_readmission_risk(stays),
-        }
-
-    def together(self, *tables: Callable[["Inputs"], DataFrame]) -> list[DataFrame]:
+        return gold.all_kpis(self.stored_stays(), self.bed_events())
+
+    def together(self, *tables: Callable[[], DataFrame]) -> list[DataFrame]:
         """Compute several ``stored_*`` tables at the same time."""
-        actions = {table: partial(table, self) for table in tables}
-        return list(run_together(self.spark, actions).values())
+        return list(run_together(self.spark, dict(enumerate(tables))).values())
+
+    def rebuilt(self, spec: schemas.TableSpec, rows: DataFrame) -> DataFrame:
+        """Replace a table in a new warehouse, which logs the rows written, and read it back."""
+        table = self.new_warehouse().table(spec)
+        table.replace(rows)
+        return table.read()
 
     def new_warehouse(self, namespace: str | None = None) -> Warehouse:
         """An empty warehouse in scratch space."""

@@ -10,7 +10,7 @@ from wardline.plans.bronze import parse_feed
 from wardline.queries.inputs import Inputs
 from wardline.schemas import FACT_BED_UTILIZATION, FEED_MESSAGES
 from wardline.sources.tables import Warehouse
-from wardline.streaming.live import follow_bed_board, follow_facts
+from wardline.streaming.live import FEED_HEALTH, follow_bed_board, follow_facts, follow_feed_health
 
 
 def _stored(warehouse: Warehouse, view: views.View) -> DataFrame:
@@ -84,3 +84,11 @@ def live_bed_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_cleaning_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beds that reported nothing new for more than two hours after cleaning began."""
     return _from_bronze(Inputs(spark, data_dir), views.OVERDUE_CLEANINGS)
+
+
+def live_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts of landed, rejected, incomplete and late messages, for monitoring the feeds."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    follow_feed_health(inputs.message_stream(), warehouse)
+    return warehouse.table(FEED_HEALTH).read_or_empty()

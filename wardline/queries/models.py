@@ -1,6 +1,6 @@
 """Queries that learn a model and return what it says."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,26 +15,47 @@ from wardline.models import (
 from wardline.queries.inputs import Inputs, utc
 from wardline.sources.scratch import new_folder
 
+_APRIL, _MAY, _JUNE = (utc(2025, month, 1) for month in (4, 5, 6))
 
-def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each discharge's chance of a readmission; fitted on the first quarter and tested on May."""
-    return readmission_risk.train(
-        Inputs(spark, data_dir).stored_stays_with("age"),
-        model_path=new_folder(spark),
-        train_until=utc(2025, 4, 1),
-        test_period=(utc(2025, 5, 1), utc(2025, 6, 1)),
-    ).scored
 
+def readmission_risk_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_until: datetime = _APRIL,
+    test_from: datetime = _MAY,
+    test_until: datetime = _JUNE,
+    model_path: str = "",
+) -> DataFrame:
+    """Each discharge's chance of a readmission, from a model fitted on earlier discharges.
 
-def length_of_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stay's length as predicted on admission; fitted up to April and tested from May on."""
+    The model is saved to ``model_path``, by default in scratch space.
+    """
     stays = Inputs(spark, data_dir).stored_stays_with("age")
-    return length_of_stay.train(stays, new_folder(spark), split_at=utc(2025, 5, 1)).scored
+    model_path = model_path or new_folder(spark)
+    return readmission_risk.train(stays, model_path, train_until, (test_from, test_until)).scored
 
 
-def admission_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ward's admissions in the first two weeks of June: forecast, baseline and actual."""
-    return forecast.backtest(Inputs(spark, data_dir).stays(), date(2025, 1, 1), date(2025, 5, 31))
+def length_of_stay_model(
+    spark: SparkSession, data_dir: str, *, split_at: datetime = _MAY, model_path: str = ""
+) -> DataFrame:
+    """Each stay's length as predicted on admission, from a model fitted on earlier stays.
+
+    The model is saved to ``model_path``, by default in scratch space.
+    """
+    stays = Inputs(spark, data_dir).stored_stays_with("age")
+    return length_of_stay.train(stays, model_path or new_folder(spark), split_at).scored
+
+
+def admission_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = date(2025, 1, 1),
+    last_day: date = date(2025, 5, 31),
+) -> DataFrame:
+    """Each ward's admissions in the two weeks after its history: forecast, baseline and actual."""
+    return forecast.backtest(Inputs(spark, data_dir).stays(), first_day, last_day)
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +70,6 @@ def bed_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_path_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients clustered by their sequences of wards and diagnoses, with each typical path."""
-    stays, bed_events, records = Inputs(spark, data_dir).together(
-        Inputs.stored_stays, Inputs.stored_bed_events, Inputs.stored_records
-    )
-    return care_paths.cluster_patients(stays, bed_events, records)
+    inputs = Inputs(spark, data_dir)
+    facts = inputs.together(inputs.stored_stays, inputs.stored_bed_events, inputs.stored_records)
+    return care_paths.cluster_patients(*facts)

@@ -24,6 +24,11 @@ def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.care_episodes(Inputs(spark, data_dir).stored_stays())
 
 
+def continuity_of_care(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each frequent patient's care lies with one physician, or is spread over many."""
+    return patients.continuity_of_care(Inputs(spark, data_dir).stays())
+
+
 def duplicate_patient_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient ids that probably belong to one person."""
     return patients.duplicate_groups(Inputs(spark, data_dir).patients())
@@ -37,8 +42,8 @@ def diagnosis_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay with the diagnosis known on arrival and those recorded while it lasted."""
-    stays, records = Inputs(spark, data_dir).together(Inputs.stored_stays, Inputs.stored_records)
-    return diagnoses.stay_diagnoses(stays, records)
+    inputs = Inputs(spark, data_dir)
+    return diagnoses.stay_diagnoses(*inputs.together(inputs.stored_stays, inputs.stored_records))
 
 
 def diagnosis_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,19 @@
-"""Queries about the quality of what the feeds deliver."""
+"""Queries about the quality of what the feeds deliver, and what can be done about it."""
+
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.feeds import ADMISSIONS
+from wardline.feeds import ADMISSIONS, BED_EVENTS
+from wardline.jobs import repair
 from wardline.jobs.quarantine import broken_rules, validate_admissions
-from wardline.plans import audits, event_files
-from wardline.queries.inputs import Inputs
-from wardline.schemas import DIAGNOSIS_CODES, EVENT_FILES
+from wardline.plans import audits, bronze, event_files, revisions
+from wardline.queries.inputs import PERIOD_END, Inputs, utc
+from wardline.schemas import DIAGNOSIS_CODES, EVENT_FILES, FEED_MESSAGES, REJECTS
+
+_FIRST_QUARTER_REPORT = utc(2025, 4, 1, hour=6)
+_DAY_AFTER_PERIOD = PERIOD_END.date()
 
 
 def event_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +47,51 @@ def admission_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.new_warehouse()
     validate_admissions(inputs.bronze(ADMISSIONS), inputs.read(DIAGNOSIS_CODES), warehouse)
     return broken_rules(warehouse)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids, wards and codes that differ only in case or spaces from their usual spelling."""
+    return audits.spelling_variants(Inputs(spark, data_dir).all_bronze())
+
+
+def bronze_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the raw tables from their payloads in a new warehouse; return each changed value."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    repair.repair_bronze(inputs, warehouse)
+    return repair.repaired_values(warehouse)
+
+
+def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the rejected messages whose meaning is beyond doubt and land them; return those."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    warehouse.table(REJECTS).append(bronze.rejects(bronze.classify(inputs.read(FEED_MESSAGES))))
+    repair.replay_rejects(warehouse)
+    return warehouse.read(repair.REPLAYED_MESSAGES)
+
+
+def kpi_revisions(
+    spark: SparkSession, data_dir: str, *, published_at: datetime = _FIRST_QUARTER_REPORT
+) -> DataFrame:
+    """The KPI figures that late events have changed since an earlier refresh published them."""
+    inputs = Inputs(spark, data_dir)
+    stays, bed_events = inputs.together(
+        partial(inputs.stored_stays_with, "loaded_at"),
+        partial(inputs.stored_bed_events_with, "loaded_at"),
+    )
+    return revisions.since_publication(stays, bed_events, published_at)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI figures that would change if corrections were applied instead of ignored."""
+    inputs = Inputs(spark, data_dir)
+    return revisions.correction_impact(inputs.bronze(ADMISSIONS), inputs.bronze(BED_EVENTS))
+
+
+def admission_nowcast(
+    spark: SparkSession, data_dir: str, *, today: date = _DAY_AFTER_PERIOD
+) -> DataFrame:
+    """Recent daily admissions, scaled up for those that have not landed yet."""
+    stays = Inputs(spark, data_dir).full_stays()
+    return revisions.admission_nowcast(stays, today)

@@ -1,15 +1,21 @@
 """Queries about patients who come back."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.feeds import DIAGNOSES
-from wardline.plans import gold, readmissions, silver
+from wardline.plans import gold, patients, readmissions, silver
+from wardline.plans.readmissions import READMISSION_DAYS
 from wardline.queries.inputs import PERIOD_END, Inputs
+from wardline.sources.scratch import stage
 
 
-def readmission_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_flags(
+    spark: SparkSession, data_dir: str, *, within_days: int = READMISSION_DAYS
+) -> DataFrame:
     """Every stay with the previous discharge, the gap in days and the 30-day flag."""
-    return Inputs(spark, data_dir).flags()
+    return Inputs(spark, data_dir).flags(within_days)
 
 
 def ward_readmission_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +39,25 @@ def physician_readmission_ratio(spark: SparkSession, data_dir: str) -> DataFrame
     return readmissions.physician_ratios(Inputs(spark, data_dir).stored_stays())
 
 
-def readmission_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which wards discharged the patients that each ward readmits."""
+    return readmissions.routes(Inputs(spark, data_dir).stored_stays())
+
+
+def hidden_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmissions that the KPI misses because the person came back under another id."""
+    inputs = Inputs(spark, data_dir)
+    stays, groups = inputs.together(
+        inputs.stored_stays, lambda: stage(patients.duplicate_groups(inputs.patients()))
+    )
+    return patients.hidden_readmissions(stays, groups)
+
+
+def readmission_survival(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = PERIOD_END
+) -> DataFrame:
     """Per discharging ward, the share of patients not yet back after each of 90 days."""
-    return readmissions.survival(Inputs(spark, data_dir).stored_stays(), PERIOD_END)
+    return readmissions.survival(Inputs(spark, data_dir).stored_stays(), cutoff)
 
 
 def index_stay_chains(spark: SparkSession, data_dir: str) -> DataFrame:

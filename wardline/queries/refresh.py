@@ -1,82 +1,83 @@
 """Queries that rebuild the silver and gold tables, singly or as whole layers."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline import schemas
 from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES
 from wardline.jobs.daily import run_daily
+from wardline.jobs.reconcile import control_totals
 from wardline.jobs.refresh import refresh_gold, refresh_silver, replace_tables
 from wardline.jobs.setup import import_bronze
 from wardline.operators.profiling import column_profile
-from wardline.plans import gold, silver
+from wardline.plans import beds, gold, silver
 from wardline.queries.inputs import RUN_TIME, Inputs, utc
 from wardline.sources.tables import Warehouse
 
 
-def _rebuilt(inputs: Inputs, spec: schemas.TableSpec, rows: DataFrame) -> DataFrame:
-    """Replace a stored table, which logs the rows written, and read it back."""
-    table = inputs.new_warehouse().table(spec)
-    table.replace(rows)
-    return table.read()
-
-
 def _stored_headlines(warehouse: Warehouse) -> DataFrame:
     return gold.headlines({spec: warehouse.read(spec) for spec in schemas.GOLD_TABLES})
 
 
-def dim_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_patients(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each patient's latest demographics."""
     inputs = Inputs(spark, data_dir)
-    return _rebuilt(inputs, schemas.DIM_PATIENTS, inputs.patients())
+    patients = silver.dim_patients(inputs.bronze(ADMISSIONS), run_time)
+    return inputs.rebuilt(schemas.DIM_PATIENTS, patients)
 
 
 def dim_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's first-ever and latest diagnosis, side by side."""
     inputs = Inputs(spark, data_dir)
-    return _rebuilt(inputs, schemas.DIM_DIAGNOSES, silver.dim_diagnoses(inputs.bronze(DIAGNOSES)))
+    return inputs.rebuilt(schemas.DIM_DIAGNOSES, silver.dim_diagnoses(inputs.bronze(DIAGNOSES)))
 
 
 def dim_physicians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each physician's patients treated, wards worked in and span of activity."""
     inputs = Inputs(spark, data_dir)
     physicians = silver.dim_physicians(inputs.bronze(ADMISSIONS))
-    return _rebuilt(inputs, schemas.DIM_PHYSICIANS, physicians)
+    return inputs.rebuilt(schemas.DIM_PHYSICIANS, physicians)
+
+
+def dim_beds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bed's home ward and span of activity."""
+    inputs = Inputs(spark, data_dir)
+    return inputs.rebuilt(schemas.DIM_BEDS, beds.dim_beds(inputs.bed_events()))
 
 
 def fact_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per admission, with its length of stay and an emergency flag."""
     inputs = Inputs(spark, data_dir)
     stays = silver.fact_admissions(inputs.bronze(ADMISSIONS))
-    return _rebuilt(inputs, schemas.FACT_ADMISSIONS, stays)
+    return inputs.rebuilt(schemas.FACT_ADMISSIONS, stays)
 
 
 def fact_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per bed status event, with an occupancy flag."""
     inputs = Inputs(spark, data_dir)
     bed_events = silver.fact_bed_utilization(inputs.bronze(BED_EVENTS))
-    return _rebuilt(inputs, schemas.FACT_BED_UTILIZATION, bed_events)
+    return inputs.rebuilt(schemas.FACT_BED_UTILIZATION, bed_events)
 
 
 def kpi_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bed utilization per ward and day, as a share of status events."""
     inputs = Inputs(spark, data_dir)
     kpi = gold.kpi_bed_utilization(inputs.bed_events())
-    return _rebuilt(inputs, schemas.KPI_BED_UTILIZATION, kpi)
+    return inputs.rebuilt(schemas.KPI_BED_UTILIZATION, kpi)
 
 
 def kpi_er_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily emergency admissions with their mean, median and 90th percentile stay."""
     inputs = Inputs(spark, data_dir)
-    return _rebuilt(inputs, schemas.KPI_ER_WAIT_TIMES, gold.kpi_er_wait_times(inputs.stays()))
+    return inputs.rebuilt(schemas.KPI_ER_WAIT_TIMES, gold.kpi_er_wait_times(inputs.stays()))
 
 
 def kpi_readmission_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day readmission rate per ward and admission day."""
     inputs = Inputs(spark, data_dir)
     kpi = gold.kpi_readmission_risk(inputs.stored_stays())
-    return _rebuilt(inputs, schemas.KPI_READMISSION_RISK, kpi)
+    return inputs.rebuilt(schemas.KPI_READMISSION_RISK, kpi)
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +107,17 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run_daily(
         warehouse,
         files=inputs.stream(schemas.EVENT_FILES),
-        messages=inputs.stream(schemas.FEED_MESSAGES),
+        messages=inputs.message_stream(),
         run_time=utc(2025, 8, 15, hour=6),
         retry_delay=timedelta(seconds=5),
     )
     return _stored_headlines(warehouse)
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver and gold, and check each stored table's total against the layer below it."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    refresh_silver(inputs, warehouse, RUN_TIME)
+    refresh_gold(warehouse, warehouse)
+    return control_totals(inputs, warehouse)

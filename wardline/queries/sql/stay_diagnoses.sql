@@ -2,7 +2,7 @@ WITH pairs AS (
     SELECT stay.event_id, patient_id, stay.diagnosis_code AS admitting_code,
            recorded_ts, record.event_id AS record_id, record.diagnosis_code AS code,
            recorded_ts < admit_ts AS is_prior,
-           recorded_ts >= admit_ts AND recorded_ts <= coalesce(discharge_ts, 'infinity') AS is_within
+           recorded_ts BETWEEN admit_ts AND coalesce(discharge_ts, 'infinity') AS is_within
     FROM (${fact_admissions}) AS stay
     LEFT JOIN (${diagnosis_records}) AS record USING (patient_id)
     WHERE patient_id IS NOT NULL AND admit_ts IS NOT NULL

@@ -74,6 +74,16 @@ DIM_PHYSICIANS = table_spec(
     first_activity="string",
     last_activity="string",
 )
+DIM_BEDS = table_spec(
+    "dim_beds",
+    bed_id="string",
+    home_ward="string",
+    wards_seen_in="bigint",
+    status_events="bigint",
+    occupations="bigint",
+    first_event_ts="timestamp",
+    last_event_ts="timestamp",
+)
 FACT_ADMISSIONS = table_spec(
     "fact_admissions",
     event_id="string",

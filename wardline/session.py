@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to only a few folders then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A payload that repeats a field name is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the hot partitions of a join even where that costs the next operator a shuffle.
@@ -23,6 +25,24 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These only take effect when the application starts.
+STARTUP_SETTINGS = {
+    # Spark's web page shows query plans, whose literals can be patient ids.
+    "spark.ui.enabled": "false",
+    # A live job reruns the same few hundred generated classes in every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each stream has its own class loader, and compiles all of those classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each column expression was written costs several JVM calls per operator.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Rows take about five times their Parquet size in a sort, so this fits a gigabyte of task memory.
+_STORED_BYTES_PER_PARTITION = 128 * 2**20
+# Beyond this, shuffle blocks get so small that spilling larger partitions is the lesser cost.
+_MAX_PARTITIONS = 50_000
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`SETTINGS` to an existing session and return it."""
@@ -32,8 +52,25 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "wardline", **settings: str) -> SparkSession:
-    """Get or start a configured session. Master and sizing are left to ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).config(map=settings).getOrCreate())
+    """Get or start a configured session. Master and executor sizes are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | settings)
+    return configure(builder.getOrCreate())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a batch shuffle starts with, before Spark merges small ones."""
+    configured = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Raise the number of shuffle partitions, if need be, to suit a table of ``stored_bytes``.
+
+    Smaller shuffles are merged back at run time, and the state of streams is not affected.
+    """
+    needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    if needed > shuffle_partitions(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
 
 
 def run_together(

@@ -21,7 +21,7 @@ class Extract:
         return Table(self.spark, spec, f"{self.folder}/{spec.name}")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        return self.table(spec).size_shuffles().read()
 
     def stream(self, spec: TableSpec, max_bytes_per_batch: int | None = None) -> DataFrame:
-        return self.table(spec).stream(max_bytes_per_batch)
+        return self.table(spec).size_shuffles().stream(max_bytes_per_batch)

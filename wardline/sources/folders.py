@@ -3,6 +3,8 @@
 They go through the session's Hadoop file system, so they work wherever Spark can read and write.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,7 @@ class Folder:
     """A location on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,14 +23,29 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files at or below the location."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def visible_names(self) -> set[str]:
+        """What the folder holds, apart from the markers and work files that Spark doesn't read."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return {name for name in names if not name.startswith(("_", "."))}
+
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri()}")
 
-    def create_temporary(self) -> None:
-        """Make a new folder that is removed, with its content, when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri())
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/wardline-{uuid4().hex}")
         self.create()
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

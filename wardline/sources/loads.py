@@ -25,11 +25,13 @@ class Load:
     before the next one starts; a checkpointed stream does that by itself.
 
     Attributes:
+        job: The name of the job that the load belongs to.
         load_id: Unique per batch of input. It becomes part of folder names.
         journal: The folder for step results. Each load replaces those of the one before.
     """
 
     spark: SparkSession
+    job: str
     load_id: str
     journal: str
 
@@ -39,12 +41,15 @@ class Load:
     def has_done(self, step: str) -> bool:
         return self._marker(step).exists()
 
+    def mark_done(self, step: str) -> None:
+        self._marker(step).create()
+
     def once(self, step: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the result of ``step``, unless an earlier attempt did; read it back."""
         path = f"{self.journal}/{step}"
         if not self.has_done(step):
             rows.write.mode("overwrite").parquet(path)
-            self._marker(step).create()
+            self.mark_done(step)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _marker(self, step: str) -> Folder:

@@ -13,12 +13,15 @@ from wardline.feeds import FEEDS, Feed
 from wardline.schemas import FEED_MESSAGES
 from wardline.sources.tables import Table
 
+# A backlog is landed in steps of this size, so a failure repeats one step rather than all of it.
+BATCH_BYTES = 64 * 2**30
+
 
 def folder_messages(
     spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Stream every message in ``folder``, on all topics, from the oldest file on."""
-    return Table(spark, FEED_MESSAGES, folder).stream(max_bytes_per_batch)
+    return Table(spark, FEED_MESSAGES, folder).stream(max_bytes_per_batch or BATCH_BYTES)
 
 
 def kafka_messages(
@@ -50,7 +53,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """The rows that the Kafka connector takes."""
-    return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
 
 
 def send_to_kafka(messages: DataFrame, servers: str) -> None:

@@ -6,14 +6,17 @@ and can otherwise split the join's hot partitions.
 """
 
 import tempfile
-from functools import cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.sources.folders import Folder
+from wardline.sources.folders import TemporaryFolder
+
+_folder_of_application: dict[str, TemporaryFolder] = {}
+_folder_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,16 +31,23 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession) -> str:
-    path = f"{shared_folder(spark).rstrip('/')}/wardline-{uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
-
-
 def new_folder(spark: SparkSession) -> str:
-    """An unused shared path. Whatever is written there lasts until the application ends."""
-    return f"{_session_folder(spark)}/{uuid4().hex}"
+    """An unused shared path. It lasts until :func:`release`, or until the application ends."""
+    application = spark.sparkContext.applicationId
+    with _folder_lock:
+        if application not in _folder_of_application:
+            _folder_of_application[application] = TemporaryFolder(spark, shared_folder(spark))
+        return f"{_folder_of_application[application].path}/{uuid4().hex}"
+
+
+def release(spark: SparkSession) -> None:
+    """Free the scratch space that this application has used, as a long session should now and then.
+
+    The results of earlier queries cannot be read afterwards, so store those that are to be kept.
+    """
+    with _folder_lock:
+        if folder := _folder_of_application.pop(spark.sparkContext.applicationId, None):
+            folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:

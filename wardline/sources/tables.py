@@ -1,15 +1,15 @@
 """Parquet tables with declared schemas, in folders under one warehouse root."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import join_null_safe
 from wardline.schemas import TableSpec
-from wardline.session import configure
+from wardline.session import configure, size_shuffles
 from wardline.sources.folders import Folder
 from wardline.sources.loads import Load, checked_load_id
 
@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 CHANGE = "change"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The load that holds all rows of a table that is replaced as a whole.
+_WHOLE = "whole"
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,16 @@ class Table:
         """All rows. A missing table is an error, so a mistyped path cannot pass for no data."""
         return self.spark.read.schema(self.spec.ddl).options(**self._options).parquet(self.path)
 
+    def size_shuffles(self) -> "Table":
+        """Give the session enough shuffle partitions to process the whole table."""
+        size_shuffles(self.spark, Folder(self.spark, self.path).size())
+        return self
+
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if nothing was written yet."""
-        if self.exists():
-            return self.read()
+        return self.read() if self.exists() else self.no_rows()
+
+    def no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
@@ -67,17 +75,36 @@ class Table:
         return reader.parquet(f"{parent}{separator}{{{name}}}")
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace all rows."""
-        return self._write(rows, self.path, "overwrite")
+        """Replace all rows.
+
+        An undivided table keeps its rows in one subfolder, which Spark swaps like a partition once
+        the new rows are complete. Until then, and if the write fails, readers see the old rows.
+        """
+        if self.spec.partition_by:
+            return self._write(rows, self.path, "overwrite")
+        whole, present = self.of_load(_WHOLE).path, self.load_ids()
+        if not present:
+            return self._write(rows, whole, "overwrite")
+        labelled = rows.select(*self.spec.columns, F.lit(_WHOLE).alias("load"))
+        written = self._save(labelled, self.path, "overwrite", ["load"], present == {_WHOLE})
+        # Spark swaps no partition that got no rows.
+        return written or self._write(rows.limit(0), whole, "overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall in, and leave the others' files alone."""
-        return self._write(rows, self.path, "overwrite", partitions="dynamic")
+        if not self.spec.partition_by:
+            return self.replace(rows)
+        return self._write(rows, self.path, "overwrite", keep_others=True)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, whether or not they are there already."""
         return self._write(rows, self.path, "append")
 
+    def load_ids(self) -> set[str]:
+        """The loads of an undivided table, finished or not. A loose file counts as one."""
+        names = Folder(self.spark, self.path).visible_names()
+        return {name.removeprefix("load=") for name in names}
+
     def has_load(self, load_id: str) -> bool:
         """Whether :meth:`append_once` has finished for ``load_id``."""
         return Folder(self.spark, f"{self.of_load(load_id).path}/_done").exists()
@@ -118,33 +145,35 @@ class Table:
         )
         net = signed.groupBy(*columns).agg(F.sum(CHANGE).alias(CHANGE))
         changes = load.once(changes_step, net.where(F.col(CHANGE) != 0))
-        touched = self._partitions_of(changes)
-        if not touched:
+        gains_rows = self._per_partition(changes, F.max(CHANGE) > 0)
+        if not gains_rows:
             return changes
 
         withdrawn = changes.where(F.col(CHANGE) < 0)
         added = changes.where(F.col(CHANGE) > 0).drop(CHANGE)
-        kept = join_null_safe(self._read_partitions(touched), withdrawn, columns, "left_anti")
+        kept = join_null_safe(self._read_partitions(gains_rows), withdrawn, columns, "left_anti")
         content = load.once(f"{self.spec.name}-content", kept.unionByName(added))
         self.replace_partitions(content)
-        for emptied in touched - self._partitions_of(content):
-            self._empty_partition(emptied, content)
+        if self.spec.partition_by and not all(gains_rows.values()):
+            for emptied in gains_rows.keys() - self._per_partition(content, F.count("*")):
+                self._empty_partition(emptied, content)
         return changes
 
     @property
     def _options(self) -> dict[str, str]:
         return {} if self.spec.partition_by else {"recursiveFileLookup": "true"}
 
-    def _partitions_of(self, rows: DataFrame) -> set[Row]:
-        """One row per partition folder that ``rows`` fall in."""
-        return set(rows.select(*self.spec.partition_by).distinct().collect())
+    def _per_partition(self, rows: DataFrame, measure: Column) -> dict[tuple, object]:
+        """``measure`` for each partition folder that ``rows`` fall in."""
+        folder = F.struct(*self.spec.partition_by)
+        return {tuple(key): value for key, value in rows.groupBy(folder).agg(measure).collect()}
 
-    def _read_partitions(self, partitions: Collection[Row]) -> DataFrame:
+    def _read_partitions(self, partitions: Collection[tuple]) -> DataFrame:
         label = F.concat_ws("/", *(F.col(name).cast("string") for name in self.spec.partition_by))
         labels = ["/".join(str(value) for value in row if value is not None) for row in partitions]
         return self.read_or_empty().where(label.isin(labels))
 
-    def _empty_partition(self, partition: Row, like: DataFrame) -> None:
+    def _empty_partition(self, partition: tuple, like: DataFrame) -> None:
         """A dynamic overwrite skips a partition that gets no rows, so it needs its own write."""
         folders = (
             f"{name}={_NULL_PARTITION if value is None else value}"
@@ -154,19 +183,22 @@ class Table:
         nothing.write.mode("overwrite").parquet("/".join([self.path, *folders]))
         self._announce()
 
-    def _write(self, rows: DataFrame, path: str, mode: str, partitions: str = "static") -> int:
+    def _write(self, rows: DataFrame, path: str, mode: str, keep_others: bool = False) -> int:
         rows = rows.select(*self.spec.columns)
         if self.spec.partition_by:
             # Gathers small partitions into few files and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.spec.partition_by)
-        observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows")).write.mode(mode)
-        writer.option("partitionOverwriteMode", partitions).parquet(
-            path, partitionBy=list(self.spec.partition_by) or None
-        )
+        return self._save(rows, path, mode, self.spec.partition_by, keep_others)
+
+    def _save(
+        self, rows: DataFrame, path: str, mode: str, folders: Sequence[str], keep_others: bool
+    ) -> int:
+        def save(writer: DataFrameWriter) -> None:
+            writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+            writer.mode(mode).parquet(path, partitionBy=list(folders) or None)
+
+        written = write_counted(rows, self.spec.name, save)
         self._announce()
-        written = observation.get["rows"]
-        log.info("%s: wrote %d rows", self.spec.name, written)
         return written
 
     def _announce(self) -> None:
@@ -208,14 +240,30 @@ class Warehouse:
         return Table(self.spark, spec, f"{self.root}/{spec.name}", self.namespace)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        return self.table(spec).size_shuffles().read()
 
     def checkpoint(self, job: str) -> str:
         """Where a streaming job keeps its read position."""
         return f"{self.root}/jobs/{job}/checkpoint"
 
     def load(self, job: str, load_id: str) -> Load:
-        return Load(self.spark, load_id, f"{self.root}/jobs/{job}/journal")
+        return Load(self.spark, job, load_id, f"{self.root}/jobs/{job}/journal")
+
+    def claim(self, spec: TableSpec, job: str) -> None:
+        """Record ``job`` as the only one that changes a table, or fail if another one does."""
+        writers = f"{self.root}/jobs/writers/{spec.name}"
+        if others := Folder(self.spark, writers).visible_names() - {job}:
+            raise RuntimeError(f"{spec.name} is kept by the job {min(others)!r}, not by {job!r}")
+        Folder(self.spark, f"{writers}/{job}").create()
+
+
+def write_counted(rows: DataFrame, name: str, save: Callable[[DataFrameWriter], None]) -> int:
+    """Write ``rows`` with ``save``, and log and return their number without reading them twice."""
+    observation = Observation()
+    save(rows.observe(observation, F.count("*").alias("rows")).write)
+    written = observation.get["rows"]
+    log.info("%s: wrote %d rows", name, written)
+    return written
 
 
 def _quoted(identifier: str) -> str:

@@ -47,14 +47,19 @@ def land(
     try:
         # The first write fills the cache, from which the others then read at the same time.
         rejected = warehouse.table(REJECTS).append_once(bronze.rejects(classified), load_id)
-        appends = {
-            feed.bronze.name: partial(
-                warehouse.table(feed.bronze).append_once,
-                bronze.deliveries(classified, feed),
-                load_id,
-            )
-            for feed in feeds
-        }
-        return run_together(warehouse.spark, appends) | {REJECTS.name: rejected}
+        return land_accepted(classified, warehouse, load_id, feeds) | {REJECTS.name: rejected}
     finally:
         classified.unpersist()
+
+
+def land_accepted(
+    classified: DataFrame, warehouse: Warehouse, load_id: str, feeds: Sequence[Feed] = FEEDS
+) -> dict[str, int]:
+    """Append each feed's sound messages to its raw table. Pass cached or stored messages."""
+
+    def append(feed: Feed) -> int:
+        rows = bronze.deliveries(classified, feed)
+        return warehouse.table(feed.bronze).append_once(rows, load_id)
+
+    appends = {feed.bronze.name: partial(append, feed) for feed in feeds}
+    return run_together(warehouse.spark, appends)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from wardline.feeds import FEEDS, Feed
 from wardline.incremental import dimensions
-from wardline.incremental.facts import FactStore
-from wardline.incremental.views import Batch, View
+from wardline.incremental.batches import Batch, Report
+from wardline.incremental.facts import FACTS_JOB, FactStore
 from wardline.operators.joins import stack
-from wardline.plans import estimates
-from wardline.schemas import table_spec
+from wardline.plans import audits, estimates
+from wardline.schemas import TableSpec, table_spec
 from wardline.session import run_together
 from wardline.sources.loads import Load
 from wardline.sources.tables import Warehouse
@@ -30,12 +30,22 @@ HOT_KEYS = table_spec(
     approx_messages="bigint",
     topic_messages="bigint",
 )
+FEED_HEALTH = table_spec(
+    "live_feed_health",
+    hour_start="timestamp",
+    destination="string",
+    messages="bigint",
+    payload_bytes="bigint",
+    without_id="bigint",
+    without_time="bigint",
+    late="bigint",
+)
 
 
 def follow_facts(
     deliveries: Mapping[Feed, DataFrame],
     warehouse: Warehouse,
-    views: Sequence[View] = (),
+    views: Sequence[Report] = (),
     every: str | None = None,
 ) -> None:
     """Keep the fact tables of the admission and bed feeds current, and ``views`` of them.
@@ -64,7 +74,7 @@ def follow_facts(
         run_together(warehouse.spark, updates)
 
     tagged = stack(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in deliveries.items())
-    run_stream(tagged, warehouse, "facts", handle, every)
+    run_stream(tagged, warehouse, FACTS_JOB, handle, every)
 
 
 def follow_bed_board(
@@ -103,9 +113,26 @@ def follow_hot_keys(
     every: str | None = None,
 ) -> None:
     """Keep the list of keys that flood a topic. The state is one fixed-size sketch per topic."""
+    _follow_totals(estimates.hot_keys(messages, feeds), warehouse, HOT_KEYS, "hot_keys", every)
+
+
+def follow_feed_health(
+    messages: DataFrame,
+    warehouse: Warehouse,
+    feeds: Sequence[Feed] = FEEDS,
+    every: str | None = None,
+) -> None:
+    """Keep hourly counts of landed, rejected, incomplete and late messages."""
+    health = audits.feed_health(messages, feeds)
+    _follow_totals(health, warehouse, FEED_HEALTH, "feed_health", every)
+
+
+def _follow_totals(
+    totals: DataFrame, warehouse: Warehouse, spec: TableSpec, job: str, every: str | None
+) -> None:
+    """Store the whole of a small streaming aggregation after each micro-batch."""
 
     def handle(rows: DataFrame, load: Load) -> None:
-        warehouse.table(HOT_KEYS).replace(rows)
+        warehouse.table(spec).replace(rows)
 
-    hot_keys = estimates.hot_keys(messages, feeds)
-    run_stream(hot_keys, warehouse, "hot_keys", handle, every, output_mode="complete")
+    run_stream(totals, warehouse, job, handle, every, output_mode="complete")
