@@ -41,6 +41,24 @@ def test_from_setup_to_a_report(spark, tmp_path, awkward_dir, capsys):
     assert written.count() == report["gold"]["kpi_er_wait_times"]
 
 
+def test_archived_exports_are_restored_but_never_over_other_files(spark, tmp_path, capsys):
+    def run(command, folder):
+        place = ["--warehouse", str(tmp_path / "warehouse"), "--namespace", "vault"]
+        main([command, *place, "--exports", str(tmp_path / folder)])
+        return json.loads(capsys.readouterr().out or "null")
+
+    texts = {"admissions-1.json": "[{}]", "diagnoses-2.json": "[{"}
+    (tmp_path / "exports").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "exports" / name).write_text(text)
+
+    assert [run("archive", "exports")["event_files"] for _ in range(2)] == [2, 0]
+    run("restore", "copy")
+    assert {path.name: path.read_text() for path in (tmp_path / "copy").iterdir()} == texts
+    with pytest.raises(FileExistsError):
+        run("restore", "exports")
+
+
 def test_reconciliation_fails_once_a_raw_row_has_missed_the_refresh(spark, tmp_path, awkward_dir):
     def run(command, *arguments):
         main([command, "--warehouse", str(tmp_path), "--namespace", "annex", *arguments])
@@ -77,6 +95,20 @@ def test_a_query_takes_its_options_from_the_command_line(spark, tmp_path, awkwar
             main([*query, "--set", mistake])
 
 
+@pytest.mark.parametrize(
+    "model, table",
+    [("readmission_risk", "readmission_risks"), ("length_of_stay", "predicted_stays")],
+)
+def test_a_model_saved_by_its_query_scores_alike_later(spark, tmp_path, awkward_dir, model, table):
+    saved, fitted, root = (str(tmp_path / name) for name in ("model", "fitted", "warehouse"))
+    training = ["--data", awkward_dir, "--set", f"model_path={saved}", "--output", fitted]
+    scoring = ["--source", awkward_dir, "--warehouse", root, "--namespace", model]
+    main(["query", f"{model}_model", *training])
+    main(["score", model, "--model-path", saved, *scoring])
+    scored = spark.table(f"{model}.{table}")
+    assert_same_rows(scored, spark.read.parquet(fitted).select(*scored.columns))
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     lines = capsys.readouterr().out.splitlines()

@@ -57,14 +57,15 @@ def test_emergency_kpi_counts_open_stays_and_does_not_call_24_hours_long(stays):
     assert_same_rows(gold.kpi_er_wait_times(stays), [(date(2024, 1, 1), 5, 34.5, 10.0, 100.0, 1)])
 
 
-def test_emergency_percentiles_are_exact_for_five_thousand_stays(spark):
-    stays = spark.range(1, 5001, numPartitions=7).selectExpr(
+@pytest.mark.parametrize("count", [5_000, 1_000_000])
+def test_emergency_percentiles_are_exact_however_busy_the_day(spark, count):
+    stays = spark.range(count, numPartitions=7).selectExpr(
         "true AS is_er_admission",
         "TIMESTAMP '2025-01-01' AS admit_ts",
-        "CAST(id * 7919 % 5000 + 1 AS double) AS length_of_stay_hours",
+        f"CAST(id * 7919 % {count} + 1 AS double) AS length_of_stay_hours",
     )
     percentiles = gold.kpi_er_wait_times(stays).select("median_los_hours", "p90_los_hours")
-    assert_same_rows(percentiles, [(2500.0, 4500.0)])
+    assert_same_rows(percentiles, [(count * 0.5, count * 0.9)])
 
 
 @pytest.mark.parametrize(

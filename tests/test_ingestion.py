@@ -20,7 +20,7 @@ from wardline.plans import bronze
 from wardline.queries.ingestion import publish_event_files
 from wardline.queries.statements import statement
 from wardline.schemas import EVENT_FILES, FEED_MESSAGES, GOLD_TABLES, REJECTS, SILVER_TABLES
-from wardline.sources.exports import read_exports, restore_exports
+from wardline.sources.exports import export_streams, restore_exports, split_by_feed
 from wardline.sources.extract import Extract
 from wardline.sources.messages import folder_messages, from_kafka_records, to_kafka_records
 from wardline.streaming.ingest import ingest
@@ -154,9 +154,9 @@ def test_a_folder_is_published_feed_by_feed_without_repeats(spark, warehouse, tm
     exports.mkdir()
     (exports / "admissions.json").write_text("[{}, {}]")
     (exports / "bed_events-1.json").write_text("[{}]")
-    files = read_exports(spark, str(exports), streaming=True)
+    files = export_streams(spark, str(exports))
 
-    assert publish_waiting(files, warehouse, [ADMISSIONS]) == {"hospital.admissions": 2}
+    assert publish_waiting({ADMISSIONS: files[ADMISSIONS]}, warehouse) == {"hospital.admissions": 2}
     (exports / "bed_events-2.json").write_text("[{}]")
     assert list(publish_waiting(files, warehouse).values()) == [0, 2, 0]
     assert warehouse.read(PUBLISHED_MESSAGES).count() == 4
@@ -173,7 +173,7 @@ def test_restored_exports_are_byte_for_byte_the_archived_texts(spark, tmp_path):
 
 def run_daily(spark, warehouse, folder):
     extract = Extract(spark, folder)
-    streams = (extract.stream(EVENT_FILES), extract.stream(FEED_MESSAGES))
+    streams = (split_by_feed(extract.stream(EVENT_FILES)), extract.stream(FEED_MESSAGES))
     return daily.run_daily(warehouse, *streams, START, retry_delay=timedelta(0))
 
 

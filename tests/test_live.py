@@ -140,6 +140,18 @@ def test_a_late_stay_withdraws_an_alert_and_history_raises_none(spark, warehouse
     assert deliver(admission("open", "P1", "2025-01-20")) == [("open",)]
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_do_not_stop_the_stream(warehouse):
+    times = ["0001-01-01T00:00:00+02:00", "1582-10-10", "9999-12-31T23:59:59-05:00"]
+    for batch in range(2):
+        stays = [admission(f"{batch}-{time}", "P1", time, time, "Emergency") for time in times]
+        events = [bed_event(f"{batch}-{time}", "B1", "CLEANING", time) for time in times]
+        follow(warehouse, REPORTS, {ADMISSIONS: stays, BED_EVENTS: events})
+    assert shown(warehouse, views.ER_WAIT_TIMES, "er_admission_count") == [(2,)] * 3
+    assert shown(warehouse, views.ARRIVAL_WINDOWS, "admissions") == [(2,)] * 9
+    overdue = [(f"1-{time}",) for time in times[:2]]
+    assert shown(warehouse, views.OVERDUE_CLEANINGS, "event_id") == overdue
+
+
 def test_a_view_added_later_starts_from_all_stored_facts(warehouse):
     follow(warehouse, [], {ADMISSIONS: [admission("s1", "P1", "2025-01-01", ward="Emergency")]})
     later = [admission("s2", "P2", "2025-03-01", ward="Emergency")]

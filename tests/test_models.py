@@ -124,13 +124,14 @@ def test_planted_faulty_sensors_are_the_only_anomalies(spark, tmp_path):
     events += reports("flapping", [("OCCUPIED", 0.2), ("AVAILABLE", 0.2)], 2000)
     events += reports("backwards", usual[::-1], 60)
     events += reports("hasty", [(status, minutes / 500) for status, minutes in usual], 60)
+    events += reports("stuttering", [*usual, ("OCCUPIED", 0.5)], 80)
     events += [bed_event("lone", "silent", None, "2025-01-01"), bed_event(None, None, None, None)]
 
     scores = models.bed_sensor_anomalies(spark, write_extract(tmp_path, bronze_bed_events=events))
     anomalies = {row.bed_id: row for row in scores.where("is_anomalous").collect()}
-    assert anomalies.keys() == {"flapping", "backwards", "hasty"}
+    assert anomalies.keys() == {"flapping", "backwards", "hasty", "stuttering"}
     assert anomalies["flapping"].odd_step_seconds < 60
-    assert scores.count() == 33
+    assert scores.count() == 34
 
 
 def test_planted_care_paths_do_not_share_clusters(spark, tmp_path):

@@ -54,11 +54,11 @@ def test_the_physician_dimension_does_not_read_payloads(stored):
     assert columns_read(plan) == {"physician_id", "patient_id", "ward", "admit_timestamp"}
 
 
-def test_the_emergency_kpi_filters_in_the_scan_and_shares_one_sketch(stored):
+def test_the_emergency_kpi_filters_in_the_scan_and_ranks_only_counts(stored):
     plan = plan_of(gold.kpi_er_wait_times(stored(schemas.FACT_ADMISSIONS)))
     assert columns_read(plan) == {"admit_ts", "length_of_stay_hours", "is_er_admission"}
     assert re.search(r"PushedFilters: .*EqualTo\(is_er_admission,true\)", plan)
-    assert plan.count("partial_percentile_approx") == 1
+    assert "HashAggregate" in plan.rpartition("Window")[2]
 
 
 def test_the_bed_kpi_does_not_multiply_rows_for_its_distinct_counts(stored):

@@ -28,6 +28,8 @@ def build_parser() -> ArgumentParser:
     publish.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS])
     publish.add_argument("--to-kafka", metavar="SERVERS", help="also send the messages to Kafka")
 
+    command(commands.archive, _warehouse, _exports)
+    command(commands.restore, _warehouse, _exports)
     command(commands.ingest, _warehouse, _messages, _streaming)
     command(commands.silver, _warehouse_or_database, _source, _run_time)
     command(commands.gold, _warehouse_or_database, _source)
@@ -43,6 +45,10 @@ def build_parser() -> ArgumentParser:
     repair = command(commands.repair, _warehouse)
     repair.add_argument("--history", required=True, help="folder of the bronze tables to repair")
 
+    score = command(commands.score, _warehouse_or_database, _source)
+    score.add_argument("model", choices=commands.MODELS)
+    score.add_argument("--model-path", required=True, help="where its query saved the model")
+
     views = command(commands.live_views, _warehouse, _source, _streaming)
     views.add_argument("--view", action="append", choices=commands.REPORTS, help="by default all")
     dimension = command(commands.live_dimension, _warehouse, _source, _streaming)

@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, Feed
 from wardline.incremental import kpis, views
+from wardline.jobs.archive import archive_exports
 from wardline.jobs.daily import run_daily
 from wardline.jobs.publish import forward_to_kafka, publish_waiting
 from wardline.jobs.quarantine import validate_admissions
 from wardline.jobs.reconcile import control_totals
 from wardline.jobs.refresh import refresh_gold, refresh_silver
 from wardline.jobs.repair import repair_bronze, replay_rejects
+from wardline.jobs.scoring import predict_stay_lengths, score_readmission_risk
 from wardline.jobs.setup import create_bronze, import_bronze
 from wardline.queries.catalog import Query, all_queries
-from wardline.schemas import DIAGNOSIS_CODES
+from wardline.schemas import DIAGNOSIS_CODES, EVENT_FILES
 from wardline.session import build_session
 from wardline.sources.database import Database
-from wardline.sources.exports import read_exports
+from wardline.sources.exports import export_streams, read_exports, restore_exports
 from wardline.sources.extract import Extract
 from wardline.sources.messages import folder_messages, kafka_messages
 from wardline.sources.stores import Source, Target
@@ -35,6 +37,7 @@ DIMENSIONS = {
     "bed_board": (live.follow_bed_board, BED_EVENTS),
 }
 MONITORS = {"hot_keys": live.follow_hot_keys, "feed_health": live.follow_feed_health}
+MODELS = {"readmission_risk": score_readmission_risk, "length_of_stay": predict_stay_lengths}
 
 
 def setup(args: Namespace) -> object:
@@ -49,13 +52,24 @@ def publish(args: Namespace) -> object:
     """Publish the export files that were not published before."""
     warehouse = _warehouse(args)
     feeds = [feed for feed in _feeds(args) if not args.feed or feed.name in args.feed]
-    files = read_exports(warehouse.spark, args.exports, streaming=True)
-    sent = publish_waiting(files, warehouse, feeds)
+    sent = publish_waiting(export_streams(warehouse.spark, args.exports, feeds), warehouse)
     if args.to_kafka:
         forward_to_kafka(warehouse, args.to_kafka)
     return sent
 
 
+def archive(args: Namespace) -> object:
+    """Copy the export files that were not archived before into the warehouse."""
+    warehouse = _warehouse(args)
+    files = read_exports(warehouse.spark, args.exports, streaming=True)
+    return {EVENT_FILES.name: archive_exports(files, warehouse)}
+
+
+def restore(args: Namespace) -> None:
+    """Write the archived export files back out to a new folder."""
+    restore_exports(_warehouse(args).read(EVENT_FILES), args.exports)
+
+
 def ingest(args: Namespace) -> object:
     """Land messages in the raw tables, or in the rejects table."""
     warehouse = _warehouse(args)
@@ -77,10 +91,9 @@ def daily(args: Namespace) -> object:
     warehouse = _warehouse(args)
     return run_daily(
         warehouse,
-        read_exports(warehouse.spark, args.exports, streaming=True),
+        export_streams(warehouse.spark, args.exports, _feeds(args)),
         _messages(warehouse.spark, args),
         args.run_time,
-        _feeds(args),
         timedelta(seconds=args.retry_seconds),
     )
 
@@ -112,6 +125,12 @@ def repair(args: Namespace) -> object:
     return repair_bronze(Extract(warehouse.spark, args.history), warehouse)
 
 
+def score(args: Namespace) -> object:
+    """Apply a stored model to all admissions."""
+    source, target = _source_and_target(args)
+    return {args.model: MODELS[args.model](source.read(ADMISSIONS.bronze), args.model_path, target)}
+
+
 def live_views(args: Namespace) -> None:
     """Keep the live facts, and reports on them, current from the raw tables."""
     warehouse = _warehouse(args)

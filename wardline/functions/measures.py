@@ -1,7 +1,6 @@
 """Small expressions that several reports share."""
 
 import json
-from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,10 +44,3 @@ def all_present(*names: str) -> Column:
 def constant(value: list | dict, data_type: str) -> Column:
     """A small list or dict as one literal, rather than as one expression per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def among(column: Column | str, values: Collection) -> Column:
-    """Like ``isin``, but ``None`` among the values matches null."""
-    column = F.col(column) if isinstance(column, str) else column
-    listed = column.isin([value for value in values if value is not None])
-    return listed | column.isNull() if None in values else listed

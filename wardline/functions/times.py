@@ -1,6 +1,7 @@
 """Reading event times and measuring the time between them. The session zone must be UTC."""
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +48,30 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / (unit / MICROSECOND)
 
 
+def calendar_day(time: Column | str) -> Column:
+    """The date, but no earlier than the year 1 and no later than 9999, so that Python can hold it.
+
+    Senders use those limits as placeholders, and a zone offset or a window can lead beyond them.
+    """
+    first, last = F.expr("DATE '0001-01-01'"), F.expr("DATE '9999-12-31'")
+    day = F.to_date(time)
+    return F.when(day < first, first).when(day > last, last).otherwise(day)
+
+
+def day_number(time: Column | str) -> Column:
+    """The :func:`calendar_day` as days since 1970."""
+    return F.unix_date(calendar_day(time))
+
+
+def on_any_day(number: Column, days: Collection[date | None]) -> Column:
+    """Whether a :func:`day_number` is one of ``days``, where ``None`` matches null.
+
+    A filter on dates would reach the files by way of the Julian calendar, which lacks some days.
+    """
+    listed = number.isin([(day - date(1970, 1, 1)).days for day in days if day is not None])
+    return listed | number.isNull() if None in days else listed
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(time, "month")

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.feeds import ADMISSIONS, BED_EVENTS, Feed
-from wardline.functions.measures import among
-from wardline.functions.times import month_of
+from wardline.functions.times import calendar_day, day_number, month_of, on_any_day
 from wardline.operators.joins import join_null_safe, unseen
 from wardline.plans import silver
 from wardline.schemas import FACT_ADMISSIONS, FACT_BED_UTILIZATION, TableSpec
@@ -26,7 +25,7 @@ from wardline.sources.tables import CHANGE, Warehouse
 def _growing(facts: TableSpec) -> TableSpec:
     return (
         facts.live()
-        .plus(loaded_at="timestamp", raw_json="string", event_date="date")
+        .plus(loaded_at="timestamp", raw_json="string", event_day="int")
         .plus(event_month="date", load_id="string")
         .divided_by("event_month", "load_id")
     )
@@ -66,12 +65,14 @@ class FactUpdate:
     @cached_property
     def changed_days(self) -> set[date | None]:
         """The calendar days that the changed facts fall on; ``None`` stands for undated ones."""
-        return {day for (day,) in self.changed.select("event_date").distinct().collect()}
+        days = self.changed.select(F.date_from_unix_date("event_day")).distinct()
+        return {day for (day,) in days.collect()}
 
     def on_days(self, days: Collection[date | None]) -> DataFrame:
         """The stored facts of ``days``. Other months are not read."""
         months = {day and day.replace(day=1) for day in days}
-        return self.stored.where(among("event_month", months) & among("event_date", days))
+        in_months = on_any_day(day_number("event_month"), months)
+        return self.stored.where(in_months & on_any_day(F.col("event_day"), days))
 
 
 class FactStore:
@@ -104,8 +105,8 @@ class FactStore:
 
     def _arrivals(self, deliveries: DataFrame, load: Load) -> DataFrame:
         placement = {
-            "event_date": F.to_date(self._time),
-            "event_month": month_of(self._time),
+            "event_day": day_number(self._time),
+            "event_month": month_of(calendar_day(self._time)),
             "load_id": F.lit(load.load_id),
         }
         spec = self.table.spec
@@ -127,7 +128,7 @@ class FactStore:
 
     def _insert(self, arrived: DataFrame, withdrawn: DataFrame, load: Load) -> FactUpdate:
         new = unseen(arrived, self._of_other_loads(load), ["event_id"])
-        added_count = self.table.replace_partitions(new)
+        added_count = self.table.replace_partitions(new, gather=False)
         stored = self.table.read_or_empty()
         added = stored.where(F.col("load_id") == load.load_id)
         return FactUpdate(stored, added, added_count, withdrawn)

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.feeds import ADMISSIONS, BED_EVENTS, CLEANING
-from wardline.functions.measures import all_present, among
-from wardline.functions.times import month_of
+from wardline.functions.measures import all_present
+from wardline.functions.times import calendar_day, day_number, month_of, on_any_day
 from wardline.incremental.batches import Batch, Scope, View
 from wardline.incremental.facts import FACTS_JOB, FactStore, FactUpdate
 from wardline.operators.joins import join_null_safe, stack, unseen
@@ -32,9 +32,13 @@ def _shifted(days: Collection[date | None], *offsets: int) -> set[date]:
     return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
 
 
+def _of_days(rows: DataFrame, time: str, days: Collection[date | None]) -> DataFrame:
+    return rows.where(on_any_day(day_number(time), days))
+
+
 def _changed_days(facts: FactUpdate) -> Scope:
     days = facts.changed_days
-    return Scope([facts.on_days(days)], lambda rows: rows.where(among("report_date", days)))
+    return Scope([facts.on_days(days)], lambda rows: _of_days(rows, "report_date", days))
 
 
 BED_UTILIZATION = View(
@@ -58,7 +62,7 @@ def _windows_around_changes(batch: Batch, stored: DataFrame) -> Scope:
     starts = _shifted(stays.changed_days, -1, 0)
     return Scope(
         [stays.on_days(_shifted(starts, 0, 1))],
-        lambda rows: rows.where(among(F.to_date("window_start"), starts)),
+        lambda rows: _of_days(rows, "window_start", starts),
     )
 
 
@@ -134,7 +138,7 @@ def _stays_near_changes(batch: Batch, stored: DataFrame) -> Scope:
     nearby = [stays.on_days(days), bed_events.on_days(_shifted(days, 0, 1))]
     return Scope(
         [_of_patients(facts, patients) for facts in nearby],
-        lambda rows: _of_patients(rows.where(among(F.to_date("admit_ts"), days)), patients),
+        lambda rows: _of_patients(_of_days(rows, "admit_ts", days), patients),
     )
 
 
@@ -165,7 +169,7 @@ def _from_then_on(rows: DataFrame, time: Column, beds_since: DataFrame) -> DataF
 
 def _events_since(facts: FactUpdate, beds_since: DataFrame) -> DataFrame:
     """Each listed bed's stored events from its own time on. Earlier months are not read."""
-    first_month = beds_since.select(F.min(month_of("since"))).scalar()
+    first_month = beds_since.select(F.min(month_of(calendar_day("since")))).scalar()
     recent = facts.stored.where(F.col("event_month") >= first_month)
     return _from_then_on(recent, F.col("event_ts"), beds_since)
 

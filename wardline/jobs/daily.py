@@ -2,12 +2,12 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from wardline.feeds import FEEDS, Feed
+from wardline.feeds import Feed
 from wardline.jobs.publish import PUBLISHED_MESSAGES, publish_waiting
 from wardline.jobs.refresh import refresh_gold, refresh_silver
 from wardline.operators.joins import stack
@@ -22,10 +22,9 @@ Counts = dict[str, int]
 
 def run_daily(
     warehouse: Warehouse,
-    files: DataFrame,
+    files: Mapping[Feed, DataFrame],
     messages: DataFrame | None,
     run_time: datetime,
-    feeds: Sequence[Feed] = FEEDS,
     retry_delay: timedelta = timedelta(minutes=5),
 ) -> dict[str, Counts]:
     """Run the four stages in order. Each starts only when the one before has finished.
@@ -34,7 +33,7 @@ def run_daily(
     stage can be repeated, so a run that was stopped is simply started again.
 
     Args:
-        files: A stream of export files.
+        files: The feeds, each with the stream of its export files.
         messages: A stream of further messages, besides those published from the files.
 
     Returns:
@@ -44,10 +43,10 @@ def run_daily(
     def land_messages() -> Counts:
         published = warehouse.table(PUBLISHED_MESSAGES).stream().select(*FEED_MESSAGES.columns)
         streams = [published] if messages is None else [published, messages]
-        return ingest(stack(streams), warehouse, feeds)
+        return ingest(stack(streams), warehouse, feeds=list(files))
 
     stages = {
-        "publish": lambda: publish_waiting(files, warehouse, feeds),
+        "publish": lambda: publish_waiting(files, warehouse),
         "ingest": land_messages,
         "silver": lambda: refresh_silver(warehouse, warehouse, run_time),
         "gold": lambda: refresh_gold(warehouse, warehouse),

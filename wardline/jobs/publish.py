@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,10 +58,8 @@ def publish(
     return sent
 
 
-def publish_waiting(
-    files: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS
-) -> dict[str, int]:
-    """:func:`publish` those files of a *stream* that no earlier call has published.
+def publish_waiting(files: Mapping[Feed, DataFrame], warehouse: Warehouse) -> dict[str, int]:
+    """:func:`publish` those files of each feed's *stream* that no earlier call has published.
 
     Each feed has its own read position, so feeds can be published together or one at a time.
     """
@@ -72,13 +70,12 @@ def publish_waiting(
         def handle(batch: DataFrame, load: Load) -> None:
             sent.update(publish(batch, warehouse, load.load_id, [feed]))
 
-        own_files = files.where(F.col("feed") == feed.name)
-        run_stream(own_files, warehouse, f"publish_{feed.name}", handle)
+        run_stream(files[feed], warehouse, f"publish_{feed.name}", handle)
         return sent[feed.topic]
 
     warehouse.table(PUBLISHED_MESSAGES).create()
     warehouse.table(SKIPPED_FILES).create()
-    return run_together(warehouse.spark, {feed.topic: partial(drain, feed) for feed in feeds})
+    return run_together(warehouse.spark, {feed.topic: partial(drain, feed) for feed in files})
 
 
 def forward_to_kafka(warehouse: Warehouse, servers: str) -> None:

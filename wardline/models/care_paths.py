@@ -103,5 +103,6 @@ def _path_terms(stops: DataFrame) -> DataFrame:
 
 
 def _describe(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = np.argsort(-centre.round(9), kind="stable")[:_TYPICAL_TERMS]
+    """The heaviest terms of a centre, without the last dimension, which stands for rare terms."""
+    heaviest = np.argsort(-centre[:-1].round(9), kind="stable")[:_TYPICAL_TERMS]
     return "; ".join(vocabulary[n] for n in heaviest if centre[n] > 0)

@@ -24,6 +24,7 @@ from wardline.models.training import Outcome, admission_features, fit_and_store
 log = logging.getLogger(__name__)
 
 _UNINFORMED_HOURS = 24.0
+_PRIOR_STAYS = 2
 
 
 def examples(full_stays: DataFrame) -> DataFrame:
@@ -57,9 +58,15 @@ def train(full_stays: DataFrame, model_path: str, split_at: datetime) -> Outcome
         .when(F.col("admit_ts") >= split_at, "test")
         .otherwise("other")
     )
-    rows = examples(full_stays).withColumns({"data_split": split, "label": F.log1p("actual_hours")})
+    rows = examples(full_stays).withColumn("data_split", split)
+    features = list(admission_features())
+    kinds = (
+        rows.where("data_split = 'train'")
+        .groupBy(*features)
+        .agg(F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("weight"))
+    )
     learner = LinearRegression(solver="l-bfgs", maxIter=40, tol=1e-5)
-    scored = predict(fit_and_store(rows, list(admission_features()), learner, 2, model_path), rows)
+    scored = predict(fit_and_store(kinds, features, learner, _PRIOR_STAYS, model_path), rows)
     accuracy = _accuracy(scored)
     log.info("length of stay on the test period: %s", accuracy)
     return Outcome(

@@ -15,13 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.measures import all_present, plausible_stay_hours
-from wardline.models.training import SCORE_DECIMALS, Outcome, admission_features, fit_and_store
+from wardline.models.training import (
+    SCORE_DECIMALS,
+    Outcome,
+    admission_features,
+    fit_and_store,
+    in_steps_of,
+)
 from wardline.operators.timeline import following, previous, running_count
 from wardline.plans.readmissions import READMISSION_DAYS, gap_days, is_readmission, patient_timeline
 from wardline.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
+_PRIOR_STAYS = 4
+# Features near zero let the solver converge in fewer steps.
+_USUAL_LOG_HOURS = 4
+
 
 def _features() -> dict[str, Column]:
     gap = gap_days("prev_discharge_ts", "admit_ts")
@@ -33,7 +43,7 @@ def _features() -> dict[str, Column]:
     )
     return {
         **admission_features(),
-        "log_hours": F.log1p(plausible_stay_hours()) - 4,
+        "log_hours": in_steps_of(0.25, F.log1p(plausible_stay_hours()) - _USUAL_LOG_HOURS),
         "arrival": arrival,
         "returns_so_far": F.least("returns", F.lit(6)).cast("string"),
     }
@@ -81,8 +91,14 @@ def train(
     )
     label = F.col("readmitted").cast("double")
     rows = stage(examples(full_stays).withColumns({"data_split": split, "label": label}))
+    features = list(_features())
+    kinds = (
+        rows.where("data_split = 'train'")
+        .groupBy(*features, "label")
+        .agg(F.count("*").alias("weight"))
+    )
     learner = LogisticRegression(family="binomial", maxIter=40, tol=1e-5)
-    scored = score(fit_and_store(rows, list(_features()), learner, 4, model_path), rows)
+    scored = score(fit_and_store(kinds, features, learner, _PRIOR_STAYS, model_path), rows)
     accuracy = _accuracy(scored.where("data_split = 'test'"))
     log.info("readmission risk on the test period: %s", accuracy)
     return Outcome(scored.select("event_id", "data_split", "readmitted", "risk"), accuracy)

@@ -8,47 +8,46 @@ from wardline.models.training import SCORE_DECIMALS
 from wardline.operators.joins import join_null_safe
 from wardline.operators.timeline import following
 from wardline.plans.beds import bed_timeline
-from wardline.sources.scratch import stage
+from wardline.sources.scratch import stage, stage_observed
 
 # Durations are compared in bands, each this many times as long as the one before.
-_BAND_RATIO = 4
-# A bed is judged as if it had also made this many ordinary steps, so a short record can't alarm.
-_PRIOR_STEPS = 10
-_STEP = ["ward", "status", "next_status", "band"]
+_BAND_RATIO = 8
+# The whole hospital counts as this many further beds in each ward's norm, so that a faulty bed
+# cannot define what is normal in a small ward.
+_PRIOR_BEDS = 20
+# A count may exceed its expectation by one step plus this many standard deviations by chance.
+_CHANCE_DEVIATIONS = 2
+_KIND = ["status", "next_status", "band"]
 
 
-def score_beds(bed_events: DataFrame, threshold: float = 1.0) -> DataFrame:
-    """Score each bed with at least two dated events by how surprising its reports are.
+def score_beds(bed_events: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Score each bed with at least two dated events by how far its reports depart from the norm.
 
     A *step* is a status, the status that followed it, and roughly how long that took. Each ward's
     norm is the frequency of each kind of step, with every bed counting equally so that a flapping
-    sensor cannot make flapping normal. A step's surprise is the negative logarithm of its
-    frequency, in standard deviations above the ward's mean.
+    sensor cannot make flapping normal. A bed's steps of a kind are unexplained as far as there are
+    more of them than the norm and chance account for.
 
     Returns:
-        Per ``bed_id``: its usual ``ward``, its number of ``steps``, the ``anomaly_score`` (mean
-        surprise; about 0 for an ordinary bed), ``is_anomalous`` (score above ``threshold``), and
-        the kind of step that adds most to the score, as ``odd_status``, ``odd_next_status`` and
+        Per ``bed_id``: its usual ``ward``, its number of ``steps``, the ``anomaly_score`` (the
+        share of them that is unexplained), ``is_anomalous`` (score above ``threshold``), and the
+        kind with the most unexplained steps, if any, as ``odd_status``, ``odd_next_status`` and
         its mean duration ``odd_step_seconds``.
     """
-    seconds = elapsed("event_ts", "next_ts", SECOND)
-    habits = stage(
-        bed_timeline(bed_events)
-        .annotate(next_status=following("status"), next_ts=following("event_ts"))
-        .rows.where(F.isnotnull("next_ts"))
-        .withColumn("band", F.floor(F.log(float(_BAND_RATIO), seconds + 1)))
-        .groupBy("bed_id", *_STEP)
-        .agg(F.count("*").alias("steps"), F.round(F.avg(seconds), 1).alias("seconds"))
-        .withColumn("weight", F.col("steps") / F.sum("steps").over(Window.partitionBy("bed_id")))
-    )
-    excess = F.round(F.col("steps") * F.col("surprise"), SCORE_DECIMALS)
-    score = F.round(F.sum(excess) / (F.sum("steps") + _PRIOR_STEPS), SCORE_DECIMALS - 2)
-    oddest = F.max(F.struct(excess, "status", "next_status", "seconds"))
+    habits, totals = stage_observed(_habits(bed_events), beds=F.round(F.sum("weight")))
+    norms = stage(_norms(habits, totals["beds"] or 1))
+
+    expected = F.col("steps_in_ward") * F.col("share")
+    explained = expected + _CHANCE_DEVIATIONS * F.sqrt(expected) + 1
+    unexplained = F.round(F.greatest(F.col("steps") - explained, F.lit(0)), SCORE_DECIMALS)
+    score = F.round(F.sum(unexplained) / F.sum("steps"), SCORE_DECIMALS - 2)
+    described = F.struct(unexplained, "status", "next_status", "seconds")
+    oddest = F.max(F.when(unexplained > 0, described))
     return (
-        join_null_safe(habits, stage(_surprise_of_steps(habits)), _STEP)
+        join_null_safe(habits, norms, ["ward", *_KIND])
         .groupBy("bed_id")
         .agg(
-            F.max(F.struct("steps", "ward"))["ward"].alias("ward"),
+            F.max(F.struct("steps_in_ward", "ward"))["ward"].alias("ward"),
             F.sum("steps").alias("steps"),
             score.alias("anomaly_score"),
             (score > threshold).alias("is_anomalous"),
@@ -59,14 +58,25 @@ def score_beds(bed_events: DataFrame, threshold: float = 1.0) -> DataFrame:
     )
 
 
-def _surprise_of_steps(habits: DataFrame) -> DataFrame:
-    """The standardized ``surprise`` of each kind of step in each ward."""
-    ward, share = Window.partitionBy("ward"), F.col("share")
-    above_mean = F.col("above_mean")
-    spread = F.round(F.sqrt(F.sum(share * above_mean * above_mean).over(ward)), 9)
+def _habits(bed_events: DataFrame) -> DataFrame:
+    """Each bed's ``steps`` per ward and kind. The ``weight`` of a bed's rows adds up to 1."""
+    seconds, steps = elapsed("event_ts", "next_ts", SECOND), F.sum("steps")
     return (
-        habits.groupBy(*_STEP)
-        .agg((F.sum("weight") / F.sum(F.sum("weight")).over(ward)).alias("share"))
-        .withColumn("above_mean", F.sum(share * F.log(share)).over(ward) - F.log(share))
-        .select(*_STEP, F.zeroifnull(F.try_divide(above_mean, spread)).alias("surprise"))
+        bed_timeline(bed_events)
+        .annotate(next_status=following("status"), next_ts=following("event_ts"))
+        .rows.where(F.isnotnull("next_ts"))
+        .withColumn("band", F.floor(F.log(float(_BAND_RATIO), seconds + 1)))
+        .groupBy("bed_id", "ward", *_KIND)
+        .agg(F.count("*").alias("steps"), F.round(F.avg(seconds), 1).alias("seconds"))
+        .withColumn("weight", F.col("steps") / steps.over(Window.partitionBy("bed_id")))
+        .withColumn("steps_in_ward", steps.over(Window.partitionBy("bed_id", "ward")))
     )
+
+
+def _norms(habits: DataFrame, bed_count: float) -> DataFrame:
+    """The normal ``share`` of each kind of step in each ward."""
+    weight = F.sum("weight")
+    hospital_share = F.sum(weight).over(Window.partitionBy(*_KIND)) / bed_count
+    ward_beds = F.sum(weight).over(Window.partitionBy("ward"))
+    share = (weight + _PRIOR_BEDS * hospital_share) / (ward_beds + _PRIOR_BEDS)
+    return habits.groupBy("ward", *_KIND).agg(share.alias("share"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.measures import diagnosis_category, plausible_age
+from wardline.sources.scratch import stage_observed
 
 log = logging.getLogger(__name__)
 
@@ -27,41 +28,49 @@ class Outcome:
     accuracy: dict[str, float | None]
 
 
+def in_steps_of(step: float, value: Column) -> Column:
+    """``value`` rounded to a multiple of ``step``, so that similar stays are of one kind."""
+    return F.rint(value / step) * step
+
+
 def admission_features() -> dict[str, Column]:
     """What is known about a stay on arrival. Spelling variants of a category count as one."""
     return {
         "ward_name": F.lower(F.trim("ward")),
         "plan": F.lower(F.trim("insurance_type")),
         "category": F.upper(F.trim(diagnosis_category("diagnosis_code"))),
-        "decades_over_60": (plausible_age() - 60) / 10,
+        "decades_over_60": in_steps_of(0.5, (plausible_age() - 60) / 10),
     }
 
 
 def fit_and_store(
-    examples: DataFrame,
+    training: DataFrame,
     features: Sequence[str],
     learner: LogisticRegression | LinearRegression,
-    prior_rows: float,
+    prior_stays: float,
     model_path: str,
 ) -> PipelineModel | None:
-    """Fit a linear model on the ``train`` rows and save it to ``model_path``, which must be new.
+    """Fit a linear model and save it to ``model_path``, which must be new.
 
     Features are hashed, so no vocabulary is collected, and null and unseen values simply add
     nothing to a score. Returns ``None`` if there are no training rows.
 
     Args:
-        prior_rows: The weight of the ridge penalty, in rows. It pulls rare categories towards
+        training: One row per kind of stay, with its ``label`` and, as ``weight``, how many stays
+            it stands for. The solver then passes over the kinds, not over all stays, in each step.
+        prior_stays: The weight of the ridge penalty, in stays. It pulls rare categories towards
             the average, and fades as data grows.
     """
-    training = examples.where("data_split = 'train'")
-    row_count = training.count()
-    if row_count == 0:
+    training, totals = stage_observed(training, stays=F.sum("weight"))
+    if not totals["stays"]:
         log.warning("no stay falls in the training period; all rows get the same neutral score")
         return None
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    learner = learner.copy().setRegParam(prior_rows / row_count).setStandardization(False)
+    learner = learner.copy().setParams(
+        weightCol="weight", regParam=prior_stays / totals["stays"], standardization=False
+    )
     Pipeline(stages=[hasher, learner]).fit(training).save(model_path)
     # The stored model is what later runs score with, and it carries no training summary to ship.
     return PipelineModel.load(model_path)

@@ -144,8 +144,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     size = max(totals["nodes"], 1)
     scores, stranded = nodes.withColumn("score", F.lit(1 / size)), totals["dead_ends"] / size
 
-    # The edges are shuffled once, with those of a hub dealt out over several shards, and only
-    # the scores travel in each iteration.
+    # The edges are shuffled and sorted once, with those of a hub dealt out over several shards,
+    # and only the scores travel in each iteration.
     links = (
         weighted.join(nodes.withColumnRenamed("node", "source"), "source")
         .selectExpr(
@@ -155,6 +155,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             "weight / weight_out AS share",
         )
         .repartition("source", "shard")
+        .sortWithinPartitions("source", "shard")
         .persist()
     )
     try:

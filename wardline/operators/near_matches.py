@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_DIGEST_LENGTH = 64
+
 
 def one_edit_links(
     profiles: DataFrame, text: str, exact: Sequence[str], number: str, tolerance: int
@@ -23,10 +25,10 @@ def one_edit_links(
             most one row per character and ``number``, however often a text occurs.
     """
     slots = F.explode(F.sequence(F.lit(0), 2 * F.length(text)))
-    filed = profiles.withColumn("_slot", slots).select(
-        "node", number, _pattern(text, exact).alias("_pattern")
-    )
-    by_number = Window.partitionBy("_pattern").orderBy(number, "node")
+    filed = profiles.withColumn("_slot", slots).select("node", number, *exact, *_pattern(text))
+    # Leading with a hash lets the sort tell most patterns apart without reading their text.
+    pattern = [*exact, "_wildcard_at", "_rest"]
+    by_number = Window.partitionBy(F.xxhash64(*pattern), *pattern).orderBy(number, "node")
     return (
         filed.select(
             F.lag("node").over(by_number).alias("source"),
@@ -38,11 +40,10 @@ def one_edit_links(
     )
 
 
-def _pattern(text: str, exact: Sequence[str]) -> Column:
-    """A digest of the text around ``_slot``: even slots lie between characters, odd ones on them.
-
-    The digest keeps the shuffled rows small when texts are long.
-    """
-    before = F.left(text, F.expr("_slot DIV 2").cast("int"))
-    after = F.substr(text, F.expr("(_slot + 1) DIV 2 + 1").cast("int"))
-    return F.unhex(F.sha2(F.to_json(F.struct(*exact, before, after)), 256))
+def _pattern(text: str) -> list[Column]:
+    """Where the wildcard is, and the rest of the text. An odd ``_slot`` lies on a character."""
+    before = F.expr("CAST(_slot DIV 2 AS int)")
+    rest = F.concat(F.left(text, before), F.substr(text, before + F.col("_slot") % 2 + 1))
+    # A long text would otherwise be shuffled once per character.
+    bounded = F.when(F.length(rest) < _DIGEST_LENGTH, rest).otherwise(F.sha2(rest, 256))
+    return [before.alias("_wildcard_at"), bounded.alias("_rest")]

@@ -8,14 +8,6 @@ from pyspark.sql import functions as F
 from wardline.operators.joins import stack
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table, empty ones included."""
-    return stack(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
-
-
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's position, type and numbers of filled and null values, in one scan per table."""
 

@@ -117,7 +117,7 @@ class Timeline:
 
     _rows: DataFrame
     _keys: Sequence[str]
-    _order: Sequence[str]
+    _order: Sequence[Column]
     _is_cut: bool
 
     @classmethod
@@ -129,15 +129,14 @@ class Timeline:
         Args:
             order: Plain expressions, taken ascending with nulls first. Rows that tie on all of
                 them are never split apart, so end with one that tells rows apart, such as an id.
+                Later steps must not replace the columns that they use.
         """
-        order_columns = {f"_order_{index}": column for index, column in enumerate(order)}
-        rows = rows.withColumns(order_columns)
-        cuts = find_cuts(rows, keys, list(order_columns))
-        return cls(cuts.apply(rows) if cuts else rows, keys, list(order_columns), cuts is not None)
+        cuts = find_cuts(rows, keys, order)
+        return cls(cuts.apply(rows) if cuts else rows, keys, order, cuts is not None)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(SLICE, IS_HOT, *self._order)
+        return self._rows.drop(SLICE, IS_HOT)
 
     def where(self, condition: Column) -> "Timeline":
         """Keep some rows. Later measures see only those."""
@@ -167,7 +166,7 @@ class Timeline:
         position = F.struct(*self._order)
         summaries = (
             self._rows.where(IS_HOT)
-            .groupBy(*self._keys, SLICE)
+            .groupBy(SLICE, *self._keys)
             .agg(*(m.summary(position).alias(name) for name, m in measures.items()))
         )
         window = Window.partitionBy(*self._keys).orderBy(SLICE)

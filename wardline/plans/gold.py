@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.feeds import AVAILABLE
@@ -17,10 +17,6 @@ from wardline.schemas import (
     TableSpec,
 )
 
-# Percentiles are exact for days with up to half this many stays, and beyond that their rank is
-# off by at most one in this many.
-_PERCENTILE_ACCURACY = 40_000
-
 # The columns of each KPI table that serve as its volume, its flagged count and its headline.
 _HEADLINE_COLUMNS = {
     KPI_BED_UTILIZATION: ("total_beds", "occupied_count", "utilization_pct"),
@@ -53,17 +49,37 @@ def kpi_er_wait_times(stays: DataFrame) -> DataFrame:
     """Emergency admissions per day, with the mean, median and 90th percentile length of stay.
 
     The "wait" is the whole stay; :func:`wardline.plans.emergency.door_to_bed` gives the wait for
-    a bed. Open stays count as admissions only. Percentiles are observed lengths.
+    a bed. Open stays count as admissions only. Percentiles are observed lengths, and exact.
     """
-    hours = "length_of_stay_hours"
-    percentiles = F.percentile_approx(hours, [0.5, 0.9], _PERCENTILE_ACCURACY)
-    by_day = emergency_visits(stays).groupBy(F.to_date("admit_ts").alias("report_date"))
-    return by_day.agg(
-        F.count("*").alias("er_admission_count"),
-        F.round(F.avg(hours), 1).alias("avg_los_hours"),
-        F.round(percentiles[0], 1).alias("median_los_hours"),
-        F.round(percentiles[1], 1).alias("p90_los_hours"),
-        count_long_stays().alias("long_stays_over_24h"),
+    # Rounding keeps lengths in order, so a day's percentiles can be read off its counts per tenth
+    # of an hour. Unlike the stays, those counts don't grow in number with the hospital.
+    hours = F.col("length_of_stay_hours")
+    histogram = (
+        emergency_visits(stays)
+        .groupBy(F.to_date("admit_ts").alias("report_date"), F.round(hours, 1).alias("length"))
+        .agg(
+            F.count("*").alias("visits"),
+            F.count(hours).alias("measured"),
+            F.sum(hours).alias("hours"),
+            count_long_stays().alias("long_stays"),
+        )
+    )
+    day, measured = Window.partitionBy("report_date"), F.sum("measured")
+    ranks = {"rank": measured.over(day.orderBy("length")), "last_rank": measured.over(day)}
+
+    def percentile(level: int) -> Column:
+        return F.min(F.when(F.col("rank") * 100 >= F.col("last_rank") * level, F.col("length")))
+
+    return (
+        histogram.withColumns(ranks)
+        .groupBy("report_date")
+        .agg(
+            F.sum("visits").alias("er_admission_count"),
+            F.round(F.try_divide(F.sum("hours"), measured), 1).alias("avg_los_hours"),
+            percentile(50).alias("median_los_hours"),
+            percentile(90).alias("p90_los_hours"),
+            F.sum("long_stays").alias("long_stays_over_24h"),
+        )
     )
 
 

@@ -2,27 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import dashboards, gold
+from wardline.plans import dashboards
 from wardline.queries.inputs import Inputs
 from wardline.schemas import KPI_BED_UTILIZATION, KPI_ER_WAIT_TIMES, KPI_READMISSION_RISK
-from wardline.sources.scratch import stage
 
 
 def bed_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bed utilization, newest day first, by busiest ward and by ward name."""
-    kpi = gold.kpi_bed_utilization(Inputs(spark, data_dir).bed_events())
-    return dashboards.bed_dashboard(stage(kpi))
+    return dashboards.bed_dashboard(Inputs(spark, data_dir).stored(KPI_BED_UTILIZATION))
 
 
 def er_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emergency stays, newest day first."""
-    return dashboards.er_dashboard(stage(gold.kpi_er_wait_times(Inputs(spark, data_dir).stays())))
+    return dashboards.er_dashboard(Inputs(spark, data_dir).stored(KPI_ER_WAIT_TIMES))
 
 
 def readmission_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rates, newest day first and the highest rate on top."""
-    kpi = gold.kpi_readmission_risk(Inputs(spark, data_dir).stored_stays())
-    return dashboards.readmission_dashboard(stage(kpi))
+    return dashboards.readmission_dashboard(Inputs(spark, data_dir).stored(KPI_READMISSION_RISK))
 
 
 def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

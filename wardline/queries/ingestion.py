@@ -5,20 +5,18 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, Feed
+from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, Feed
 from wardline.jobs.publish import PUBLISHED_MESSAGES, publish
 from wardline.jobs.setup import create_bronze, import_bronze
 from wardline.operators.joins import stack
-from wardline.operators.profiling import column_profile, row_counts
+from wardline.operators.profiling import column_profile
 from wardline.plans import bronze, event_files
-from wardline.queries.inputs import Inputs, utc
+from wardline.queries.inputs import Inputs
 from wardline.schemas import EVENT_FILES, FEED_MESSAGES, REJECTS
 from wardline.sources.exports import read_exports, restore_exports
 from wardline.sources.scratch import new_folder
 from wardline.sources.tables import Warehouse
-from wardline.streaming.ingest import ingest
-
-_DESTINATIONS = (*(feed.bronze for feed in FEEDS), REJECTS)
+from wardline.streaming.ingest import destinations, ingest
 
 
 def bronze_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,40 +104,10 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.read(spec)
         .withColumnsRenamed(as_bronze)
         .withColumn("destination", F.lit(spec.name))
-        for spec in _DESTINATIONS
+        for spec in destinations()
     )
     return landed.groupBy("destination", F.to_date("loaded_at").alias("load_date")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_id").alias("distinct_events"),
         F.zeroifnull(F.sum(F.octet_length("raw_json"))).alias("payload_bytes"),
     )
-
-
-def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest a growing message log in three separate runs, on top of the existing raw tables.
-
-    The first run finds the messages up to mid-July, the second the rest, and the third nothing
-    new. Returns each table's growth and size after each run, as counted in the stored tables.
-    """
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.new_warehouse()
-    import_bronze(inputs, warehouse)
-    warehouse.table(REJECTS).create()
-    log = warehouse.table(FEED_MESSAGES).create()
-
-    def sizes() -> dict[str, int]:
-        stored = {spec.name: warehouse.read(spec) for spec in _DESTINATIONS}
-        return dict(row_counts(stored).collect())
-
-    is_early = F.col("received_at") < utc(2025, 7, 16)
-    report, before = [], sizes()
-    for run_no, arriving in enumerate([is_early, ~is_early, None], start=1):
-        if arriving is not None:
-            log.append(inputs.read(FEED_MESSAGES).where(arriving))
-        ingest(log.stream(), warehouse)
-        after = sizes()
-        report += [(run_no, name, size - before[name], size) for name, size in after.items()]
-        before = after
-    return spark.createDataFrame(
-        report, "run_no int, destination string, rows_added bigint, rows_total bigint"
-    )

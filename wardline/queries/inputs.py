@@ -27,8 +27,8 @@ RUN_TIME = utc(2025, 7, 1, hour=6)
 class Inputs(Extract):
     """The input tables of a query, and the cleaned tables derived from them.
 
-    Facts come from the folder if it is a warehouse that holds them, and from bronze otherwise.
-    The ``stored_*`` forms compute them once, for plans that read them several times.
+    A silver or gold table comes from the folder if that is a warehouse which holds it, and from
+    bronze otherwise. The ``stored_*`` forms compute it once, for plans that read it several times.
     """
 
     def bronze(self, feed: Feed) -> DataFrame:
@@ -45,47 +45,50 @@ class Inputs(Extract):
         return bronze.parse_feed(self.read(schemas.FEED_MESSAGES), feed)
 
     def stays(self) -> DataFrame:
-        if self.table(schemas.FACT_ADMISSIONS).exists():
-            return self.read(schemas.FACT_ADMISSIONS)
-        return silver.fact_admissions(self.bronze(ADMISSIONS))
+        return self.derived(schemas.FACT_ADMISSIONS)
+
+    def bed_events(self) -> DataFrame:
+        return self.derived(schemas.FACT_BED_UTILIZATION)
+
+    def patients(self) -> DataFrame:
+        return self.derived(schemas.DIM_PATIENTS)
 
     def full_stays(self) -> DataFrame:
         return silver.full_stays(self.bronze(ADMISSIONS))
 
-    def bed_events(self) -> DataFrame:
-        if self.table(schemas.FACT_BED_UTILIZATION).exists():
-            return self.read(schemas.FACT_BED_UTILIZATION)
-        return silver.fact_bed_utilization(self.bronze(BED_EVENTS))
-
     def records(self) -> DataFrame:
         return silver.diagnosis_records(self.bronze(DIAGNOSES))
 
-    def patients(self) -> DataFrame:
-        if self.table(schemas.DIM_PATIENTS).exists():
-            return self.read(schemas.DIM_PATIENTS)
-        return silver.dim_patients(self.bronze(ADMISSIONS), RUN_TIME)
+    def flags(self, within_days: int = readmissions.READMISSION_DAYS) -> DataFrame:
+        return readmissions.flag_readmissions(self.stored_stays(), within_days)
 
-    def stored_stays(self) -> DataFrame:
-        return self._stored(schemas.FACT_ADMISSIONS, self.stays())
+    def kpis(self) -> dict[schemas.TableSpec, DataFrame]:
+        if all(self.table(spec).exists() for spec in schemas.GOLD_TABLES):
+            return {spec: self.read(spec) for spec in schemas.GOLD_TABLES}
+        return gold.all_kpis(self.stored_stays(), self.bed_events())
 
-    def stored_stays_with(self, *bronze_columns: str) -> DataFrame:
-        return stage(self.full_stays().select(*schemas.FACT_ADMISSIONS.columns, *bronze_columns))
+    def derived(self, spec: schemas.TableSpec) -> DataFrame:
+        """A silver or gold table."""
+        return self.read(spec) if self.table(spec).exists() else _BUILDERS[spec](self)
 
-    def stored_bed_events(self) -> DataFrame:
-        return self._stored(schemas.FACT_BED_UTILIZATION, self.bed_events())
+    def stored(self, spec: schemas.TableSpec) -> DataFrame:
+        return self.read(spec) if self.table(spec).exists() else stage(_BUILDERS[spec](self))
 
-    def stored_bed_events_with(self, *bronze_columns: str) -> DataFrame:
-        bed_events = silver.full_bed_events(self.bronze(BED_EVENTS))
-        return stage(bed_events.select(*schemas.FACT_BED_UTILIZATION.columns, *bronze_columns))
+    def stored_stays(self) -> DataFrame:
+        return self.stored(schemas.FACT_ADMISSIONS)
+
+    def stored_bed_events(self) -> DataFrame:
+        return self.stored(schemas.FACT_BED_UTILIZATION)
 
     def stored_records(self) -> DataFrame:
         return stage(self.records())
 
-    def flags(self, within_days: int = readmissions.READMISSION_DAYS) -> DataFrame:
-        return readmissions.flag_readmissions(self.stored_stays(), within_days)
+    def stored_stays_with(self, *bronze_columns: str) -> DataFrame:
+        return stage(self.full_stays().select(*schemas.FACT_ADMISSIONS.columns, *bronze_columns))
 
-    def kpis(self) -> dict[schemas.TableSpec, DataFrame]:
-        return gold.all_kpis(self.stored_stays(), self.bed_events())
+    def stored_bed_events_with(self, *bronze_columns: str) -> DataFrame:
+        bed_events = silver.full_bed_events(self.bronze(BED_EVENTS))
+        return stage(bed_events.select(*schemas.FACT_BED_UTILIZATION.columns, *bronze_columns))
 
     def together(self, *tables: Callable[[], DataFrame]) -> list[DataFrame]:
         """Compute several ``stored_*`` tables at the same time."""
@@ -101,5 +104,15 @@ class Inputs(Extract):
         """An empty warehouse in scratch space."""
         return Warehouse(self.spark, new_folder(self.spark), namespace)
 
-    def _stored(self, spec: schemas.TableSpec, facts: DataFrame) -> DataFrame:
-        return facts if self.table(spec).exists() else stage(facts)
+
+_BUILDERS: dict[schemas.TableSpec, Callable[[Inputs], DataFrame]] = {
+    schemas.DIM_PATIENTS: lambda given: silver.dim_patients(given.bronze(ADMISSIONS), RUN_TIME),
+    schemas.DIM_DIAGNOSES: lambda given: silver.dim_diagnoses(given.bronze(DIAGNOSES)),
+    schemas.FACT_ADMISSIONS: lambda given: silver.fact_admissions(given.bronze(ADMISSIONS)),
+    schemas.FACT_BED_UTILIZATION: lambda given: silver.fact_bed_utilization(
+        given.bronze(BED_EVENTS)
+    ),
+    schemas.KPI_BED_UTILIZATION: lambda given: gold.kpi_bed_utilization(given.bed_events()),
+    schemas.KPI_ER_WAIT_TIMES: lambda given: gold.kpi_er_wait_times(given.stays()),
+    schemas.KPI_READMISSION_RISK: lambda given: gold.kpi_readmission_risk(given.stored_stays()),
+}

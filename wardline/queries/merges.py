@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, Feed
-from wardline.functions.measures import among
+from wardline.functions.times import day_number, on_any_day
 from wardline.incremental import dimensions, facts, kpis
 from wardline.queries.inputs import RUN_TIME, Inputs
 from wardline.schemas import DIM_DIAGNOSES, DIM_PATIENTS, FACT_ADMISSIONS, KPI_BED_UTILIZATION
@@ -64,6 +64,6 @@ def readmission_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def bed_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bed KPI, stored by day, after new and late events, marking the days that they touched."""
     warehouse, days = _merge_waiting(Inputs(spark, data_dir), BED_EVENTS, kpis.backfill_bed_kpi)
-    rewritten = F.coalesce(among("report_date", days), F.lit(False)).alias("day_rewritten")
+    rewritten = F.coalesce(on_any_day(day_number("report_date"), days), F.lit(False))
     kpi = warehouse.table(kpis.BED_KPI_BY_DAY).read_or_empty()
-    return kpi.select(*KPI_BED_UTILIZATION.columns, rewritten)
+    return kpi.select(*KPI_BED_UTILIZATION.columns, rewritten.alias("day_rewritten"))

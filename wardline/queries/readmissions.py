@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.feeds import DIAGNOSES
-from wardline.plans import gold, patients, readmissions, silver
+from wardline.plans import patients, readmissions
 from wardline.plans.readmissions import READMISSION_DAYS
 from wardline.queries.inputs import PERIOD_END, Inputs
+from wardline.schemas import DIM_DIAGNOSES, KPI_READMISSION_RISK
 from wardline.sources.scratch import stage
 
 
@@ -25,13 +25,13 @@ def ward_readmission_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ward's readmission rate over 28 days, against the 28 days before."""
-    return readmissions.trend(gold.kpi_readmission_risk(Inputs(spark, data_dir).stored_stays()))
+    return readmissions.trend(Inputs(spark, data_dir).derived(KPI_READMISSION_RISK))
 
 
 def readmission_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rates of patients whose diagnosis was revised, and of those whose stood."""
     inputs = Inputs(spark, data_dir)
-    return readmissions.by_revision(inputs.flags(), silver.dim_diagnoses(inputs.bronze(DIAGNOSES)))
+    return readmissions.by_revision(inputs.flags(), inputs.derived(DIM_DIAGNOSES))
 
 
 def physician_readmission_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

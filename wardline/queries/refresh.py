@@ -13,6 +13,7 @@ from wardline.jobs.setup import import_bronze
 from wardline.operators.profiling import column_profile
 from wardline.plans import beds, gold, silver
 from wardline.queries.inputs import RUN_TIME, Inputs, utc
+from wardline.sources.exports import split_by_feed
 from wardline.sources.tables import Warehouse
 
 
@@ -106,7 +107,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     import_bronze(inputs, warehouse)
     run_daily(
         warehouse,
-        files=inputs.stream(schemas.EVENT_FILES),
+        files=split_by_feed(inputs.stream(schemas.EVENT_FILES)),
         messages=inputs.message_stream(),
         run_time=utc(2025, 8, 15, hour=6),
         retry_delay=timedelta(seconds=5),

@@ -17,5 +17,9 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained statement over the input tables."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
-    return re.sub(r"\$\{(\w+)\}", lambda part: statement(part[1]), text)
+    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """``text`` with each ``${name}`` replaced by that statement."""
+    return re.sub(r"\$\{(\w+)\}", lambda part: statement(part[1]), text.strip())

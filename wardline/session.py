@@ -10,18 +10,23 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-SETTINGS = {
+# Results depend on these.
+REQUIRED_SETTINGS = {
     # Event times without a zone mean UTC, and report days are UTC days.
     "spark.sql.session.timeZone": "UTC",
+    # A payload that repeats a field name is still valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Only speed depends on these, so a value that the cluster sets itself is left alone.
+PREFERRED_SETTINGS = {
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes to only a few folders then needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # A payload that repeats a field name is still valid JSON.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # By default, listing a table that is stored by day takes one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Split the hot partitions of a join even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -31,8 +36,6 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A live job reruns the same few hundred generated classes in every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Otherwise each stream has its own class loader, and compiles all of those classes anew.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording where each column expression was written costs several JVM calls per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,9 +48,10 @@ _MAX_PARTITIONS = 50_000
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`SETTINGS` to an existing session and return it."""
-    for key, value in SETTINGS.items():
-        spark.conf.set(key, value)
+    """Apply the required and preferred settings to an existing session, and return it."""
+    for key, value in (PREFERRED_SETTINGS | REQUIRED_SETTINGS).items():
+        if key in REQUIRED_SETTINGS or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

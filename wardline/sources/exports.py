@@ -43,14 +43,28 @@ def read_exports(
     )
 
 
+def export_streams(
+    spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS
+) -> dict[Feed, DataFrame]:
+    """A stream per feed, which opens only that feed's files. A file is known by its name."""
+    return {feed: read_exports(spark, folder, [feed], streaming=True) for feed in feeds}
+
+
+def split_by_feed(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
+    """Each feed's part of an archive, or of a stream of one."""
+    return {feed: files.where(F.col("feed") == feed.name) for feed in feeds}
+
+
 def restore_exports(archive: DataFrame, folder: str, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Write the archived exports of ``feeds`` back out as files, byte for byte.
+    """Write the archived exports of ``feeds`` back out to a new or empty folder, byte for byte.
 
     A null text gives no file. Executors write through Arrow's file systems (local, HDFS, S3 or
     GCS), since Spark's writers can neither name a file nor leave out the final line break. A
     repeated task writes the same bytes to the same names.
     """
     target = Folder(archive.sparkSession, folder)
+    if target.visible_names():
+        raise FileExistsError(f"{folder} is not empty")
     target.create()
     uri = target.uri().replace("s3a://", "s3://", 1).removeprefix("file:")
 

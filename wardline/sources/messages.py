@@ -15,6 +15,7 @@ from wardline.sources.tables import Table
 
 # A backlog is landed in steps of this size, so a failure repeats one step rather than all of it.
 BATCH_BYTES = 64 * 2**30
+BATCH_MESSAGES = 200_000_000
 
 
 def folder_messages(
@@ -32,6 +33,7 @@ def kafka_messages(
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(feed.topic for feed in feeds),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(BATCH_MESSAGES),
     }
     records = spark.readStream.format("kafka").options(**subscription | options).load()
     return from_kafka_records(records)

@@ -1,7 +1,7 @@
 """Parquet tables with declared schemas, in folders under one warehouse root."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -90,11 +90,16 @@ class Table:
         # Spark swaps no partition that got no rows.
         return written or self._write(rows.limit(0), whole, "overwrite")
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` fall in, and leave the others' files alone."""
+    def replace_partitions(self, rows: DataFrame, gather: bool = True) -> int:
+        """Replace the partitions that ``rows`` fall in, and leave the others' files alone.
+
+        Args:
+            gather: Whether to shuffle the rows into files of a good size. Without it, each task
+                writes a file to each partition, which is cheaper if the partitions are few.
+        """
         if not self.spec.partition_by:
             return self.replace(rows)
-        return self._write(rows, self.path, "overwrite", keep_others=True)
+        return self._write(rows, self.path, "overwrite", keep_others=True, gather=gather)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, whether or not they are there already."""
@@ -151,41 +156,43 @@ class Table:
 
         withdrawn = changes.where(F.col(CHANGE) < 0)
         added = changes.where(F.col(CHANGE) > 0).drop(CHANGE)
-        kept = join_null_safe(self._read_partitions(gains_rows), withdrawn, columns, "left_anti")
+        touched = self.read_or_empty().where(self._partition_folder.isin(*gains_rows))
+        kept = join_null_safe(touched, withdrawn, columns, "left_anti")
         content = load.once(f"{self.spec.name}-content", kept.unionByName(added))
         self.replace_partitions(content)
         if self.spec.partition_by and not all(gains_rows.values()):
             for emptied in gains_rows.keys() - self._per_partition(content, F.count("*")):
-                self._empty_partition(emptied, content)
+                self._empty_partition(emptied)
         return changes
 
     @property
     def _options(self) -> dict[str, str]:
         return {} if self.spec.partition_by else {"recursiveFileLookup": "true"}
 
-    def _per_partition(self, rows: DataFrame, measure: Column) -> dict[tuple, object]:
-        """``measure`` for each partition folder that ``rows`` fall in."""
-        folder = F.struct(*self.spec.partition_by)
-        return {tuple(key): value for key, value in rows.groupBy(folder).agg(measure).collect()}
+    @property
+    def _partition_folder(self) -> Column:
+        """The subfolder that a row belongs in. Partition values are dates, numbers or load ids."""
+        parts = (
+            F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in self.spec.partition_by
+        )
+        return F.concat_ws("/", *parts)
 
-    def _read_partitions(self, partitions: Collection[tuple]) -> DataFrame:
-        label = F.concat_ws("/", *(F.col(name).cast("string") for name in self.spec.partition_by))
-        labels = ["/".join(str(value) for value in row if value is not None) for row in partitions]
-        return self.read_or_empty().where(label.isin(labels))
+    def _per_partition(self, rows: DataFrame, measure: Column) -> dict[str, object]:
+        """``measure`` for each subfolder that ``rows`` fall in."""
+        return dict(rows.groupBy(self._partition_folder).agg(measure).collect())
 
-    def _empty_partition(self, partition: tuple, like: DataFrame) -> None:
+    def _empty_partition(self, folder: str) -> None:
         """A dynamic overwrite skips a partition that gets no rows, so it needs its own write."""
-        folders = (
-            f"{name}={_NULL_PARTITION if value is None else value}"
-            for name, value in zip(self.spec.partition_by, partition)
-        )
-        nothing = like.drop(*self.spec.partition_by).limit(0)
-        nothing.write.mode("overwrite").parquet("/".join([self.path, *folders]))
+        nothing = self.no_rows().drop(*self.spec.partition_by)
+        nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
         self._announce()
 
-    def _write(self, rows: DataFrame, path: str, mode: str, keep_others: bool = False) -> int:
+    def _write(
+        self, rows: DataFrame, path: str, mode: str, keep_others: bool = False, gather: bool = True
+    ) -> int:
         rows = rows.select(*self.spec.columns)
-        if self.spec.partition_by:
+        if self.spec.partition_by and gather:
             # Gathers small partitions into few files and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *self.spec.partition_by)
         return self._save(rows, path, mode, self.spec.partition_by, keep_others)

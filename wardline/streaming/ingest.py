@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame
 
 from wardline.feeds import FEEDS, Feed
 from wardline.plans import bronze
-from wardline.schemas import REJECTS
+from wardline.schemas import REJECTS, TableSpec
 from wardline.session import run_together
 from wardline.sources.loads import Load
 from wardline.sources.tables import Warehouse
 from wardline.streaming.runner import run_stream
 
 
+def destinations(feeds: Sequence[Feed] = FEEDS) -> list[TableSpec]:
+    """The tables that a message can land in."""
+    return [*(feed.bronze for feed in feeds), REJECTS]
+
+
 def ingest(
     messages: DataFrame,
     warehouse: Warehouse,
@@ -29,8 +34,7 @@ def ingest(
     Returns:
         The rows that this run added per table.
     """
-    specs = [*(feed.bronze for feed in feeds), REJECTS]
-    added = Counter({warehouse.table(spec).create().spec.name: 0 for spec in specs})
+    added = Counter({warehouse.table(spec).create().spec.name: 0 for spec in destinations(feeds)})
 
     def handle(batch: DataFrame, load: Load) -> None:
         added.update(land(batch, warehouse, load.load_id, feeds))
