@@ -10,6 +10,7 @@ from wardline.feeds import FEEDS
 from wardline.queries.statements import statement
 from wardline.sources.database import Database
 from wardline.sources.extract import Extract
+from wardline.streaming.ingest import destinations
 
 
 def test_from_setup_to_a_report(spark, tmp_path, awkward_dir, capsys):
@@ -41,6 +42,25 @@ def test_from_setup_to_a_report(spark, tmp_path, awkward_dir, capsys):
     assert written.count() == report["gold"]["kpi_er_wait_times"]
 
 
+def test_each_source_lands_once_whichever_command_reads_it(spark, tmp_path, awkward, awkward_dir):
+    def run(command, *arguments):
+        main([command, "--warehouse", f"{tmp_path}/store", "--namespace", "mixed", *arguments])
+
+    (tmp_path / "admissions.json").write_text("[{}]")
+    log = ["--messages", f"{awkward_dir}/feed_messages.parquet"]
+    run("daily", "--exports", str(tmp_path), "--retry-seconds", "0", *log)
+    for source in ([], log, ["--messages", f"{tmp_path}/store/published_messages/"]):
+        run("ingest", *source)
+
+    landed = sum(spark.table(f"mixed.{spec.name}").count() for spec in destinations())
+    assert landed == len(awkward["feed_messages"]) + 1
+
+
+def test_a_missing_input_is_named_without_a_stack_trace(spark, tmp_path):
+    with pytest.raises(SystemExit, match="bronze_admissions"):
+        main(["query", "er_dashboard", "--data", str(tmp_path)])
+
+
 def test_archived_exports_are_restored_but_never_over_other_files(spark, tmp_path, capsys):
     def run(command, folder):
         place = ["--warehouse", str(tmp_path / "warehouse"), "--namespace", "vault"]

@@ -173,8 +173,9 @@ def test_restored_exports_are_byte_for_byte_the_archived_texts(spark, tmp_path):
 
 def run_daily(spark, warehouse, folder):
     extract = Extract(spark, folder)
-    streams = (split_by_feed(extract.stream(EVENT_FILES)), extract.stream(FEED_MESSAGES))
-    return daily.run_daily(warehouse, *streams, START, retry_delay=timedelta(0))
+    files = split_by_feed(extract.stream(EVENT_FILES))
+    messages = {"log": extract.stream(FEED_MESSAGES)}
+    return daily.run_daily(warehouse, files, messages, START, retry_delay=timedelta(0))
 
 
 def test_a_second_daily_run_lands_nothing_and_stores_the_same(spark, warehouse, awkward_dir):

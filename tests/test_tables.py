@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from tests.comparing import assert_same_rows
 from tests.failures import Interrupted, failing_after_writes
+from wardline.incremental.merging import revise
 from wardline.schemas import table_spec
 from wardline.sources import scratch
 from wardline.sources.tables import Warehouse
@@ -66,7 +67,7 @@ def test_revise_empties_and_adds_partitions_and_leaves_unchanged_ones_alone(spar
     table.replace(numbers(spark, 0, 40))
     untouched = set(Path(table.path, "tens=3").iterdir())
 
-    changes = table.revise(table.read(), numbers(spark, 25, 42), warehouse.load("job", "monday"))
+    changes = revise(table, table.read(), numbers(spark, 25, 42), warehouse.load("job", "monday"))
 
     assert_same_rows(table.read(), numbers(spark, 25, 42))
     assert_same_rows(changes.groupBy("change").count(), [(-1, 25), (1, 2)])
@@ -78,13 +79,13 @@ def test_revise_restores_rows_that_an_interrupted_overwrite_lost(spark, warehous
     table, load = warehouse.table(spec), warehouse.load("job", "monday")
     table.replace(numbers(spark, 0, 18))
 
-    def revise():
-        table.revise(table.read().where("id = 17"), numbers(spark, 17, 20), load)
+    def attempt():
+        revise(table, table.read().where("id = 17"), numbers(spark, 17, 20), load)
 
     with failing_after_writes(3), pytest.raises(Interrupted):
-        revise()
+        attempt()
     spark.range(0).write.mode("overwrite").parquet(f"{table.path}/{folder}")
-    revise()
+    attempt()
     assert_same_rows(table.read(), numbers(spark, 0, 20))
 
 
@@ -97,6 +98,12 @@ def test_sql_sees_each_write_through_the_namespace(spark, tmp_path, spec):
         assert_same_rows(spark.sql(f"SELECT * FROM {namespace}.numbers"), numbers(spark, 0, size))
 
 
+def test_two_warehouses_cannot_share_a_namespace(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "old"), "shared")
+    with pytest.raises(ValueError, match="its own"):
+        Warehouse(spark, str(tmp_path / "new"), "shared")
+
+
 def test_a_load_id_cannot_point_outside_its_table(spark, warehouse):
     with pytest.raises(ValueError):
         warehouse.load("job", "../elsewhere")

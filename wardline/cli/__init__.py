@@ -4,6 +4,8 @@ import json
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from wardline.cli.arguments import build_parser
 
 
@@ -11,6 +13,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardline").setLevel(logging.INFO)
-    report = args.run(args)
+    try:
+        report = args.run(args)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(error.getMessage()) from None
     if report is not None:
         print(json.dumps(report))

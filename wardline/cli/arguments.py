@@ -34,8 +34,7 @@ def build_parser() -> ArgumentParser:
     command(commands.silver, _warehouse_or_database, _source, _run_time)
     command(commands.gold, _warehouse_or_database, _source)
 
-    daily = command(commands.daily, _warehouse, _exports, _run_time, _batch_size)
-    _messages(daily, required=False)
+    daily = command(commands.daily, _warehouse, _exports, _messages, _run_time, _batch_size)
     daily.add_argument("--retry-seconds", type=float, default=300, help="wait before the one retry")
 
     command(commands.reconcile, _warehouse_or_database, _source)
@@ -123,8 +122,8 @@ def _streaming(parser: ArgumentParser) -> None:
     _batch_size(parser)
 
 
-def _messages(parser: ArgumentParser, required: bool = True) -> None:
-    source = parser.add_mutually_exclusive_group(required=required)
-    source.add_argument("--messages", help="folder of message files")
+def _messages(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--messages", help="folder of message files, other than the published")
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     _topics(parser)

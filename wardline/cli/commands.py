@@ -11,7 +11,13 @@ from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, Feed
 from wardline.incremental import kpis, views
 from wardline.jobs.archive import archive_exports
 from wardline.jobs.daily import run_daily
-from wardline.jobs.publish import forward_to_kafka, publish_waiting
+from wardline.jobs.publish import (
+    PUBLISHED,
+    PUBLISHED_MESSAGES,
+    forward_to_kafka,
+    publish_waiting,
+    published_messages,
+)
 from wardline.jobs.quarantine import validate_admissions
 from wardline.jobs.reconcile import control_totals
 from wardline.jobs.refresh import refresh_gold, refresh_silver
@@ -24,6 +30,7 @@ from wardline.session import build_session
 from wardline.sources.database import Database
 from wardline.sources.exports import export_streams, read_exports, restore_exports
 from wardline.sources.extract import Extract
+from wardline.sources.folders import Folder
 from wardline.sources.messages import folder_messages, kafka_messages
 from wardline.sources.stores import Source, Target
 from wardline.sources.tables import Table, Warehouse
@@ -73,7 +80,8 @@ def restore(args: Namespace) -> None:
 def ingest(args: Namespace) -> object:
     """Land messages in the raw tables, or in the rejects table."""
     warehouse = _warehouse(args)
-    return ingestion.ingest(_messages(warehouse.spark, args), warehouse, _feeds(args), args.every)
+    source, messages = _messages(warehouse, args)
+    return ingestion.ingest(messages, warehouse, _feeds(args), args.every, source)
 
 
 def silver(args: Namespace) -> object:
@@ -89,10 +97,11 @@ def gold(args: Namespace) -> object:
 def daily(args: Namespace) -> object:
     """Publish, ingest, and rebuild silver and gold."""
     warehouse = _warehouse(args)
+    source, messages = _messages(warehouse, args)
     return run_daily(
         warehouse,
         export_streams(warehouse.spark, args.exports, _feeds(args)),
-        _messages(warehouse.spark, args),
+        {source: messages},
         args.run_time,
         timedelta(seconds=args.retry_seconds),
     )
@@ -149,7 +158,8 @@ def live_dimension(args: Namespace) -> None:
 def monitor(args: Namespace) -> None:
     """Keep the hourly health of the feeds, or their hot keys, current from the messages."""
     warehouse = _warehouse(args)
-    MONITORS[args.monitor](_messages(warehouse.spark, args), warehouse, _feeds(args), args.every)
+    _, messages = _messages(warehouse, args)
+    MONITORS[args.monitor](messages, warehouse, _feeds(args), args.every)
 
 
 def query(args: Namespace) -> None:
@@ -217,7 +227,12 @@ def _feeds(args: Namespace) -> list[Feed]:
     return [replace(feed, topic=getattr(args, f"{feed.name}_topic")) for feed in FEEDS]
 
 
-def _messages(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def _messages(warehouse: Warehouse, args: Namespace) -> tuple[str, DataFrame]:
+    """The name and the stream of the chosen source; by default, what ``publish`` wrote."""
+    spark = warehouse.spark
     if args.kafka:
-        return kafka_messages(spark, args.kafka, _feeds(args))
-    return folder_messages(spark, args.messages, args.batch_bytes) if args.messages else None
+        return "kafka", kafka_messages(spark, args.kafka, _feeds(args))
+    outbox = Folder(spark, warehouse.table(PUBLISHED_MESSAGES).path)
+    if args.messages and Folder(spark, args.messages).uri() != outbox.uri():
+        return "log", folder_messages(spark, args.messages, args.batch_bytes)
+    return PUBLISHED, published_messages(warehouse, args.batch_bytes)

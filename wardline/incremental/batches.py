@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardline.feeds import BED_EVENTS, Feed
 from wardline.incremental.facts import FactUpdate
+from wardline.incremental.merging import revise
 from wardline.operators.joins import stack
 from wardline.schemas import TableSpec, table_spec
 from wardline.sources.loads import Load
@@ -105,4 +106,4 @@ class View:
         else:
             scope = self.scope(batch, stored)
         fresh = self.compute(batch, *scope.facts)
-        table.revise(scope.pick(stored), scope.pick(fresh), batch.load)
+        revise(table, scope.pick(stored), scope.pick(fresh), batch.load)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from wardline.functions.measures import all_present
 from wardline.functions.times import event_time
+from wardline.incremental.merging import CHANGE, revise
 from wardline.operators.joins import join_null_safe
 from wardline.operators.picking import first_per_key
 from wardline.plans import silver
 from wardline.schemas import DIM_DIAGNOSES, DIM_PATIENTS, TableSpec, table_spec
 from wardline.sources.loads import Load
-from wardline.sources.tables import CHANGE, Table, Warehouse
+from wardline.sources.tables import Table, Warehouse
 
 # Rows are filed by a hash of their key, and a merge rewrites only the buckets in which one
 # changes. Each bucket is written by as many tasks as its size calls for.
@@ -60,7 +61,7 @@ LIVE_BED_BOARD = _bucketed(
 def upsert_patients(
     admissions: DataFrame, warehouse: Warehouse, load: Load, run_time: datetime
 ) -> DataFrame:
-    """Merge admissions into the patient dimension. Returns the changes; see ``Table.revise``."""
+    """Merge admissions into the patient dimension. Returns the changes; see :func:`revise`."""
     return _upsert(
         warehouse.table(LIVE_PATIENTS),
         "patient_id",
@@ -120,7 +121,7 @@ def _upsert(
         return pick_winners(rows).withColumn("bucket", bucket).select(*table.spec.columns)
 
     if not table.exists():
-        return table.revise(table.read_or_empty(), winners(candidates), load)
+        return revise(table, table.no_rows(), winners(candidates), load)
     arrived = load.once(f"{table.spec.name}-arrivals", winners(candidates))
     challenged = join_null_safe(table.read(), arrived.select(key), [key], "left_semi")
-    return table.revise(challenged, winners(challenged.unionByName(arrived)), load)
+    return revise(table, challenged, winners(challenged.unionByName(arrived)), load)

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from wardline.feeds import ADMISSIONS, BED_EVENTS, Feed
 from wardline.functions.times import calendar_day, day_number, month_of, on_any_day
+from wardline.incremental.merging import CHANGE, revise
 from wardline.operators.joins import join_null_safe, unseen
 from wardline.plans import silver
 from wardline.schemas import FACT_ADMISSIONS, FACT_BED_UTILIZATION, TableSpec
 from wardline.sources.loads import Load
-from wardline.sources.tables import CHANGE, Warehouse
+from wardline.sources.tables import Warehouse
 
 
 def _growing(facts: TableSpec) -> TableSpec:
@@ -100,7 +101,7 @@ class FactStore:
         withdrawn = arrived.limit(0)
         if self.table.exists():
             outranked = self._outranked_by(arrived, load)
-            withdrawn = self.table.revise(outranked, withdrawn, load).drop(CHANGE)
+            withdrawn = revise(self.table, outranked, withdrawn, load).drop(CHANGE)
         return self._insert(arrived, withdrawn, load)
 
     def _arrivals(self, deliveries: DataFrame, load: Load) -> DataFrame:

@@ -13,6 +13,7 @@ from wardline.feeds import ADMISSIONS, BED_EVENTS
 from wardline.functions.measures import percent
 from wardline.incremental.batches import Batch
 from wardline.incremental.facts import FactStore, FactUpdate
+from wardline.incremental.merging import revise
 from wardline.incremental.views import BED_UTILIZATION
 from wardline.operators.joins import join_null_safe, stack
 from wardline.plans.gold import kpi_readmission_risk
@@ -63,7 +64,7 @@ class _ReadmissionRestatement:
             F.col("readmissions_after").alias("readmissions_30day"),
             rate.alias("readmission_rate_pct"),
         )
-        kpi.revise(join_null_safe(kpi.read(), restated, _FIGURE, "left_semi"), fresh, load)
+        revise(kpi, join_null_safe(kpi.read(), restated, _FIGURE, "left_semi"), fresh, load)
         log.append_once(restated, load.load_id)
 
 

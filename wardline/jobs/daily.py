@@ -4,14 +4,14 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from wardline.feeds import Feed
-from wardline.jobs.publish import PUBLISHED_MESSAGES, publish_waiting
+from wardline.jobs.publish import PUBLISHED, publish_waiting, published_messages
 from wardline.jobs.refresh import refresh_gold, refresh_silver
-from wardline.operators.joins import stack
-from wardline.schemas import FEED_MESSAGES
+from wardline.session import run_together
 from wardline.sources.tables import Warehouse
 from wardline.streaming.ingest import ingest
 
@@ -23,7 +23,7 @@ Counts = dict[str, int]
 def run_daily(
     warehouse: Warehouse,
     files: Mapping[Feed, DataFrame],
-    messages: DataFrame | None,
+    messages: Mapping[str, DataFrame],
     run_time: datetime,
     retry_delay: timedelta = timedelta(minutes=5),
 ) -> dict[str, Counts]:
@@ -34,16 +34,19 @@ def run_daily(
 
     Args:
         files: The feeds, each with the stream of its export files.
-        messages: A stream of further messages, besides those published from the files.
+        messages: Streams of further messages, by the name of their source.
 
     Returns:
         Per stage, the messages sent per topic or the rows written per table.
     """
 
     def land_messages() -> Counts:
-        published = warehouse.table(PUBLISHED_MESSAGES).stream().select(*FEED_MESSAGES.columns)
-        streams = [published] if messages is None else [published, messages]
-        return ingest(stack(streams), warehouse, feeds=list(files))
+        runs = {
+            source: partial(ingest, stream, warehouse, feeds=list(files), source=source)
+            for source, stream in {PUBLISHED: published_messages(warehouse), **messages}.items()
+        }
+        added = run_together(warehouse.spark, runs)
+        return {table: sum(rows[table] for rows in added.values()) for table in added[PUBLISHED]}
 
     stages = {
         "publish": lambda: publish_waiting(files, warehouse),

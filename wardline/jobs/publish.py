@@ -13,12 +13,15 @@ from wardline.plans import event_files
 from wardline.schemas import FEED_MESSAGES, table_spec
 from wardline.session import run_together
 from wardline.sources.loads import Load
-from wardline.sources.messages import send_to_kafka
+from wardline.sources.messages import folder_messages, send_to_kafka
 from wardline.sources.tables import Warehouse
 from wardline.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
 
+# What ingestion calls the source that the published messages are.
+PUBLISHED = "published"
+
 PUBLISHED_MESSAGES = table_spec(
     "published_messages",
     **FEED_MESSAGES.columns,
@@ -78,10 +81,16 @@ def publish_waiting(files: Mapping[Feed, DataFrame], warehouse: Warehouse) -> di
     return run_together(warehouse.spark, {feed.topic: partial(drain, feed) for feed in files})
 
 
+def published_messages(warehouse: Warehouse, max_bytes_per_batch: int | None = None) -> DataFrame:
+    """The stream of all messages that were published in ``warehouse``."""
+    outbox = warehouse.table(PUBLISHED_MESSAGES).create()
+    return folder_messages(warehouse.spark, outbox.path, max_bytes_per_batch)
+
+
 def forward_to_kafka(warehouse: Warehouse, servers: str) -> None:
     """Send the published messages that were not sent before to their topics, at least once."""
 
     def handle(messages: DataFrame, load: Load) -> None:
         send_to_kafka(messages, servers)
 
-    run_stream(warehouse.table(PUBLISHED_MESSAGES).stream(), warehouse, "forward_to_kafka", handle)
+    run_stream(published_messages(warehouse), warehouse, "forward_to_kafka", handle)

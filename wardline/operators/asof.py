@@ -29,7 +29,7 @@ def look_back(
     Args:
         probe_time: A whole number such as ``unix_micros(...)``; subtract 1 for strictly before.
         record_time: A whole number in the same unit.
-        row_id: A column of both sides whose hash spreads rows of equal key and time over tasks.
+        row_id: A column whose hash spreads rows of equal key and time over tasks.
         measures: ``running_*`` measures of columns that only ``records`` has. For the latest
             record, take the ``running_max`` of a struct that starts with its time.
     """

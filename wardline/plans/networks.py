@@ -1,21 +1,14 @@
-"""Networks in the data: physicians who pass patients on, and patients who share a bed in turn."""
-
-from datetime import timedelta
+"""The network of physicians who pass patients on to each other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.feeds import OCCUPIED
 from wardline.functions.measures import all_present
-from wardline.functions.times import DAY, event_time
 from wardline.operators import graphs
 from wardline.operators.timeline import previous
-from wardline.plans.beds import bed_timeline
 from wardline.plans.readmissions import patient_timeline
 from wardline.sources.scratch import stage
 
-INFECTIOUS_PREFIX = "A"
-
 
 def physician_handovers(stays: DataFrame) -> DataFrame:
     """An edge for every two successive stays of a patient under different physicians."""
@@ -57,29 +50,3 @@ def handover_rank(stays: DataFrame, iterations: int = 20) -> DataFrame:
     return graphs.page_rank(physician_handovers(stays), iterations).selectExpr(
         "node AS physician_id", "weight_in AS handovers_in", "weight_out AS handovers_out", "score"
     )
-
-
-def exposure_trace(
-    bed_events: DataFrame, diagnoses: DataFrame, max_hops: int = 4, viable_for: timedelta = 7 * DAY
-) -> DataFrame:
-    """Patients whom an infection could have reached through successive occupants of a bed.
-
-    A patient is a source from their first infectious diagnosis on. A bed passes exposure to its
-    next occupant if the two occupations start at most ``viable_for`` apart.
-    """
-    sources = (
-        diagnoses.where(F.col("icd10_category").startswith(INFECTIOUS_PREFIX))
-        .groupBy(F.col("patient_id").alias("node"))
-        .agg(F.min(event_time("recorded_at")).alias("time"))
-        .where(all_present("node", "time"))
-    )
-    occupations = bed_events.where((F.col("status") == OCCUPIED) & all_present("patient_id"))
-    handovers = stage(
-        bed_timeline(occupations)
-        .annotate(source=previous("patient_id"), since=previous("event_ts"))
-        .rows.where(F.col("event_ts") <= F.col("since") + viable_for)
-        .selectExpr("source", "patient_id AS target", "event_ts AS time")
-        .where("source != target")
-    )
-    exposed = graphs.spread_forward_in_time(sources, handovers, max_hops)
-    return exposed.selectExpr("node AS patient_id", "hops", "time AS exposed_ts")

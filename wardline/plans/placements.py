@@ -1,4 +1,4 @@
-"""How bed occupations line up with stays: the first bed, transfers, and beds without a stay."""
+"""How bed occupations line up with stays: the first bed, transfers, payers, and missing stays."""
 
 from datetime import timedelta
 
@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from wardline.feeds import OCCUPIED
 from wardline.functions.measures import all_present
-from wardline.functions.times import HOUR, MINUTE, NEVER_MICROS, elapsed, event_order
+from wardline.functions.times import (
+    HOUR,
+    MICROS_PER_HOUR,
+    MINUTE,
+    NEVER_MICROS,
+    elapsed,
+    event_order,
+    month_of,
+)
 from wardline.operators.asof import look_ahead, look_back
+from wardline.operators.periods import split_by_day
 from wardline.operators.timeline import annotate, following, running_max, running_min, total_count
 from wardline.sources.scratch import stage
 
@@ -110,3 +119,29 @@ def transfer_flows(bed_events: DataFrame, stays: DataFrame) -> DataFrame:
             F.avg(elapsed("event_ts", "moved_ts", HOUR)).alias("avg_hours_before"),
         )
     )
+
+
+def bed_days_by_payer(held: DataFrame, stays: DataFrame) -> DataFrame:
+    """Occupied bed days per month, ward and the insurance that the patient had at the time.
+
+    That is the insurance last named on admission when the occupation began, not today's.
+
+    Args:
+        held: The result of :func:`wardline.plans.beds.held_statuses`.
+    """
+    insured = stays.where(all_present("patient_id", "admit_ts", "insurance_type")).select(
+        "event_id", "patient_id", F.struct("admit_ts", "event_id", "insurance_type").alias("named")
+    )
+    covered = look_back(
+        stage(_occupations(held).drop("bed_id", "status")),
+        insured,
+        ["patient_id"],
+        probe_time=F.unix_micros("event_ts"),
+        record_time=F.unix_micros("named.admit_ts"),
+        cover=running_max("named"),
+    )
+    return (
+        split_by_day(covered, "event_ts", "held_until")
+        .groupBy(month_of("report_date").alias("month_start"), "ward", "cover.insurance_type")
+        .agg((F.sum("micros") / (24 * MICROS_PER_HOUR)).alias("bed_days"))
+    )

@@ -8,9 +8,9 @@ from wardline.plans import beds, emergency, placements, wards
 from wardline.queries.inputs import PERIOD_END, Inputs
 
 
-def _stays_and_bed_events(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _occupations_and_stays(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     inputs = Inputs(spark, data_dir)
-    return inputs.together(inputs.stored_stays, inputs.stored_bed_events)
+    return inputs.together(inputs.stored_occupations, inputs.stored_stays)
 
 
 def _held_statuses(spark: SparkSession, data_dir: str, cutoff: datetime) -> DataFrame:
@@ -35,7 +35,17 @@ def double_occupancy(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = PERIOD_END
 ) -> DataFrame:
     """Patients reported in two beds at once, which makes a free bed look taken."""
-    return beds.double_occupancy(_held_statuses(spark, data_dir, cutoff))
+    bed_events = Inputs(spark, data_dir).stored_bed_events("patient_id")
+    return beds.double_occupancy(beds.held_statuses(bed_events, cutoff))
+
+
+def bed_days_by_payer(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = PERIOD_END
+) -> DataFrame:
+    """Occupied bed days per month and ward, by the insurance that the patient had at the time."""
+    inputs = Inputs(spark, data_dir)
+    held = beds.held_statuses(inputs.stored_bed_events("patient_id"), cutoff)
+    return placements.bed_days_by_payer(held, inputs.stored_stays("insurance_type"))
 
 
 def bed_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +60,12 @@ def bed_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ward_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient moves between wards within a stay."""
-    stays, bed_events = _stays_and_bed_events(spark, data_dir)
-    return placements.transfer_flows(bed_events, stays)
+    return placements.transfer_flows(*_occupations_and_stays(spark, data_dir))
 
 
 def occupancy_without_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beds reported occupied by a patient who was not admitted at that time."""
-    stays, bed_events = _stays_and_bed_events(spark, data_dir)
-    return placements.occupancy_without_stay(bed_events, stays)
+    return placements.occupancy_without_stay(*_occupations_and_stays(spark, data_dir))
 
 
 def ward_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +75,7 @@ def ward_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def physician_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each physician's monthly load: days with inpatients, the most at once, and patient hours."""
-    return wards.physician_caseload(Inputs(spark, data_dir).stored_stays())
+    return wards.physician_caseload(Inputs(spark, data_dir).stored_stays("physician_id"))
 
 
 def excess_bed_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +97,7 @@ def admission_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_stay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays that are unusually long for their ward."""
-    return wards.long_stay_outliers(Inputs(spark, data_dir).stored_stays())
+    return wards.long_stay_outliers(Inputs(spark, data_dir).stored_stays("length_of_stay_hours"))
 
 
 def case_mix_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +108,9 @@ def case_mix_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def er_door_to_bed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real emergency wait per day: from admission until the patient first occupies a bed."""
-    return emergency.door_to_bed(*_stays_and_bed_events(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    visits, occupations = inputs.together(inputs.stored_er_visits, inputs.stored_occupations)
+    return emergency.door_to_bed(visits, occupations)
 
 
 def er_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +120,9 @@ def er_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def er_frequent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with four or more emergency visits within 90 days."""
-    return emergency.frequent_visitors(Inputs(spark, data_dir).stored_stays())
+    return emergency.frequent_visitors(Inputs(spark, data_dir).stored_er_visits())
 
 
 def er_return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, the patients who were back within 72 hours of leaving the emergency ward."""
-    return emergency.return_visits(Inputs(spark, data_dir).stored_stays())
+    return emergency.return_visits(Inputs(spark, data_dir).stored_stays("is_er_admission"))

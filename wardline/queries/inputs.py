@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardline import schemas
-from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, Feed
+from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, OCCUPIED, Feed
 from wardline.plans import bronze, gold, readmissions, silver
 from wardline.session import run_together
 from wardline.sources.extract import Extract
@@ -23,6 +24,9 @@ def utc(year: int, month: int, day: int, hour: int = 0) -> datetime:
 PERIOD_END = utc(2025, 7, 1)
 RUN_TIME = utc(2025, 7, 1, hour=6)
 
+_STAY_BASICS = ("event_id", "patient_id", "ward", "admit_ts", "discharge_ts")
+_BED_BASICS = ("event_id", "bed_id", "ward", "status", "event_ts")
+
 
 class Inputs(Extract):
     """The input tables of a query, and the cleaned tables derived from them.
@@ -65,20 +69,32 @@ class Inputs(Extract):
     def kpis(self) -> dict[schemas.TableSpec, DataFrame]:
         if all(self.table(spec).exists() for spec in schemas.GOLD_TABLES):
             return {spec: self.read(spec) for spec in schemas.GOLD_TABLES}
-        return gold.all_kpis(self.stored_stays(), self.bed_events())
+        return gold.all_kpis(self.stored(schemas.FACT_ADMISSIONS), self.bed_events())
 
     def derived(self, spec: schemas.TableSpec) -> DataFrame:
         """A silver or gold table."""
         return self.read(spec) if self.table(spec).exists() else _BUILDERS[spec](self)
 
-    def stored(self, spec: schemas.TableSpec) -> DataFrame:
-        return self.read(spec) if self.table(spec).exists() else stage(_BUILDERS[spec](self))
+    def stored(
+        self, spec: schemas.TableSpec, *columns: str, where: Column | str = "true"
+    ) -> DataFrame:
+        """A silver or gold table, or just the given columns and rows of it, as a scan of files."""
+        wanted = self.derived(spec).where(where).select(*columns or spec.columns)
+        return wanted if self.table(spec).exists() else stage(wanted)
+
+    def stored_stays(self, *further: str, where: Column | str = "true") -> DataFrame:
+        """Who stayed where and when, and ``further`` columns of the admission facts."""
+        return self.stored(schemas.FACT_ADMISSIONS, *_STAY_BASICS, *further, where=where)
+
+    def stored_er_visits(self) -> DataFrame:
+        return self.stored_stays("is_er_admission", where="is_er_admission")
 
-    def stored_stays(self) -> DataFrame:
-        return self.stored(schemas.FACT_ADMISSIONS)
+    def stored_bed_events(self, *further: str, where: Column | str = "true") -> DataFrame:
+        """Which bed had which status when, and ``further`` columns of the bed facts."""
+        return self.stored(schemas.FACT_BED_UTILIZATION, *_BED_BASICS, *further, where=where)
 
-    def stored_bed_events(self) -> DataFrame:
-        return self.stored(schemas.FACT_BED_UTILIZATION)
+    def stored_occupations(self) -> DataFrame:
+        return self.stored_bed_events("patient_id", where=F.col("status") == OCCUPIED)
 
     def stored_records(self) -> DataFrame:
         return stage(self.records())

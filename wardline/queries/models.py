@@ -71,5 +71,5 @@ def bed_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def care_path_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients clustered by their sequences of wards and diagnoses, with each typical path."""
     inputs = Inputs(spark, data_dir)
-    facts = inputs.together(inputs.stored_stays, inputs.stored_bed_events, inputs.stored_records)
+    facts = inputs.together(inputs.stored_stays, inputs.stored_occupations, inputs.stored_records)
     return care_paths.cluster_patients(*facts)

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.feeds import DIAGNOSES
-from wardline.plans import networks
+from wardline.plans import infections, networks
 from wardline.queries.inputs import Inputs
 
 
 def bed_exposure_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible spread of infection through successive occupants of a bed, forward in time."""
     inputs = Inputs(spark, data_dir)
-    return networks.exposure_trace(inputs.stored_bed_events(), inputs.bronze(DIAGNOSES))
+    return infections.exposure_trace(inputs.stored_occupations(), inputs.bronze(DIAGNOSES))
 
 
 def care_team_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams of physicians who are connected by repeatedly passing patients to each other."""
-    return networks.care_teams(Inputs(spark, data_dir).stored_stays())
+    return networks.care_teams(Inputs(spark, data_dir).stored_stays("physician_id"))
 
 
 def physician_handover_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physicians ranked by how central they are in the flow of returning patients."""
-    return networks.handover_rank(Inputs(spark, data_dir).stored_stays())
+    return networks.handover_rank(Inputs(spark, data_dir).stored_stays("physician_id"))

@@ -1,9 +1,11 @@
 """Queries about patients and their diagnoses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.feeds import DIAGNOSES
-from wardline.plans import diagnoses, patients
+from wardline.plans import diagnoses, infections, patients
 from wardline.queries.inputs import Inputs
 from wardline.schemas import DIAGNOSIS_CODES
 
@@ -16,7 +18,8 @@ def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per patient across the three feeds."""
     inputs = Inputs(spark, data_dir)
-    return patients.summary(inputs.stored_stays(), inputs.bed_events(), inputs.records())
+    stays = inputs.stored_stays("is_er_admission")
+    return patients.summary(stays, inputs.bed_events(), inputs.records())
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +46,8 @@ def diagnosis_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay with the diagnosis known on arrival and those recorded while it lasted."""
     inputs = Inputs(spark, data_dir)
-    return diagnoses.stay_diagnoses(*inputs.together(inputs.stored_stays, inputs.stored_records))
+    stays = partial(inputs.stored_stays, "diagnosis_code")
+    return diagnoses.stay_diagnoses(*inputs.together(stays, inputs.stored_records))
 
 
 def diagnosis_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +58,9 @@ def diagnosis_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def comorbidity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to four diagnosis categories that often occur in the same patients."""
     return diagnoses.comorbidity_sets(Inputs(spark, data_dir).bronze(DIAGNOSES))
+
+
+def hospital_onset_infections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infections first recorded at least 48 hours into a stay, for infection control."""
+    inputs = Inputs(spark, data_dir)
+    return infections.hospital_onset(inputs.stored_stays(), inputs.records())

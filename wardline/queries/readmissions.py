@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import patients, readmissions
+from wardline.plans import patients, readmissions, risk_index
 from wardline.plans.readmissions import READMISSION_DAYS
 from wardline.queries.inputs import PERIOD_END, Inputs
 from wardline.schemas import DIM_DIAGNOSES, KPI_READMISSION_RISK
@@ -36,12 +36,13 @@ def readmission_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def physician_readmission_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmissions charged to the discharging physician, against what their case mix predicts."""
-    return readmissions.physician_ratios(Inputs(spark, data_dir).stored_stays())
+    stays = Inputs(spark, data_dir).stored_stays("physician_id", "diagnosis_code")
+    return readmissions.physician_ratios(stays)
 
 
 def readmission_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which wards discharged the patients that each ward readmits."""
-    return readmissions.routes(Inputs(spark, data_dir).stored_stays())
+    return readmissions.routes(Inputs(spark, data_dir).stored_stays("diagnosis_code"))
 
 
 def hidden_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +64,9 @@ def readmission_survival(
 def index_stay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay as an index stay or as a numbered return to one, the way payers count."""
     return readmissions.index_stay_chains(Inputs(spark, data_dir).stored_stays())
+
+
+def lace_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each discharge's readmission points for length, acuity, comorbidity and emergency visits."""
+    inputs = Inputs(spark, data_dir)
+    return risk_index.lace_scores(inputs.stored_stays("is_er_admission"), inputs.records())

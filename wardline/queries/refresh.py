@@ -108,7 +108,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run_daily(
         warehouse,
         files=split_by_feed(inputs.stream(schemas.EVENT_FILES)),
-        messages=inputs.message_stream(),
+        messages={"log": inputs.message_stream()},
         run_time=utc(2025, 8, 15, hour=6),
         retry_delay=timedelta(seconds=5),
     )

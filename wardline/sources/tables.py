@@ -3,11 +3,11 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.joins import join_null_safe
 from wardline.schemas import TableSpec
 from wardline.session import configure, size_shuffles
 from wardline.sources.folders import Folder
@@ -15,7 +15,6 @@ from wardline.sources.loads import Load, checked_load_id
 
 log = logging.getLogger(__name__)
 
-CHANGE = "change"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The load that holds all rows of a table that is replaced as a whole.
 _WHOLE = "whole"
@@ -37,6 +36,15 @@ class Table:
     def sql_name(self) -> str:
         return f"{_quoted(self.namespace)}.{self.spec.name}"
 
+    @property
+    def partition_folder(self) -> Column:
+        """The subfolder that a row belongs in. Partition values are dates, numbers or load ids."""
+        parts = (
+            F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in self.spec.partition_by
+        )
+        return F.concat_ws("/", *parts)
+
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
 
@@ -86,7 +94,8 @@ class Table:
         if not present:
             return self._write(rows, whole, "overwrite")
         labelled = rows.select(*self.spec.columns, F.lit(_WHOLE).alias("load"))
-        written = self._save(labelled, self.path, "overwrite", ["load"], present == {_WHOLE})
+        can_swap = present == {_WHOLE}
+        written = self._save(labelled, self.path, "overwrite", ["load"], keep_others=can_swap)
         # Spark swaps no partition that got no rows.
         return written or self._write(rows.limit(0), whole, "overwrite")
 
@@ -101,6 +110,12 @@ class Table:
             return self.replace(rows)
         return self._write(rows, self.path, "overwrite", keep_others=True, gather=gather)
 
+    def empty_partition(self, folder: str) -> None:
+        """Leave no rows in a :attr:`partition_folder`, which :meth:`replace_partitions` cannot."""
+        nothing = self.no_rows().drop(*self.spec.partition_by)
+        nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        self._announce()
+
     def append(self, rows: DataFrame) -> int:
         """Add rows, whether or not they are there already."""
         return self._write(rows, self.path, "append")
@@ -130,64 +145,10 @@ class Table:
         Folder(self.spark, f"{path}/_done").create()
         return written
 
-    def revise(self, stale: DataFrame, fresh: DataFrame, load: Load) -> DataFrame:
-        """Swap the stored rows ``stale`` for ``fresh`` in a table that has no repeated rows.
-
-        Only partitions in which a row really differs are rewritten. Their new content is first
-        stored with the load, so running the load again completes an interrupted rewrite.
-
-        Returns:
-            The rows that differ, with ``change`` 1 if added and -1 if withdrawn.
-        """
-        columns = list(self.spec.columns)
-        changes_step = f"{self.spec.name}-changes"
-        if not self.exists() and not load.has_done(changes_step):
-            self.replace(fresh)
-            return self.read().withColumn(CHANGE, F.lit(1).cast("bigint"))
-
-        signed = fresh.select(*columns, F.lit(1).alias(CHANGE)).union(
-            stale.select(*columns, F.lit(-1))
-        )
-        net = signed.groupBy(*columns).agg(F.sum(CHANGE).alias(CHANGE))
-        changes = load.once(changes_step, net.where(F.col(CHANGE) != 0))
-        gains_rows = self._per_partition(changes, F.max(CHANGE) > 0)
-        if not gains_rows:
-            return changes
-
-        withdrawn = changes.where(F.col(CHANGE) < 0)
-        added = changes.where(F.col(CHANGE) > 0).drop(CHANGE)
-        touched = self.read_or_empty().where(self._partition_folder.isin(*gains_rows))
-        kept = join_null_safe(touched, withdrawn, columns, "left_anti")
-        content = load.once(f"{self.spec.name}-content", kept.unionByName(added))
-        self.replace_partitions(content)
-        if self.spec.partition_by and not all(gains_rows.values()):
-            for emptied in gains_rows.keys() - self._per_partition(content, F.count("*")):
-                self._empty_partition(emptied)
-        return changes
-
     @property
     def _options(self) -> dict[str, str]:
         return {} if self.spec.partition_by else {"recursiveFileLookup": "true"}
 
-    @property
-    def _partition_folder(self) -> Column:
-        """The subfolder that a row belongs in. Partition values are dates, numbers or load ids."""
-        parts = (
-            F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self.spec.partition_by
-        )
-        return F.concat_ws("/", *parts)
-
-    def _per_partition(self, rows: DataFrame, measure: Column) -> dict[str, object]:
-        """``measure`` for each subfolder that ``rows`` fall in."""
-        return dict(rows.groupBy(self._partition_folder).agg(measure).collect())
-
-    def _empty_partition(self, folder: str) -> None:
-        """A dynamic overwrite skips a partition that gets no rows, so it needs its own write."""
-        nothing = self.no_rows().drop(*self.spec.partition_by)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        self._announce()
-
     def _write(
         self, rows: DataFrame, path: str, mode: str, keep_others: bool = False, gather: bool = True
     ) -> int:
@@ -229,7 +190,8 @@ class Table:
 class Warehouse:
     """A root folder with one subfolder per table, and the state of the jobs that write there.
 
-    With a ``namespace``, that namespace is created if absent and lists the tables.
+    With a ``namespace``, that namespace is created if absent and lists the tables. One that exists
+    for something else is refused, since SQL would go on showing the other tables.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
@@ -237,11 +199,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
         if namespace is not None:
-            # Not the root itself: dropping a namespace removes its folder.
-            spark.sql(
-                f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION :folder",
-                args={"folder": Folder(spark, f"{self.root}/namespace").uri()},
-            )
+            self._create_namespace(_quoted(namespace))
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, spec, f"{self.root}/{spec.name}", self.namespace)
@@ -263,6 +221,14 @@ class Warehouse:
             raise RuntimeError(f"{spec.name} is kept by the job {min(others)!r}, not by {job!r}")
         Folder(self.spark, f"{writers}/{job}").create()
 
+    def _create_namespace(self, name: str) -> None:
+        # Not the root itself: dropping a namespace removes its folder.
+        folder = Folder(self.spark, f"{self.root}/namespace").uri()
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION :at", args={"at": folder})
+        actual = self.spark.catalog.getDatabase(name).locationUri
+        if unquote(actual) != unquote(folder):
+            raise ValueError(f"the namespace {name} lies at {actual}; give {self.root} its own")
+
 
 def write_counted(rows: DataFrame, name: str, save: Callable[[DataFrameWriter], None]) -> int:
     """Write ``rows`` with ``save``, and log and return their number without reading them twice."""

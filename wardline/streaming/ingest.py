@@ -25,12 +25,16 @@ def ingest(
     warehouse: Warehouse,
     feeds: Sequence[Feed] = FEEDS,
     every: str | None = None,
+    source: str = "log",
 ) -> dict[str, int]:
     """Land a stream of messages on all topics, on top of whatever the tables hold.
 
     A bad message never stops the stream. A restart resumes where the last run stopped, and lands
     no message twice. See :func:`~wardline.streaming.runner.run_stream` for ``every``.
 
+    Args:
+        source: A name for where the messages come from. Each source has its own read position.
+
     Returns:
         The rows that this run added per table.
     """
@@ -39,7 +43,7 @@ def ingest(
     def handle(batch: DataFrame, load: Load) -> None:
         added.update(land(batch, warehouse, load.load_id, feeds))
 
-    run_stream(messages, warehouse, "ingest", handle, every)
+    run_stream(messages, warehouse, f"ingest_{source}", handle, every)
     return dict(added)
 
 
