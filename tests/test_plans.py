@@ -10,7 +10,7 @@ from tests.hospital import START
 from tests.plan_checks import HAZARDS, hazards_in, plan_of
 from wardline import schemas
 from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES
-from wardline.plans import gold, silver
+from wardline.plans import beds, gold, silver
 from wardline.session import shuffle_partitions, size_shuffles
 
 
@@ -20,7 +20,7 @@ def stored(warehouse):
 
 
 def columns_read(plan: str) -> set[str]:
-    (listed,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    listed = ",".join(re.findall(r"FileScan parquet \[(.*?)\]", plan))
     return set(re.findall(r"(\w+)#", listed))
 
 
@@ -71,6 +71,12 @@ def test_without_a_hot_patient_the_readmission_kpi_is_one_window_and_one_aggrega
     assert plan.count("Exchange") == 2 and "Join" not in plan
 
 
+def test_chained_timeline_steps_share_one_shuffle_and_one_sort(stored):
+    plan = plan_of(beds.status_spells(stored(schemas.FACT_BED_UTILIZATION)))
+    assert plan.count("Window [") == 2
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_shuffles_grow_with_the_input_and_never_shrink(spark):
     session = spark.newSession()
     for stored_bytes, partitions in [(2**20, 8), (2**40, 8192), (2**30, 8192), (2**50, 50_000)]:

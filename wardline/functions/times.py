@@ -77,6 +77,6 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(time, "month")
 
 
-def event_order(time: str) -> list[Column]:
+def event_order(time: str) -> list[Column | str]:
     """The order of events everywhere in the library: by time, then by id, a null id last."""
-    return [F.col(time), F.isnull("event_id"), F.col("event_id")]
+    return [time, F.isnull("event_id"), "event_id"]

@@ -92,8 +92,9 @@ def upsert_bed_board(bed_deliveries: DataFrame, warehouse: Warehouse, load: Load
     return _upsert(
         warehouse.table(LIVE_BED_BOARD),
         "bed_id",
-        timed.where(all_present("bed_id", "event_ts")),
-        lambda rows: first_per_key(rows, ["bed_id"], newest_first),
+        timed.where(all_present("bed_id")),
+        # Undated rows lose anyway; filtering them out first would parse every time twice.
+        lambda rows: first_per_key(rows, ["bed_id"], newest_first).where(all_present("event_ts")),
         load,
     )
 

@@ -11,7 +11,7 @@ from wardline.functions.measures import all_present
 from wardline.functions.times import calendar_day, day_number, month_of, on_any_day
 from wardline.incremental.batches import Batch, Scope, View
 from wardline.incremental.facts import FACTS_JOB, FactStore, FactUpdate
-from wardline.operators.joins import join_null_safe, stack, unseen
+from wardline.operators.joins import join_null_safe, stack
 from wardline.plans import beds, gold, placements, readmissions, wards
 from wardline.schemas import KPI_BED_UTILIZATION, KPI_ER_WAIT_TIMES, TableSpec, table_spec
 from wardline.sources.tables import Warehouse
@@ -98,7 +98,8 @@ def _changed_patients(batch: Batch, stored: DataFrame) -> Scope:
 def _readmission_alerts(batch: Batch, stays: DataFrame) -> DataFrame:
     flagged = readmissions.flag_readmissions(stays).where("is_30day_readmission")
     historic = batch.warehouse.table(_HISTORIC_STAYS).read_or_empty()
-    return _filed_under(unseen(flagged, historic, ["event_id"]), "admit_ts")
+    exempt = join_null_safe(historic, stays.select("event_id"), ["event_id"], "left_semi")
+    return _filed_under(join_null_safe(flagged, exempt, ["event_id"], "left_anti"), "admit_ts")
 
 
 READMISSION_ALERTS = View(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.feeds import ADMISSIONS
-from wardline.plans.audits import check_admissions
 from wardline.plans.silver import full_stays
+from wardline.plans.validation import check_admissions
 from wardline.schemas import table_spec
 from wardline.sources.tables import Warehouse
 

@@ -92,8 +92,7 @@ def _stops(stays: DataFrame, bed_events: DataFrame, records: DataFrame) -> DataF
 
 def _path_terms(stops: DataFrame) -> DataFrame:
     """One row per stop and per move in each patient's path."""
-    order = [F.col("time"), F.col("stop"), F.col("event_id")]
-    path = annotate(stops, ["patient_id"], order, before=previous("stop"))
+    path = annotate(stops, ["patient_id"], ["time", "stop", "event_id"], before=previous("stop"))
     terms = F.array_compact(F.array("stop", F.concat("before", F.lit(" > "), "stop")))
     return (
         path.where(~F.col("stop").eqNullSafe(F.col("before")))

@@ -38,7 +38,7 @@ def look_back(
         return rows.withColumns({"_time": time, "_is_probe": F.lit(is_probe)})
 
     merged = stack([placed(probes, probe_time, True), placed(records, record_time, False)])
-    order = [F.col("_time"), F.col("_is_probe"), F.xxhash64(row_id)]
+    order = ["_time", "_is_probe", F.xxhash64(row_id)]
     measured = annotate(merged, keys, order, **measures)
     return measured.where("_is_probe").select(*probes.columns, *measures)
 

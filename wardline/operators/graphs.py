@@ -49,7 +49,7 @@ def name_groups(members: DataFrame, member: str, labels: DataFrame) -> DataFrame
     """
     placed = stage(_relabel(members, "node", labels))
     return annotate(
-        placed, ["node"], [F.col(member)], group_id=running_min(member), group_size=total_count()
+        placed, ["node"], [member], group_id=running_min(member), group_size=total_count()
     ).drop("node")
 
 

@@ -48,7 +48,7 @@ def number_islands(
     """Add ``island_no`` (from 1), which periods of a key share if they overlap or touch."""
     opens_island = F.coalesce(start > F.col("_reach"), F.lit(True))
     return (
-        Timeline.of(rows, keys, [start, F.col(row_id)])
+        Timeline.of(rows, keys, [start, row_id])
         .annotate(_reach=max_before(end))
         .annotate(island_no=running_count(opens_island))
         .rows.drop("_reach")
@@ -75,7 +75,7 @@ def count_open(
         .select("event_id", *keys, *kinds, F.inline(F.array(opens, closes)))
         .withColumns({name: F.when(F.col(name), F.col("step")) for name in kinds})
     )
-    levels = Timeline.of(steps, keys, [F.col("since"), F.col("event_id")]).annotate(
+    levels = Timeline.of(steps, keys, ["since", "event_id"]).annotate(
         until=following("since"),
         open_periods=running_sum("step"),
         **{name: running_sum(name) for name in kinds},

@@ -20,7 +20,7 @@ def ranked_groups(
     ranked = annotate(
         rows,
         keys,
-        [F.col(value), F.xxhash64(row_id)],
+        [value, F.xxhash64(row_id)],
         _rank=running_count(known),
         _ranked_rows=total_count(known),
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -29,13 +29,13 @@ class Cuts:
 
     Attributes:
         keys: The key columns.
-        order: The expressions that order the rows of a key.
+        order: The columns that order the rows of a key.
         key_hashes: The ``xxhash64`` of each hot key.
         points: At most ``MAX_CUTS`` values of ``keys`` and ``order`` as JSON, ascending.
     """
 
     keys: Sequence[str]
-    order: Sequence[Column]
+    order: Sequence[str]
     key_hashes: Sequence[int]
     points: Sequence[str]
 
@@ -46,10 +46,9 @@ class Cuts:
         bit per projection, because a loop in a higher-order function would not be compiled.
         """
         is_hot = F.xxhash64(*self.keys).isin(self.key_hashes)
-        point = _point(self.keys, self.order)
-        point_type = rows.select(point).schema[0].dataType.toNullable()
-        point_if_hot = F.when(is_hot, point.cast(point_type))
-        rows = rows.withColumns({"_point": point_if_hot, IS_HOT: is_hot, SLICE: F.when(is_hot, 0)})
+        point_type = rows.select(*self.keys, *self.order).schema.toNullable()
+        point = F.when(is_hot, F.struct(*self.keys, *self.order).cast(point_type))
+        rows = rows.withColumns({"_point": point, IS_HOT: is_hot, SLICE: F.when(is_hot, 0)})
         for bit in reversed(range(len(self.points).bit_length())):
             level = ",".join(self.points[2**bit - 1 :: 2 ** (bit + 1)])
             pivots = F.from_json(F.lit(f"[{level}]"), ArrayType(point_type), _EXACT_TIMES)
@@ -58,7 +57,7 @@ class Cuts:
         return rows.drop("_point")
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Cuts | None:
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Cuts that give each slice a fraction of a shuffle partition; ``None`` if no key is hot.
 
     They come from a sample with a fixed number of rows per slice, so its size is bounded.
@@ -77,17 +76,13 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     ends_slice = F.row_number().over(of_key.orderBy(*order)) % stride == 0
     chosen = (
         rows.sample(stride / slice_rows, seed=0)
-        .select(*keys, _point(keys, order).alias("_point"), (is_hot & ends_slice).alias("_is_cut"))
+        .select(*keys, *order, (is_hot & ends_slice).alias("_is_cut"))
         .where("_is_cut")
         .limit(MAX_CUTS)
     )
-    ascending = F.sort_array(F.collect_list("_point"))
+    ascending = F.sort_array(F.collect_list(F.struct(*keys, *order)))
     key_hashes, points = chosen.agg(
         F.collect_set(F.xxhash64(*keys)),
         F.transform(ascending, lambda point: F.to_json(point, _EXACT_TIMES)),
     ).first()
     return Cuts(keys, order, key_hashes, points) if points else None
-
-
-def _point(keys: Sequence[str], order: Sequence[Column]) -> Column:
-    return F.struct(*keys, *(column.alias(f"_order_{n}") for n, column in enumerate(order)))

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from wardline.operators.slicing import IS_HOT, SLICE, find_cuts
 
+Order = Sequence[Column | str]
+
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -117,26 +119,29 @@ class Timeline:
 
     _rows: DataFrame
     _keys: Sequence[str]
-    _order: Sequence[Column]
+    _order: Sequence[str]
     _is_cut: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> "Timeline":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "Timeline":
         """Order ``rows`` within ``keys``. Null keys form one group.
 
         ``rows`` is read more than once, so pass a stored or staged table, or a cheap view of one.
 
         Args:
-            order: Plain expressions, taken ascending with nulls first. Rows that tie on all of
-                them are never split apart, so end with one that tells rows apart, such as an id.
-                Later steps must not replace the columns that they use.
+            order: Column names or plain expressions, taken ascending with nulls first. Rows that
+                tie on all of them are never split apart, so end with one that tells rows apart.
         """
-        cuts = find_cuts(rows, keys, order)
-        return cls(cuts.apply(rows) if cuts else rows, keys, order, cuts is not None)
+        # Only under a name does Spark recognize, in a later step, an order that it has sorted by.
+        names = [by if isinstance(by, str) else f"_order_{n}" for n, by in enumerate(order)]
+        computed = {name: by for name, by in zip(names, order) if not isinstance(by, str)}
+        rows = rows.withColumns(computed)
+        cuts = find_cuts(rows, keys, names)
+        return cls(cuts.apply(rows) if cuts else rows, keys, names, cuts is not None)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(SLICE, IS_HOT)
+        return self._rows.drop(SLICE, IS_HOT, *(f"_order_{n}" for n in range(len(self._order))))
 
     def where(self, condition: Column) -> "Timeline":
         """Keep some rows. Later measures see only those."""
@@ -178,7 +183,7 @@ class Timeline:
 
 
 def annotate(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], /, **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Order, /, **measures: Measure
 ) -> DataFrame:
     """Add window measures to ``rows`` in one step. See :meth:`Timeline.of`."""
     return Timeline.of(rows, keys, order).annotate(**measures).rows

@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.feeds import FEEDS, Feed
+from wardline.feeds import FEEDS, NULL_AS_TEXT, Feed
 from wardline.functions import strict_json
-from wardline.functions.measures import all_present, plausible_age, plausible_stay_hours
+from wardline.functions.measures import all_present
 from wardline.functions.times import DAY, HOUR, SECOND, elapsed, event_time
 from wardline.operators.joins import stack
 from wardline.operators.quantiles import percentile, ranked_groups
@@ -17,8 +17,6 @@ from wardline.plans.silver import first_copies
 from wardline.schemas import REJECTS
 from wardline.sources.scratch import stage
 
-# What loaders that format a missing value as text store in place of null.
-NULL_AS_TEXT = "None"
 # The columns that reports group or match by.
 CODED_COLUMNS = ("patient_id", "gender", "ward", "status", "diagnosis_code", "insurance_type")
 
@@ -102,10 +100,9 @@ def redeliveries(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     """
 
     def check(feed: Feed, rows: DataFrame) -> DataFrame:
-        version = F.unhex(F.sha2(F.to_json(F.struct(*feed.fields)), 256))
         versions = (
-            rows.where(all_present("event_id"))
-            .groupBy("event_id", version.alias("version"))
+            _maybe_repeated(rows.where(all_present("event_id")))
+            .groupBy("event_id", F.struct(*feed.fields).alias("version"))
             .agg(
                 F.count("*").alias("copies"),
                 F.min("loaded_at").alias("first_load"),
@@ -129,6 +126,13 @@ def redeliveries(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     return _per_table(bronze, check)
 
 
+def _maybe_repeated(rows: DataFrame) -> DataFrame:
+    """The rows whose id's hash is not unique. Most events come once, and are ruled out cheaply."""
+    hashed = rows.withColumn("id_hash", F.xxhash64("event_id"))
+    repeated = stage(hashed.groupBy("id_hash").count().where("count > 1").select("id_hash"))
+    return hashed.join(repeated, "id_hash", "left_semi")
+
+
 def lateness(bronze: Mapping[Feed, DataFrame], refresh_at: timedelta = 6 * HOUR) -> DataFrame:
     """Per feed and event day, how long first copies took to land.
 
@@ -223,37 +227,3 @@ def feed_health(
             F.count_if(time + late_after < F.col("received_at")).alias("late"),
         )
     )
-
-
-def _admission_rules() -> dict[str, tuple[Column, str]]:
-    """Each rule's name, when a stay breaks it, and the column to show as evidence."""
-
-    def is_missing(name: str) -> Column:
-        return F.isnull(name) | F.col(name).isin("", NULL_AS_TEXT)
-
-    unreadable_discharge = F.isnotnull("discharge_text") & F.isnull("discharge_ts")
-    implausible = F.isnotnull("length_of_stay_hours") & plausible_stay_hours().isNull()
-    return {
-        "no_event_id": (is_missing("event_id"), "event_id"),
-        "no_patient": (is_missing("patient_id"), "patient_id"),
-        "bad_admit_time": (F.isnull("admit_ts"), "admit_timestamp"),
-        "bad_discharge_time": (unreadable_discharge, "discharge_text"),
-        "implausible_stay": (implausible, "discharge_text"),
-        "bad_age": (plausible_age().isNull(), "age"),
-        "unknown_code": (F.isnull("_is_listed"), "diagnosis_code"),
-    }
-
-
-def check_admissions(full_stays: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``broken_rules``: the ``rule_name`` and ``bad_value`` of each rule that a stay breaks."""
-
-    def finding(rule: str, shown: str) -> Column:
-        evidence = F.col(shown).cast("string")
-        return F.struct(F.lit(rule).alias("rule_name"), evidence.alias("bad_value"))
-
-    rules = _admission_rules().items()
-    findings = (F.when(broken, finding(rule, shown)) for rule, (broken, shown) in rules)
-    listed = codes.select("diagnosis_code", F.lit(True).alias("_is_listed"))
-    return full_stays.join(listed, "diagnosis_code", "left").select(
-        *full_stays.columns, F.array_compact(F.array(*findings)).alias("broken_rules")
-    )

@@ -81,7 +81,7 @@ def frequent_visitors(stays: DataFrame, visits: int = 4, period: timedelta = 90
     enters = F.struct(F.col("admit_ts").alias("time"), F.lit(1).alias("step"))
     leaves = F.struct((F.col("admit_ts") + period).alias("time"), F.lit(-1).alias("step"))
     steps = known.select("event_id", "patient_id", F.inline(F.array(enters, leaves)))
-    order = [F.col("time"), -F.col("step"), F.xxhash64("event_id")]
+    order = ["time", -F.col("step"), F.xxhash64("event_id")]
     return (
         annotate(steps, ["patient_id"], order, load=running_sum("step"))
         .where("step = 1")

@@ -27,7 +27,7 @@ def daily_patient_sketches(admissions: DataFrame, bed_deliveries: DataFrame) ->
     # The sketch would pass over an empty id, but not over its hash.
     patients = F.hll_sketch_agg(F.xxhash64("patient_id"), _HLL_REGISTER_BITS)
     return (
-        contacts.where(all_present("patient_id", "report_date"))
+        contacts.where(all_present("patient_id"))
         .groupBy("report_date", "ward")
         .agg(F.count("*").alias("row_count"), patients.alias("patients"))
     )
@@ -36,10 +36,11 @@ def daily_patient_sketches(admissions: DataFrame, bed_deliveries: DataFrame) ->
 def patients_served(daily_sketches: DataFrame) -> DataFrame:
     """Distinct patients per month and ward, with all totals, from the daily sketches alone.
 
-    ``total_level`` adds 2 if the month is totalled and 1 if the ward is.
+    ``total_level`` adds 2 if the month is totalled and 1 if the ward is. Undated rows don't count.
     """
     return (
-        daily_sketches.withColumn("month_start", month_of("report_date"))
+        daily_sketches.where(all_present("report_date"))
+        .withColumn("month_start", month_of("report_date"))
         .cube("month_start", "ward")
         .agg(
             F.grouping_id().cast("int").alias("total_level"),

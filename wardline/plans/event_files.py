@@ -105,5 +105,5 @@ def audit(files: DataFrame) -> DataFrame:
         )
     )
     first_copy = running_min(F.when(sound, F.col("file_id")))
-    copies = annotate(checked, ["feed", "digest"], [F.col("file_id")], first_file_id=first_copy)
+    copies = annotate(checked, ["feed", "digest"], ["file_id"], first_file_id=first_copy)
     return copies.drop("digest")

@@ -131,9 +131,7 @@ def duplicate_groups(dim_patients: DataFrame, min_name_length: int = 6) -> DataF
     )
     # Identical profiles, however many, act as one node: their smallest id.
     profile = ["gender", "age", "name"]
-    members = stage(
-        annotate(comparable, profile, [F.col("patient_id")], node=running_min("patient_id"))
-    )
+    members = stage(annotate(comparable, profile, ["patient_id"], node=running_min("patient_id")))
     links = one_edit_links(
         members.where("node = patient_id"), "name", exact=["gender"], number="age", tolerance=1
     )

@@ -26,6 +26,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     # By default, listing a table that is stored by day takes one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Cached batches are mostly unique payloads, which cost time to compress and don't shrink.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lets a task keep a sketch per day and ward in memory instead of sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Split the hot partitions of a join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
