@@ -1,12 +1,15 @@
 """The command line, from an empty warehouse to a report. The records are made up for the test."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_same_rows, duckdb_over
 from wardline.cli import main
 from wardline.feeds import FEEDS
+from wardline.queries.catalog import all_queries
 from wardline.queries.statements import statement
 from wardline.sources.database import Database
 from wardline.sources.extract import Extract
@@ -133,3 +136,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) > 80 and all(line.endswith(".") for line in lines)
+
+
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(all_queries())

@@ -14,6 +14,8 @@ from tests.failures import Interrupted, failing_after_writes
 from tests.hospital import START, add_file, admission, bed_event, frame
 from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES
 from wardline.incremental import dimensions, facts, kpis, views
+from wardline.models import length_of_stay
+from wardline.plans import silver
 from wardline.queries.statements import statement
 from wardline.streaming import live
 
@@ -73,6 +75,16 @@ def test_all_views_survive_any_order_and_a_failure_in_every_batch(
     assert_same_rows(alerts, [flag[:-1] for flag in flags if flag[-1]])
 
 
+def test_streamed_predictions_equal_those_of_a_batch(spark, warehouse, awkward, tmp_path):
+    deliveries = awkward["bronze_admissions"]
+    stays = silver.full_stays(frame(spark, ADMISSIONS.bronze, deliveries))
+    model = length_of_stay.train(stays, str(tmp_path / "model"), START + timedelta(days=99)).model
+    for rows in shuffled_batches(deliveries, 5):
+        follow(warehouse, [views.expected_discharges(model)], {ADMISSIONS: rows})
+    streamed = warehouse.read(views.EXPECTED_DISCHARGES).drop("month")
+    assert_same_rows(streamed, length_of_stay.expected_discharges(model, stays))
+
+
 def at(minutes: float) -> str:
     """A time around the midnight at which January ends."""
     return (datetime(2025, 2, 1) + timedelta(minutes=minutes)).isoformat()
@@ -172,6 +184,20 @@ def test_a_view_whose_first_write_failed_still_starts_from_all_stored_facts(ware
     assert len(shown(warehouse, views.ER_WAIT_TIMES, "report_date")) == 2
 
 
+def test_a_live_job_resumes_after_a_repeated_load_replaced_its_files(spark, warehouse):
+    raw = warehouse.table(ADMISSIONS.bronze)
+    rows = frame(spark, raw.spec, [admission("s1", "P1", "2025-01-01")])
+    with failing_after_writes(1), pytest.raises(Interrupted):
+        raw.append_once(rows, "monday")
+    streams = {ADMISSIONS: raw.stream(follow_retries=True)}
+    with failing_after_writes(0), pytest.raises(StreamingQueryException):
+        live.follow_facts(streams, warehouse)
+
+    raw.append_once(rows, "monday")
+    live.follow_facts(streams, warehouse)
+    assert_same_rows(warehouse.read(facts.LIVE_STAYS).select("event_id"), [("s1",)])
+
+
 def test_a_second_job_cannot_add_to_the_same_facts(spark, warehouse):
     stays = [admission("s1", "P1", "2025-01-01")]
     follow(warehouse, [], {ADMISSIONS: stays})

@@ -50,6 +50,7 @@ def build_parser() -> ArgumentParser:
 
     views = command(commands.live_views, _warehouse, _source, _streaming)
     views.add_argument("--view", action="append", choices=commands.REPORTS, help="by default all")
+    views.add_argument("--stay-model", help="saved length-of-stay model: also predict discharges")
     dimension = command(commands.live_dimension, _warehouse, _source, _streaming)
     dimension.add_argument("dimension", choices=commands.DIMENSIONS)
     monitor = command(commands.monitor, _warehouse, _messages, _streaming)

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from inspect import getfullargspec
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, Feed
@@ -145,6 +146,8 @@ def live_views(args: Namespace) -> None:
     warehouse = _warehouse(args)
     streams = {feed: _bronze_stream(warehouse, feed, args) for feed in (ADMISSIONS, BED_EVENTS)}
     reports = [REPORTS[name] for name in args.view or REPORTS]
+    if args.stay_model:
+        reports.append(views.expected_discharges(PipelineModel.load(args.stay_model)))
     live.follow_facts(streams, warehouse, reports, args.every)
 
 
@@ -220,7 +223,8 @@ def _source_and_target(args: Namespace) -> tuple[Source, Target]:
 
 
 def _bronze_stream(warehouse: Warehouse, feed: Feed, args: Namespace) -> DataFrame:
-    return _extract(warehouse, args).stream(feed.bronze, args.batch_bytes)
+    table = _extract(warehouse, args).table(feed.bronze).size_shuffles()
+    return table.stream(args.batch_bytes, follow_retries=True)
 
 
 def _feeds(args: Namespace) -> list[Feed]:

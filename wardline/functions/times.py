@@ -77,6 +77,12 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(time, "month")
 
 
+def in_month_of_any(month: str, days: Collection[date | None]) -> Column:
+    """Whether one of ``days`` lies in the month that the column names."""
+    first_days = {day and day.replace(day=1) for day in days}
+    return on_any_day(F.unix_date(month_of(calendar_day(month))), first_days)
+
+
 def event_order(time: str) -> list[Column | str]:
     """The order of events everywhere in the library: by time, then by id, a null id last."""
     return [time, F.isnull("event_id"), "event_id"]

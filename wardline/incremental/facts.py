@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.feeds import ADMISSIONS, BED_EVENTS, Feed
-from wardline.functions.times import calendar_day, day_number, month_of, on_any_day
+from wardline.functions.times import calendar_day, day_number, in_month_of_any, month_of, on_any_day
 from wardline.incremental.merging import CHANGE, revise
 from wardline.operators.joins import join_null_safe, unseen
 from wardline.plans import silver
@@ -35,7 +35,7 @@ def _growing(facts: TableSpec) -> TableSpec:
 # The streaming job that keeps these tables and their reports.
 FACTS_JOB = "facts"
 
-LIVE_STAYS = _growing(FACT_ADMISSIONS)
+LIVE_STAYS = _growing(FACT_ADMISSIONS.plus(age="int"))
 LIVE_BED_EVENTS = _growing(FACT_BED_UTILIZATION)
 
 _FACTS_OF_FEED = {
@@ -71,8 +71,7 @@ class FactUpdate:
 
     def on_days(self, days: Collection[date | None]) -> DataFrame:
         """The stored facts of ``days``. Other months are not read."""
-        months = {day and day.replace(day=1) for day in days}
-        in_months = on_any_day(day_number("event_month"), months)
+        in_months = in_month_of_any("event_month", days)
         return self.stored.where(in_months & on_any_day(F.col("event_day"), days))
 
 

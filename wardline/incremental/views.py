@@ -3,14 +3,16 @@
 from collections.abc import Collection
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.feeds import ADMISSIONS, BED_EVENTS, CLEANING
 from wardline.functions.measures import all_present
-from wardline.functions.times import calendar_day, day_number, month_of, on_any_day
+from wardline.functions.times import calendar_day, day_number, in_month_of_any, month_of, on_any_day
 from wardline.incremental.batches import Batch, Scope, View
 from wardline.incremental.facts import FACTS_JOB, FactStore, FactUpdate
+from wardline.models import length_of_stay
 from wardline.operators.joins import join_null_safe, stack
 from wardline.plans import beds, gold, placements, readmissions, wards
 from wardline.schemas import KPI_BED_UTILIZATION, KPI_ER_WAIT_TIMES, TableSpec, table_spec
@@ -33,6 +35,9 @@ def _shifted(days: Collection[date | None], *offsets: int) -> set[date]:
 
 
 def _of_days(rows: DataFrame, time: str, days: Collection[date | None]) -> DataFrame:
+    """The rows whose ``time`` is on one of ``days``. Folders of other months are not read."""
+    if "month" in rows.columns:
+        rows = rows.where(in_month_of_any("month", days))
     return rows.where(on_any_day(day_number(time), days))
 
 
@@ -130,6 +135,36 @@ def seed_stay_history(admissions: DataFrame, warehouse: Warehouse) -> None:
         historic.append_once(seeded.added, load.load_id)
 
 
+EXPECTED_DISCHARGES = _by_month(
+    "live_expected_discharges",
+    event_id="string",
+    patient_id="string",
+    ward="string",
+    admit_ts="timestamp",
+    predicted_hours="double",
+    expected_discharge_ts="timestamp",
+)
+
+
+def _changed_stays(batch: Batch, stored: DataFrame) -> Scope:
+    stays = batch.facts[ADMISSIONS]
+
+    def pick(rows: DataFrame) -> DataFrame:
+        nearby = _of_days(rows, "admit_ts", stays.changed_days)
+        return join_null_safe(nearby, stays.changed.select("event_id"), ["event_id"], "left_semi")
+
+    return Scope([stays.added], pick)
+
+
+def expected_discharges(model: PipelineModel | None) -> View:
+    """A view that predicts each stay as it arrives, so a newer model leaves old rows alone."""
+
+    def compute(batch: Batch, stays: DataFrame) -> DataFrame:
+        return _filed_under(length_of_stay.expected_discharges(model, stays), "admit_ts")
+
+    return View(EXPECTED_DISCHARGES, [ADMISSIONS], compute, _changed_stays)
+
+
 def _stays_near_changes(batch: Batch, stored: DataFrame) -> Scope:
     """An occupation can serve its patient's stays of the same day and of the day before."""
     stays, bed_events = batch.facts[ADMISSIONS], batch.facts[BED_EVENTS]

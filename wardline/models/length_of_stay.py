@@ -31,6 +31,8 @@ def examples(full_stays: DataFrame) -> DataFrame:
     """The dated stays with their features, and ``actual_hours`` where that is plausible."""
     return full_stays.where(all_present("admit_ts")).select(
         "event_id",
+        "patient_id",
+        "ward",
         "admit_ts",
         "discharge_ts",
         plausible_stay_hours().alias("actual_hours"),
@@ -47,6 +49,19 @@ def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, hours.alias("predicted_hours"))
 
 
+def expected_discharges(model: PipelineModel | None, full_stays: DataFrame) -> DataFrame:
+    """Each dated stay with its predicted length, and the time at which that would end it."""
+    length = F.expr("predicted_hours * INTERVAL 1 HOUR")
+    return predict(model, examples(full_stays)).select(
+        "event_id",
+        "patient_id",
+        "ward",
+        "admit_ts",
+        "predicted_hours",
+        (F.col("admit_ts") + length).alias("expected_discharge_ts"),
+    )
+
+
 def train(full_stays: DataFrame, model_path: str, split_at: datetime) -> Outcome:
     """Fit on stays that ended before ``split_at``, store the model, and predict every stay.
 
@@ -66,11 +81,12 @@ def train(full_stays: DataFrame, model_path: str, split_at: datetime) -> Outcome
         .agg(F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("weight"))
     )
     learner = LinearRegression(solver="l-bfgs", maxIter=40, tol=1e-5)
-    scored = predict(fit_and_store(kinds, features, learner, _PRIOR_STAYS, model_path), rows)
+    model = fit_and_store(kinds, features, learner, _PRIOR_STAYS, model_path)
+    scored = predict(model, rows)
     accuracy = _accuracy(scored)
     log.info("length of stay on the test period: %s", accuracy)
     return Outcome(
-        scored.select("event_id", "data_split", "actual_hours", "predicted_hours"), accuracy
+        model, scored.select("event_id", "data_split", "actual_hours", "predicted_hours"), accuracy
     )
 
 

@@ -98,10 +98,11 @@ def train(
         .agg(F.count("*").alias("weight"))
     )
     learner = LogisticRegression(family="binomial", maxIter=40, tol=1e-5)
-    scored = score(fit_and_store(kinds, features, learner, _PRIOR_STAYS, model_path), rows)
+    model = fit_and_store(kinds, features, learner, _PRIOR_STAYS, model_path)
+    scored = score(model, rows)
     accuracy = _accuracy(scored.where("data_split = 'test'"))
     log.info("readmission risk on the test period: %s", accuracy)
-    return Outcome(scored.select("event_id", "data_split", "readmitted", "risk"), accuracy)
+    return Outcome(model, scored.select("event_id", "data_split", "readmitted", "risk"), accuracy)
 
 
 def _accuracy(test: DataFrame) -> dict[str, float | None]:

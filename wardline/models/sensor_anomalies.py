@@ -59,7 +59,10 @@ def score_beds(bed_events: DataFrame, threshold: float = 0.1) -> DataFrame:
 
 
 def _habits(bed_events: DataFrame) -> DataFrame:
-    """Each bed's ``steps`` per ward and kind. The ``weight`` of a bed's rows adds up to 1."""
+    """Each bed's ``steps`` per ward and kind. The ``weight`` of a bed's rows adds up to 1.
+
+    The windows run over these counts, of which a flapping bed has no more than there are kinds.
+    """
     seconds, steps = elapsed("event_ts", "next_ts", SECOND), F.sum("steps")
     return (
         bed_timeline(bed_events)

@@ -22,8 +22,9 @@ _HASHED_FEATURES = 2**14
 
 @dataclass(frozen=True)
 class Outcome:
-    """A trained model's scores for all rows, and its accuracy on the test period."""
+    """A trained model, its scores for all rows, and its accuracy on the test period."""
 
+    model: PipelineModel | None
     scored: DataFrame
     accuracy: dict[str, float | None]
 

@@ -57,6 +57,7 @@ def _newest_first(kpi: DataFrame, **positions: Sequence[Column]) -> DataFrame:
 def latest_kpis(kpis: Mapping[TableSpec, DataFrame], row_count: int = 20) -> DataFrame:
     """The newest ``row_count`` rows of each KPI table, numbered in ``row_no``."""
 
+    # Numbering the few chosen rows in an array spares a window without a partition key.
     def newest(spec: TableSpec, rows: DataFrame) -> DataFrame:
         order = [F.isnull("report_date"), -F.unix_date("report_date")]
         if "ward" in spec.columns:

@@ -72,6 +72,7 @@ def transitions(records: DataFrame) -> DataFrame:
         to_category=following("icd10_category"),
         next_ts=following("recorded_ts"),
     )
+    # The window runs over the counts, so it sees one row per following category.
     leaving = F.sum(F.count("*")).over(Window.partitionBy("from_category"))
     return (
         steps.where(all_present("to_category"))

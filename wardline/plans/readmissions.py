@@ -73,6 +73,7 @@ def readmission_counts(flags: DataFrame, *groups: Column | str) -> DataFrame:
 
 def ward_ranking(flags: DataFrame) -> DataFrame:
     """Wards ranked by readmission rate within each month, beside the month's overall rate."""
+    # The window runs over the counts, so it sees one row per ward.
     month = Window.partitionBy("month_start")
     readmissions, admissions = F.col("readmissions_30day"), F.col("total_admissions")
     counts = readmission_counts(flags, month_of("admit_ts").alias("month_start"), "ward")

@@ -150,6 +150,7 @@ def admission_surges(stays: DataFrame, baseline_days: int = 28) -> DataFrame:
 
     Days without admissions count 0 in the baseline; ``active_days`` tells how many had any.
     """
+    # The window runs over the counts, so even the largest ward has one row per day in it.
     baseline = (
         Window.partitionBy("ward")
         .orderBy(F.unix_date("report_date"))

@@ -23,6 +23,7 @@ def utc(year: int, month: int, day: int, hour: int = 0) -> datetime:
 # By default, the queries report on the first half of 2025. Each takes its dates as keywords.
 PERIOD_END = utc(2025, 7, 1)
 RUN_TIME = utc(2025, 7, 1, hour=6)
+TEST_PERIOD_START = utc(2025, 5, 1)
 
 _STAY_BASICS = ("event_id", "patient_id", "ward", "admit_ts", "discharge_ts")
 _BED_BASICS = ("event_id", "bed_id", "ward", "status", "event_ts")

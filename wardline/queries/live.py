@@ -1,14 +1,18 @@
 """Queries that run a streaming job until its input is drained, and return the table it keeps."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.feeds import ADMISSIONS, BED_EVENTS
 from wardline.incremental import views
 from wardline.incremental.dimensions import LIVE_BED_BOARD
 from wardline.incremental.facts import LIVE_BED_EVENTS
+from wardline.models import length_of_stay
 from wardline.plans.bronze import parse_feed
-from wardline.queries.inputs import Inputs
+from wardline.queries.inputs import TEST_PERIOD_START, Inputs
 from wardline.schemas import FACT_BED_UTILIZATION, FEED_MESSAGES
+from wardline.sources.scratch import new_folder
 from wardline.sources.tables import Warehouse
 from wardline.streaming.live import FEED_HEALTH, follow_bed_board, follow_facts, follow_feed_health
 
@@ -57,6 +61,15 @@ def live_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_messages(inputs, warehouse, views.READMISSION_ALERTS)
 
 
+def live_expected_discharges(
+    spark: SparkSession, data_dir: str, *, split_at: datetime = TEST_PERIOD_START
+) -> DataFrame:
+    """When each streamed admission is expected to end, by a model fitted on the raw history."""
+    inputs = Inputs(spark, data_dir)
+    model = length_of_stay.train(inputs.stored_stays_with("age"), new_folder(spark), split_at).model
+    return _from_messages(inputs, inputs.new_warehouse(), views.expected_discharges(model))
+
+
 def live_bed_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bed's current ward, status and patient."""
     inputs = Inputs(spark, data_dir)

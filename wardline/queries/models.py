@@ -12,10 +12,10 @@ from wardline.models import (
     segments,
     sensor_anomalies,
 )
-from wardline.queries.inputs import Inputs, utc
+from wardline.queries.inputs import TEST_PERIOD_START, Inputs, utc
 from wardline.sources.scratch import new_folder
 
-_APRIL, _MAY, _JUNE = (utc(2025, month, 1) for month in (4, 5, 6))
+_APRIL, _JUNE = utc(2025, 4, 1), utc(2025, 6, 1)
 
 
 def readmission_risk_model(
@@ -23,7 +23,7 @@ def readmission_risk_model(
     data_dir: str,
     *,
     train_until: datetime = _APRIL,
-    test_from: datetime = _MAY,
+    test_from: datetime = TEST_PERIOD_START,
     test_until: datetime = _JUNE,
     model_path: str = "",
 ) -> DataFrame:
@@ -37,7 +37,11 @@ def readmission_risk_model(
 
 
 def length_of_stay_model(
-    spark: SparkSession, data_dir: str, *, split_at: datetime = _MAY, model_path: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    split_at: datetime = TEST_PERIOD_START,
+    model_path: str = "",
 ) -> DataFrame:
     """Each stay's length as predicted on admission, from a model fitted on earlier stays.
 

@@ -71,9 +71,17 @@ class Table:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The rows of an append-only table as a stream, from its oldest file on."""
+    def stream(
+        self, max_bytes_per_batch: int | None = None, follow_retries: bool = False
+    ) -> DataFrame:
+        """The rows of an append-only table as a stream, from its oldest file on.
+
+        Args:
+            follow_retries: Go on when a repeated load has replaced files that the stream had
+                already noted. Their rows then come with the new files, perhaps for a second time.
+        """
         reader = self.spark.readStream.schema(self.spec.ddl).options(**self._options)
+        reader = reader.option("ignoreMissingFiles", follow_retries)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # By default a file that turns up with a week-old modification time would be passed over.
