@@ -95,6 +95,18 @@ def test_a_key_with_a_third_of_the_rows_is_split_even_if_all_its_times_tie(spark
     assert largest_slice < 2 * slicing.DEFAULT_MIN_SLICE_ROWS
 
 
+def test_the_greatest_number_of_cuts_gives_the_same_result(spark):
+    session = spark.newSession()
+    session.conf.set(slicing.MIN_SLICE_ROWS_SETTING, "1")
+    session.conf.set("spark.sql.shuffle.partitions", "2500")
+    rows = session.range(3 * slicing.MAX_CUTS).withColumn("key", F.col("id") % 2)
+    assert len(slicing.find_cuts(rows, ["key"], ["id"]).points) == slicing.MAX_CUTS
+
+    numbered = timeline.annotate(rows, ["key"], ["id"], number=timeline.running_count())
+    right = F.count_if(F.expr("number = id DIV 2 + 1"))
+    assert numbered.agg(right).first()[0] == 3 * slicing.MAX_CUTS
+
+
 @pytest.mark.parametrize("look, sign", [(look_back, 1), (look_ahead, -1)])
 def test_as_of_lookups_equal_brute_force(spark, either_path, look, sign):
     probes, records = skewed_rows(2, 200), skewed_rows(3, 300)

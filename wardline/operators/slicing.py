@@ -45,7 +45,9 @@ class Cuts:
         The number is how many points lie at or before the row. It is found by binary search, one
         bit per projection, because a loop in a higher-order function would not be compiled.
         """
-        is_hot = F.xxhash64(*self.keys).isin(self.key_hashes)
+        # As text, thousands of hashes reach the JVM in one call rather than in several each.
+        keys, hashes = "`, `".join(self.keys), ", ".join(map(str, self.key_hashes))
+        is_hot = F.expr(f"xxhash64(`{keys}`) IN ({hashes})")
         point_type = rows.select(*self.keys, *self.order).schema.toNullable()
         point = F.when(is_hot, F.struct(*self.keys, *self.order).cast(point_type))
         rows = rows.withColumns({"_point": point, IS_HOT: is_hot, SLICE: F.when(is_hot, 0)})
@@ -54,7 +56,9 @@ class Cuts:
             pivots = F.from_json(F.lit(f"[{level}]"), ArrayType(point_type), _EXACT_TIMES)
             passed = F.when(F.get(pivots, SLICE) <= F.col("_point"), 1).otherwise(0)
             rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + passed)
-        return rows.drop("_point")
+        # The optimizer traces a join key back through projections, which would double the
+        # expression with each bit. It does not trace through a generator.
+        return rows.drop("_point").withColumn(SLICE, F.explode_outer(F.array(SLICE)))
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
