@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import hospital
-from wardline.operators.slicing import MIN_SLICE_ROWS_SETTING
+from wardline.operators.slicing import MIN_HOT_ROWS_SETTING
 from wardline.session import build_session
 from wardline.sources.tables import Warehouse
 
@@ -53,6 +53,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def small_slices(spark):
     """Treat keys of a few rows as hot, so that small inputs take the path of huge ones."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+    spark.conf.set(MIN_HOT_ROWS_SETTING, "16")
     yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    spark.conf.unset(MIN_HOT_ROWS_SETTING)

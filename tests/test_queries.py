@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
 from tests.plan_checks import hazards_in, refusing_hazardous_writes
-from wardline.operators.slicing import MIN_SLICE_ROWS_SETTING
+from wardline.operators.slicing import MIN_HOT_ROWS_SETTING
 from wardline.queries.catalog import all_queries
 from wardline.queries.statements import has_statement, statement
 
@@ -64,7 +64,7 @@ class TestOnAwkwardRowsPlannedLikeHugeTables:
     @staticmethod
     def outcomes(request, spark, awkward_dir):
         session = spark.newSession()
-        session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+        session.conf.set(MIN_HOT_ROWS_SETTING, "16")
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         with refusing_hazardous_writes(), running(request, session, awkward_dir) as futures:
             yield futures

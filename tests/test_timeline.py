@@ -92,12 +92,12 @@ def test_a_key_with_a_third_of_the_rows_is_split_even_if_all_its_times_tie(spark
     measured = sliced.annotate(slice_rows=slice_rows, key_rows=timeline.total_count()).rows
     largest_slice, largest_key = measured.agg(F.max("slice_rows"), F.max("key_rows")).first()
     assert largest_key == 500_000
-    assert largest_slice < 2 * slicing.DEFAULT_MIN_SLICE_ROWS
+    assert largest_slice < largest_key / 10
 
 
 def test_the_greatest_number_of_cuts_gives_the_same_result(spark):
     session = spark.newSession()
-    session.conf.set(slicing.MIN_SLICE_ROWS_SETTING, "1")
+    session.conf.set(slicing.MIN_HOT_ROWS_SETTING, "1")
     session.conf.set("spark.sql.shuffle.partitions", "2500")
     rows = session.range(3 * slicing.MAX_CUTS).withColumn("key", F.col("id") % 2)
     assert len(slicing.find_cuts(rows, ["key"], ["id"]).points) == slicing.MAX_CUTS

@@ -9,13 +9,14 @@ from pyspark.sql.types import ArrayType
 
 from wardline.session import shuffle_partitions
 
-MIN_SLICE_ROWS_SETTING = "spark.wardline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+MIN_HOT_ROWS_SETTING = "spark.wardline.minHotRows"
+DEFAULT_MIN_HOT_ROWS = 200_000
 MAX_CUTS = 20_000
 
 SLICE = "_slice"
 IS_HOT = "_is_hot"
 
+# Slices reach tasks by their hash, so they must be small for the tasks to come out even.
 _SLICES_PER_SHUFFLE_PARTITION = 8
 # A smaller key adds less than half a partition to its task, which is cheaper than slicing it.
 _SLICES_OF_A_HOT_KEY = 4
@@ -67,16 +68,17 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     They come from a sample with a fixed number of rows per slice, so its size is bounded.
     """
     spark = rows.sparkSession
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     row_count = rows.count()
-    if row_count < _SLICES_OF_A_HOT_KEY * min_slice_rows:
+    if row_count < min_hot_rows:
         return None
 
     slices = min(MAX_CUTS, _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
-    slice_rows = max(min_slice_rows, row_count // slices)
+    slice_rows = max(row_count // slices, 1)
+    hot_rows = max(min_hot_rows, _SLICES_OF_A_HOT_KEY * slice_rows)
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     of_key = Window.partitionBy(*keys)
-    is_hot = F.count("*").over(of_key) >= _SLICES_OF_A_HOT_KEY * stride
+    is_hot = F.count("*").over(of_key) >= hot_rows * stride // slice_rows
     ends_slice = F.row_number().over(of_key.orderBy(*order)) % stride == 0
     chosen = (
         rows.sample(stride / slice_rows, seed=0)
