@@ -13,6 +13,8 @@ from wardline.operators.timeline import annotate, running_min, total_count
 from wardline.sources.scratch import stage, stage_counted, stage_observed
 
 _EDGES_PER_SHARD = 100_000
+# Under one hash a star contracts in two iterations. A new hash each time would only halve it.
+_LEVELS_PER_HASH = 4
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     edges, remaining = stage_counted(_undirected(edges))
     levels = []
     for level in count():
-        labels = stage(_smallest_neighbour(edges, seed=level))
+        labels = stage(_smallest_neighbour(edges, seed=level // _LEVELS_PER_HASH))
         levels.append(labels)
         if remaining:
             contracted = _relabel(_relabel(edges, "source", labels), "target", labels)
