@@ -7,10 +7,18 @@ compare. Call the operators themselves for the full outputs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.bpe import encode_documents
 from wardline.llm.corpus import read_table
 from wardline.llm.decontamination import find_contamination
 from wardline.llm.line_dedup import dedupe_lines
 from wardline.llm.quality import judge_quality
+from wardline.llm.similarity.join import similarity_groups
+from wardline.llm.token_shards import write_token_shards
+from wardline.llm.tokenizer import tokenizer_file
+from wardline.sources.scratch import new_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,5 +50,31 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, by links of three quarters of their five-word shingles."""
+    return similarity_groups(read_table(spark, folder, "documents"))
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token shards, and report each document as it is read back from them."""
+    docs = read_table(spark, folder, "documents")
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    stored = write_token_shards(docs, tokenizer, new_folder(spark)).documents(as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_round_trip(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's token ids, and the text that they decode to."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return encode_documents(read_table(spark, folder, "documents"), tokenizer, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _digest(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
+        _digest(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
 def _digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)

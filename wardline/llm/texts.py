@@ -44,7 +44,10 @@ class Texts(NamedTuple):
     @classmethod
     def of(cls, column: pa.Array) -> "Texts":
         """The texts of a string or binary column, with nulls as empty texts."""
-        each = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return cls.joined(column.cast(pa.large_binary()).fill_null(b"").to_pylist())
+
+    @classmethod
+    def joined(cls, each: Sequence[bytes]) -> "Texts":
         return cls(b"".join(each), bounds_of(np.fromiter(map(len, each), np.int64, len(each))))
 
     @property
@@ -58,6 +61,11 @@ class Texts(NamedTuple):
         data = self.data
         return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
+    def between(self, edges: np.ndarray) -> pa.Array:
+        """The bytes from each of the rising ``edges`` to the next, without a copy."""
+        buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+
     def lowered(self) -> "Texts":
         """With A to Z in lower case, and all other characters as they are."""
         return Texts(self.data.lower(), self.bounds)
