@@ -21,6 +21,10 @@ from wardline.llm.texts import Texts, map_texts
 from wardline.sources.scratch import new_folder, stage, stage_counted
 
 MIN_KEY_LENGTH = 10
+BATCHES = 3
+FANOUT = 2
+
+_COUNTS = ("n_lines", "n_dropped")
 _LINES_PER_BUCKET = 4_000_000
 
 
@@ -37,16 +41,25 @@ def dedupe_batch(
         and ``n_dropped``. Input columns of those two names are replaced.
     """
     lines = stage(_hashed_lines(docs, min_length))
-    return _drop_lines(docs, _repeats(lines, seen, batch))
+    return _unpacked(_cleaned(docs, _repeats(lines, seen, batch)), *_COUNTS)
 
 
 def dedupe_lines(
-    docs: DataFrame, min_length: int = MIN_KEY_LENGTH, batches: int = 3, fanout: int = 2
+    docs: DataFrame, min_length: int = MIN_KEY_LENGTH, batches: int = BATCHES, fanout: int = FANOUT
 ) -> DataFrame:
     """:func:`dedupe_batch` for a whole corpus, taken as ``batches`` rising ranges of ``doc_id``.
 
     The result does not depend on the number of batches, and the texts are shuffled only once.
     """
+    return _unpacked(_cleaned_corpus(docs, min_length, batches, fanout), *_COUNTS)
+
+
+def without_repeated_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
+    """:func:`dedupe_lines` without the counts: only ``text`` changes."""
+    return _unpacked(_cleaned_corpus(docs, min_length, BATCHES, FANOUT))
+
+
+def _cleaned_corpus(docs: DataFrame, min_length: int, batches: int, fanout: int) -> DataFrame:
     spark = docs.sparkSession
     lines, count = stage_counted(_hashed_lines(docs, min_length))
     buckets = max(count // _LINES_PER_BUCKET, spark.sparkContext.defaultParallelism)
@@ -60,7 +73,7 @@ def dedupe_lines(
         repeats = [
             _repeats(lines.where(batch_of_line == batch), seen, batch) for batch in range(batches)
         ]
-        return _drop_lines(docs, reduce(DataFrame.union, repeats))
+        return _cleaned(docs, reduce(DataFrame.union, repeats))
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
@@ -92,19 +105,26 @@ def _repeats(lines: DataFrame, seen: SortedRuns, batch: int) -> DataFrame:
     return lines.join(new, owned, "left_anti").select("row", "number")
 
 
-def _drop_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+def _cleaned(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Each row as the struct ``doc``, beside its new ``text`` and its counts."""
     losses = stage(repeats.groupBy("row").agg(F.collect_set("number").alias("numbers")))
     rows = docs.select(row_key(docs), F.struct("*").alias("doc")).join(losses, "row", "left")
     text = F.col("doc.text").cast("string")
     # Only the texts that change are sent to Python.
     changing = F.when(F.col("numbers").isNotNull(), text)
     line_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    columns = {name: F.col("doc")[name] for name in docs.columns} | {
-        "text": F.coalesce(F.arrow_udf(_without_lines, "string")(changing, "numbers"), text),
-        "n_lines": (F.zeroifnull(line_breaks) + 1).cast("long"),
-        "n_dropped": F.zeroifnull(F.array_size("numbers")).cast("long"),
-    }
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(
+        "doc",
+        F.coalesce(F.arrow_udf(_without_lines, "string")(changing, "numbers"), text).alias("text"),
+        (F.zeroifnull(line_breaks) + 1).cast("long").alias("n_lines"),
+        F.zeroifnull(F.array_size("numbers")).cast("long").alias("n_dropped"),
+    )
+
+
+def _unpacked(cleaned: DataFrame, *counts: str) -> DataFrame:
+    columns = {name: F.col("doc")[name] for name in cleaned.schema["doc"].dataType.names}
+    columns |= {name: F.col(name) for name in ("text", *counts)}
+    return cleaned.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:

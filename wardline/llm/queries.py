@@ -11,15 +11,28 @@ from wardline.llm.bpe import encode_documents
 from wardline.llm.corpus import read_table
 from wardline.llm.decontamination import find_contamination
 from wardline.llm.line_dedup import dedupe_lines
+from wardline.llm.pii.detection import find_personal_data, train_tagger
+from wardline.llm.pii.examples import bootstrap_examples
+from wardline.llm.pii.patterns import PATTERN_KINDS
 from wardline.llm.quality import judge_quality
 from wardline.llm.similarity.join import similarity_groups
 from wardline.llm.token_shards import write_token_shards
 from wardline.llm.tokenizer import tokenizer_file
+from wardline.llm.url_filter import ALLOW, BLOCK, build_url_rules, judge_urls
 from wardline.sources.scratch import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# The crawl policy: verdict, host and path.
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a ten-word passage of a benchmark item."""
@@ -68,13 +81,45 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return encode_documents(read_table(spark, folder, "documents"), tokenizer, decode=True).select(
-        "doc_id",
+    encoded = encode_documents(read_table(spark, folder, "documents"), tokenizer, decode=True)
+    return encoded.select("doc_id", *token_digests())
+
+
+def token_digests() -> list[Column]:
+    """The number of ``ids``, and digests of them and of the ``decoded`` text."""
+    return [
         F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
         _digest(F.col("decoded")).alias("decoded_sha256"),
+    ]
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document, by patterns and a tagger that is fitted to the corpus."""
+
+    def listed(spans: str) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long")
+
+    docs = read_table(spark, folder, "documents")
+    return find_personal_data(docs, train_tagger(bootstrap_examples(docs))).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        _digest(listed("pattern_spans")).alias("base_sha256"),
+        listed("spans").alias("spans"),
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the crawl policy allows each page. A page that no rule fits is allowed."""
+    policy = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    rules = build_url_rules(policy, new_folder(spark))
+    judged = judge_urls(read_table(spark, folder, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def _digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)

@@ -14,6 +14,7 @@ from wardline.llm.arrays import bounds_of, mix, ranges, run_starts
 
 # The working arrays for this much text take some tens of megabytes.
 BATCH_BYTES = 2**20
+_ROW_WEIGHT = 16
 
 # A byte class has a 1 for each byte that belongs to words.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -111,9 +112,13 @@ def small_batches(
     """Cut batches between rows, to about ``size`` bytes in the given text columns."""
     for batch in batches:
         lengths = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns)
-        cuts = [*run_starts(bounds_of(lengths)[:-1] // size), len(batch)]
-        for start, end in zip(cuts, cuts[1:]):
-            yield batch.slice(start, end - start)
+        yield from weighed_batches(batch, lengths, size)
+
+
+def weighed_batches(batch: pa.RecordBatch, weights: np.ndarray, size: int) -> list[pa.RecordBatch]:
+    """Cut a batch between rows, to about ``size`` in total weight."""
+    cuts = [*run_starts(bounds_of(weights + _ROW_WEIGHT)[:-1] // size), len(batch)]
+    return [batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:])]
 
 
 def map_texts(

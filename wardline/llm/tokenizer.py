@@ -111,6 +111,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         settings = json.loads(definition)
+        self.special_tokens = tuple(token["content"] for token in settings["added_tokens"])
         self._splits_words = _splits_words(settings)
         self._separator = _separator_id(settings) if self._splits_words else None
         self._model_only = Tokenizer(self._tokenizer.model)
