@@ -21,6 +21,27 @@ _OPTIONS = {
 # contain them: both come out, with nothing else, only if the text is exactly one JSON value.
 _OPENING, _CLOSING = uuid4().hex, uuid4().hex
 
+# The parser rewrites every number with a fraction or an exponent through a double. To keep its
+# digits, such a number is turned into a string between these two marks, and back afterwards.
+_NUMBER_START, _NUMBER_END = uuid4().hex, uuid4().hex
+_MAY_HOLD_FRACTION = r"[.eE][-+]?\d++\s*+[,\]}]"
+_UP_TO_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,\]}])"
+)
+
+
+def keeping_digits(name: str) -> Column:
+    """The text with its non-integer numbers marked. Pass what is parsed to :func:`as_sent`."""
+    marked = F.regexp_replace(name, _UP_TO_FRACTION, f'$1"{_NUMBER_START}$2\\{_NUMBER_END}"')
+    return F.when(F.col(name).rlike(_MAY_HOLD_FRACTION), marked).otherwise(F.col(name))
+
+
+def as_sent(value: Column) -> Column:
+    """A string that was parsed from :func:`keeping_digits`, with its numbers as they were written."""
+    unmarked = F.regexp_replace(value, f'"?{_NUMBER_START}|{_NUMBER_END}"?', "")
+    return F.when(value.contains(_NUMBER_START), unmarked).otherwise(value)
+
 
 def parse_all(text: Column | str, data_type: str) -> Column:
     """An array holding the value of ``text`` if it is one strict JSON ``data_type``, else nothing.
@@ -58,7 +79,7 @@ def record_type(fields: Mapping[str, str]) -> str:
 def field_value(record: Column, name: str, kind: str) -> Column:
     """A field of a :func:`record_type` value. Only an unquoted 32-bit integer fills an ``int``."""
     if kind != "int":
-        return record[name]
+        return as_sent(record[name])
     is_integer = F.schema_of_variant(record[name]) == "BIGINT"
     return F.when(is_integer, F.try_variant_get(record[name], "$", "int"))
 

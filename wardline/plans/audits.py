@@ -34,7 +34,7 @@ def payload_audit(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per event column, how often the stored value is not what its row's payload calls for."""
 
     def tally(feed: Feed, name: str) -> Column:
-        sent, stored = F.col("payload")[name], F.col(name).cast("string")
+        sent, stored = strict_json.as_sent(F.col("payload")[name]), F.col(name).cast("string")
         expected = F.coalesce(sent, F.lit(feed.defaults.get(name)).cast("string"))
         mismatch = ~stored.eqNullSafe(expected)
         return F.struct(
@@ -47,8 +47,9 @@ def payload_audit(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
 
     def check(feed: Feed, rows: DataFrame) -> DataFrame:
         as_text = strict_json.record_type(dict.fromkeys(feed.fields, "string"))
+        payload = strict_json.keeping_digits("raw_json")
         return (
-            rows.withColumn("payload", strict_json.parse_or_null("raw_json", as_text))
+            rows.withColumn("payload", strict_json.parse_or_null(payload, as_text))
             .agg(F.array(*(tally(feed, name) for name in feed.fields)).alias("tallies"))
             .select(F.inline("tallies"))
         )

@@ -31,7 +31,8 @@ def classify(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         .when(F.isnull("msg_value") | strict_json.is_blank("msg_value"), "empty")
         .when(malformed, "malformed")
     )
-    parsed = strict_json.parse_or_null("msg_value", strict_json.record_type(fields))
+    payload = strict_json.keeping_digits("msg_value")
+    parsed = strict_json.parse_or_null(payload, strict_json.record_type(fields))
     values = {name: strict_json.field_value(record, name, kind) for name, kind in fields.items()}
     return (
         messages.withColumn("_record", parsed)

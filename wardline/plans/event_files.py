@@ -30,7 +30,8 @@ def _parse(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         .when(is_json, "not_records")
         .otherwise("malformed")
     )
-    records = strict_json.parse_or_null(text, f"array<{strict_json.record_type(fields)}>")
+    exact = strict_json.keeping_digits("file_text")
+    records = strict_json.parse_or_null(exact, f"array<{strict_json.record_type(fields)}>")
     return files.withColumn("records", records).withColumn("verdict", verdict)
 
 
@@ -67,7 +68,7 @@ def messages(inspected: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     A message is dated ``record_no`` microseconds after its file was written, so the order of a
     file's records decides which copy of an event was loaded first.
     """
-    texts = strict_json.parse_or_null("file_text", "array<string>")
+    texts = strict_json.parse_or_null(strict_json.keeping_digits("file_text"), "array<string>")
     records = (
         inspected.where(F.col("verdict") == SOUND)
         .withColumn("texts", texts)
@@ -76,15 +77,16 @@ def messages(inspected: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     )
     is_feed = {feed: F.col("feed") == feed.name for feed in feeds}
     ids = F.col("entry.records")
+    key = F.coalesce(*(F.when(is_feed[feed], ids[feed.key]) for feed in feeds))
     return records.select(
         F.xxhash64("feed", "file_id", "record_no").alias("message_id"),
         F.coalesce(*(F.when(is_feed[feed], feed.topic) for feed in feeds)).alias("topic"),
-        F.coalesce(*(F.when(is_feed[feed], ids[feed.key]) for feed in feeds)).alias("msg_key"),
-        F.col("entry.texts").alias("msg_value"),
+        strict_json.as_sent(key).alias("msg_key"),
+        strict_json.as_sent(F.col("entry.texts")).alias("msg_value"),
         F.timestamp_micros(F.unix_micros("written_at") + F.col("record_no")).alias("received_at"),
         "file_id",
         "record_no",
-        ids["event_id"].alias("event_id"),
+        strict_json.as_sent(ids["event_id"]).alias("event_id"),
     )
 
 

@@ -31,7 +31,8 @@ def reparse(deliveries: DataFrame, feed: Feed) -> DataFrame:
         entry = F.struct(F.lit(name), F.col(name).cast("string"), repaired(name).cast("string"))
         return F.when(~repaired(name).eqNullSafe(F.col(name)), entry)
 
-    parsed = strict_json.parse_or_null("raw_json", strict_json.record_type(feed.fields))
+    payload = strict_json.keeping_digits("raw_json")
+    parsed = strict_json.parse_or_null(payload, strict_json.record_type(feed.fields))
     return (
         deliveries.withColumn("_record", parsed)
         .withColumn("_is_readable", is_readable)
