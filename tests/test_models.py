@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, duckdb_over
-from tests.hospital import admission, bed_event, diagnosis, write_extract
+from tests.hospital import START, admission, bed_event, diagnosis, write_extract
 from wardline.models import forecast, length_of_stay, readmission_risk
 from wardline.queries import models
 from wardline.queries.inputs import Inputs, utc
@@ -161,6 +161,19 @@ def test_planted_care_paths_do_not_share_clusters(spark, tmp_path):
     assert rows.similarity.between(0.5, 1).all()
 
 
+def test_two_rare_care_paths_are_told_apart_among_thousands_of_commoner_terms(spark, tmp_path):
+    def path(patient, stops):
+        times = ((START + timedelta(minutes=n)).isoformat() for n in range(len(stops)))
+        return [admission(f"{patient}-{t}", patient, t, ward=stop) for stop, t in zip(stops, times)]
+
+    paths = {"common": [f"Ward {n}" for n in range(700)], "eye": ["E1", "E2"], "ear": ["O1", "O2"]}
+    counts = {"common": 3, "eye": 2, "ear": 2}
+    stays = [row for k in paths for n in range(counts[k]) for row in path(f"{k}-{n}", paths[k])]
+    rows = models.care_path_clusters(spark, write_extract(tmp_path, bronze_admissions=stays))
+    typical = dict(rows.select("patient_id", "typical_path").collect())
+    assert (typical["eye-0"], typical["ear-1"]) == ("E1; E1 > E2; E2", "O1; O1 > O2; O2")
+
+
 @pytest.mark.parametrize(
     "query, given, learned, limits",
     [

@@ -1,20 +1,18 @@
 """Typical care paths, found by clustering patients' sequences of wards and diagnoses."""
 
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.feeds import OCCUPIED
-from wardline.functions.measures import all_present, constant
+from wardline.functions.measures import all_present
 from wardline.models.clustering import cluster_rows
 from wardline.models.training import SCORE_DECIMALS
 from wardline.operators.joins import stack
 from wardline.operators.timeline import annotate, previous
 from wardline.sources.scratch import stage
 
-_RARE = "(rare)"
 _TYPICAL_TERMS = 4
 
 
@@ -23,55 +21,44 @@ def cluster_patients(
     bed_events: DataFrame,
     records: DataFrame,
     clusters: int = 8,
-    vocabulary_size: int = 1024,
+    dimensions: int = 2**14,
 ) -> DataFrame:
     """Assign every patient with a dated ward or diagnosis to a cluster of similar paths.
 
     A path is the wards and diagnosis categories that a patient went through, in order and without
-    immediate repeats. Its *terms* are its stops and its moves (two stops in a row). Each of the
-    ``vocabulary_size`` most frequent terms is a dimension, and all others share one more, so a path
-    of any length has a vector of bounded size. The unit-length vectors are clustered by k-means.
-    Rare terms get no extra weight, because the aim is what is typical.
+    immediate repeats. Its *terms* are its stops and its moves (two stops in a row). Every term is
+    hashed to one of ``dimensions``, and the unit-length vectors are clustered by k-means. Rare
+    terms get no extra weight, because the aim is what is typical.
 
     Returns:
         Per ``patient_id``: ``path_length``, ``cluster``, the cosine ``similarity`` to its centre,
-        and ``typical_path``, the terms that weigh most in that centre.
+        and ``typical_path``, the terms that weigh most in that centre. These two are computed from
+        the terms themselves, not from their hashes.
     """
-    terms = stage(_path_terms(_stops(stays, bed_events, records)))
-    frequent = terms.groupBy("term").count().orderBy(F.desc("count"), "term").limit(vocabulary_size)
-    vocabulary = [term for term, _ in frequent.collect() if term != _RARE] + [_RARE]
-    dimension_of = constant({term: n for n, term in enumerate(vocabulary)}, "map<string, int>")
-
-    listed = F.when(F.map_contains_key(dimension_of, F.col("term")), F.col("term")).otherwise(_RARE)
     paths = stage(
-        terms.groupBy("patient_id").agg(
+        _path_terms(_stops(stays, bed_events, records))
+        .groupBy("patient_id")
+        .agg(
             F.count_if("is_stop").alias("path_length"),
-            F.sort_array(F.collect_set(listed)).alias("terms"),
+            F.sort_array(F.collect_set("term")).alias("terms"),
         )
     )
     vectorizer = PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(vocabulary, "terms", "held"),
+            HashingTF(numFeatures=dimensions, binary=True, inputCol="terms", outputCol="held"),
             Normalizer(inputCol="held", outputCol="features"),
         ]
     )
-    assigned, centres = cluster_rows(paths, ["terms"], vectorizer.transform, clusters)
-
-    cluster = F.col("cluster")
-    directions = [(centre / np.linalg.norm(centre)).tolist() for centre in centres]
-    direction = F.get(constant(directions, "array<array<double>>"), cluster)
-
-    def add_weight(total: Column, term: Column) -> Column:
-        return total + direction[dimension_of[term]]
-
-    similarity = F.aggregate("terms", F.lit(0.0), add_weight) / F.sqrt(F.size("terms"))
-    descriptions = [_describe(centre, vocabulary) for centre in centres]
-    return assigned.select(
-        "patient_id",
-        "path_length",
-        cluster,
-        F.round(similarity, SCORE_DECIMALS).alias("similarity"),
-        F.get(constant(descriptions, "array<string>"), cluster).alias("typical_path"),
+    assigned = stage(cluster_rows(paths, ["terms"], vectorizer.transform, clusters)[0])
+    held = assigned.withColumns({"part": 1 / F.sqrt(F.size("terms")), "term": F.explode("terms")})
+    centres = stage(held.groupBy("cluster", "term").agg(F.sum("part").alias("weight")))
+    return (
+        held.join(centres, ["cluster", "term"])
+        .groupBy("patient_id", "path_length", "cluster")
+        .agg(F.sum(F.col("part") * F.col("weight")).alias("product"))
+        .join(_describe(centres), "cluster")
+        .withColumn("similarity", F.round(F.col("product") / F.col("length"), SCORE_DECIMALS))
+        .select("patient_id", "path_length", "cluster", "similarity", "typical_path")
     )
 
 
@@ -101,7 +88,15 @@ def _path_terms(stops: DataFrame) -> DataFrame:
     )
 
 
-def _describe(centre: np.ndarray, vocabulary: list[str]) -> str:
-    """The heaviest terms of a centre, without the last dimension, which stands for rare terms."""
-    heaviest = np.argsort(-centre[:-1].round(9), kind="stable")[:_TYPICAL_TERMS]
-    return "; ".join(vocabulary[n] for n in heaviest if centre[n] > 0)
+def _describe(centres: DataFrame) -> DataFrame:
+    """Per ``cluster``, the ``length`` of its centre, and its heaviest terms as ``typical_path``."""
+    lengths = centres.groupBy("cluster").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    heaviest_first = Window.partitionBy("cluster").orderBy(F.round("weight", 6).desc(), "term")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return (
+        centres.withColumn("place", F.row_number().over(heaviest_first))
+        .where(F.col("place") <= _TYPICAL_TERMS)
+        .groupBy("cluster")
+        .agg(F.array_join(in_order, "; ").alias("typical_path"))
+        .join(lengths, "cluster")
+    )

@@ -40,7 +40,8 @@ def cluster_rows(
     laid_out = points.repartition(partitions, *traits).sortWithinPartitions(*traits)
     training = add_features(laid_out).persist()
     try:
-        attempts = {seed: partial(_fit, training, clusters, seed) for seed in range(_RESTARTS)}
+        fit = partial(_fit, training, min(clusters, point_count))
+        attempts = {seed: partial(fit, seed) for seed in range(_RESTARTS)}
         best = min(run_together(rows.sparkSession, attempts).values(), key=_shortfall)
     finally:
         training.unpersist()
