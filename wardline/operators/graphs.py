@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.timeline import annotate, running_min, total_count
-from wardline.sources.scratch import stage, stage_counted, stage_observed
+from wardline.sources.scratch import discard, stage, stage_counted, stage_observed
 
 _EDGES_PER_SHARD = 100_000
 # Under one hash a star contracts in two iterations. A new hash each time would only halve it.
@@ -31,8 +31,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
         labels = stage(_smallest_neighbour(edges, seed=level // _LEVELS_PER_HASH))
         levels.append(labels)
         if remaining:
-            contracted = _relabel(_relabel(edges, "source", labels), "target", labels)
+            earlier = edges
+            contracted = _relabel(_relabel(earlier, "source", labels), "target", labels)
             edges, remaining = stage_counted(_undirected(contracted))
+            discard(earlier)
         if not remaining:
             break
 
@@ -163,11 +165,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     try:
         for _ in range(iterations):
             base = (1 - damping + damping * stranded) / size
+            earlier = scores
             scores, totals = stage_observed(
-                _pass_scores(scores, links, damping, base),
+                _pass_scores(earlier, links, damping, base),
                 stranded=F.expr("sum(if(weight_out = 0, score, 0))"),
             )
             stranded = totals["stranded"] or 0.0
+            discard(earlier)
     finally:
         links.unpersist()
     return scores.drop("shards")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _DIGEST_LENGTH = 64
+_END_LENGTH = 64
 
 
 def one_edit_links(
@@ -25,7 +26,8 @@ def one_edit_links(
             most one row per character and ``number``, however often a text occurs.
     """
     slots = F.explode(F.sequence(F.lit(0), 2 * F.length(text)))
-    filed = profiles.withColumn("_slot", slots).select("node", number, *exact, *_pattern(text))
+    slotted = _with_possible_partner(profiles, text).withColumn("_slot", slots)
+    filed = slotted.select("node", number, *exact, *_pattern(text))
     # Leading with a hash lets the sort tell most patterns apart without reading their text.
     pattern = [*exact, "_wildcard_at", "_rest"]
     by_number = Window.partitionBy(F.xxhash64(*pattern), *pattern).orderBy(number, "node")
@@ -40,6 +42,20 @@ def one_edit_links(
     )
 
 
+def _with_possible_partner(profiles: DataFrame, text: str) -> DataFrame:
+    """Leave out long texts that match no other, as their patterns take quadratic time to make.
+
+    One edit cannot change both ends of a long text, so a match shares one of them.
+    """
+    is_long = F.length(text) > 2 * _END_LENGTH + 1
+    ends = F.array(F.left(text, F.lit(_END_LENGTH)), F.right(text, F.lit(_END_LENGTH)))
+    long = profiles.where(is_long)
+    by_end = long.select("node", F.posexplode(ends).alias("side", "end"))
+    shared = by_end.groupBy("side", "end").count().where("count > 1")
+    partnered = by_end.join(shared, ["side", "end"], "left_semi")
+    return profiles.where(~is_long).unionByName(long.join(partnered, "node", "left_semi"))
+
+
 def _pattern(text: str) -> list[Column]:
     """Where the wildcard is, and the rest of the text. An odd ``_slot`` lies on a character."""
     before = F.expr("CAST(_slot DIV 2 AS int)")

@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task, and cutting them into ordered slices."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -73,8 +74,9 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     if row_count < min_hot_rows:
         return None
 
-    slices = min(MAX_CUTS, _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
-    slice_rows = max(row_count // slices, 1)
+    # With a tenth to spare, chance in the sample cannot reach the limit and leave a slice uncut.
+    slices = min(MAX_CUTS * 9 // 10, _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
+    slice_rows = math.ceil(row_count / slices) or 1
     hot_rows = max(min_hot_rows, _SLICES_OF_A_HOT_KEY * slice_rows)
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     of_key = Window.partitionBy(*keys)

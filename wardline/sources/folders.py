@@ -27,11 +27,26 @@ class Folder:
         """The bytes in all files at or below the location."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def names(self) -> set[str]:
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return {entry.getPath().getName() for entry in entries}
+
     def visible_names(self) -> set[str]:
         """What the folder holds, apart from the markers and work files that Spark doesn't read."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return {name for name in names if not name.startswith(("_", "."))}
+        return {name for name in self.names() if not name.startswith(("_", "."))}
+
+    def text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        stream = self._files.open(self._path.suffix(f"/{name}"))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to a location that does not exist yet."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.uri()} to {target.uri()}")
 
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
@@ -47,5 +62,6 @@ class TemporaryFolder(Folder):
         self.create()
         self._files.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or just one of the entries in it."""
+        self._files.delete(self._path.suffix(f"/{name}") if name else self._path, True)

@@ -9,6 +9,7 @@ import tempfile
 from threading import Lock
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from wardline.sources.folders import TemporaryFolder
 
 _folder_of_application: dict[str, TemporaryFolder] = {}
 _folder_lock = Lock()
+_name_of_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +56,17 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored result."""
     path = new_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _name_of_staged[staged] = path.rpartition("/")[2]
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Free results of :func:`stage` early. Nothing may read them afterwards."""
+    for rows in staged:
+        folder = _folder_of_application.get(rows.sparkSession.sparkContext.applicationId)
+        if folder and rows in _name_of_staged:
+            folder.remove(_name_of_staged.pop(rows))
 
 
 def stage_observed(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
