@@ -22,7 +22,7 @@ def failing_after_writes(count: int):
                 write(writer, path, **options)
                 done.append(path)
             if len(done) == count:
-                raise Interrupted(done[-1])
+                raise Interrupted(path)
 
     with patch.object(DataFrameWriter, "parquet", write_then_fail):
         yield

@@ -3,16 +3,24 @@
 import json
 import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.comparing import assert_same_rows, duckdb_over
+from tests.failures import Interrupted
+from tests.hospital import START, add_file, admission
 from wardline.cli import main
-from wardline.feeds import FEEDS
+from wardline.feeds import ADMISSIONS, FEEDS
+from wardline.jobs.refresh import refresh_silver
+from wardline.jobs.setup import create_bronze
+from wardline.queries import refresh
 from wardline.queries.catalog import all_queries
+from wardline.queries.inputs import stored_layers
 from wardline.queries.statements import statement
 from wardline.sources.database import Database
 from wardline.sources.extract import Extract
+from wardline.sources.loads import Load
 from wardline.streaming.ingest import destinations
 
 
@@ -108,6 +116,57 @@ def test_layers_can_be_rebuilt_inside_an_existing_database(spark, awkward_dir):
     assert all(file.endswith(".orc") for file in stored.inputFiles())
 
 
+def test_the_daily_job_runs_on_catalog_tables_and_lands_forwarded_exports_once(
+    spark, tmp_path, awkward_dir, capsys
+):
+    def run(command, *arguments):
+        main([command, "--database", "managed", "--format", "orc", *arguments])
+        return json.loads(capsys.readouterr().out)
+
+    for name in ("exports", "log"):
+        (tmp_path / name).mkdir()
+    visit = {"event_id": "new", "ward": "Emergency", "admit_timestamp": "2030-01-01T08:00:00"}
+    (tmp_path / "exports" / "admissions.json").write_text(json.dumps([visit]))
+    daily = ["--exports", f"{tmp_path}/exports", "--messages", f"{tmp_path}/log", "--forward"]
+
+    imported = [run("setup", "--history", awkward_dir)["bronze_admissions"] for _ in range(2)]
+    assert imported == [245, 0]
+    # The first attempt at each append gets as far as its write.
+    mark_done, failed = Load.mark_done, set()
+
+    def fail_once(load, step):
+        if load.job not in failed:
+            failed.add(load.job)
+            raise Interrupted
+        mark_done(load, step)
+
+    with patch.object(Load, "mark_done", fail_once):
+        run("daily", *daily, "--retry-seconds", "0")
+    assert failed and not any(run("ingest", "--messages", f"{tmp_path}/log").values())
+
+    raw = spark.table("managed.bronze_admissions")
+    assert raw.count() == 246 and all(file.endswith(".orc") for file in raw.inputFiles())
+    main(["query", "er_dashboard", "--database", "managed", "--stored"])
+    assert "1| 2030-01-01|" in capsys.readouterr().out
+
+
+def test_queries_start_from_the_raw_rows_unless_told_to_use_stored_layers(spark, warehouse):
+    def land(event_id):
+        visit = admission(event_id, "P1", "2025-01-01", ward="Emergency")
+        add_file(warehouse.table(ADMISSIONS.bronze).path, ADMISSIONS.bronze, [visit])
+
+    def counted():
+        return refresh.kpi_er_wait_times(spark, warehouse.root).first().er_admission_count
+
+    create_bronze(warehouse)
+    land("before")
+    refresh_silver(warehouse, warehouse, START)
+    land("after")
+    assert refresh.fact_admissions(spark, warehouse.root).count() == counted() == 2
+    with stored_layers(spark):
+        assert counted() == 1
+
+
 def test_a_query_takes_its_options_from_the_command_line(spark, tmp_path, awkward_dir):
     query = ["query", "bed_occupancy_by_time", "--data", awkward_dir]
     main([*query, "--set", "cutoff=2025-01-03", "--output", str(tmp_path / "report")])

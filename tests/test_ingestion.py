@@ -5,6 +5,7 @@ import threading
 import time
 from dataclasses import replace
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -15,8 +16,14 @@ from tests.failures import failing_after_writes
 from tests.hospital import START, add_file, export_file, frame, message
 from wardline.feeds import ADMISSIONS, BED_EVENTS, FEEDS
 from wardline.jobs import daily
-from wardline.jobs.publish import PUBLISHED_MESSAGES, SKIPPED_FILES, publish, publish_waiting
-from wardline.plans import bronze
+from wardline.jobs.publish import (
+    PUBLISHED_MESSAGES,
+    SKIPPED_FILES,
+    publish,
+    publish_waiting,
+    published_messages,
+)
+from wardline.plans import bronze, event_files
 from wardline.queries.ingestion import publish_event_files
 from wardline.queries.statements import statement
 from wardline.schemas import EVENT_FILES, FEED_MESSAGES, GOLD_TABLES, REJECTS, SILVER_TABLES
@@ -123,12 +130,32 @@ def test_published_messages_hold_each_records_whole_content(spark, samples, awkw
     folder = awkward_dir if data == "awkward" else str(samples / "sf0.01")
 
     def canonical(rows):
-        return [(*row[:5], json.dumps(json.loads(row[5]), sort_keys=True)) for row in rows]
+        contents = (json.loads(row[5], parse_float=Decimal) for row in rows)
+        texts = (json.dumps(content, sort_keys=True, default=repr) for content in contents)
+        return [(*row[:5], text) for row, text in zip(rows, texts)]
 
     expected = duckdb_over(folder).sql(statement("published_messages")).fetchall()
     assert_same_rows(canonical(rows_of(publish_event_files(spark, folder))), canonical(expected))
 
 
+def test_numbers_keep_their_digits_through_publishing_landing_and_scanning(spark, warehouse):
+    values = ["12345678.5", "0.12345678901234567890123", "1e400", "-1.50E-7", '[1.10,{"a":2e0}]']
+    quoted = r'"a \" 1.5, \\"'
+    records = [f'{{"ward": {quoted}, "age": 7, "patient_id": {value}\n}}' for value in values]
+    texts = [f'[{", ".join(records)}, {{"age": 63.0}}]', '[{"a": 01.5}]', '[{"a": 1.5, 2.5}]']
+    files = frame(spark, EVENT_FILES, [export_file(n, "admissions", t) for n, t in enumerate(texts)])
+    expected = [(value, json.loads(quoted), 7) for value in values]
+
+    scanned = event_files.typed_records(files, ADMISSIONS)
+    assert_same_rows(scanned.select("patient_id", "ward", "age"), [*expected, (None, None, None)])
+    publish(files, warehouse, "monday")
+    messages = warehouse.read(PUBLISHED_MESSAGES)
+    assert {row.msg_key for row in messages.collect()} == {*values, None}
+    landed = bronze.parse_feed(messages, ADMISSIONS)
+    assert_same_rows(landed.select("patient_id", "ward", "age"), expected)
+    assert_same_rows(bronze.rejects(bronze.classify(messages)).select("msg_value"), [('{"age":63.0}',)])
+
+
 def test_publishing_reports_messages_per_topic_and_skipped_files(spark, warehouse):
     texts = ['[{"age": 63.0}, {}]', None, " ", '[{"a": 1}, {"a"', "null", "[{}, null]"]
     files = [export_file(n, "admissions", text) for n, text in enumerate(texts)]
@@ -174,7 +201,7 @@ def test_restored_exports_are_byte_for_byte_the_archived_texts(spark, tmp_path):
 def run_daily(spark, warehouse, folder):
     extract = Extract(spark, folder)
     files = split_by_feed(extract.stream(EVENT_FILES))
-    messages = {"log": extract.stream(FEED_MESSAGES)}
+    messages = {"log": extract.stream(FEED_MESSAGES), "published": published_messages(warehouse)}
     return daily.run_daily(warehouse, files, messages, START, retry_delay=timedelta(0))
 
 

@@ -6,8 +6,10 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
 from tests.failures import Interrupted, failing_after_writes
@@ -15,7 +17,7 @@ from tests.hospital import START, add_file, admission, bed_event, frame
 from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES
 from wardline.incremental import dimensions, facts, kpis, views
 from wardline.models import length_of_stay
-from wardline.plans import silver
+from wardline.plans import gold, silver
 from wardline.queries.statements import statement
 from wardline.streaming import live
 
@@ -184,18 +186,63 @@ def test_a_view_whose_first_write_failed_still_starts_from_all_stored_facts(ware
     assert len(shown(warehouse, views.ER_WAIT_TIMES, "report_date")) == 2
 
 
-def test_a_live_job_resumes_after_a_repeated_load_replaced_its_files(spark, warehouse):
-    raw = warehouse.table(ADMISSIONS.bronze)
+def test_a_live_job_sees_a_load_only_once_it_is_finished(spark, warehouse):
+    raw, store = warehouse.table(ADMISSIONS.bronze), facts.FactStore(warehouse, ADMISSIONS)
     rows = frame(spark, raw.spec, [admission("s1", "P1", "2025-01-01")])
     with failing_after_writes(1), pytest.raises(Interrupted):
         raw.append_once(rows, "monday")
-    streams = {ADMISSIONS: raw.stream(follow_retries=True)}
-    with failing_after_writes(0), pytest.raises(StreamingQueryException):
-        live.follow_facts(streams, warehouse)
+    resume(warehouse, [], [ADMISSIONS])
+    assert store.facts.read().isEmpty()
 
     raw.append_once(rows, "monday")
-    live.follow_facts(streams, warehouse)
-    assert_same_rows(warehouse.read(facts.LIVE_STAYS).select("event_id"), [("s1",)])
+    resume(warehouse, [], [ADMISSIONS])
+    assert_same_rows(store.facts.read().select("event_id"), [("s1",)])
+
+
+def test_an_input_file_that_vanishes_is_an_error(warehouse):
+    with failing_after_writes(0), pytest.raises(StreamingQueryException):
+        follow(warehouse, [], {ADMISSIONS: [admission("s1", "P1", "2025-01-01")]})
+    (noted,) = Path(warehouse.table(ADMISSIONS.bronze).path).iterdir()
+    noted.unlink()
+    with pytest.raises(StreamingQueryException, match="does not exist"):
+        resume(warehouse, [], [ADMISSIONS])
+
+
+def test_merged_facts_equal_a_rebuild_also_when_a_merge_is_interrupted(spark, warehouse, awkward):
+    rows = awkward["bronze_admissions"]
+
+    def restate(number):
+        some = frame(spark, ADMISSIONS.bronze, rows[number::8])
+        kpis.restate_readmissions(some, warehouse, warehouse.load("restate", f"load{number}"))
+
+    for number in range(8):
+        if number == 6:
+            for writes in (1, 3):
+                with failing_after_writes(writes), pytest.raises(Interrupted):
+                    restate(number)
+        restate(number)
+
+    assert len(facts.FactStore(warehouse, ADMISSIONS).facts.runs()) == 3
+    rebuilt = silver.fact_admissions(frame(spark, ADMISSIONS.bronze, rows))
+    assert_same_rows(warehouse.read(facts.LIVE_STAYS).select(*rebuilt.columns), rebuilt)
+    assert_same_rows(warehouse.read(kpis.LIVE_READMISSION_KPI), gold.kpi_readmission_risk(rebuilt))
+
+
+def test_merging_100_patients_into_100_000_writes_100_rows(spark, warehouse):
+    def merge(count, day):
+        nulls = {name: F.lit(None).cast(kind) for name, kind in ADMISSIONS.bronze.columns.items()}
+        given = {"patient_id": F.col("id").cast("string"), "admit_timestamp": F.lit(day)}
+        rows = spark.range(count).withColumns(nulls | given)
+        dimensions.upsert_patients(rows, warehouse, warehouse.load("merge", day), START)
+        return set(Path(warehouse.root).rglob("*.parquet"))
+
+    before, after = merge(100_000, "2025-01-01"), merge(100, "2025-01-02")
+    written = {"table": 0, "journal": 0}
+    for file in after - before:
+        written["journal" if "journal" in file.parts else "table"] += pq.read_metadata(file).num_rows
+    assert before < after and written == {"table": 100, "journal": 300}
+    by_day = dimensions.PATIENTS.read(warehouse).groupBy("admit_timestamp").count()
+    assert_same_rows(by_day, [("2025-01-01", 99_900), ("2025-01-02", 100)])
 
 
 def test_a_second_job_cannot_add_to_the_same_facts(spark, warehouse):
@@ -212,14 +259,14 @@ def test_a_view_without_its_stream_is_refused(warehouse):
 
 
 @pytest.mark.parametrize(
-    "job, feed, spec, name",
+    "job, feed, dimension, name",
     [
-        (live.follow_bed_board, BED_EVENTS, dimensions.LIVE_BED_BOARD, "live_bed_board"),
-        (live.follow_diagnoses, DIAGNOSES, dimensions.LIVE_DIAGNOSES, "dim_diagnoses"),
+        (live.follow_bed_board, BED_EVENTS, dimensions.BED_BOARD, "live_bed_board"),
+        (live.follow_diagnoses, DIAGNOSES, dimensions.DIAGNOSES, "dim_diagnoses"),
     ],
 )
 def test_dimensions_survive_any_order_and_failures(
-    warehouse, awkward, awkward_dir, job, feed, spec, name
+    warehouse, awkward, awkward_dir, job, feed, dimension, name
 ):
     source = warehouse.table(feed.bronze)
     for rows, writes in zip(shuffled_batches(awkward[feed.bronze.name], 3), [1, 4, 3, 2]):
@@ -227,7 +274,7 @@ def test_dimensions_survive_any_order_and_failures(
         with failing_after_writes(writes), suppress(StreamingQueryException):
             job(source.stream(), warehouse)
         job(source.stream(), warehouse)
-    assert_equals_statement(warehouse.read(spec), awkward_dir, name)
+    assert_equals_statement(dimension.read(warehouse), awkward_dir, name)
 
 
 def test_merging_the_same_admissions_again_changes_nothing(spark, warehouse, awkward):

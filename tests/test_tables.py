@@ -11,6 +11,7 @@ from tests.failures import Interrupted, failing_after_writes
 from wardline.incremental.merging import revise
 from wardline.schemas import table_spec
 from wardline.sources import scratch
+from wardline.sources.runs import RunTable, in_runs
 from wardline.sources.tables import Warehouse
 
 NUMBERS = table_spec("numbers", id="bigint", tens="bigint")
@@ -62,6 +63,18 @@ def test_a_load_is_appended_once_however_often_it_is_tried(spark, warehouse):
     assert_same_rows(table.read(), numbers(spark, 0, 9))
 
 
+def test_fifty_loads_leave_a_handful_of_folders_and_every_row(spark, warehouse):
+    table = RunTable(warehouse.table(in_runs(NUMBERS, keyed=True)), "tens")
+    for load in range(50):
+        table.compact(f"load{load}")
+        for _ in range(2):
+            table.append_once(numbers(spark, load, load + 1).coalesce(1), f"load{load}")
+    assert len(list(Path(table.table.path).iterdir())) <= 7
+    assert_same_rows(table.table.read().select("id", "tens"), numbers(spark, 0, 50))
+    for keys, found in [(numbers(spark, 9, 11), 20), (numbers(spark, 0, 9000), 50)]:
+        assert_same_rows(table.lookup(keys).select("id", "tens"), numbers(spark, 0, found))
+
+
 def test_revise_empties_and_adds_partitions_and_leaves_unchanged_ones_alone(spark, warehouse):
     table = warehouse.table(BY_TENS)
     table.replace(numbers(spark, 0, 40))
@@ -126,6 +139,13 @@ def test_release_removes_what_was_staged_and_nothing_else(spark, tmp_path, monke
     assert scratch.stage(spark.range(3)).count() == 3
 
 
+def test_discard_frees_one_staged_result_and_ignores_other_tables(spark):
+    first, second = (scratch.stage(spark.range(3, numPartitions=1)) for _ in range(2))
+    scratch.discard(first, spark.read.parquet(*second.inputFiles()))
+    assert not Path(first.inputFiles()[0].removeprefix("file://")).exists()
+    assert second.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2, 1, 1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

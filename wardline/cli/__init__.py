@@ -16,7 +16,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         report = args.run(args)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
             raise
         raise SystemExit(error.getMessage()) from None
     if report is not None:

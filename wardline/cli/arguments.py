@@ -3,10 +3,13 @@
 from argparse import ArgumentParser
 from collections.abc import Callable
 from datetime import datetime, timezone
+from pathlib import Path
 
 from wardline.cli import commands
 from wardline.feeds import FEEDS
+from wardline.plans.research import MIN_PATIENTS
 from wardline.queries.catalog import all_queries
+from wardline.sources.tables import BATCH_BYTES
 
 
 def build_parser() -> ArgumentParser:
@@ -21,20 +24,28 @@ def build_parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
-    setup = command(commands.setup, _warehouse)
+    setup = command(commands.setup, _warehouse_or_database)
     setup.add_argument("--history", help="folder of bronze tables to import")
 
-    publish = command(commands.publish, _warehouse, _exports, _topics)
+    publish = command(commands.publish, _warehouse_or_database, _exports, _topics)
     publish.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS])
     publish.add_argument("--to-kafka", metavar="SERVERS", help="also send the messages to Kafka")
 
     command(commands.archive, _warehouse, _exports)
     command(commands.restore, _warehouse, _exports)
-    command(commands.ingest, _warehouse, _messages, _streaming)
+    command(commands.ingest, _warehouse_or_database, _messages, _streaming)
     command(commands.silver, _warehouse_or_database, _source, _run_time)
     command(commands.gold, _warehouse_or_database, _source)
 
-    daily = command(commands.daily, _warehouse, _exports, _messages, _run_time, _batch_size)
+    daily = command(
+        commands.daily, _warehouse_or_database, _exports, _messages, _run_time, _batch_size
+    )
+    daily.add_argument("--forward", action="store_true", help="publish by way of the message log")
+    daily.add_argument(
+        "--land",
+        choices=["published", "log", "both"],
+        help="which messages to land; by default both, but with --forward only the log",
+    )
     daily.add_argument("--retry-seconds", type=float, default=300, help="wait before the one retry")
 
     command(commands.reconcile, _warehouse_or_database, _source)
@@ -44,6 +55,10 @@ def build_parser() -> ArgumentParser:
     repair = command(commands.repair, _warehouse)
     repair.add_argument("--history", required=True, help="folder of the bronze tables to repair")
 
+    release = command(commands.release, _warehouse_or_database, _source)
+    release.add_argument("--secret-file", required=True, type=Path, help="holds the study's secret")
+    release.add_argument("--min-patients", type=int, default=MIN_PATIENTS, help="per profile")
+
     score = command(commands.score, _warehouse_or_database, _source)
     score.add_argument("model", choices=commands.MODELS)
     score.add_argument("--model-path", required=True, help="where its query saved the model")
@@ -58,7 +73,12 @@ def build_parser() -> ArgumentParser:
 
     query = command(commands.query)
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder of input tables, or a warehouse")
+    place = query.add_mutually_exclusive_group(required=True)
+    place.add_argument("--data", help="folder of input tables, or a warehouse")
+    place.add_argument("--database", help="catalog namespace of the tables")
+    query.add_argument(
+        "--stored", action="store_true", help="read the stored silver and gold tables, not bronze"
+    )
     query.add_argument("--output", help="new folder for the result; by default a preview is shown")
     _assignments(query, "--set", "an option of the query, such as cutoff=2025-07-01")
     command(commands.queries)
@@ -91,9 +111,10 @@ def _warehouse(parser: ArgumentParser) -> None:
 def _warehouse_or_database(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--warehouse", help="root folder of the tables")
-    place.add_argument("--database", help="existing catalog namespace that manages the tables")
+    place.add_argument("--database", help="catalog namespace that manages the tables")
     _namespace(parser)
     parser.add_argument("--format", default="parquet", help="table format for --database")
+    parser.add_argument("--state", help="folder for the jobs' state; by default in the database's")
 
 
 def _source(parser: ArgumentParser) -> None:
@@ -115,7 +136,9 @@ def _topics(parser: ArgumentParser) -> None:
 
 
 def _batch_size(parser: ArgumentParser) -> None:
-    parser.add_argument("--batch-bytes", type=int, help="most file bytes to read per micro-batch")
+    parser.add_argument(
+        "--batch-bytes", type=int, default=BATCH_BYTES, help="most file bytes per micro-batch"
+    )
 
 
 def _streaming(parser: ArgumentParser) -> None:

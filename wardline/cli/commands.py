@@ -16,17 +16,20 @@ from wardline.jobs.publish import (
     PUBLISHED,
     PUBLISHED_MESSAGES,
     forward_to_kafka,
+    forward_to_log,
     publish_waiting,
     published_messages,
 )
 from wardline.jobs.quarantine import validate_admissions
 from wardline.jobs.reconcile import control_totals
 from wardline.jobs.refresh import refresh_gold, refresh_silver
+from wardline.jobs.release import release_stays
 from wardline.jobs.repair import repair_bronze, replay_rejects
 from wardline.jobs.scoring import predict_stay_lengths, score_readmission_risk
 from wardline.jobs.setup import create_bronze, import_bronze
 from wardline.queries.catalog import Query, all_queries
-from wardline.schemas import DIAGNOSIS_CODES, EVENT_FILES
+from wardline.queries.inputs import CATALOG_PREFIX, stored_layers
+from wardline.schemas import DIAGNOSIS_CODES, EVENT_FILES, FEED_MESSAGES
 from wardline.session import build_session
 from wardline.sources.database import Database
 from wardline.sources.exports import export_streams, read_exports, restore_exports
@@ -50,19 +53,19 @@ MODELS = {"readmission_risk": score_readmission_risk, "length_of_stay": predict_
 
 def setup(args: Namespace) -> object:
     """Create the namespace and the raw tables, and optionally import existing raw rows."""
-    warehouse = _warehouse(args)
+    target = _target(args)
     if args.history:
-        return import_bronze(Extract(warehouse.spark, args.history), warehouse)
-    return [table.sql_name for table in create_bronze(warehouse)]
+        return import_bronze(Extract(target.spark, args.history), target)
+    return [table.sql_name for table in create_bronze(target)]
 
 
 def publish(args: Namespace) -> object:
     """Publish the export files that were not published before."""
-    warehouse = _warehouse(args)
+    workspace = _target(args).workspace
     feeds = [feed for feed in _feeds(args) if not args.feed or feed.name in args.feed]
-    sent = publish_waiting(export_streams(warehouse.spark, args.exports, feeds), warehouse)
+    sent = publish_waiting(export_streams(workspace.spark, args.exports, feeds), workspace)
     if args.to_kafka:
-        forward_to_kafka(warehouse, args.to_kafka)
+        forward_to_kafka(workspace, args.to_kafka)
     return sent
 
 
@@ -80,9 +83,9 @@ def restore(args: Namespace) -> None:
 
 def ingest(args: Namespace) -> object:
     """Land messages in the raw tables, or in the rejects table."""
-    warehouse = _warehouse(args)
-    source, messages = _messages(warehouse, args)
-    return ingestion.ingest(messages, warehouse, _feeds(args), args.every, source)
+    target = _target(args)
+    source, messages = _messages(target.workspace, args)
+    return ingestion.ingest(messages, target, _feeds(args), args.every, source)
 
 
 def silver(args: Namespace) -> object:
@@ -97,15 +100,25 @@ def gold(args: Namespace) -> object:
 
 def daily(args: Namespace) -> object:
     """Publish, ingest, and rebuild silver and gold."""
-    warehouse = _warehouse(args)
-    source, messages = _messages(warehouse, args)
-    return run_daily(
-        warehouse,
-        export_streams(warehouse.spark, args.exports, _feeds(args)),
-        {source: messages},
-        args.run_time,
-        timedelta(seconds=args.retry_seconds),
-    )
+    target = _target(args)
+    name, messages = _messages(target.workspace, args)
+    land = args.land or ("log" if args.forward else "both")
+    if name == PUBLISHED and (land == "log" or args.forward):
+        raise SystemExit("name the message log with --messages or --kafka")
+    if args.forward and land == "both":
+        raise SystemExit("forwarded messages would land twice; leave out --land both")
+    sources = {} if land == PUBLISHED else {name: messages}
+    if land != "log":
+        sources[PUBLISHED] = published_messages(target.workspace, args.batch_bytes)
+
+    def forward(workspace: Warehouse) -> int:
+        if args.kafka:
+            return forward_to_kafka(workspace, args.kafka)
+        return forward_to_log(workspace, Table(workspace.spark, FEED_MESSAGES, args.messages))
+
+    files = export_streams(target.spark, args.exports, _feeds(args))
+    delay = timedelta(seconds=args.retry_seconds)
+    return run_daily(target, files, sources, args.run_time, delay, forward if args.forward else None)
 
 
 def reconcile(args: Namespace) -> object:
@@ -135,6 +148,13 @@ def repair(args: Namespace) -> object:
     return repair_bronze(Extract(warehouse.spark, args.history), warehouse)
 
 
+def release(args: Namespace) -> object:
+    """Store the stays that may be released for research, under pseudonyms."""
+    source, target = _source_and_target(args)
+    secret = args.secret_file.read_text(encoding="utf-8").strip()
+    return release_stays(source.read(ADMISSIONS.bronze), target, secret, args.min_patients)
+
+
 def score(args: Namespace) -> object:
     """Apply a stored model to all admissions."""
     source, target = _source_and_target(args)
@@ -169,7 +189,9 @@ def query(args: Namespace) -> None:
     """Run a ready-made query, and show or store its result."""
     chosen = all_queries()[args.name]
     options = _query_options(chosen, dict(args.set))
-    result = chosen(_session(args), args.data, **options)
+    spark = _session(args)
+    with stored_layers(spark, args.stored):
+        result = chosen(spark, args.data or CATALOG_PREFIX + args.database, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -196,6 +218,7 @@ def _query_options(chosen: Query, texts: dict[str, str]) -> dict[str, object]:
         known = ", ".join(defaults) or "none"
         raise SystemExit(f"{chosen.__name__} has no option {min(unknown)}; it takes {known}")
     readers = {datetime: instant, date: date.fromisoformat, int: int, str: str}
+    readers[tuple] = lambda text: tuple(text.split(","))
     try:
         return {name: readers[type(defaults[name])](text) for name, text in texts.items()}
     except ValueError as error:
@@ -214,17 +237,19 @@ def _extract(warehouse: Warehouse, args: Namespace) -> Extract:
     return Extract(warehouse.spark, args.source or warehouse.root)
 
 
-def _source_and_target(args: Namespace) -> tuple[Source, Target]:
+def _target(args: Namespace) -> Target:
     if args.database:
-        target = Database(_session(args), args.database, args.format)
-    else:
-        target = _warehouse(args)
+        return Database(_session(args), args.database, args.format, args.state)
+    return _warehouse(args)
+
+
+def _source_and_target(args: Namespace) -> tuple[Source, Target]:
+    target = _target(args)
     return Extract(target.spark, args.source) if args.source else target, target
 
 
 def _bronze_stream(warehouse: Warehouse, feed: Feed, args: Namespace) -> DataFrame:
-    table = _extract(warehouse, args).table(feed.bronze).size_shuffles()
-    return table.stream(args.batch_bytes, follow_retries=True)
+    return _extract(warehouse, args).stream(feed.bronze, args.batch_bytes)
 
 
 def _feeds(args: Namespace) -> list[Feed]:

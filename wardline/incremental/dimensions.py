@@ -3,9 +3,13 @@
 Each stored row keeps the columns that made it win. It can then compete with new deliveries under
 the rule of the full rebuild, so old bronze rows are never read again, a late older event
 overwrites nothing, and merging the same deliveries twice changes nothing.
+
+A merge looks up only the keys that arrive, and appends only the rows that change. Readers take each
+key's newest version, and older ones are dropped whenever runs are merged.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,37 +17,91 @@ from pyspark.sql import functions as F
 
 from wardline.functions.measures import all_present
 from wardline.functions.times import event_time
-from wardline.incremental.merging import CHANGE, revise
+from wardline.incremental.merging import CHANGE, net_changes
 from wardline.operators.joins import join_null_safe
 from wardline.operators.picking import first_per_key
 from wardline.plans import silver
 from wardline.schemas import DIM_DIAGNOSES, DIM_PATIENTS, TableSpec, table_spec
 from wardline.sources.loads import Load
-from wardline.sources.tables import Table, Warehouse
-
-# Rows are filed by a hash of their key, and a merge rewrites only the buckets in which one
-# changes. Each bucket is written by as many tasks as its size calls for.
-_BUCKETS = 16
-
-
-def _bucketed(spec: TableSpec) -> TableSpec:
-    return spec.plus(bucket="int").divided_by("bucket")
+from wardline.sources.runs import RunTable, in_runs
+from wardline.sources.tables import Warehouse
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A table with one row per ``key``, which ``pick_winners`` chooses among candidates."""
+
+    spec: TableSpec
+    key: str
+    pick_winners: Callable[[DataFrame], DataFrame]
+
+    def versions(self, warehouse: Warehouse) -> RunTable:
+        spec = in_runs(replace(self.spec, name=f"{self.spec.name}_versions"), keyed=True)
+        return RunTable(warehouse.table(spec), self.key, fold=self._newest)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current rows. SQL finds them in a view under the name of ``spec``."""
+        versions = self.versions(warehouse)
+        rows = versions.read(runs := versions.runs())
+        return (self._newest(rows) if len(runs) > 1 else rows).select(*self.spec.columns)
+
+    def upsert(self, candidates: DataFrame, warehouse: Warehouse, load: Load) -> DataFrame:
+        """Merge ``candidates``, and return the rows that differ; see :func:`net_changes`."""
+
+        def winners(rows: DataFrame) -> DataFrame:
+            return self.pick_winners(rows).select(*self.spec.columns)
+
+        versions, name = self.versions(warehouse), self.spec.name
+        versions.compact(load.load_id)
+        if not (earlier := versions.before(load.load_id)):
+            stored = versions.append_once(winners(candidates), load.load_id)
+            self._announce(warehouse)
+            return stored.select(*self.spec.columns, F.lit(1).cast("bigint").alias(CHANGE))
+
+        arrived = load.once(f"{name}-arrivals", winners(candidates))
+        challenged = self._newest(versions.lookup(arrived, earlier)).select(*self.spec.columns)
+        fresh = winners(challenged.unionByName(arrived))
+        changes = load.once(f"{name}-changes", net_changes(challenged, fresh))
+        versions.append_once(changes.where(F.col(CHANGE) > 0), load.load_id)
+        return changes
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, [self.key], [F.desc("load_no")])
+
+    def _announce(self, warehouse: Warehouse) -> None:
+        if warehouse.namespace is not None:
+            place = f"row_number() OVER (PARTITION BY {self.key} ORDER BY load_no DESC)"
+            warehouse.spark.sql(
+                f"CREATE OR REPLACE VIEW {warehouse.table(self.spec).sql_name} AS "
+                f"SELECT {', '.join(self.spec.columns)} FROM (SELECT *, {place} AS place "
+                f"FROM {self.versions(warehouse).table.sql_name}) WHERE place = 1"
+            )
+
+
+def _latest_bed_states(rows: DataFrame) -> DataFrame:
+    newest_first = [F.desc("event_ts"), F.desc("event_id"), *silver.LOAD_ORDER]
+    # Undated rows lose anyway; filtering them out first would parse every time twice.
+    return first_per_key(rows, ["bed_id"], newest_first).where(all_present("event_ts"))
 
 
-LIVE_PATIENTS = _bucketed(
+PATIENTS = Dimension(
     DIM_PATIENTS.live().plus(
         admit_timestamp="string", event_id="string", loaded_at="timestamp", raw_json="string"
-    )
+    ),
+    "patient_id",
+    lambda rows: silver.latest_admissions(rows, "updated_at"),
 )
-LIVE_DIAGNOSES = _bucketed(
+DIAGNOSES = Dimension(
     DIM_DIAGNOSES.live().plus(
         first_rank="struct<undated: boolean, recorded_at: string, unnamed: boolean, "
         "event_id: string, loaded_at: timestamp, raw_json: string>",
         latest_rank="struct<recorded_at: string, event_id: string, earliness: bigint, "
         "raw_json: string>",
-    )
+    ),
+    "patient_id",
+    silver.first_and_latest_diagnoses,
 )
-LIVE_BED_BOARD = _bucketed(
+BED_BOARD = Dimension(
     table_spec(
         "live_bed_board",
         bed_id="string",
@@ -54,21 +112,17 @@ LIVE_BED_BOARD = _bucketed(
         event_id="string",
         loaded_at="timestamp",
         raw_json="string",
-    )
+    ),
+    "bed_id",
+    _latest_bed_states,
 )
 
 
 def upsert_patients(
     admissions: DataFrame, warehouse: Warehouse, load: Load, run_time: datetime
 ) -> DataFrame:
-    """Merge admissions into the patient dimension. Returns the changes; see :func:`revise`."""
-    return _upsert(
-        warehouse.table(LIVE_PATIENTS),
-        "patient_id",
-        admissions.withColumn("updated_at", F.lit(run_time)),
-        lambda rows: silver.latest_admissions(rows, "updated_at"),
-        load,
-    )
+    """Merge admissions into the patient dimension. Returns the changes."""
+    return PATIENTS.upsert(admissions.withColumn("updated_at", F.lit(run_time)), warehouse, load)
 
 
 def upsert_diagnoses(diagnoses: DataFrame, warehouse: Warehouse, load: Load) -> DataFrame:
@@ -76,27 +130,13 @@ def upsert_diagnoses(diagnoses: DataFrame, warehouse: Warehouse, load: Load) ->
 
     A late record that is older than the stored first one becomes the original diagnosis.
     """
-    return _upsert(
-        warehouse.table(LIVE_DIAGNOSES),
-        "patient_id",
-        silver.diagnosis_candidates(diagnoses),
-        silver.first_and_latest_diagnoses,
-        load,
-    )
+    return DIAGNOSES.upsert(silver.diagnosis_candidates(diagnoses), warehouse, load)
 
 
 def upsert_bed_board(bed_deliveries: DataFrame, warehouse: Warehouse, load: Load) -> DataFrame:
     """Merge bed events into the board of each bed's latest state. Returns the changes."""
     timed = bed_deliveries.withColumn("event_ts", event_time("event_timestamp"))
-    newest_first = [F.desc("event_ts"), F.desc("event_id"), *silver.LOAD_ORDER]
-    return _upsert(
-        warehouse.table(LIVE_BED_BOARD),
-        "bed_id",
-        timed.where(all_present("bed_id")),
-        # Undated rows lose anyway; filtering them out first would parse every time twice.
-        lambda rows: first_per_key(rows, ["bed_id"], newest_first).where(all_present("event_ts")),
-        load,
-    )
+    return BED_BOARD.upsert(timed.where(all_present("bed_id")), warehouse, load)
 
 
 def with_change_kind(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -108,21 +148,3 @@ def with_change_kind(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame
     kind = F.when(~F.bool_or(is_old), "inserted").when(F.min(shown) != F.max(shown), "updated")
     kinds = changes.groupBy(key).agg(kind.alias("change_kind"))
     return join_null_safe(rows, kinds, [key], "left").fillna({"change_kind": "unchanged"})
-
-
-def _upsert(
-    table: Table,
-    key: str,
-    candidates: DataFrame,
-    pick_winners: Callable[[DataFrame], DataFrame],
-    load: Load,
-) -> DataFrame:
-    def winners(rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.hash(key), F.lit(_BUCKETS))
-        return pick_winners(rows).withColumn("bucket", bucket).select(*table.spec.columns)
-
-    if not table.exists():
-        return revise(table, table.no_rows(), winners(candidates), load)
-    arrived = load.once(f"{table.spec.name}-arrivals", winners(candidates))
-    challenged = join_null_safe(table.read(), arrived.select(key), [key], "left_semi")
-    return revise(table, challenged, winners(challenged.unionByName(arrived)), load)

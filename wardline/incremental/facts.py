@@ -1,8 +1,9 @@
 """Fact tables that grow load by load and hold each event once, however late a copy turns up.
 
-Events are remembered in the table itself rather than in streaming state, which would have to keep
-every payload for ever or drop redeliveries after a watermark. Each load writes its own partition
-of each event month, so new and late events never cause old files to be rewritten.
+Events are remembered in stored tables rather than in streaming state, which would have to keep
+every payload for ever or drop redeliveries after a watermark. The facts are filed by event month.
+Two narrow tables beside them answer what a batch asks of the whole history without a scan of it:
+which event ids are known, and which stays a patient has had.
 """
 
 from collections.abc import Collection
@@ -16,20 +17,21 @@ from pyspark.sql import functions as F
 from wardline.feeds import ADMISSIONS, BED_EVENTS, Feed
 from wardline.functions.times import calendar_day, day_number, in_month_of_any, month_of, on_any_day
 from wardline.incremental.merging import CHANGE, revise
-from wardline.operators.joins import join_null_safe, unseen
+from wardline.operators.joins import join_null_safe, stack
+from wardline.operators.picking import first_per_key
 from wardline.plans import silver
-from wardline.schemas import FACT_ADMISSIONS, FACT_BED_UTILIZATION, TableSpec
+from wardline.schemas import FACT_ADMISSIONS, FACT_BED_UTILIZATION, TableSpec, table_spec
+from wardline.session import run_together
 from wardline.sources.loads import Load
+from wardline.sources.runs import Run, RunTable, in_runs
 from wardline.sources.tables import Warehouse
 
 
 def _growing(facts: TableSpec) -> TableSpec:
-    return (
-        facts.live()
-        .plus(loaded_at="timestamp", raw_json="string", event_day="int")
-        .plus(event_month="date", load_id="string")
-        .divided_by("event_month", "load_id")
+    placed = facts.live().plus(
+        loaded_at="timestamp", raw_json="string", event_day="int", event_month="date"
     )
+    return in_runs(placed.plus(load_id="string").divided_by("event_month"))
 
 
 # The streaming job that keeps these tables and their reports.
@@ -43,6 +45,29 @@ _FACTS_OF_FEED = {
     BED_EVENTS.name: (LIVE_BED_EVENTS, silver.full_bed_events, "event_ts"),
 }
 
+# A stay that was replaced is listed a second time, as ``withdrawn``.
+_STAYS_BY_PATIENT = table_spec(
+    "live_stays_by_patient",
+    patient_id="string",
+    event_id="string",
+    ward="string",
+    admit_ts="timestamp",
+    discharge_ts="timestamp",
+    load_id="string",
+    withdrawn="boolean",
+)
+
+
+def event_ids(warehouse: Warehouse, name: str) -> RunTable:
+    """A table of nothing but event ids."""
+    spec = in_runs(table_spec(name, event_id="string"), keyed=True)
+    return RunTable(warehouse.table(spec), "event_id")
+
+
+def _stays_by_patient(warehouse: Warehouse) -> RunTable:
+    spec = in_runs(_STAYS_BY_PATIENT, keyed=True)
+    return RunTable(warehouse.table(spec), "patient_id", order=("admit_ts",))
+
 
 @dataclass(frozen=True)
 class FactUpdate:
@@ -50,13 +75,12 @@ class FactUpdate:
 
     Attributes:
         stored: All facts after the load.
-        added: The facts that the load added; ``added_count`` is their number.
+        added: The facts that the load added.
         withdrawn: The facts that it replaced by an earlier-loaded copy.
     """
 
     stored: DataFrame
     added: DataFrame
-    added_count: int
     withdrawn: DataFrame
 
     @property
@@ -82,58 +106,89 @@ class FactStore:
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
-        spec, self._build_facts, self._time = _FACTS_OF_FEED[feed.name]
+        self.spec, self._build_facts, self._time = _FACTS_OF_FEED[feed.name]
         self.warehouse = warehouse
-        self.table = warehouse.table(spec)
+        self.facts = RunTable(warehouse.table(self.spec), order=("event_day", "loaded_at"))
+        self._ids = event_ids(warehouse, f"{self.spec.name}_ids")
+        self._by_patient = _stays_by_patient(warehouse) if self.spec is LIVE_STAYS else None
 
     def insert_unseen(self, deliveries: DataFrame, load: Load) -> FactUpdate:
         """Add the events whose id is not stored yet. A stored fact is never changed."""
-        arrived = self._arrivals(deliveries, load)
-        return self._insert(arrived, arrived.limit(0), load)
+        arrived, _ = self._begin(deliveries, load)
+        return self._insert(arrived, self.facts.table.no_rows(), load)
 
     def keep_first_copies(self, deliveries: DataFrame, load: Load) -> FactUpdate:
         """Like :meth:`insert_unseen`, but a copy loaded before the stored one replaces it.
 
         The table then equals a full rebuild in whatever order the deliveries come.
         """
-        arrived = self._arrivals(deliveries, load)
-        withdrawn = arrived.limit(0)
-        if self.table.exists():
-            outranked = self._outranked_by(arrived, load)
-            withdrawn = revise(self.table, outranked, withdrawn, load).drop(CHANGE)
+        arrived, earlier = self._begin(deliveries, load)
+        withdrawn = self.facts.table.no_rows()
+        if earlier:
+            outranked = _outranked_by(arrived, self.facts.read(earlier))
+            withdrawn = revise(self.facts.table, outranked, withdrawn, load).drop(CHANGE)
         return self._insert(arrived, withdrawn, load)
 
-    def _arrivals(self, deliveries: DataFrame, load: Load) -> DataFrame:
+    def _begin(self, deliveries: DataFrame, load: Load) -> tuple[DataFrame, list[Run]]:
+        """The facts of the deliveries, and the runs of earlier loads."""
+        self.warehouse.claim(self.spec, load.job)
+        for table in filter(None, (self.facts, self._ids, self._by_patient)):
+            table.compact(load.load_id)
         placement = {
             "event_day": day_number(self._time),
             "event_month": month_of(calendar_day(self._time)),
             "load_id": F.lit(load.load_id),
         }
-        spec = self.table.spec
-        self.warehouse.claim(spec, load.job)
-        facts = self._build_facts(deliveries).withColumns(placement).select(*spec.columns)
-        return load.once(f"{spec.name}-arrivals", facts) if self.table.exists() else facts
-
-    def _of_other_loads(self, load: Load) -> DataFrame:
-        """The stored facts, without what an interrupted attempt at ``load`` left behind."""
-        return self.table.read_or_empty().where(F.col("load_id") != load.load_id)
-
-    def _outranked_by(self, arrived: DataFrame, load: Load) -> DataFrame:
-        # When loads come in order, file statistics on this filter skip all stored payloads.
-        earliest_arrival = arrived.select(F.min("loaded_at")).scalar()
-        rivals = self._of_other_loads(load).where(F.col("loaded_at") >= earliest_arrival)
-        rank = F.struct(*silver.LOAD_ORDER)
-        challengers = arrived.select("event_id", rank.alias("challenger"))
-        return join_null_safe(rivals, challengers, ["event_id"]).where(F.col("challenger") < rank)
+        facts = self._build_facts(deliveries).withColumns(placement)
+        facts = facts.select(*(name for name in facts.columns if name in self.spec.columns))
+        earlier = self.facts.before(load.load_id)
+        return load.once(f"{self.spec.name}-arrivals", facts) if earlier else facts, earlier
 
     def _insert(self, arrived: DataFrame, withdrawn: DataFrame, load: Load) -> FactUpdate:
-        new = unseen(arrived, self._of_other_loads(load), ["event_id"])
-        added_count = self.table.replace_partitions(new, gather=False)
-        stored = self.table.read_or_empty()
-        added = stored.where(F.col("load_id") == load.load_id)
-        return FactUpdate(stored, added, added_count, withdrawn)
+        known = self._ids.lookup(arrived, self._ids.before(load.load_id))
+        standing = join_null_safe(known, withdrawn.select("event_id"), ["event_id"], "left_anti")
+        new = join_null_safe(arrived, standing.select("event_id"), ["event_id"], "left_anti")
+        added = self.facts.append_once(new, load.load_id)
+
+        appends = {"ids": lambda: self._ids.append_once(added, load.load_id)}
+        if self._by_patient:
+            listed = stack(
+                rows.withColumn("withdrawn", F.lit(rows is withdrawn)) for rows in (added, withdrawn)
+            )
+            appends["stays"] = lambda: self._by_patient.append_once(listed, load.load_id)
+        run_together(self.warehouse.spark, appends)
+        return FactUpdate(self.facts.read(), added, withdrawn)
+
+
+def _outranked_by(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    # When loads come in order, file statistics on this filter skip all stored payloads.
+    earliest_arrival = arrived.select(F.min("loaded_at")).scalar()
+    rivals = stored.where(F.col("loaded_at") >= earliest_arrival)
+    rank = F.struct(*silver.LOAD_ORDER)
+    challengers = arrived.select("event_id", rank.alias("challenger"))
+    return join_null_safe(rivals, challengers, ["event_id"]).where(F.col("challenger") < rank)
+
+
+def stays_around(
+    changed: DataFrame, warehouse: Warehouse, load: Load, step: str
+) -> tuple[DataFrame, DataFrame]:
+    """The stays whose predecessor the ``changed`` stays can have altered, stored as ``step``.
+
+    Returns:
+        Per ``patient_id``, the time ``since`` which stays have changed; and the patients' stays
+        from then on, together with the one just before.
+    """
+    earliest = changed.groupBy("patient_id").agg(F.min("admit_ts").alias("since"))
+    since = load.once(f"{step}-patients", earliest)
+    listed = _stays_by_patient(warehouse).lookup(since).select(*_STAYS_BY_PATIENT.columns)
+    version = ["event_id", "load_id"]
+    standing = join_null_safe(listed, listed.where("withdrawn").select(*version), version, "left_anti")
+    stays = join_null_safe(standing, since, ["patient_id"])
+    latest_first = [F.desc("admit_ts"), F.desc_nulls_first("event_id")]
+    preceding = first_per_key(stays.where("admit_ts < since"), ["patient_id"], latest_first)
+    return since, load.once(f"{step}-stays", stays.where("admit_ts >= since").union(preceding))
 
 
 def add_new_stays(admissions: DataFrame, warehouse: Warehouse, load: Load) -> int:
     """Add the admissions whose event is not stored yet, and return how many that were."""
-    return FactStore(warehouse, ADMISSIONS).insert_unseen(admissions, load).added_count
+    return FactStore(warehouse, ADMISSIONS).insert_unseen(admissions, load).added.count()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardline.feeds import ADMISSIONS, BED_EVENTS
 from wardline.functions.measures import percent
 from wardline.incremental.batches import Batch
-from wardline.incremental.facts import FactStore, FactUpdate
+from wardline.incremental.facts import FactStore, stays_around
 from wardline.incremental.merging import revise
 from wardline.incremental.views import BED_UTILIZATION
 from wardline.operators.joins import join_null_safe, stack
@@ -56,7 +56,7 @@ class _ReadmissionRestatement:
             log.append_once(log.no_rows(), load.load_id)
             return
 
-        restated = load.once("restated", _restated_figures(kpi.read(), _count_changes(facts, load)))
+        restated = load.once("restated", _restated_figures(kpi.read(), _count_changes(batch)))
         rate = F.round(percent("readmissions_after", "admissions_after"), 1)
         fresh = restated.where("admissions_after > 0").select(
             *_FIGURE,
@@ -104,11 +104,10 @@ def restate_readmissions(admissions: DataFrame, warehouse: Warehouse, load: Load
     return log.of_load(load.load_id).read()
 
 
-def _count_changes(facts: FactUpdate, load: Load) -> DataFrame:
+def _count_changes(batch: Batch) -> DataFrame:
     """How many admissions and readmissions the load added to, or took from, each day and ward."""
-    patients = facts.changed.select("patient_id").distinct()
-    concerned = join_null_safe(facts.stored, patients, ["patient_id"], "left_semi")
-    after = load.once("concerned-stays", concerned.drop("raw_json"))
+    facts, load = batch.facts[ADMISSIONS], batch.load
+    _, after = stays_around(facts.changed, batch.warehouse, load, "restated")
     before = stack([after.where(F.col("load_id") != load.load_id), facts.withdrawn])
     signed = stack(
         kpi_readmission_risk(stays).withColumn("sign", F.lit(sign))

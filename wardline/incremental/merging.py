@@ -10,6 +10,13 @@ from wardline.sources.tables import Table
 CHANGE = "change"
 
 
+def net_changes(stale: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows that only one side has, with ``change`` 1 if added and -1 if withdrawn."""
+    signed = stack(rows.withColumn(CHANGE, F.lit(sign)) for rows, sign in ((fresh, 1), (stale, -1)))
+    net = signed.groupBy(*fresh.columns).agg(F.sum(CHANGE).alias(CHANGE))
+    return net.where(F.col(CHANGE) != 0)
+
+
 def revise(table: Table, stale: DataFrame, fresh: DataFrame, load: Load) -> DataFrame:
     """Swap the stored rows ``stale`` for ``fresh`` in a table that has no repeated rows.
 
@@ -17,16 +24,14 @@ def revise(table: Table, stale: DataFrame, fresh: DataFrame, load: Load) -> Data
     stored with the load, so running the load again completes an interrupted rewrite.
 
     Returns:
-        The rows that differ, with ``change`` 1 if added and -1 if withdrawn.
+        The :func:`net_changes`.
     """
     columns, step = list(table.spec.columns), f"{table.spec.name}-changes"
     if not table.exists() and not load.has_done(step):
         table.replace(fresh)
         return table.read().withColumn(CHANGE, F.lit(1).cast("bigint"))
 
-    signed = stack(rows.withColumn(CHANGE, F.lit(sign)) for rows, sign in ((fresh, 1), (stale, -1)))
-    net = signed.groupBy(*columns).agg(F.sum(CHANGE).alias(CHANGE))
-    changes = load.once(step, net.where(F.col(CHANGE) != 0))
+    changes = load.once(step, net_changes(stale.select(*columns), fresh.select(*columns)))
     _apply(table, changes, load)
     return changes
 

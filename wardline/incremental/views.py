@@ -11,14 +11,14 @@ from wardline.feeds import ADMISSIONS, BED_EVENTS, CLEANING
 from wardline.functions.measures import all_present
 from wardline.functions.times import calendar_day, day_number, in_month_of_any, month_of, on_any_day
 from wardline.incremental.batches import Batch, Scope, View
-from wardline.incremental.facts import FACTS_JOB, FactStore, FactUpdate
+from wardline.incremental.facts import FACTS_JOB, FactStore, FactUpdate, event_ids, stays_around
 from wardline.models import length_of_stay
 from wardline.operators.joins import join_null_safe, stack
 from wardline.plans import beds, gold, placements, readmissions, wards
 from wardline.schemas import KPI_BED_UTILIZATION, KPI_ER_WAIT_TIMES, TableSpec, table_spec
 from wardline.sources.tables import Warehouse
 
-_HISTORIC_STAYS = table_spec("live_historic_stays", event_id="string")
+_HISTORIC_STAYS = "live_historic_stays"
 
 
 def _by_month(name: str, /, **columns: str) -> TableSpec:
@@ -92,18 +92,19 @@ def _of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
 
 def _changed_patients(batch: Batch, stored: DataFrame) -> Scope:
     """A late stay changes what precedes the patient's next one, however far ahead that lies."""
-    stays = batch.facts[ADMISSIONS]
-    patients = batch.load.once("alert-patients", stays.changed.select("patient_id").distinct())
-    history = _of_patients(stays.stored, patients).drop("raw_json")
-    return Scope(
-        [batch.load.once("alert-stays", history)], lambda rows: _of_patients(rows, patients)
-    )
+    changed = batch.facts[ADMISSIONS].changed
+    since, stays = stays_around(changed, batch.warehouse, batch.load, "alert")
+
+    def pick(rows: DataFrame) -> DataFrame:
+        recent = rows.where(F.col("month") >= since.select(F.min(month_of("since"))).scalar())
+        return join_null_safe(recent, since, ["patient_id"]).where("admit_ts >= since")
+
+    return Scope([stays], pick)
 
 
 def _readmission_alerts(batch: Batch, stays: DataFrame) -> DataFrame:
     flagged = readmissions.flag_readmissions(stays).where("is_30day_readmission")
-    historic = batch.warehouse.table(_HISTORIC_STAYS).read_or_empty()
-    exempt = join_null_safe(historic, stays.select("event_id"), ["event_id"], "left_semi")
+    exempt = event_ids(batch.warehouse, _HISTORIC_STAYS).lookup(stays)
     return _filed_under(join_null_safe(flagged, exempt, ["event_id"], "left_anti"), "admit_ts")
 
 
@@ -129,8 +130,8 @@ def seed_stay_history(admissions: DataFrame, warehouse: Warehouse) -> None:
     Call it before the first batch. Later calls do nothing.
     """
     load = warehouse.load(FACTS_JOB, "history")
-    historic = warehouse.table(_HISTORIC_STAYS)
-    if not historic.has_load(load.load_id):
+    historic = event_ids(warehouse, _HISTORIC_STAYS)
+    if not historic.runs():
         seeded = FactStore(warehouse, ADMISSIONS).insert_unseen(admissions, load)
         historic.append_once(seeded.added, load.load_id)
 

@@ -1,4 +1,4 @@
-"""The daily run: publish waiting files, land all messages, rebuild silver, rebuild gold."""
+"""The daily run: publish waiting files, land the messages, rebuild silver, rebuild gold."""
 
 import logging
 import time
@@ -8,12 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardline.feeds import Feed
-from wardline.jobs.publish import PUBLISHED, publish_waiting, published_messages
+from wardline.feeds import FEEDS, Feed
+from wardline.jobs.publish import publish_waiting
 from wardline.jobs.refresh import refresh_gold, refresh_silver
 from wardline.session import run_together
+from wardline.sources.stores import Target
 from wardline.sources.tables import Warehouse
-from wardline.streaming.ingest import ingest
+from wardline.streaming.ingest import destinations, ingest
 
 log = logging.getLogger(__name__)
 
@@ -21,38 +22,44 @@ Counts = dict[str, int]
 
 
 def run_daily(
-    warehouse: Warehouse,
+    target: Target,
     files: Mapping[Feed, DataFrame],
-    messages: Mapping[str, DataFrame],
+    sources: Mapping[str, DataFrame],
     run_time: datetime,
     retry_delay: timedelta = timedelta(minutes=5),
+    forward: Callable[[Warehouse], int] | None = None,
 ) -> dict[str, Counts]:
-    """Run the four stages in order. Each starts only when the one before has finished.
+    """Run the stages in order. Each starts only when the one before has finished.
 
     A failed stage is tried once more after ``retry_delay``; a second failure ends the run. Every
     stage can be repeated, so a run that was stopped is simply started again.
 
     Args:
         files: The feeds, each with the stream of its export files.
-        messages: Streams of further messages, by the name of their source.
+        sources: The streams of messages to land, by name; no others are read. The published
+            messages belong among them unless they reach another source by being forwarded.
+        forward: Sends the published messages of a workspace on, before anything is landed.
 
     Returns:
         Per stage, the messages sent per topic or the rows written per table.
     """
 
     def land_messages() -> Counts:
+        feeds = list(files) or FEEDS
+        names = [target.table(spec).create().spec.name for spec in destinations(feeds)]
         runs = {
-            source: partial(ingest, stream, warehouse, feeds=list(files), source=source)
-            for source, stream in {PUBLISHED: published_messages(warehouse), **messages}.items()
+            source: partial(ingest, stream, target, feeds, source=source)
+            for source, stream in sources.items()
         }
-        added = run_together(warehouse.spark, runs)
-        return {table: sum(rows[table] for rows in added.values()) for table in added[PUBLISHED]}
+        added = run_together(target.spark, runs).values()
+        return {name: sum(rows[name] for rows in added) for name in names}
 
     stages = {
-        "publish": lambda: publish_waiting(files, warehouse),
+        "publish": lambda: publish_waiting(files, target.workspace),
+        **({"forward": lambda: {"messages": forward(target.workspace)}} if forward else {}),
         "ingest": land_messages,
-        "silver": lambda: refresh_silver(warehouse, warehouse, run_time),
-        "gold": lambda: refresh_gold(warehouse, warehouse),
+        "silver": lambda: refresh_silver(target, target, run_time),
+        "gold": lambda: refresh_gold(target, target),
     }
     return {name: _with_one_retry(name, stage, retry_delay) for name, stage in stages.items()}
 

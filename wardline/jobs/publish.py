@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from wardline.schemas import FEED_MESSAGES, table_spec
 from wardline.session import run_together
 from wardline.sources.loads import Load
 from wardline.sources.messages import folder_messages, send_to_kafka
-from wardline.sources.tables import Warehouse
+from wardline.sources.tables import BATCH_BYTES, Table, Warehouse
 from wardline.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
@@ -81,16 +81,32 @@ def publish_waiting(files: Mapping[Feed, DataFrame], warehouse: Warehouse) -> di
     return run_together(warehouse.spark, {feed.topic: partial(drain, feed) for feed in files})
 
 
-def published_messages(warehouse: Warehouse, max_bytes_per_batch: int | None = None) -> DataFrame:
+def published_messages(warehouse: Warehouse, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """The stream of all messages that were published in ``warehouse``."""
     outbox = warehouse.table(PUBLISHED_MESSAGES).create()
     return folder_messages(warehouse.spark, outbox.path, max_bytes_per_batch)
 
 
-def forward_to_kafka(warehouse: Warehouse, servers: str) -> None:
-    """Send the published messages that were not sent before to their topics, at least once."""
+def forward_to_kafka(warehouse: Warehouse, servers: str) -> int:
+    """Send the published messages that were not sent before, at least once, and count them."""
 
-    def handle(messages: DataFrame, load: Load) -> None:
+    def send(messages: DataFrame, load_id: str) -> int:
         send_to_kafka(messages, servers)
+        return messages.count()
+
+    return _forward(warehouse, "forward_to_kafka", send)
+
+
+def forward_to_log(warehouse: Warehouse, message_log: Table) -> int:
+    """Add each published message to a folder of messages once, and count those added."""
+    return _forward(warehouse, "forward_to_log", message_log.append_once)
+
+
+def _forward(warehouse: Warehouse, job: str, send: Callable[[DataFrame, str], int]) -> int:
+    sent = []
+
+    def handle(messages: DataFrame, load: Load) -> None:
+        sent.append(send(messages, load.load_id))
 
-    run_stream(published_messages(warehouse), warehouse, "forward_to_kafka", handle)
+    run_stream(published_messages(warehouse), warehouse, job, handle)
+    return sum(sent)

@@ -1,23 +1,22 @@
-"""Preparing a warehouse for ingestion."""
+"""Preparing a warehouse or a catalog namespace for ingestion."""
 
 from functools import partial
 
 from wardline.feeds import FEEDS
 from wardline.session import run_together
-from wardline.sources.stores import Source
-from wardline.sources.tables import Table, Warehouse
+from wardline.sources.database import ManagedTable
+from wardline.sources.stores import Source, Target
+from wardline.sources.tables import Table
 
 HISTORY_LOAD = "history"
 
 
-def create_bronze(warehouse: Warehouse) -> list[Table]:
+def create_bronze(target: Target) -> list[Table | ManagedTable]:
     """Create the three raw tables, empty, unless they exist. Landed rows are never touched."""
-    return [warehouse.table(feed.bronze).create() for feed in FEEDS]
+    return [target.table(feed.bronze).create() for feed in FEEDS]
 
 
-def import_bronze(
-    source: Source, warehouse: Warehouse, load_id: str = HISTORY_LOAD
-) -> dict[str, int]:
+def import_bronze(source: Source, target: Target, load_id: str = HISTORY_LOAD) -> dict[str, int]:
     """Append raw tables that were landed elsewhere, unchanged. Repeating it adds nothing.
 
     Returns:
@@ -25,6 +24,6 @@ def import_bronze(
     """
     appends = {
         table.spec.name: partial(table.append_once, source.read(table.spec), load_id)
-        for table in create_bronze(warehouse)
+        for table in create_bronze(target)
     }
-    return run_together(warehouse.spark, appends)
+    return run_together(target.spark, appends)

@@ -24,16 +24,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def unseen(arrivals: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``arrivals`` whose key is not in a much larger ``history``.
-
-    A plain anti join can only broadcast the history, so it would shuffle all of it. Narrowing the
-    history to the arriving keys first lets Spark broadcast those instead when they are few.
-    """
-    known = join_null_safe(history.select(*keys), arrivals.select(*keys), keys, "left_semi")
-    return join_null_safe(arrivals, known, keys, "left_anti")
-
-
 def differences(keys: Sequence[str], /, **versions: DataFrame) -> DataFrame:
     """The keys on which two versions of a table disagree, with both versions' values.
 

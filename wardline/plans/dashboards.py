@@ -10,7 +10,7 @@ from wardline.feeds import EMERGENCY
 from wardline.functions.measures import constant
 from wardline.operators.joins import stack
 from wardline.plans.gold import headlines
-from wardline.schemas import TableSpec
+from wardline.schemas import KPI_BED_UTILIZATION, KPI_ER_WAIT_TIMES, KPI_READMISSION_RISK, TableSpec
 
 _UNDATED = -1
 
@@ -34,6 +34,19 @@ def readmission_dashboard(readmission_kpi: DataFrame) -> DataFrame:
     return _newest_first(readmission_kpi, dashboard_position=order)
 
 
+def all_dashboards(kpis: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The three dashboards one after the other, with nulls in the columns of the other two."""
+    served = {
+        KPI_BED_UTILIZATION: lambda kpi: bed_dashboard(kpi).drop("report_position"),
+        KPI_ER_WAIT_TIMES: er_dashboard,
+        KPI_READMISSION_RISK: readmission_dashboard,
+    }
+    return stack(
+        serve(kpis[spec]).select(F.lit(spec.name).alias("table_name"), "*")
+        for spec, serve in served.items()
+    )
+
+
 def _newest_first(kpi: DataFrame, **positions: Sequence[Column]) -> DataFrame:
     """Number a stored KPI table from 1, once per given order within the day; undated rows last.
 

@@ -27,7 +27,7 @@ def bronze_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse(namespace=f"hospital_{uuid4().hex}")
     create_bronze(warehouse)
-    import_bronze(inputs, warehouse)
+    import_bronze(inputs.source, warehouse)
     tables = create_bronze(Warehouse(spark, warehouse.root, warehouse.namespace))
     by_name = {table.spec.name: spark.table(table.sql_name) for table in tables}
     return column_profile(by_name).drop("filled_count")

@@ -1,17 +1,18 @@
 """What the queries start from, and the dates that they report as of."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import schemas
 from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES, FEEDS, OCCUPIED, Feed
 from wardline.plans import bronze, gold, readmissions, silver
 from wardline.session import run_together
+from wardline.sources.database import Database
 from wardline.sources.extract import Extract
-from wardline.sources.messages import folder_messages
 from wardline.sources.scratch import new_folder, stage
 from wardline.sources.tables import Warehouse
 
@@ -21,21 +22,54 @@ def utc(year: int, month: int, day: int, hour: int = 0) -> datetime:
 
 
 # By default, the queries report on the first half of 2025. Each takes its dates as keywords.
+PERIOD_START = utc(2025, 1, 1)
 PERIOD_END = utc(2025, 7, 1)
 RUN_TIME = utc(2025, 7, 1, hour=6)
 TEST_PERIOD_START = utc(2025, 5, 1)
 
+CATALOG_PREFIX = "catalog:"
+
+_STORED_LAYERS = "spark.wardline.storedLayers"
 _STAY_BASICS = ("event_id", "patient_id", "ward", "admit_ts", "discharge_ts")
 _BED_BASICS = ("event_id", "bed_id", "ward", "status", "event_ts")
 
 
-class Inputs(Extract):
+@contextmanager
+def stored_layers(spark: SparkSession, enabled: bool = True) -> Iterator[None]:
+    """Let queries read the silver and gold tables as last stored, instead of deriving them anew.
+
+    That is much faster, but leaves out whatever has landed since the last refresh.
+    """
+    before = spark.conf.get(_STORED_LAYERS, "false")
+    spark.conf.set(_STORED_LAYERS, enabled)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STORED_LAYERS, before)
+
+
+class Inputs:
     """The input tables of a query, and the cleaned tables derived from them.
 
-    A silver or gold table comes from the folder if that is a warehouse which holds it, and from
-    bronze otherwise. The ``stored_*`` forms compute it once, for plans that read it several times.
+    ``location`` is a folder, or ``catalog:`` and a namespace. Silver and gold tables come from
+    bronze, except within :func:`stored_layers`. The ``stored_*`` forms compute one of them once,
+    for plans that read it several times.
     """
 
+    def __init__(self, spark: SparkSession, location: str):
+        if str(location).startswith(CATALOG_PREFIX):
+            self.source = Database(spark, location.removeprefix(CATALOG_PREFIX))
+        else:
+            self.source = Extract(spark, location)
+        self.spark = self.source.spark
+        self._uses_layers = spark.conf.get(_STORED_LAYERS, "false") == "true"
+
+    def read(self, spec: schemas.TableSpec) -> DataFrame:
+        return self.source.read(spec)
+
+    def stream(self, spec: schemas.TableSpec) -> DataFrame:
+        return self.source.stream(spec)
+
     def bronze(self, feed: Feed) -> DataFrame:
         return self.read(feed.bronze)
 
@@ -43,7 +77,7 @@ class Inputs(Extract):
         return {feed: self.bronze(feed) for feed in FEEDS}
 
     def message_stream(self) -> DataFrame:
-        return folder_messages(self.spark, self.table(schemas.FEED_MESSAGES).path)
+        return self.stream(schemas.FEED_MESSAGES)
 
     def waiting(self, feed: Feed) -> DataFrame:
         """The bronze rows that the messages in the log will land as."""
@@ -68,20 +102,20 @@ class Inputs(Extract):
         return readmissions.flag_readmissions(self.stored_stays(), within_days)
 
     def kpis(self) -> dict[schemas.TableSpec, DataFrame]:
-        if all(self.table(spec).exists() for spec in schemas.GOLD_TABLES):
+        if self._uses_layers:
             return {spec: self.read(spec) for spec in schemas.GOLD_TABLES}
         return gold.all_kpis(self.stored(schemas.FACT_ADMISSIONS), self.bed_events())
 
     def derived(self, spec: schemas.TableSpec) -> DataFrame:
         """A silver or gold table."""
-        return self.read(spec) if self.table(spec).exists() else _BUILDERS[spec](self)
+        return self.read(spec) if self._uses_layers else _BUILDERS[spec](self)
 
     def stored(
         self, spec: schemas.TableSpec, *columns: str, where: Column | str = "true"
     ) -> DataFrame:
         """A silver or gold table, or just the given columns and rows of it, as a scan of files."""
         wanted = self.derived(spec).where(where).select(*columns or spec.columns)
-        return wanted if self.table(spec).exists() else stage(wanted)
+        return wanted if self._uses_layers else stage(wanted)
 
     def stored_stays(self, *further: str, where: Column | str = "true") -> DataFrame:
         """Who stayed where and when, and ``further`` columns of the admission facts."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.feeds import ADMISSIONS, BED_EVENTS
 from wardline.incremental import views
-from wardline.incremental.dimensions import LIVE_BED_BOARD
-from wardline.incremental.facts import LIVE_BED_EVENTS
+from wardline.incremental.dimensions import BED_BOARD
+from wardline.incremental.facts import FactStore
 from wardline.models import length_of_stay
 from wardline.plans.bronze import parse_feed
 from wardline.queries.inputs import TEST_PERIOD_START, Inputs
@@ -38,7 +38,7 @@ def live_bed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     follow_facts({BED_EVENTS: inputs.stream(BED_EVENTS.bronze)}, warehouse)
-    return warehouse.table(LIVE_BED_EVENTS).read_or_empty().select(*FACT_BED_UTILIZATION.columns)
+    return FactStore(warehouse, BED_EVENTS).facts.read().select(*FACT_BED_UTILIZATION.columns)
 
 
 def live_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def live_bed_board(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     follow_bed_board(inputs.stream(BED_EVENTS.bronze), warehouse)
-    board = warehouse.table(LIVE_BED_BOARD).read_or_empty()
+    board = BED_BOARD.read(warehouse)
     return board.select("bed_id", "ward", "status", "patient_id", "event_ts")
 
 

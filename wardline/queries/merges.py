@@ -33,7 +33,7 @@ def dim_patients_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient dimension after merging new admissions, with what happened to each patient."""
     upsert = partial(dimensions.upsert_patients, run_time=RUN_TIME)
     warehouse, changes = _merge_waiting(Inputs(spark, data_dir), ADMISSIONS, upsert)
-    patients = warehouse.table(dimensions.LIVE_PATIENTS).read_or_empty()
+    patients = dimensions.PATIENTS.read(warehouse)
     shown = patients.select(*DIM_PATIENTS.columns).drop("updated_at")
     return dimensions.with_change_kind(shown, changes, "patient_id")
 
@@ -42,7 +42,7 @@ def dim_diagnoses_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnosis dimension after merging new records, with what happened to each patient."""
     upsert = dimensions.upsert_diagnoses
     warehouse, changes = _merge_waiting(Inputs(spark, data_dir), DIAGNOSES, upsert)
-    diagnoses = warehouse.table(dimensions.LIVE_DIAGNOSES).read_or_empty()
+    diagnoses = dimensions.DIAGNOSES.read(warehouse)
     shown = diagnoses.select(*DIM_DIAGNOSES.columns)
     return dimensions.with_change_kind(shown, changes, "patient_id")
 
@@ -51,7 +51,7 @@ def fact_admissions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The admission facts after adding unseen events, marking those that are new."""
     warehouse, _ = _merge_waiting(Inputs(spark, data_dir), ADMISSIONS, facts.add_new_stays)
     is_new = (F.col("load_id") == _MESSAGE_LOAD).alias("is_new")
-    stays = warehouse.table(facts.LIVE_STAYS).read_or_empty()
+    stays = facts.FactStore(warehouse, ADMISSIONS).facts.read()
     return stays.select(*FACT_ADMISSIONS.columns, is_new)
 
 

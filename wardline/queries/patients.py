@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.feeds import DIAGNOSES
+from wardline.feeds import ADMISSIONS, DIAGNOSES
+from wardline.jobs.release import RESEARCH_STAYS, release_stays
 from wardline.plans import diagnoses, infections, patients
 from wardline.queries.inputs import Inputs
 from wardline.schemas import DIAGNOSIS_CODES
@@ -64,3 +65,16 @@ def hospital_onset_infections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infections first recorded at least 48 hours into a stay, for infection control."""
     inputs = Inputs(spark, data_dir)
     return infections.hospital_onset(inputs.stored_stays(), inputs.records())
+
+
+def research_extract(
+    spark: SparkSession, data_dir: str, *, secret: str = "study-one", min_patients: int = 5
+) -> DataFrame:
+    """Stays under pseudonyms, with coarse ages and dates, and without rare profiles.
+
+    The default secret is an example. A real release needs its own; see ``wardline release``.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    release_stays(inputs.bronze(ADMISSIONS), warehouse, secret, min_patients)
+    return warehouse.read(RESEARCH_STAYS)

@@ -58,7 +58,7 @@ def bronze_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the raw tables from their payloads in a new warehouse; return each changed value."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
-    repair.repair_bronze(inputs, warehouse)
+    repair.repair_bronze(inputs.source, warehouse)
     return repair.repaired_values(warehouse)
 
 

@@ -1,19 +1,23 @@
 """Queries that rebuild the silver and gold tables, singly or as whole layers."""
 
 from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline import schemas
 from wardline.feeds import ADMISSIONS, BED_EVENTS, DIAGNOSES
 from wardline.jobs.daily import run_daily
+from wardline.jobs.publish import PUBLISHED, published_messages
 from wardline.jobs.reconcile import control_totals
 from wardline.jobs.refresh import refresh_gold, refresh_silver, replace_tables
 from wardline.jobs.setup import import_bronze
 from wardline.operators.profiling import column_profile
-from wardline.plans import beds, gold, silver
+from wardline.plans import beds, dashboards, gold, silver
 from wardline.queries.inputs import RUN_TIME, Inputs, utc
+from wardline.sources.database import Database
 from wardline.sources.exports import split_by_feed
+from wardline.sources.scratch import new_folder
 from wardline.sources.tables import Warehouse
 
 
@@ -85,7 +89,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all five cleaned tables in one run; return how filled each stored column is."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
-    refresh_silver(inputs, warehouse, RUN_TIME)
+    refresh_silver(inputs.source, warehouse, RUN_TIME)
     profile = column_profile({spec.name: warehouse.read(spec) for spec in schemas.SILVER_TABLES})
     return profile.select("table_name", "column_name", "row_count", "filled_count")
 
@@ -104,21 +108,32 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job on top of the raw tables; return the headlines of the KPI tables."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
-    import_bronze(inputs, warehouse)
+    import_bronze(inputs.source, warehouse)
     run_daily(
         warehouse,
         files=split_by_feed(inputs.stream(schemas.EVENT_FILES)),
-        messages={"log": inputs.message_stream()},
+        sources={"log": inputs.message_stream(), PUBLISHED: published_messages(warehouse)},
         run_time=utc(2025, 8, 15, hour=6),
         retry_delay=timedelta(seconds=5),
     )
     return _stored_headlines(warehouse)
 
 
+def catalog_warehouse(spark: SparkSession, data_dir: str, *, table_format: str = "orc") -> DataFrame:
+    """Run the daily job on the catalog tables of a new namespace; return its three dashboards."""
+    inputs = Inputs(spark, data_dir)
+    database = Database(spark, f"hospital_{uuid4().hex}", table_format)
+    spark.sql(f"CREATE NAMESPACE {database.name} LOCATION :at", args={"at": new_folder(spark)})
+    import_bronze(inputs.source, database)
+    sources = {"log": inputs.message_stream()}
+    run_daily(database, {}, sources, utc(2025, 8, 1, hour=6), timedelta(seconds=5))
+    return dashboards.all_dashboards({spec: database.read(spec) for spec in schemas.GOLD_TABLES})
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and gold, and check each stored table's total against the layer below it."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
-    refresh_silver(inputs, warehouse, RUN_TIME)
+    refresh_silver(inputs.source, warehouse, RUN_TIME)
     refresh_gold(warehouse, warehouse)
-    return control_totals(inputs, warehouse)
+    return control_totals(inputs.source, warehouse)

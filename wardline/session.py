@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+# Up to so many keys are looked for by name in Parquet's page index, rather than by a scan.
+LISTED_KEYS = 500
+
 # Results depend on these.
 REQUIRED_SETTINGS = {
     # Event times without a zone mean UTC, and report days are UTC days.
@@ -22,6 +25,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A longer list would reach the files only as its range, which skips next to nothing.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(LISTED_KEYS),
     # A task that writes to only a few folders then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     # By default, listing a table that is stored by day takes one task per folder.

@@ -1,49 +1,119 @@
-"""Tables that a catalog manages, for teams whose raw tables already live in one.
+"""Tables that a catalog manages, addressed by name and stored in a chosen format.
 
 The format is any that the session knows. Delta and Iceberg need their connectors on the class
 path, and then replace a table in one transaction.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.schemas import TableSpec
 from wardline.session import configure
-from wardline.sources.tables import write_counted
+from wardline.sources.tables import BATCH_BYTES, Warehouse, write_counted
+
+_LOAD_ID = "load_id"
+
+
+class Database:
+    """A namespace, such as ``hospital`` or ``main.hospital``, as source or target.
+
+    Args:
+        state: The folder for what is no catalog table: read positions and published messages. By
+            default it lies in the namespace's own folder.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, table_format: str = "parquet", state: str | None = None
+    ):
+        self.spark = configure(spark)
+        self.name = name
+        self.table_format = table_format
+        self._state = state
+
+    def create(self) -> "Database":
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name}")
+        return self
+
+    @cached_property
+    def workspace(self) -> Warehouse:
+        """Where the jobs that write to this namespace keep their own files."""
+        if self._state:
+            return Warehouse(self.spark, self._state)
+        location = self.spark.catalog.getDatabase(self.create().name).locationUri
+        if not location:
+            raise ValueError(f"{self.name} has no folder of its own; name one for its jobs' state")
+        return Warehouse(self.spark, f"{unquote(location)}/wardline-state")
+
+    def table(self, spec: TableSpec) -> "ManagedTable":
+        return ManagedTable(self, spec)
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.table(spec).read()
+
+    def stream(self, spec: TableSpec, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+        reader = self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
+        return reader.table(self.table(spec).sql_name).select(*spec.columns)
 
 
 @dataclass(frozen=True)
 class ManagedTable:
-    """A table that is read and written by its name in the catalog."""
+    """A table that is read and written by its name. Writes return how many rows they wrote."""
 
-    spark: SparkSession
+    database: Database
     spec: TableSpec
-    sql_name: str
-    table_format: str
+
+    @property
+    def sql_name(self) -> str:
+        return f"{self.database.name}.{self.spec.name}"
+
+    def create(self) -> "ManagedTable":
+        """Make the table, with a partition for each load to come, unless it exists."""
+        self.database.create().spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({self.spec.ddl}, {_LOAD_ID} string) "
+            f"USING {self.database.table_format} PARTITIONED BY ({_LOAD_ID})"
+        )
+        return self
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.sql_name).select(*self.spec.columns)
+        return self._current().select(*self.spec.columns)
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace all rows, creating the table if need be, and return how many were written."""
-
+        """Replace all rows, creating the table if need be."""
+        return self._save(rows, "overwrite")
+
+    def append_once(self, rows: DataFrame, load_id: str) -> int:
+        """Add the rows of one load. Repeating the load adds nothing.
+
+        A second attempt replaces the load's partition. A table that was made elsewhere has none.
+        Delta then recognises the attempt by itself, while in other formats a failure just after
+        the write lands the rows again, as redeliveries.
+        """
+        load = self.database.workspace.load(f"append_{self.spec.name}", load_id)
+        if load.has_done("append"):
+            return 0
+        if _LOAD_ID in self._current().columns:
+            partition = f"{self.sql_name} PARTITION ({_LOAD_ID} = '{load.load_id}')"
+            rows.sparkSession.sql(
+                f"INSERT OVERWRITE {partition} SELECT * FROM {{rows}}",
+                rows=rows.select(*self.spec.columns),
+            )
+            written = self._current().where(F.col(_LOAD_ID) == load_id).count()
+        else:
+            written = self._save(rows, "append", txnAppId=load_id, txnVersion="0")
+        load.mark_done("append")
+        return written
+
+    def _current(self) -> DataFrame:
+        # A stream writes from a session of its own, which leaves this one's file list outdated.
+        self.database.spark.catalog.refreshTable(self.sql_name)
+        return self.database.spark.table(self.sql_name)
+
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> int:
         def save(writer: DataFrameWriter) -> None:
-            writer.format(self.table_format).mode("overwrite").saveAsTable(self.sql_name)
+            writer.saveAsTable(self.sql_name, self.database.table_format, mode, **options)
 
         return write_counted(rows.select(*self.spec.columns), self.sql_name, save)
-
-
-class Database:
-    """An existing namespace, such as ``hospital`` or ``main.hospital``, as source or target."""
-
-    def __init__(self, spark: SparkSession, name: str, table_format: str = "parquet"):
-        self.spark = configure(spark)
-        self.name = name
-        self.table_format = table_format
-
-    def table(self, spec: TableSpec) -> ManagedTable:
-        return ManagedTable(self.spark, spec, f"{self.name}.{spec.name}", self.table_format)
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.schemas import TableSpec
 from wardline.session import configure
-from wardline.sources.tables import Table
+from wardline.sources.tables import BATCH_BYTES, Table
 
 
 class Extract:
@@ -23,5 +23,5 @@ class Extract:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).size_shuffles().read()
 
-    def stream(self, spec: TableSpec, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spec: TableSpec, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
         return self.table(spec).size_shuffles().stream(max_bytes_per_batch)

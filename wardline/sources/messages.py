@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 
 from wardline.feeds import FEEDS, Feed
 from wardline.schemas import FEED_MESSAGES
-from wardline.sources.tables import Table
+from wardline.sources.tables import BATCH_BYTES, Table
 
-# A backlog is landed in steps of this size, so a failure repeats one step rather than all of it.
-BATCH_BYTES = 64 * 2**30
+# About as much as a batch of files.
 BATCH_MESSAGES = 200_000_000
 
 
 def folder_messages(
-    spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None
+    spark: SparkSession, folder: str, max_bytes_per_batch: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream every message in ``folder``, on all topics, from the oldest file on."""
-    return Table(spark, FEED_MESSAGES, folder).stream(max_bytes_per_batch or BATCH_BYTES)
+    return Table(spark, FEED_MESSAGES, folder).stream(max_bytes_per_batch)
 
 
 def kafka_messages(

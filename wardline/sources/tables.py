@@ -15,6 +15,9 @@ from wardline.sources.loads import Load, checked_load_id
 
 log = logging.getLogger(__name__)
 
+# A backlog is streamed in steps of this size, so a failure repeats one step rather than all of it.
+BATCH_BYTES = 64 * 2**30
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The load that holds all rows of a table that is replaced as a whole.
 _WHOLE = "whole"
@@ -51,7 +54,7 @@ class Table:
     def create(self) -> "Table":
         """Make the table, empty, unless it exists."""
         Folder(self.spark, self.path).create()
-        self._announce()
+        self.announce()
         return self
 
     def read(self) -> DataFrame:
@@ -71,19 +74,13 @@ class Table:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def stream(
-        self, max_bytes_per_batch: int | None = None, follow_retries: bool = False
-    ) -> DataFrame:
+    def stream(self, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
         """The rows of an append-only table as a stream, from its oldest file on.
 
-        Args:
-            follow_retries: Go on when a repeated load has replaced files that the stream had
-                already noted. Their rows then come with the new files, perhaps for a second time.
+        A file that vanishes before the stream has read it is an error.
         """
         reader = self.spark.readStream.schema(self.spec.ddl).options(**self._options)
-        reader = reader.option("ignoreMissingFiles", follow_retries)
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # By default a file that turns up with a week-old modification time would be passed over.
         reader = reader.option("maxFileAge", "36500d")
         # A file stream refuses a plain path to a single file, but accepts a pattern matching it.
@@ -122,7 +119,7 @@ class Table:
         """Leave no rows in a :attr:`partition_folder`, which :meth:`replace_partitions` cannot."""
         nothing = self.no_rows().drop(*self.spec.partition_by)
         nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        self._announce()
+        self.announce()
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, whether or not they are there already."""
@@ -144,13 +141,20 @@ class Table:
     def append_once(self, rows: DataFrame, load_id: str) -> int:
         """Add the rows of one load to an undivided table. Repeating the load adds nothing.
 
-        Each load has a subfolder, so a second attempt replaces what an interrupted one left.
+        A load is written to a hidden subfolder, which gets its name only when it is complete. So
+        readers and streams never see files that a second attempt would replace.
         """
         if self.has_load(load_id):
             return 0
-        path = self.of_load(load_id).path
-        written = self._write(rows, path, "overwrite")
-        Folder(self.spark, f"{path}/_done").create()
+        finished = Folder(self.spark, self.of_load(load_id).path)
+        # An object store renames file by file. If that was cut off, the load is redone in place.
+        hidden = Folder(self.spark, f"{self.path}/_pending-{load_id}")
+        folder = finished if finished.exists() else hidden
+        written = self._write(rows, folder.path, "overwrite")
+        Folder(self.spark, f"{folder.path}/_done").create()
+        if folder is hidden:
+            hidden.move_to(finished)
+        self.announce()
         return written
 
     @property
@@ -174,10 +178,10 @@ class Table:
             writer.mode(mode).parquet(path, partitionBy=list(folders) or None)
 
         written = write_counted(rows, self.spec.name, save)
-        self._announce()
+        self.announce()
         return written
 
-    def _announce(self) -> None:
+    def announce(self) -> None:
         """Enter the table in the catalog if need be, and make SQL see its current files."""
         if self.namespace is None:
             return
@@ -209,6 +213,11 @@ class Warehouse:
         if namespace is not None:
             self._create_namespace(_quoted(namespace))
 
+    @property
+    def workspace(self) -> "Warehouse":
+        """Where the jobs that write to these tables keep their own files."""
+        return self
+
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, spec, f"{self.root}/{spec.name}", self.namespace)
 

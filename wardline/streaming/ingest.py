@@ -11,7 +11,7 @@ from wardline.plans import bronze
 from wardline.schemas import REJECTS, TableSpec
 from wardline.session import run_together
 from wardline.sources.loads import Load
-from wardline.sources.tables import Warehouse
+from wardline.sources.stores import Target
 from wardline.streaming.runner import run_stream
 
 
@@ -22,7 +22,7 @@ def destinations(feeds: Sequence[Feed] = FEEDS) -> list[TableSpec]:
 
 def ingest(
     messages: DataFrame,
-    warehouse: Warehouse,
+    target: Target,
     feeds: Sequence[Feed] = FEEDS,
     every: str | None = None,
     source: str = "log",
@@ -38,36 +38,37 @@ def ingest(
     Returns:
         The rows that this run added per table.
     """
-    added = Counter({warehouse.table(spec).create().spec.name: 0 for spec in destinations(feeds)})
+    added = Counter({target.table(spec).create().spec.name: 0 for spec in destinations(feeds)})
 
     def handle(batch: DataFrame, load: Load) -> None:
-        added.update(land(batch, warehouse, load.load_id, feeds))
+        added.update(land(batch, target, load.load_id, feeds))
 
-    run_stream(messages, warehouse, f"ingest_{source}", handle, every)
+    run_stream(messages, target.workspace, f"ingest_{source}", handle, every)
     return dict(added)
 
 
 def land(
-    messages: DataFrame, warehouse: Warehouse, load_id: str, feeds: Sequence[Feed] = FEEDS
+    messages: DataFrame, target: Target, load_id: str, feeds: Sequence[Feed] = FEEDS
 ) -> dict[str, int]:
-    """Parse one batch of messages once and append it to the tables, once per ``load_id``."""
-    classified = bronze.classify(messages, feeds).persist()
-    try:
-        # The first write fills the cache, from which the others then read at the same time.
-        rejected = warehouse.table(REJECTS).append_once(bronze.rejects(classified), load_id)
-        return land_accepted(classified, warehouse, load_id, feeds) | {REJECTS.name: rejected}
-    finally:
-        classified.unpersist()
+    """Append one batch of messages to the tables, once per ``load_id``.
+
+    Each feed parses only its own topic and fields, so no batch has to fit in a cache.
+    """
+    rows = {feed.bronze: bronze.parse_feed(messages, feed) for feed in feeds}
+    rows[REJECTS] = bronze.rejects(bronze.classify(messages, feeds))
+    return _append_all(rows, target, load_id)
 
 
 def land_accepted(
-    classified: DataFrame, warehouse: Warehouse, load_id: str, feeds: Sequence[Feed] = FEEDS
+    classified: DataFrame, target: Target, load_id: str, feeds: Sequence[Feed] = FEEDS
 ) -> dict[str, int]:
-    """Append each feed's sound messages to its raw table. Pass cached or stored messages."""
+    """Append each feed's sound messages to its raw table. Pass stored messages."""
+    rows = {feed.bronze: bronze.deliveries(classified, feed) for feed in feeds}
+    return _append_all(rows, target, load_id)
 
-    def append(feed: Feed) -> int:
-        rows = bronze.deliveries(classified, feed)
-        return warehouse.table(feed.bronze).append_once(rows, load_id)
 
-    appends = {feed.bronze.name: partial(append, feed) for feed in feeds}
-    return run_together(warehouse.spark, appends)
+def _append_all(rows: dict[TableSpec, DataFrame], target: Target, load_id: str) -> dict[str, int]:
+    appends = {
+        spec.name: partial(target.table(spec).append_once, rows[spec], load_id) for spec in rows
+    }
+    return run_together(target.spark, appends)

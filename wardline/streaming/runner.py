@@ -1,9 +1,13 @@
 """Running a checkpointed stream whose micro-batches are handled as repeatable loads."""
 
-from collections.abc import Callable
+import json
+import re
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wardline.sources.folders import Folder
 from wardline.sources.loads import Load
 from wardline.sources.tables import Warehouse
 
@@ -30,6 +34,9 @@ def run_stream(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("cannot identify the stream; is PYSPARK_PIN_THREAD switched off?")
+        for path in _noted_files(warehouse.spark, warehouse.checkpoint(job), batch_id):
+            if not Folder(warehouse.spark, path).exists():
+                raise FileNotFoundError(f"the input file {path} does not exist any more")
         handle(batch, warehouse.load(job, f"{query_id}-{batch_id}"))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -44,3 +51,21 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _noted_files(spark: SparkSession, checkpoint: str, batch_id: int) -> Iterator[str]:
+    """The files that the checkpoint assigns to a batch. Spark passes over any that are gone."""
+
+    def positions(batch: int) -> dict[int, int]:
+        lines = Folder(spark, checkpoint).text(f"offsets/{batch}").splitlines()[2:]
+        found = (re.fullmatch(r'{"logOffset":(\d+)}', line) for line in lines)
+        return {source: int(match[1]) for source, match in enumerate(found) if match}
+
+    before = positions(batch_id - 1) if batch_id else {}
+    for source, last in positions(batch_id).items():
+        log = Folder(spark, f"{checkpoint}/sources/{source}")
+        for number in range(before.get(source, -1) + 1, last + 1):
+            is_plain = Folder(spark, f"{log.path}/{number}").exists()
+            lines = log.text(str(number) if is_plain else f"{number}.compact").splitlines()[1:]
+            entries = map(json.loads, lines)
+            yield from (unquote(entry["path"]) for entry in entries if entry["batchId"] == number)
