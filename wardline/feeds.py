@@ -14,6 +14,9 @@ CLEANING = "CLEANING"
 # What loaders that format a missing value as text store in place of null.
 NULL_AS_TEXT = "None"
 
+# Patient ids that stand for many different people.
+SHARED_PATIENT_IDS = ("PT00000", NULL_AS_TEXT, "")
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:

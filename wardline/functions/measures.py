@@ -1,6 +1,7 @@
 """Small expressions that several reports share."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ def plausible_age() -> Column:
     return F.when(age.between(*PLAUSIBLE_AGES), age)
 
 
+def is_unidentified(shared_ids: Sequence[str]) -> Column:
+    """Whether ``patient_id`` is one of ``shared_ids``, whatever its case and surrounding blanks."""
+    return F.upper(F.trim("patient_id")).isin([name.upper() for name in shared_ids])
+
+
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))

@@ -1,12 +1,13 @@
 """What happens to beds over time."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.feeds import AVAILABLE, CLEANING, OCCUPIED
-from wardline.functions.measures import all_present, percent
+from wardline.feeds import AVAILABLE, CLEANING, OCCUPIED, SHARED_PATIENT_IDS
+from wardline.functions.measures import all_present, is_unidentified, percent
 from wardline.functions.times import (
     DAY,
     HOUR,
@@ -59,18 +60,37 @@ def dim_beds(bed_events: DataFrame) -> DataFrame:
 
 
 def held_statuses(
-    bed_events: DataFrame, cutoff: datetime, trusted_for: timedelta = STATUS_TRUSTED_FOR
+    bed_events: DataFrame, cutoff: datetime, at_most: timedelta | None = None
 ) -> DataFrame:
     """The events whose status held for some time, with ``held_until``.
 
-    A status holds until the bed's next event, but for at most ``trusted_for`` and not beyond
-    ``cutoff``, the end of the data.
+    A status holds until the bed's next event, or else until ``cutoff``, the end of the data.
     """
-    until = F.least("next_ts", F.col("event_ts") + trusted_for, F.lit(cutoff))
+    limits = [F.col("event_ts") + at_most] if at_most else []
+    until = F.least("next_ts", F.lit(cutoff), *limits)
     followed = bed_timeline(bed_events).annotate(next_ts=following("event_ts")).rows
     return followed.withColumn("held_until", until).where("event_ts < held_until").drop("next_ts")
 
 
+def graded_periods(held: DataFrame, since: datetime) -> DataFrame:
+    """The time of :func:`held_statuses` after ``since``, as ``period_start`` and ``period_end``.
+
+    A status that has gone unconfirmed for longer than ``STATUS_TRUSTED_FOR`` still counts, but in a
+    second period that is ``doubtful``.
+    """
+    stale = F.col("event_ts") + STATUS_TRUSTED_FOR
+
+    def period(start: Column | str, end: Column, doubtful: bool) -> Column:
+        start = F.greatest(start, F.lit(since)).alias("period_start")
+        return F.struct(start, end.alias("period_end"), F.lit(doubtful).alias("doubtful"))
+
+    periods = F.array(
+        period("event_ts", F.least("held_until", stale), False),
+        period(stale, F.col("held_until"), True),
+    )
+    return held.select("*", F.inline(periods)).where("period_start < period_end")
+
+
 def occupancy_by_time(held: DataFrame) -> DataFrame:
     """The share of bed *time* spent occupied, per ward and day, from :func:`held_statuses`.
 
@@ -89,16 +109,19 @@ def occupancy_by_time(held: DataFrame) -> DataFrame:
     )
 
 
-def pressure(held: DataFrame, crowded_pct: int = 85) -> DataFrame:
+def pressure(held: DataFrame, since: datetime, crowded_pct: int = 85) -> DataFrame:
     """Each ward's tightest moments per day, which a daily mean hides, from :func:`held_statuses`.
 
     ``crowded_hours`` is the time during which at least ``crowded_pct`` of its beds were occupied.
+    ``most_doubtful`` is the most beds at once that had long been silent; see :func:`graded_periods`.
     """
+    periods = graded_periods(held, since).drop("bed_id", "event_ts", "held_until")
     levels = count_open(
-        stage(held.select("event_id", "ward", "status", "event_ts", "held_until")),
+        stage(periods),
         ["ward"],
-        "event_ts",
-        "held_until",
+        "period_start",
+        "period_end",
+        doubtful=F.col("doubtful"),
         occupied=F.col("status") == OCCUPIED,
         available=F.col("status") == AVAILABLE,
     )
@@ -112,26 +135,31 @@ def pressure(held: DataFrame, crowded_pct: int = 85) -> DataFrame:
             F.min("available").alias("fewest_available"),
             F.max(percent("occupied", "open_periods")).alias("peak_occupancy_pct"),
             (crowded_micros / MICROS_PER_HOUR).alias("crowded_hours"),
+            F.max("doubtful").alias("most_doubtful"),
         )
     )
 
 
-def double_occupancy(held: DataFrame) -> DataFrame:
+def double_occupancy(held: DataFrame, shared_ids: Sequence[str] = SHARED_PATIENT_IDS) -> DataFrame:
     """Occupations that began while the patient still held another bed, from :func:`held_statuses`.
 
-    The other bed's release was probably never reported. Of several, the longest held is named.
+    The other bed's release was probably never reported. Of several, the longest held is named. An
+    ``unidentified`` row is no alarm, since ``shared_ids`` stand for many people. In a ``doubtful``
+    one, the other bed had been silent for longer than ``STATUS_TRUSTED_FOR``.
     """
     occupations = stage(
         held.where((F.col("status") == OCCUPIED) & all_present("patient_id")).select(
             "event_id", "patient_id", "bed_id", "ward", "event_ts", "held_until"
         )
     )
-    longest_held = max_before(F.struct("held_until", "bed_id"))
+    longest_held = max_before(F.struct("held_until", "bed_id", "event_ts"))
     overlap = elapsed("event_ts", F.least("held_until", "other.held_until"), HOUR)
     return (
         annotate(occupations, ["patient_id"], event_order("event_ts"), other=longest_held)
         .where("other.held_until > event_ts")
         .withColumns({"other_bed_id": F.col("other.bed_id"), "overlap_hours": overlap})
+        .withColumn("unidentified", is_unidentified(shared_ids))
+        .withColumn("doubtful", F.col("event_ts") > F.col("other.event_ts") + STATUS_TRUSTED_FOR)
         .drop("held_until", "other")
     )
 

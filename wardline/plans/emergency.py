@@ -1,11 +1,13 @@
 """Emergency ward reports: the wait for a bed, arrival patterns, and who comes back."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.measures import all_present, percent
+from wardline.feeds import SHARED_PATIENT_IDS
+from wardline.functions.measures import all_present, is_unidentified, percent
 from wardline.functions.times import DAY, HOUR
 from wardline.operators.quantiles import percentile, ranked_groups
 from wardline.operators.timeline import annotate, running_sum
@@ -95,22 +97,34 @@ def frequent_visitors(stays: DataFrame, visits: int = 4, period: timedelta = 90
     )
 
 
-def return_visits(stays: DataFrame, within: timedelta = 72 * HOUR) -> DataFrame:
+def return_visits(
+    stays: DataFrame,
+    cutoff: datetime,
+    within: timedelta = 72 * HOUR,
+    shared_ids: Sequence[str] = SHARED_PATIENT_IDS,
+) -> DataFrame:
     """Per week, how many patients sent home from the emergency ward were back ``within``.
 
     A next stay that begins by the time of the discharge is a transfer, so that patient was not
-    sent home. Weeks start on Monday.
+    sent home. Two kinds of discharge are counted apart, because a return could not be seen:
+    ``unidentified`` ones under one of ``shared_ids``, and those ``too_recent`` at ``cutoff``, the
+    end of the data. Weeks start on Monday.
     """
     discharged, next_admitted = F.col("discharge_ts"), F.col("next_admit_ts")
-    came_back = next_admitted <= discharged + within
+    unidentified = is_unidentified(shared_ids)
+    went_home = ~unidentified & (next_admitted.isNull() | (next_admitted > discharged))
+    followed = went_home & (discharged + within <= cutoff)
+    came_back = followed & (next_admitted <= discharged + within)
     return (
         discharges(stays, "is_er_admission")
-        .where(F.col("is_er_admission") & (next_admitted.isNull() | (next_admitted > discharged)))
+        .where(F.col("is_er_admission") & (unidentified | went_home))
         .groupBy(F.trunc(discharged, "week").alias("week_start"))
         .agg(
-            F.count("*").alias("sent_home"),
+            F.count_if(followed).alias("sent_home"),
             F.count_if(came_back).alias("returned"),
             F.count_if(came_back & F.col("next_is_er_admission")).alias("returned_to_er"),
-            percent(F.count_if(came_back), F.count("*")).alias("return_rate_pct"),
+            percent(F.count_if(came_back), F.count_if(followed)).alias("return_rate_pct"),
+            F.count_if(unidentified).alias("unidentified"),
+            F.count_if(went_home & ~followed).alias("too_recent"),
         )
     )

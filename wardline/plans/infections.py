@@ -1,12 +1,13 @@
 """Infection control: what patients caught during a stay, and whom they may have passed it to."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.feeds import OCCUPIED
-from wardline.functions.measures import all_present
+from wardline.feeds import OCCUPIED, SHARED_PATIENT_IDS
+from wardline.functions.measures import all_present, is_unidentified
 from wardline.functions.times import DAY, HOUR, NEVER_MICROS, elapsed, event_time
 from wardline.operators import graphs
 from wardline.operators.asof import look_back
@@ -23,12 +24,16 @@ def _is_infectious() -> Column:
 
 
 def hospital_onset(
-    stays: DataFrame, records: DataFrame, incubation: timedelta = 48 * HOUR
+    stays: DataFrame,
+    records: DataFrame,
+    incubation: timedelta = 48 * HOUR,
+    shared_ids: Sequence[str] = SHARED_PATIENT_IDS,
 ) -> DataFrame:
-    """Infections first recorded when the patient had been in hospital for at least ``incubation``.
+    """Infections first recorded at least ``incubation`` into the stay that was under way.
 
-    Such an infection was probably not there on arrival. Of several stays under way, the one that
-    lasts longest is named.
+    Such an infection was probably not there on arrival. The stay under way is the one that began
+    last, unless it was over. So a stay that was never closed ends with the patient's next
+    admission. Under one of ``shared_ids`` it may be somebody else's, which ``unidentified`` says.
     """
     onsets = first_per_key(
         records.where(_is_infectious() & all_present("patient_id", "recorded_ts")),
@@ -37,23 +42,25 @@ def hospital_onset(
     )
     ends = F.coalesce(F.unix_micros("discharge_ts"), F.lit(NEVER_MICROS)).alias("ends")
     known = stays.where(all_present("patient_id", "admit_ts")).select(
-        "event_id", "patient_id", F.struct(ends, "admit_ts", "event_id", "ward").alias("begun")
+        "event_id", "patient_id", F.struct("admit_ts", ends, "event_id", "ward").alias("begun")
     )
     matched = look_back(
         stage(onsets),
         known,
         ["patient_id"],
-        probe_time=F.unix_micros(F.col("recorded_ts") - incubation),
+        probe_time=F.unix_micros("recorded_ts"),
         record_time=F.unix_micros("begun.admit_ts"),
         stay=running_max("begun"),
     )
-    return matched.where(F.col("stay.ends") >= F.unix_micros("recorded_ts")).select(
+    is_incubated = F.col("recorded_ts") >= F.col("stay.admit_ts") + incubation
+    return matched.where(is_incubated & (F.col("stay.ends") >= F.unix_micros("recorded_ts"))).select(
         "patient_id",
         "icd10_category",
         "recorded_ts",
         F.col("stay.event_id").alias("stay_event_id"),
         F.col("stay.ward").alias("ward"),
         elapsed("stay.admit_ts", "recorded_ts", DAY).alias("days_in_hospital"),
+        is_unidentified(shared_ids).alias("unidentified"),
     )
 
 

@@ -1,6 +1,6 @@
 """How bed occupations line up with stays: the first bed, transfers, payers, and missing stays."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from wardline.functions.times import (
 from wardline.operators.asof import look_ahead, look_back
 from wardline.operators.periods import split_by_day
 from wardline.operators.timeline import annotate, following, running_max, running_min, total_count
+from wardline.plans.beds import graded_periods
 from wardline.sources.scratch import stage
 
 ASSIGNMENT_TARGET = 4 * HOUR
@@ -121,10 +122,12 @@ def transfer_flows(bed_events: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
-def bed_days_by_payer(held: DataFrame, stays: DataFrame) -> DataFrame:
+def bed_days_by_payer(held: DataFrame, stays: DataFrame, since: datetime) -> DataFrame:
     """Occupied bed days per month, ward and the insurance that the patient had at the time.
 
-    That is the insurance last named on admission when the occupation began, not today's.
+    That is the insurance last named on admission when the occupation began, not today's. Days
+    before ``since`` belong to an earlier report. ``doubtful_bed_days`` is the part during which the
+    bed had long been silent; see :func:`wardline.plans.beds.graded_periods`.
 
     Args:
         held: The result of :func:`wardline.plans.beds.held_statuses`.
@@ -140,8 +143,12 @@ def bed_days_by_payer(held: DataFrame, stays: DataFrame) -> DataFrame:
         record_time=F.unix_micros("named.admit_ts"),
         cover=running_max("named"),
     )
+    micros_per_day = 24 * MICROS_PER_HOUR
     return (
-        split_by_day(covered, "event_ts", "held_until")
+        split_by_day(graded_periods(covered, since), "period_start", "period_end")
         .groupBy(month_of("report_date").alias("month_start"), "ward", "cover.insurance_type")
-        .agg((F.sum("micros") / (24 * MICROS_PER_HOUR)).alias("bed_days"))
+        .agg(
+            (F.sum("micros") / micros_per_day).alias("bed_days"),
+            (F.expr("sum(if(doubtful, micros, 0))") / micros_per_day).alias("doubtful_bed_days"),
+        )
     )

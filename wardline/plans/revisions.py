@@ -51,20 +51,21 @@ def admission_nowcast(stays: DataFrame, today: date, settling_days: int = 90) ->
     """What each ward's recent daily admissions should come to once the late ones have landed.
 
     A day is settled after ``settling_days``. The settled days tell which share of admissions has
-    landed at each age, and a recent day's count is divided by that ``completeness``. Only stays
-    loaded before ``today`` are used, so ``stays`` needs ``loaded_at``.
+    landed at each age, and a recent day's count is divided by that ``completeness``. Admissions that
+    took even longer are part of the whole, so it can stay below one. Only stays loaded before
+    ``today`` are used, so ``stays`` needs ``loaded_at``.
     """
     start, admitted, loaded = F.lit(today), F.to_date("admit_ts"), F.to_date("loaded_at")
-    days_late = F.greatest(F.datediff(loaded, admitted), F.lit(0)).alias("days_late")
+    lateness = F.greatest(F.datediff(loaded, admitted), F.lit(0))
+    days_late = F.least(lateness, F.lit(settling_days)).alias("days_late")
     counts = stage(
         stays.where((admitted < start) & (loaded < start))
         .groupBy(admitted.alias("report_date"), "ward", days_late)
         .count()
-        .where(F.col("days_late") < settling_days)
     )
     age = F.datediff(start, "report_date")
     settled = dict(counts.where(age > settling_days).groupBy("days_late").sum("count").collect())
-    landed = list(accumulate(settled.get(days, 0) for days in range(settling_days)))
+    landed = list(accumulate(settled.get(days, 0) for days in range(settling_days + 1)))
     completeness = F.try_divide(constant(landed, "array<bigint>")[age - 1], F.lit(landed[-1]))
     return (
         counts.where(age <= settling_days)

@@ -1,19 +1,26 @@
 """Load on wards and physicians: head counts, surges, lengths of stay and case mix."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.measures import (
+    LONGEST_PLAUSIBLE_STAY_HOURS,
     all_present,
-    array_total,
     diagnosis_category,
     plausible_age,
     plausible_stay_hours,
 )
-from wardline.functions.times import DAY, MICROS_PER_HOUR, month_of, whole_seconds_between
-from wardline.operators.joins import join_null_safe
+from wardline.functions.times import (
+    DAY,
+    HOUR,
+    MICROS_PER_HOUR,
+    MICROSECOND,
+    month_of,
+    whole_seconds_between,
+)
+from wardline.operators.joins import join_null_safe, stack
 from wardline.operators.periods import count_open, split_by_day
 from wardline.operators.quantiles import percentile, ranked_groups
 from wardline.operators.standardizing import observed_and_expected
@@ -44,12 +51,6 @@ def arrival_windows(stays: DataFrame) -> DataFrame:
     )
 
 
-def _presence(stays: DataFrame, key: str, longest_stay: timedelta) -> DataFrame:
-    """Per ``key`` and day, the stretches of time in which the same stays were present."""
-    bounded = stays.where(F.col("discharge_ts") <= F.col("admit_ts") + longest_stay)
-    return split_by_day(count_open(bounded, [key], "admit_ts", "discharge_ts"), "since", "until")
-
-
 def _patient_hours() -> Column:
     return (F.sum(F.col("open_periods") * F.col("micros")) / MICROS_PER_HOUR).alias("patient_hours")
 
@@ -61,8 +62,9 @@ def census(stays: DataFrame, longest_stay: timedelta = 365 * DAY) -> DataFrame:
     """
     spans_midnight = F.col("since") <= F.col("report_date").cast("timestamp")
     at_midnight = F.when(spans_midnight, F.col("open_periods")).otherwise(0)
+    bounded = stays.where(F.col("discharge_ts") <= F.col("admit_ts") + longest_stay)
     return (
-        _presence(stays, "ward", longest_stay)
+        split_by_day(count_open(bounded, ["ward"], "admit_ts", "discharge_ts"), "since", "until")
         .groupBy("report_date", "ward")
         .agg(
             F.max(at_midnight).alias("midnight_census"),
@@ -72,79 +74,136 @@ def census(stays: DataFrame, longest_stay: timedelta = 365 * DAY) -> DataFrame:
     )
 
 
-def physician_caseload(stays: DataFrame, longest_stay: timedelta = 365 * DAY) -> DataFrame:
-    """Per physician and month: the days with inpatients, the most at once, and patient hours."""
+def _is_implausible(as_of: Column) -> Column:
+    """Whether a dated stay ends before it begins or lasts over a year, if open until ``as_of``."""
+    longest = F.col("admit_ts") + LONGEST_PLAUSIBLE_STAY_HOURS * HOUR
+    return ~F.coalesce("discharge_ts", as_of).between(F.col("admit_ts"), longest)
+
+
+def physician_caseload(stays: DataFrame, since: datetime, cutoff: datetime) -> DataFrame:
+    """Per physician and month: the days with inpatients, the most at once, and patient hours.
+
+    Every stay counts for its time between ``since`` and ``cutoff``, and an open one lasts until the
+    latter. The hours of open stays and of implausibly long ones are also shown apart.
+    """
+
+    def hours_of(kind: str) -> Column:
+        return (F.sum(F.col(kind) * F.col("micros")) / MICROS_PER_HOUR).alias(f"{kind}_hours")
+
+    clipped = stays.where(all_present("physician_id", "admit_ts")).withColumns(
+        {
+            "start": F.greatest("admit_ts", F.lit(since)),
+            "end": F.least("discharge_ts", F.lit(cutoff)),
+        }
+    )
+    kinds = {"open_stay": F.isnull("discharge_ts"), "implausible": _is_implausible(F.lit(cutoff))}
+    levels = count_open(clipped, ["physician_id"], "start", "end", **kinds)
     return (
-        _presence(stays.where(all_present("physician_id")), "physician_id", longest_stay)
+        split_by_day(levels, "since", "until")
         .groupBy("physician_id", month_of("report_date").alias("month_start"))
         .agg(
             F.count_distinct("report_date").alias("days_with_patients"),
             F.max("open_periods").alias("peak_caseload"),
             _patient_hours(),
+            *map(hours_of, kinds),
         )
     )
 
 
-def excess_bed_days(stays: DataFrame) -> DataFrame:
+def excess_bed_days(stays: DataFrame, cutoff: datetime) -> DataFrame:
     """Per ward and discharge month, the bed days used against those its diagnoses call for.
 
-    A stay is expected to last as long as the hospital's mean for its diagnosis category.
+    A stay is expected to last as long as the hospital's mean for its diagnosis category. One with a
+    placeholder date would swamp that mean. So stays of unknown or negative length, or of over a
+    year, are shown apart as implausible, with their days and their month as of ``cutoff``.
     """
-    measured = stays.where(plausible_stay_hours().isNotNull()).select(
+    is_plausible, groups = plausible_stay_hours().isNotNull(), ["month_start", "ward"]
+    measured = stays.where(is_plausible).select(
         month_of("discharge_ts").alias("month_start"),
         "ward",
         diagnosis_category("diagnosis_code").alias("category"),
         (F.col("length_of_stay_hours") / 24).alias("days"),
     )
-    return observed_and_expected(measured, ["month_start", "ward"], "category", "days").selectExpr(
-        "month_start",
+    so_far = whole_seconds_between("admit_ts", F.least("discharge_ts", F.lit(cutoff)))
+    apart = stays.where(~is_plausible & all_present("discharge_ts")).select(
+        month_of(F.least("discharge_ts", F.lit(cutoff - MICROSECOND))).alias("month_start"),
         "ward",
-        "cases AS discharges",
-        "observed AS bed_days",
-        "expected AS expected_bed_days",
-        "observed_to_expected",
+        (F.greatest(so_far, F.lit(0)) / DAY.total_seconds()).alias("days_apart"),
+    )
+    return (
+        stack([observed_and_expected(measured, groups, "category", "days"), apart])
+        .groupBy(*groups)
+        .agg(
+            F.zeroifnull(F.sum("cases")).alias("discharges"),
+            F.zeroifnull(F.sum("observed")).alias("bed_days"),
+            F.zeroifnull(F.sum("expected")).alias("expected_bed_days"),
+            F.max("observed_to_expected").alias("observed_to_expected"),
+            F.count("days_apart").alias("implausible_stays"),
+            F.zeroifnull(F.sum("days_apart")).alias("implausible_bed_days"),
+        )
     )
 
 
 def discharge_outlook(stays: DataFrame, today: date, horizon_days: int = 7) -> DataFrame:
     """How many of each ward's inpatients at the start of ``today`` should remain on later days.
 
-    Someone who has stayed n nights is expected to go on like the ward's earlier patients who
-    stayed at least n, and to remain if there were none. ``actual_remaining`` follows from the
-    recorded or planned discharges, which the expectation never looks at.
+    Inpatients are all who were admitted and have not left, open stays included. The chance of
+    leaving after each number of nights is that of the ward so far, by Kaplan and Meier's method,
+    in which inpatients count for the nights that they have stayed. ``actual_remaining`` follows
+    from the recorded or planned discharges, which the expectation never looks at.
     """
     start, admitted, discharged = F.lit(today), F.to_date("admit_ts"), F.to_date("discharge_ts")
-    so_far = F.when(discharged >= start, F.datediff(start, admitted)).alias("so_far")
+    has_left = F.coalesce(discharged < start, F.lit(False))
     counts = stage(
-        stays.where(plausible_stay_hours().isNotNull() & (admitted < start))
-        .groupBy("ward", so_far, F.datediff(discharged, admitted).alias("nights"))
-        .agg(F.count("*").alias("stays"))
-    )
-    # A plausible stay lasts at most a year, which bounds the length of these lists.
-    history = (
-        counts.where(F.isnull("so_far"))
-        .groupBy("ward")
-        .agg(F.collect_list(F.struct("nights", "stays")).alias("earlier"))
+        stays.where(admitted < start)
+        .groupBy(
+            "ward",
+            F.when(~has_left, F.datediff(start, admitted)).alias("so_far"),
+            F.datediff(discharged, admitted).alias("nights"),
+        )
+        .agg(
+            F.count("*").alias("stays"),
+            F.count_if(_is_implausible(start.cast("timestamp"))).alias("implausible"),
+        )
     )
 
-    def earlier_stays_of_at_least(nights: Column) -> Column:
-        return array_total(F.filter("earlier", lambda length: length["nights"] >= nights)["stays"])
+    def stays_on(chance: Column, night: Column) -> Column:
+        return chance * (1 - F.zeroifnull(F.try_element_at("leaving", night)))
 
     by_then = F.col("so_far") + F.col("days_ahead")
-    share = F.try_divide(*map(earlier_stays_of_at_least, (by_then, F.col("so_far"))))
-    still_there = F.when(F.col("nights") >= by_then, F.col("stays")).otherwise(0)
+    share = F.aggregate(F.sequence("so_far", by_then - 1), F.lit(1.0), stays_on)
+    still_there = F.when(F.col("nights") < by_then, 0).otherwise(F.col("stays"))
     return (
-        join_null_safe(counts.where(all_present("so_far")), history, ["ward"], "left")
+        join_null_safe(counts.where(all_present("so_far")), _leaving(counts), ["ward"], "left")
         .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
         .groupBy("ward", "days_ahead")
         .agg(
             F.sum("stays").alias("inpatients"),
-            F.sum(F.col("stays") * F.coalesce(share, F.lit(1))).alias("expected_remaining"),
+            F.sum(F.col("stays") * share).alias("expected_remaining"),
             F.sum(still_there).alias("actual_remaining"),
+            F.expr("sum(if(nights IS NULL, stays, 0)) AS open_stays"),
+            F.sum("implausible").alias("implausible_stays"),
         )
     )
 
 
+def _leaving(counts: DataFrame) -> DataFrame:
+    """Per ward, a map from a number of nights to the share of those still there who then left."""
+    # These are counts per number of nights, so the calendar bounds the window and the map.
+    longest_first = Window.partitionBy("ward").orderBy(F.desc("night"))
+    share = F.col("departures") / F.sum("last_seen").over(longest_first)
+    return (
+        counts.groupBy("ward", F.coalesce(F.col("so_far") - 1, "nights").alias("night"))
+        .agg(
+            F.sum("stays").alias("last_seen"),
+            F.expr("sum(if(so_far IS NULL, stays, 0)) AS departures"),
+        )
+        .withColumn("share", share)
+        .groupBy("ward")
+        .agg(F.map_from_entries(F.collect_list(F.struct("night", "share"))).alias("leaving"))
+    )
+
+
 def admission_surges(stays: DataFrame, baseline_days: int = 28) -> DataFrame:
     """Each ward's daily admissions as a z-score against the calendar days before.
 

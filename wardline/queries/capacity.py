@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.feeds import SHARED_PATIENT_IDS
 from wardline.plans import beds, emergency, placements, wards
-from wardline.queries.inputs import PERIOD_END, Inputs
+from wardline.queries.inputs import PERIOD_END, PERIOD_START, Inputs
 
 
 def _occupations_and_stays(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -13,39 +14,50 @@ def _occupations_and_stays(spark: SparkSession, data_dir: str) -> list[DataFrame
     return inputs.together(inputs.stored_occupations, inputs.stored_stays)
 
 
-def _held_statuses(spark: SparkSession, data_dir: str, cutoff: datetime) -> DataFrame:
-    return beds.held_statuses(Inputs(spark, data_dir).stored_bed_events(), cutoff)
-
-
 def bed_occupancy_by_time(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = PERIOD_END
 ) -> DataFrame:
     """The true share of bed time spent occupied, per ward and day."""
-    return beds.occupancy_by_time(_held_statuses(spark, data_dir, cutoff))
+    bed_events = Inputs(spark, data_dir).stored_bed_events()
+    return beds.occupancy_by_time(beds.held_statuses(bed_events, cutoff, beds.STATUS_TRUSTED_FOR))
 
 
 def bed_pressure(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = PERIOD_END, crowded_pct: int = 85
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = PERIOD_START,
+    cutoff: datetime = PERIOD_END,
+    crowded_pct: int = 85,
 ) -> DataFrame:
     """Each ward's tightest moment per day, and the hours it spent above safe occupancy."""
-    return beds.pressure(_held_statuses(spark, data_dir, cutoff), crowded_pct)
+    held = beds.held_statuses(Inputs(spark, data_dir).stored_bed_events(), cutoff)
+    return beds.pressure(held, since, crowded_pct)
 
 
 def double_occupancy(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = PERIOD_END,
+    shared_ids: tuple[str, ...] = SHARED_PATIENT_IDS,
 ) -> DataFrame:
     """Patients reported in two beds at once, which makes a free bed look taken."""
     bed_events = Inputs(spark, data_dir).stored_bed_events("patient_id")
-    return beds.double_occupancy(beds.held_statuses(bed_events, cutoff))
+    return beds.double_occupancy(beds.held_statuses(bed_events, cutoff), shared_ids)
 
 
 def bed_days_by_payer(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = PERIOD_START,
+    cutoff: datetime = PERIOD_END,
 ) -> DataFrame:
     """Occupied bed days per month and ward, by the insurance that the patient had at the time."""
     inputs = Inputs(spark, data_dir)
     held = beds.held_statuses(inputs.stored_bed_events("patient_id"), cutoff)
-    return placements.bed_days_by_payer(held, inputs.stored_stays("insurance_type"))
+    return placements.bed_days_by_payer(held, inputs.stored_stays("insurance_type"), since)
 
 
 def bed_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +85,24 @@ def ward_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return wards.census(Inputs(spark, data_dir).stored_stays())
 
 
-def physician_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
+def physician_caseload(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = PERIOD_START,
+    cutoff: datetime = PERIOD_END,
+) -> DataFrame:
     """Each physician's monthly load: days with inpatients, the most at once, and patient hours."""
-    return wards.physician_caseload(Inputs(spark, data_dir).stored_stays("physician_id"))
+    stays = Inputs(spark, data_dir).stored_stays("physician_id")
+    return wards.physician_caseload(stays, since, cutoff)
 
 
-def excess_bed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def excess_bed_days(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = PERIOD_END
+) -> DataFrame:
     """Each ward's monthly bed days, against what the diagnoses of its patients call for."""
-    return wards.excess_bed_days(Inputs(spark, data_dir).stays())
+    stays = Inputs(spark, data_dir).stored_stays("diagnosis_code", "length_of_stay_hours")
+    return wards.excess_bed_days(stays, cutoff)
 
 
 def discharge_outlook(
@@ -123,6 +145,13 @@ def er_frequent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return emergency.frequent_visitors(Inputs(spark, data_dir).stored_er_visits())
 
 
-def er_return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def er_return_visits(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = PERIOD_END,
+    shared_ids: tuple[str, ...] = SHARED_PATIENT_IDS,
+) -> DataFrame:
     """Per week, the patients who were back within 72 hours of leaving the emergency ward."""
-    return emergency.return_visits(Inputs(spark, data_dir).stored_stays("is_er_admission"))
+    stays = Inputs(spark, data_dir).stored_stays("is_er_admission")
+    return emergency.return_visits(stays, cutoff, shared_ids=shared_ids)

@@ -12,7 +12,7 @@ FROM (
     SELECT report_date, ward, known_admissions,
            (
                SELECT avg(CAST(settled.days_late < recent.days_old AS INTEGER))
-               FROM known AS settled WHERE settled.days_old > 90 AND settled.days_late < 90
+               FROM known AS settled WHERE settled.days_old > 90
            ) AS completeness
     FROM recent
 )

@@ -6,15 +6,19 @@ WITH stays AS (${fact_admissions}), occupations AS (
         ORDER BY admit_ts DESC, stays.event_id DESC NULLS LAST
         LIMIT 1
     ) AS insurance_type
-    FROM (${held_statuses}) AS held
+    FROM (${graded_periods}) AS held
     WHERE status = 'OCCUPIED'
+), by_month AS (
+    SELECT *, date_diff(
+        'microsecond', greatest(period_start, since), least(period_end, since + INTERVAL 1 MONTH)
+    ) / 86400e6 AS used
+    FROM (
+        SELECT *,
+               unnest(range(date_trunc('month', period_start), period_end, INTERVAL 1 MONTH)) AS since
+        FROM occupations
+    )
 )
 SELECT CAST(since AS DATE) AS month_start, ward, insurance_type,
-       sum(date_diff(
-           'microsecond', greatest(event_ts, since), least(held_until, since + INTERVAL 1 MONTH)
-       )) / 86400e6 AS bed_days
-FROM (
-    SELECT *, unnest(range(date_trunc('month', event_ts), held_until, INTERVAL 1 MONTH)) AS since
-    FROM occupations
-)
+       sum(used) AS bed_days, sum(if(doubtful, used, 0)) AS doubtful_bed_days
+FROM by_month
 GROUP BY ALL

@@ -1,12 +1,17 @@
-WITH by_day AS (
-    SELECT *, unnest(range(date_trunc('day', admit_ts), discharge_ts, INTERVAL 1 DAY)) AS midnight
+WITH stays AS (
+    SELECT physician_id, discharge_ts IS NULL AS is_open,
+           coalesce(discharge_ts, TIMESTAMP '2025-07-01') > admit_ts + INTERVAL 365 DAYS AS too_long,
+           greatest(admit_ts, TIMESTAMP '2025-01-01') AS begins,
+           least(discharge_ts, TIMESTAMP '2025-07-01') AS ends
     FROM (${fact_admissions})
-    WHERE physician_id IS NOT NULL
-        AND discharge_ts > admit_ts AND discharge_ts <= admit_ts + INTERVAL 365 DAYS
+    WHERE physician_id IS NOT NULL AND admit_ts IS NOT NULL AND begins < ends
 ), presence AS (
-    SELECT physician_id, midnight, greatest(admit_ts, midnight) AS since,
-           least(discharge_ts, midnight + INTERVAL 1 DAY) AS until
-    FROM by_day
+    SELECT *, greatest(begins, midnight) AS since, least(ends, midnight + INTERVAL 1 DAY) AS until,
+           date_diff('microsecond', since, until) / 3600e6 AS spent
+    FROM (
+        SELECT *, unnest(range(date_trunc('day', begins), ends, INTERVAL 1 DAY)) AS midnight
+        FROM stays
+    )
 )
 SELECT physician_id, CAST(date_trunc('month', midnight) AS DATE) AS month_start,
        count(DISTINCT midnight) AS days_with_patients,
@@ -15,6 +20,8 @@ SELECT physician_id, CAST(date_trunc('month', midnight) AS DATE) AS month_start,
            WHERE other.physician_id = stay.physician_id AND other.midnight = stay.midnight
                AND other.since <= stay.since AND stay.since < other.until
        )) AS peak_caseload,
-       sum(date_diff('microsecond', since, until)) / 3600e6 AS patient_hours
+       sum(spent) AS patient_hours,
+       sum(if(is_open, spent, 0)) AS open_stay_hours,
+       sum(if(too_long, spent, 0)) AS implausible_hours
 FROM presence AS stay
 GROUP BY physician_id, month_start
