@@ -10,8 +10,9 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, smallest, words
 from wardline.llm.similarity.join import keep_one_of_each_group, similarity_groups
 from wardline.llm.similarity.probing import build_index, choose_probes, list_members
+from wardline.llm.similarity.screening import profile
 from wardline.llm.similarity.segments import Similarity
-from wardline.sources.scratch import stage
+from wardline.sources.scratch import stage_counted
 
 
 def shingles(text, width):
@@ -57,17 +58,21 @@ def families(random):
             yield base
 
 
-@pytest.mark.parametrize("similarity", [Similarity(1, 0.75), Similarity(2, 0.5), Similarity(1, 0.9)])
-def test_the_chosen_probes_find_every_linked_pair(spark, similarity):
+@pytest.mark.parametrize(
+    "similarity, also_tight",
+    [(Similarity(1, 0.75), 0), (Similarity(2, 0.5), 0), (Similarity(1, 0.9), 8 + 16 + 64)],
+)
+def test_the_chosen_probes_find_every_linked_pair(spark, similarity, also_tight):
     random = Random(0)
     texts = [" ".join(each) for each in families(random) if each]
     texts += [" ".join(random.sample("abcdefghijkl", random.randint(1, 12))) for _ in range(150)]
     sets = documents(spark, list(enumerate(texts))).selectExpr(
         "doc_id AS set_id", "true AS at_home", "true AS below", "text"
     )
-    index = stage(build_index(sets, similarity))
+    tight_bands = profile(sets, similarity).tight_bands | also_tight
+    index, entries = stage_counted(build_index(sets, similarity, tight_bands))
     members = list_members(index).selectExpr("list", "set_id AS partner")
-    pairs = choose_probes(index).join(members, "list").select("set_id", "partner").distinct()
+    pairs = choose_probes(index, entries).join(members, "list").select("set_id", "partner")
     candidates = {tuple(sorted(pair)) for pair in pairs.collect()}
     links = set(all_links([shingles(text, similarity.shingle_words) for text in texts], similarity))
     assert len(links) > 100 and links <= candidates

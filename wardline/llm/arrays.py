@@ -31,6 +31,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def run_numbers(*columns: np.ndarray) -> np.ndarray:
+    """For each row, the number of its run of equal rows."""
+    return owners_of(np.diff(run_starts(*columns), append=len(columns[0])))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the SplitMix64 finaliser."""
     mixed = values.astype(np.uint64)

@@ -16,7 +16,7 @@ from wardline.llm.similarity.segments import Similarity
 from wardline.llm.similarity.verifying import verify_lists, verify_pairs
 from wardline.operators.graphs import component_labels
 from wardline.operators.picking import first_per_key
-from wardline.sources.scratch import stage
+from wardline.sources.scratch import stage, stage_counted
 
 # Lists up to this length give candidate pairs, and longer ones are compared in blocks.
 _SHORT_LIST = 8
@@ -56,11 +56,14 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``row`` with its ``size``, and the ``first`` row and ``component_size`` of its group."""
     texts = keyed_texts(docs)
     with freeing_shuffles(docs.sparkSession):
-        profiles, filled = profile(texts, similarity)
-        sets = stage(_with_texts(stage(screen(texts, profiles, filled, similarity)), texts))
-        labels = _connect(sets, similarity)
+        profiles = profile(texts, similarity)
+        sets = stage(_with_texts(stage(screen(texts, profiles, similarity)), texts))
+        index, entries = stage_counted(build_index(sets, similarity, profiles.tight_bands))
+        probes = stage(choose_probes(index, entries))
+        members = stage(list_members(index).join(probes, "list", "left_semi"))
+        labels = _connect(sets, probes, members, similarity)
         group = F.coalesce(F.unhex(F.hex("label")), "digest").alias("group")
-        placed = stage(profiles.join(labels, "digest", "left").select("row", "size", group))
+        placed = stage(profiles.rows.join(labels, "digest", "left").select("row", "size", group))
     first = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"]
     linkable = placed.where("size > 0")
     groups = linkable.groupBy("group").agg(first.alias("first"), F.count("*").alias("component_size"))
@@ -82,12 +85,10 @@ def _with_texts(survivors: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _connect(
+    sets: DataFrame, probes: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Each set's ``digest`` with a ``label`` that it shares with exactly the sets connected to it."""
-    index = stage(build_index(sets, similarity))
-    members, probes = list_members(index), stage(choose_probes(index))
-    short = F.col("length") <= _SHORT_LIST
-
     hubs = members.groupBy("list").agg(F.min("set_id").alias("partner"))
     likeliest = (
         probes.join(hubs, "list")
@@ -101,9 +102,10 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     entries = stage(
         probes.withColumn("probes", F.lit(True))
-        .union(members.join(probes, "list", "left_semi").withColumn("probes", F.lit(False)))
+        .union(members.withColumn("probes", F.lit(False)))
         .join(labels.drop("digest"), "set_id")
     )
+    short = F.col("length") <= _SHORT_LIST
     listed = entries.where(short & ~F.col("probes"))
     pairs = (
         entries.where(short & F.col("probes"))

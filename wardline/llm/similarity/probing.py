@@ -1,14 +1,14 @@
 """The index of segments and their one-deletion neighbours, and the choice of what to look up.
 
 Each signature has two lists of sets: those with exactly that segment, and those that have it once
-a shingle is deleted. A set can treat each of its own segments in three ways:
+a shingle is deleted. A set can take up to two steps with each of its own segments:
 
-0. skip it;
 1. look for equal segments, which proves one difference from every set that is not found;
-2. also look for segments with one shingle more or fewer, which proves two.
+2. also look for segments with one shingle more or fewer, which proves a second.
 
 It must prove one more difference than a link allows, and is otherwise free. So it skips the steps
-whose lists are longest, which keeps boilerplate and empty segments out of the join.
+whose lists are longest, which keeps boilerplate out of the join. The lists of empty segments would
+be the longest of all, and are only kept in the rare bands where some set cannot do without them.
 """
 
 from collections.abc import Iterator
@@ -16,25 +16,32 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import owners_of, ranges
+from wardline.llm.arrays import owners_of, ranges, run_numbers, run_starts
 from wardline.llm.similarity.segments import Similarity, band_tops, split
 from wardline.llm.similarity.shingles import hashed_sets
 from wardline.llm.texts import Texts, small_batches
 
-_ENTRY = "signature long, set_id long, visiting boolean, segment int, spare int, deleted boolean"
+_ENTRY = (
+    "signature long, set_id long, visiting boolean, segment int, deleted boolean, "
+    "two_steps boolean, spare int"
+)
+_ENTRIES_PER_TASK = 2**19
 
 
-def build_index(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def build_index(sets: DataFrame, similarity: Similarity, tight_bands: int) -> DataFrame:
     """The segments and ``deleted`` neighbours of ``sets`` that match one of another set.
 
     Each comes with the lengths of its signature's two lists, ``n_equal`` and ``n_larger``, and with
-    ``spare``, how many of the differences that its set could prove are not needed.
+    ``spare``, how many of the steps that its set could take are not needed.
+
+    Args:
+        tight_bands: The sum of the tops of those bands in which empty segments are indexed too.
     """
     entries = sets.select("set_id", "at_home", "below", "text").mapInArrow(
-        partial(_entries, similarity=similarity), _ENTRY
+        partial(_entries, similarity=similarity, tight_bands=tight_bands), _ENTRY
     )
     lengths = (
         entries.groupBy("signature")
@@ -46,7 +53,8 @@ def build_index(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where("matching AND n_equal + n_larger > 0")
         .drop("matching")
     )
-    return entries.join(lengths, "signature")
+    # Few signatures match, and each has one short row. Hashing those spares sorting all entries.
+    return entries.join(lengths.hint("shuffle_hash"), "signature")
 
 
 def list_members(index: DataFrame) -> DataFrame:
@@ -56,59 +64,73 @@ def list_members(index: DataFrame) -> DataFrame:
     )
 
 
-def choose_probes(index: DataFrame) -> DataFrame:
-    """``list``, its ``length`` and a ``set_id`` that must look there.
+def choose_probes(index: DataFrame, entries: int) -> DataFrame:
+    """``list``, its ``length`` and a ``set_id`` that must look there, for an index of that size.
 
     Every partner of a set that is not larger than it is in one of these lists. Steps that would
     find nobody are free, and appear neither in the index nor here.
     """
-    lookups = index.selectExpr(
-        "set_id",
-        "visiting",
-        "segment",
-        "spare",
-        """stack(2,
-            if(deleted, 2, 1), signature, n_equal, n_equal - int(NOT visiting AND NOT deleted),
-            2, signature + 1, n_larger, if(deleted, 0, n_larger)
-        ) AS (step, list, length, cost)""",
-    ).where("cost > 0")
-    segment = Window.partitionBy("set_id", "visiting", "segment").orderBy("step")
-    # A step's last lookup carries its worth. Skipping a first step forgoes a free second one too.
-    worth = F.coalesce(F.lead("step").over(segment), F.lit(3)) - F.col("step")
-    dearest_first = Window.partitionBy("set_id", "visiting").orderBy(
-        F.desc("price"), "segment", F.desc("step")
-    )
-    return (
-        lookups.repartition("set_id")
-        .withColumns({"price": F.sum("cost").over(segment), "worth": worth})
-        .withColumn("forgone", F.sum("worth").over(dearest_first))
-        .where("forgone > spare")
-        .select("list", "length", "set_id")
+    tasks = max(entries // _ENTRIES_PER_TASK, index.sparkSession.sparkContext.defaultParallelism)
+    by_set = index.withColumn("task", F.pmod(F.xxhash64("set_id"), F.lit(tasks))).groupBy("task")
+    return by_set.applyInArrow(_allocate, "list long, length long, set_id long")
+
+
+def _allocate(index: pa.Table) -> pa.Table:
+    ordered = index.sort_by([(name, "ascending") for name in ("set_id", "visiting", "segment")])
+    entry = {name: ordered[name].to_numpy() for name in ordered.column_names}
+    prober = run_numbers(entry["set_id"], entry["visiting"])
+    segment = run_numbers(prober, entry["segment"])
+    whole = ~entry["deleted"]
+    equal = entry["n_equal"] - (whole & ~entry["visiting"])
+    larger = entry["n_larger"] * (whole & entry["two_steps"])
+
+    # Second steps are listed first and cost no less, so none is kept without its first step.
+    firsts = run_starts(segment)
+    both = np.add.reduceat(equal + larger, firsts) * entry["two_steps"][firsts]
+    price = np.concatenate([both, np.add.reduceat(equal * whole, firsts)])
+    owner, spare = (np.tile(column[firsts], 2) for column in (prober, entry["spare"]))
+    dearer = np.empty(len(price), np.int64)
+    dearer[np.lexsort([-price, owner])] = ranges(0, np.bincount(owner))
+    takes_second, takes_first = (dearer >= spare).reshape(2, -1)[:, segment]
+
+    def lookups(wanted: np.ndarray, which: int, length: str) -> pa.Table:
+        columns = [entry["signature"] + which, entry[length], entry["set_id"]]
+        return pa.table(columns, ["list", "length", "set_id"]).filter(wanted)
+
+    return pa.concat_tables(
+        [
+            lookups(np.where(whole, takes_first, takes_second) & (equal > 0), 0, "n_equal"),
+            lookups(takes_second & (larger > 0), 1, "n_larger"),
+        ]
     )
 
 
-def _entries(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _entries(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, tight_bands: int
+) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         all_sets = hashed_sets(Texts.of(batch["text"]), similarity.shingle_words)
         for visiting, flag in ((False, "at_home"), (True, "below")):
             present = batch[flag].to_numpy(zero_copy_only=False)
             sets = all_sets.where(present)
             segments = split(sets, similarity, visiting)
-            partners = np.minimum(sets.sizes, band_tops(sets.sizes, visiting))
-            spare = 2 * segments.counts - similarity.max_differences(sets.sizes + partners) - 1
+            owner, sizes = owners_of(segments.counts), segments.sizes
+            is_tight = band_tops(sets.sizes, visiting) & tight_bands > 0
+            steps = np.where(is_tight[owner], 2, np.minimum(sizes, 2))
+            spare = segments.totals(steps) - similarity.steps_needed(sets.sizes, visiting)
 
-            whole = len(segments.signatures)
-            place = np.append(np.arange(whole), segments.of_shingle)
+            wholes, deletable = np.flatnonzero(steps), steps[segments.of_shingle] == 2
+            place = np.append(wholes, segments.of_shingle[deletable])
             signatures = segments.signatures[place]
-            signatures[whole:] -= sets.shingles
-            owner = owners_of(segments.counts)[place]
+            signatures[len(wholes) :] -= sets.shingles[deletable]
             columns = {
                 # The lowest bit is left free to tell a signature's two lists apart.
                 "signature": signatures.view(np.int64) & ~1,
-                "set_id": batch["set_id"].to_numpy()[present][owner],
+                "set_id": batch["set_id"].to_numpy()[present][owner[place]],
                 "visiting": np.full(len(place), visiting),
                 "segment": ranges(0, segments.counts).astype(np.int32)[place],
-                "spare": spare.astype(np.int32)[owner],
-                "deleted": np.arange(len(place)) >= whole,
+                "deleted": np.arange(len(place)) >= len(wholes),
+                "two_steps": steps[place] == 2,
+                "spare": spare.astype(np.int32)[owner[place]],
             }
             yield pa.record_batch(columns)

@@ -10,6 +10,7 @@ bounded size. Their hashes are shortened for that, which can only keep a set tha
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,33 +26,49 @@ from wardline.sources.scratch import stage_observed
 _ENTRIES_PER_BUCKET = 2**20
 
 
-def profile(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
-    """Per ``row``, its set's ``size`` and ``digest``; and how many segments all rows fill.
+class Profiles(NamedTuple):
+    """What one pass over the texts tells about their sets.
 
-    The arrays ``filled`` and ``allowed`` give, for the home band and the one below, the number of
-    non-empty segments and the most differences from any partner there.
+    Attributes:
+        rows: Per ``row``, its set's ``size``, ``digest`` and short ``tag``. The arrays ``filled``
+            and ``allowed`` give, for the home band and the one below, the number of non-empty
+            segments and the most differences from any partner there.
+        filled: How many segments all rows fill.
+        tight_bands: The sum of the tops of the bands in which some set's non-empty segments do not
+            offer all the steps that it needs.
     """
 
+    rows: DataFrame
+    filled: int
+    tight_bands: int
+
+
+def profile(texts: DataFrame, similarity: Similarity) -> Profiles:
     def describe(batch: Texts) -> list:
         sets = hashed_sets(batch, similarity.shingle_words)
-        filled = np.zeros((batch.size, 2), np.int64)
+        filled, tight = np.zeros((batch.size, 2), np.int64), np.zeros(batch.size, np.int64)
         for visiting in (False, True):
             present = similarity.takes_part(sets.sizes, visiting)
-            segments = split(sets.where(present), similarity, visiting)
-            filled[present, int(visiting)] = segments.filled_counts
+            segments, sizes = split(sets.where(present), similarity, visiting), sets.sizes[present]
+            filled[present, int(visiting)] = segments.totals(segments.sizes > 0)
+            steps = segments.totals(np.minimum(segments.sizes, 2))
+            is_short = steps < similarity.steps_needed(sizes, visiting)
+            tight[present] += band_tops(sizes, visiting) * is_short
         partners = [similarity.largest_partner(sets.sizes), band_tops(sets.sizes, visiting=True)]
         allowed = similarity.max_differences(np.stack(partners, axis=1) + sets.sizes[:, None])
         digests = sets.digests()
-        return [sets.sizes, digests, _tags(digests), filled.tolist(), allowed.tolist()]
+        return [sets.sizes, digests, _tags(digests), filled.tolist(), allowed.tolist(), tight]
 
-    columns = "size long, digest binary, tag long, filled array<long>, allowed array<long>"
-    profiles, totals = stage_observed(
-        map_texts(texts, describe, columns), filled=F.expr("sum(filled[0] + filled[1])")
+    columns = "size long, digest binary, tag long, filled array<long>, allowed array<long>, tight long"
+    rows, totals = stage_observed(
+        map_texts(texts, describe, columns),
+        filled=F.expr("sum(filled[0] + filled[1])"),
+        tight=F.bit_or("tight"),
     )
-    return profiles, totals["filled"] or 0
+    return Profiles(rows, totals["filled"] or 0, totals["tight"] or 0)
 
 
-def screen(texts: DataFrame, profiles: DataFrame, filled: int, similarity: Similarity) -> DataFrame:
+def screen(texts: DataFrame, profiles: Profiles, similarity: Similarity) -> DataFrame:
     """One row per distinct set that may have a partner.
 
     Returns:
@@ -59,7 +76,7 @@ def screen(texts: DataFrame, profiles: DataFrame, filled: int, similarity: Simil
         ``below``, and ``private``, how many segments it has to itself.
     """
     parallelism = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(filled // _ENTRIES_PER_BUCKET, parallelism)
+    buckets = max(profiles.filled // _ENTRIES_PER_BUCKET, parallelism)
     scatter = partial(_packets, similarity=similarity, buckets=buckets)
     shared = (
         texts.select("text")
@@ -70,7 +87,7 @@ def screen(texts: DataFrame, profiles: DataFrame, filled: int, similarity: Simil
         .agg(F.sum("shared").alias("shared"))
     )
     return (
-        profiles.groupBy("digest", "size", "tag", "filled", "allowed")
+        profiles.rows.groupBy("digest", "size", "tag", "filled", "allowed")
         .agg(F.min("row").alias("row"))
         .select("*", F.posexplode("filled").alias("visiting", "segments"))
         .join(shared, F.col("tag") + F.col("visiting") == F.col("owner"), "left")
@@ -104,8 +121,9 @@ def _packets(
         for visiting in (False, True):
             present = is_new & similarity.takes_part(sets.sizes, visiting)
             segments = split(sets.where(present), similarity, visiting)
-            signatures.append(segments.signatures[segments.filled])
-            owners.append(np.repeat(tags[present] + visiting, segments.filled_counts))
+            filled = segments.sizes > 0
+            signatures.append(segments.signatures.compress(filled))
+            owners.append(np.repeat(tags[present] + visiting, segments.totals(filled)))
         if sum(map(len, owners)) >= _ENTRIES_PER_BUCKET:
             yield _pack(np.concatenate(signatures), np.concatenate(owners), buckets)
             signatures, owners, seen = [], [], seen[:0]

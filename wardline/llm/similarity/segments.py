@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wardline.llm.arrays import bounds_of, mix, ranges, run_starts
+from wardline.llm.arrays import bounds_of, mix, ranges
 from wardline.llm.similarity.shingles import Sets
 
 
@@ -49,6 +49,10 @@ class Similarity:
         tops = band_tops(sizes, visiting)
         return (sizes > 0) & (sizes <= self.largest_partner(tops))
 
+    def steps_needed(self, sizes: np.ndarray, visiting: bool) -> np.ndarray:
+        """How many differences rule out every set of the band that is not larger."""
+        return self.max_differences(sizes + np.minimum(sizes, band_tops(sizes, visiting))) + 1
+
     def segment_counts(self, tops: np.ndarray) -> np.ndarray:
         """Half as many again as the pigeonhole needs, so that common segments can be left out."""
         return 3 * self.max_differences(tops + self.largest_partner(tops)) // 2 + 1
@@ -62,17 +66,17 @@ class Segments(NamedTuple):
         signatures: Per segment, a hash of its band and number plus the sum of its shingles. Taking
             a shingle away thus gives the signature of the segment without it.
         of_shingle: For each shingle of the sets, its place in ``signatures``.
-        filled: The places of the segments that are not empty.
+        sizes: How many shingles each segment has.
     """
 
     counts: np.ndarray
     signatures: np.ndarray
     of_shingle: np.ndarray
-    filled: np.ndarray
+    sizes: np.ndarray
 
-    @property
-    def filled_counts(self) -> np.ndarray:
-        return np.diff(np.searchsorted(self.filled, bounds_of(self.counts)))
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Per set, the sum of a value per segment."""
+        return np.add.reduceat(values, bounds_of(self.counts)[:-1], dtype=np.int64)
 
 
 def band_tops(sizes: np.ndarray, visiting: bool) -> np.ndarray:
@@ -84,11 +88,10 @@ def split(sets: Sets, similarity: Similarity, visiting: bool) -> Segments:
     """Cut hashed sets by the partition of their home band, or of the band below."""
     tops = band_tops(sets.sizes, visiting)
     counts = similarity.segment_counts(tops)
-    # A segment is a range of hashes, so the shingles of a set are already grouped by segment.
     high_bits = (sets.shingles >> np.uint64(33)).view(np.int64)
     of_shingle = high_bits * np.repeat(counts, sets.sizes) >> 31
     of_shingle += np.repeat(bounds_of(counts)[:-1], sets.sizes)
-    firsts = run_starts(of_shingle)
-    signatures, filled = mix(ranges(tops << 32, counts)), of_shingle[firsts]
-    signatures[filled] += np.add.reduceat(sets.shingles, firsts)
-    return Segments(counts, signatures, of_shingle, filled)
+    signatures = mix(ranges(tops << 32, counts))
+    np.add.at(signatures, of_shingle, sets.shingles)
+    sizes = np.bincount(of_shingle, minlength=len(signatures))
+    return Segments(counts, signatures, of_shingle, sizes)

@@ -42,10 +42,12 @@ def numbered_sets(texts: Texts, width: int) -> Sets:
     edges = np.append(0, np.stack([words.starts, words.ends], axis=1))
     spelled = texts.lowered().between(edges).take(np.arange(1, len(edges), 2))
     padded, starts, counts = _windows(_numbered(spelled) + 1, words, width)
-    numbers = np.zeros(len(starts), np.int64)
+    numbers, limit, base = np.zeros(len(starts), np.int64), 1, int(padded.max(initial=0)) + 1
     for step in range(width):
-        numbers = _numbered(pa.array(numbers << 32 | padded[starts + step]))
-    return _distinct(numbers, counts)
+        if limit * base >= 2**63:
+            numbers, limit = _numbered(pa.array(numbers)), len(numbers)
+        numbers, limit = numbers * base + padded[starts + step], limit * base
+    return _distinct(_numbered(pa.array(numbers)), counts)
 
 
 def _numbered(values: pa.Array) -> np.ndarray:
