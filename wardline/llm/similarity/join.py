@@ -74,7 +74,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_texts(survivors: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each set its ``text``, and a ``set_id`` that rises with its number of private segments."""
     rank = F.shiftleft(F.least("private", F.lit(2**13 - 1)), 50)
-    sets = texts.join(survivors, "row").dropDuplicates(["row"]).hint("rebalance", "digest")
+    sets = texts.join(survivors, "row").dropDuplicates(["row"])
     return sets.select(
         (rank + F.monotonically_increasing_id()).alias("set_id"),
         "digest",

@@ -8,7 +8,7 @@ The signatures of the whole corpus are shuffled once, packed at twelve bytes eac
 bounded size. Their hashes are shortened for that, which can only keep a set that could have gone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import mix, ranges, run_starts
+from wardline.llm.arrays import mix, ranges, run_starts, to_lists
 from wardline.llm.similarity.segments import Similarity, band_tops, split
 from wardline.llm.similarity.shingles import hashed_sets
 from wardline.llm.texts import Texts, map_texts, small_batches
 from wardline.sources.scratch import stage_observed
 
 _ENTRIES_PER_BUCKET = 2**20
+_PACKET = "bucket int, owners binary, values binary"
 
 
 class Profiles(NamedTuple):
@@ -77,37 +78,55 @@ def screen(texts: DataFrame, profiles: Profiles, similarity: Similarity) -> Data
     """
     parallelism = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(profiles.filled // _ENTRIES_PER_BUCKET, parallelism)
-    scatter = partial(_packets, similarity=similarity, buckets=buckets)
-    shared = (
-        texts.select("text")
-        .mapInArrow(scatter, "bucket long, keys binary, owners binary")
-        .groupBy("bucket")
-        .applyInArrow(_count_shared, "owner long, shared long")
-        .groupBy("owner")
-        .agg(F.sum("shared").alias("shared"))
-    )
+    scatter = partial(_signature_packets, similarity=similarity, buckets=buckets)
+    signatures = texts.select("text").mapInArrow(scatter, _PACKET)
+    counts = _by_bucket(signatures, buckets, lambda some: _count_shared(some, buckets), _PACKET)
+    shared = _by_bucket(counts, buckets, _add_up, "tag long, shared array<long>")
+
+    private = [F.col("filled")[n] - F.zeroifnull(F.col("shared")[n]) for n in (0, 1)]
+    at_home, below = ((F.col("filled")[n] > 0) & (private[n] <= F.col("allowed")[n]) for n in (0, 1))
     return (
-        profiles.rows.groupBy("digest", "size", "tag", "filled", "allowed")
+        profiles.rows.join(shared, "tag", "left")
+        .withColumns({"at_home": at_home, "below": below})
+        .withColumn("private", F.greatest(private[0], F.lit(0)))
+        .where("at_home OR below")
+        .groupBy("digest", "size", "at_home", "below", "private")
         .agg(F.min("row").alias("row"))
-        .select("*", F.posexplode("filled").alias("visiting", "segments"))
-        .join(shared, F.col("tag") + F.col("visiting") == F.col("owner"), "left")
-        .withColumn("private", F.expr("greatest(segments - zeroifnull(shared), 0)"))
-        .where("segments > 0 AND private <= allowed[visiting]")
-        .groupBy("digest", "size", "row")
-        .agg(
-            F.expr("bool_or(visiting = 0) AS at_home"),
-            F.expr("bool_or(visiting = 1) AS below"),
-            F.min("private").alias("private"),
-        )
     )
 
 
+def _by_bucket(
+    packets: DataFrame, buckets: int, process: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Give each bucket a task of its own."""
+    dealt = packets.repartitionById(buckets, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(process, schema)
+
+
+def _pack(by: np.ndarray, buckets: int, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that the high bits of the hashes ``by`` fall in."""
+    bucket = (by.view(np.uint64) >> np.uint64(33)).view(np.int64) * buckets >> 31
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order].astype(np.int32)
+    firsts = run_starts(bucket)
+    payloads = (
+        pa.array([part.tobytes() for part in np.split(column, firsts)[1:]], pa.binary())
+        for column in (owners[order].astype("<i8"), values[order].astype("<u4"))
+    )
+    return pa.record_batch([bucket[firsts], *payloads], ["bucket", "owners", "values"])
+
+
+def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    owners, values = (b"".join(packets[name].to_pylist()) for name in ("owners", "values"))
+    return np.frombuffer(owners, "<i8"), np.frombuffer(values, "<u4")
+
+
 def _tags(digests: list[bytes]) -> np.ndarray:
     """Short, even names of sets. The odd number after one stands for the set as a visitor."""
     return np.frombuffer(b"".join(digests), "<i8")[::2] & ~1
 
 
-def _packets(
+def _signature_packets(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     signatures, owners, seen = [], [], np.zeros(0, np.int64)
@@ -125,39 +144,31 @@ def _packets(
             signatures.append(segments.signatures.compress(filled))
             owners.append(np.repeat(tags[present] + visiting, segments.totals(filled)))
         if sum(map(len, owners)) >= _ENTRIES_PER_BUCKET:
-            yield _pack(np.concatenate(signatures), np.concatenate(owners), buckets)
+            yield _salted(np.concatenate(signatures), np.concatenate(owners), buckets)
             signatures, owners, seen = [], [], seen[:0]
     if owners:
-        yield _pack(np.concatenate(signatures), np.concatenate(owners), buckets)
+        yield _salted(np.concatenate(signatures), np.concatenate(owners), buckets)
+
 
+def _salted(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pack the entries of distinct sets, spreading a very common signature over all buckets.
 
-def _pack(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket, from the entries of distinct sets."""
+    Two entries prove a signature shared. Two or more further ones prove it to each other just as
+    well under a salted signature.
+    """
     order = np.argsort(signatures)
     signatures, owners = signatures[order], owners[order]
-    # Two entries prove a signature shared. Two or more further ones prove it to each other under a
-    # salted signature, so a very common one is spread over all buckets.
     firsts = run_starts(signatures)
     lengths = np.diff(firsts, append=len(signatures))
     firsts, surplus = firsts[lengths >= 4], lengths[lengths >= 4] - 2
     salted = mix(signatures[firsts] + owners[firsts].view(np.uint64))
     signatures[ranges(firsts + 2, surplus)] = np.repeat(salted, surplus)
-
-    bucket = (signatures >> np.uint64(33)).view(np.int64) * buckets >> 31
-    order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order]
-    firsts = run_starts(bucket)
-    payloads = (
-        pa.array([part.tobytes() for part in np.split(column, firsts)[1:]], pa.binary())
-        for column in (signatures[order].astype("<u4"), owners[order].astype("<i8"))
-    )
-    return pa.record_batch([bucket[firsts], *payloads], ["bucket", "keys", "owners"])
+    return _pack(signatures, buckets, owners, signatures)
 
 
-def _count_shared(packets: pa.Table) -> pa.Table:
+def _count_shared(packets: pa.Table, buckets: int) -> pa.Table:
     """For each owner, how many of its entries in this bucket another owner has too."""
-    keys = np.frombuffer(b"".join(packets["keys"].to_pylist()), "<u4")
-    owners = np.frombuffer(b"".join(packets["owners"].to_pylist()), "<i8")
+    owners, keys = _unpack(packets)
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
     firsts = run_starts(keys)
@@ -165,5 +176,12 @@ def _count_shared(packets: pa.Table) -> pa.Table:
     shared = np.repeat(several, np.diff(firsts, append=len(keys)))
     order = np.lexsort([keys[shared], owners[shared]])
     keys, owners = keys[shared][order], owners[shared][order]
-    counted = np.unique(owners[run_starts(owners, keys)], return_counts=True)
-    return pa.table(list(counted), ["owner", "shared"])
+    owners, counts = np.unique(owners[run_starts(owners, keys)], return_counts=True)
+    return pa.table(_pack(owners, buckets, owners, counts))
+
+
+def _add_up(packets: pa.Table) -> pa.Table:
+    owners, counts = _unpack(packets)
+    tags, place = np.unique(owners & ~1, return_inverse=True)
+    totals = np.bincount(2 * place + (owners & 1), counts, 2 * len(tags)).astype(np.int64)
+    return pa.table([tags, to_lists(np.full(len(tags), 2), totals)], ["tag", "shared"])
