@@ -143,7 +143,8 @@ def test_numbers_keep_their_digits_through_publishing_landing_and_scanning(spark
     quoted = r'"a \" 1.5, \\"'
     records = [f'{{"ward": {quoted}, "age": 7, "patient_id": {value}\n}}' for value in values]
     texts = [f'[{", ".join(records)}, {{"age": 63.0}}]', '[{"a": 01.5}]', '[{"a": 1.5, 2.5}]']
-    files = frame(spark, EVENT_FILES, [export_file(n, "admissions", t) for n, t in enumerate(texts)])
+    exports = [export_file(number, "admissions", text) for number, text in enumerate(texts)]
+    files = frame(spark, EVENT_FILES, exports)
     expected = [(value, json.loads(quoted), 7) for value in values]
 
     scanned = event_files.typed_records(files, ADMISSIONS)
@@ -153,7 +154,8 @@ def test_numbers_keep_their_digits_through_publishing_landing_and_scanning(spark
     assert {row.msg_key for row in messages.collect()} == {*values, None}
     landed = bronze.parse_feed(messages, ADMISSIONS)
     assert_same_rows(landed.select("patient_id", "ward", "age"), expected)
-    assert_same_rows(bronze.rejects(bronze.classify(messages)).select("msg_value"), [('{"age":63.0}',)])
+    rejected = bronze.rejects(bronze.classify(messages))
+    assert_same_rows(rejected.select("msg_value"), [('{"age":63.0}',)])
 
 
 def test_publishing_reports_messages_per_topic_and_skipped_files(spark, warehouse):

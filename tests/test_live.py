@@ -239,7 +239,8 @@ def test_merging_100_patients_into_100_000_writes_100_rows(spark, warehouse):
     before, after = merge(100_000, "2025-01-01"), merge(100, "2025-01-02")
     written = {"table": 0, "journal": 0}
     for file in after - before:
-        written["journal" if "journal" in file.parts else "table"] += pq.read_metadata(file).num_rows
+        place = "journal" if "journal" in file.parts else "table"
+        written[place] += pq.read_metadata(file).num_rows
     assert before < after and written == {"table": 100, "journal": 300}
     by_day = dimensions.PATIENTS.read(warehouse).groupBy("admit_timestamp").count()
     assert_same_rows(by_day, [("2025-01-01", 99_900), ("2025-01-02", 100)])

@@ -47,14 +47,15 @@ def test_a_long_silent_bed_stays_part_of_its_wards_capacity(report):
     ]
     pressure = report(capacity.bed_pressure, beds=LONG_OCCUPATION + other)
     assert_same_rows(
-        pressure.where("report_date = '2025-02-10'"), [(date(2025, 2, 10), "ICU", 2, 0, 100.0, 6.0, 1)]
+        pressure.where("report_date = '2025-02-10'"),
+        [(date(2025, 2, 10), "ICU", 2, 0, 100.0, 6.0, 1)],
     )
 
 
 def test_two_beds_under_a_shared_id_are_no_alarm(report):
     beds = [
-        bed_event(f"{patient}{n}", f"{patient}-{n}", "OCCUPIED", f"2025-01-0{n}", patient_id=patient)
-        for patient in ("P1", "PT00000", " none")
+        bed_event(f"{who}{n}", f"{who}-{n}", "OCCUPIED", f"2025-01-0{n}", patient_id=who)
+        for who in ("P1", "PT00000", " none")
         for n in (1, 2)
     ]
     found = report(capacity.double_occupancy, beds=beds, cutoff=utc(2025, 1, 3))
@@ -147,7 +148,7 @@ def test_a_stay_that_was_never_closed_is_not_blamed_after_the_next_admission(rep
 
 
 def test_an_admission_that_landed_100_days_late_lowers_completeness(report):
-    settled = [admission(f"s{late}", "P1", "2025-01-01", load=late * 24) for late in (0, 0.5, 3, 100)]
+    settled = [admission(f"s{n}", "P1", "2025-01-01", load=n * 24) for n in (0, 0.5, 3, 100)]
     recent = admission("recent", "P2", "2025-06-30", load=180 * 24)
     assert_same_rows(
         report(quality.admission_nowcast, [*settled, recent]),
@@ -171,8 +172,9 @@ def test_rare_profiles_are_withheld_and_another_secret_changes_only_the_keys(rep
     stays = [admission(f"s{n}", f"P{n}", "2025-01-01", age=90 + n, gender="F") for n in range(5)]
     stays += [admission(f"t{n}", "P9", f"2025-01-0{n + 1}", age=30, gender="F") for n in range(5)]
     first, second = (report(patients.research_extract, stays, secret=s) for s in ("one", "two"))
+    released = [(2025, "ICU", "F", 90, None, None, False)] * 5
     for extract in (first, second):
-        assert_same_rows(extract.drop("patient_key"), [(2025, "ICU", "F", 90, None, None, False)] * 5)
+        assert_same_rows(extract.drop("patient_key"), released)
     assert first.union(second).select("patient_key").distinct().count() == 10
 
 
@@ -227,7 +229,8 @@ def test_a_return_under_a_mistyped_name_is_a_hidden_readmission(report):
 
 
 def test_very_long_names_match_only_if_they_are_one_edit_apart(report):
-    names = ["ab" * 100, "x" + "ab" * 100, "ab" * 100 + "y", "ab" * 50 + "zz" + "ab" * 50, "q" * 30_000]
+    half = "ab" * 50
+    names = [half * 2, "x" + half * 2, half * 2 + "y", half + "zz" + half, "q" * 30_000]
     stays = [
         admission(f"s{n}", f"P{n}", "2025-01-01", patient_name=name, age=50, gender="F")
         for n, name in enumerate(names)

@@ -118,7 +118,8 @@ def daily(args: Namespace) -> object:
 
     files = export_streams(target.spark, args.exports, _feeds(args))
     delay = timedelta(seconds=args.retry_seconds)
-    return run_daily(target, files, sources, args.run_time, delay, forward if args.forward else None)
+    forwarding = forward if args.forward else None
+    return run_daily(target, files, sources, args.run_time, delay, forwarding)
 
 
 def reconcile(args: Namespace) -> object:

@@ -38,7 +38,7 @@ def keeping_digits(name: str) -> Column:
 
 
 def as_sent(value: Column) -> Column:
-    """A string that was parsed from :func:`keeping_digits`, with its numbers as they were written."""
+    """A string that was parsed from :func:`keeping_digits`, with its numbers as written."""
     unmarked = F.regexp_replace(value, f'"?{_NUMBER_START}|{_NUMBER_END}"?', "")
     return F.when(value.contains(_NUMBER_START), unmarked).otherwise(value)
 

@@ -152,9 +152,8 @@ class FactStore:
 
         appends = {"ids": lambda: self._ids.append_once(added, load.load_id)}
         if self._by_patient:
-            listed = stack(
-                rows.withColumn("withdrawn", F.lit(rows is withdrawn)) for rows in (added, withdrawn)
-            )
+            parts = ((added, False), (withdrawn, True))
+            listed = stack(rows.withColumn("withdrawn", F.lit(flag)) for rows, flag in parts)
             appends["stays"] = lambda: self._by_patient.append_once(listed, load.load_id)
         run_together(self.warehouse.spark, appends)
         return FactUpdate(self.facts.read(), added, withdrawn)
@@ -182,7 +181,8 @@ def stays_around(
     since = load.once(f"{step}-patients", earliest)
     listed = _stays_by_patient(warehouse).lookup(since).select(*_STAYS_BY_PATIENT.columns)
     version = ["event_id", "load_id"]
-    standing = join_null_safe(listed, listed.where("withdrawn").select(*version), version, "left_anti")
+    replaced = listed.where("withdrawn").select(*version)
+    standing = join_null_safe(listed, replaced, version, "left_anti")
     stays = join_null_safe(standing, since, ["patient_id"])
     latest_first = [F.desc("admit_ts"), F.desc_nulls_first("event_id")]
     preceding = first_per_key(stays.where("admit_ts < since"), ["patient_id"], latest_first)

@@ -113,7 +113,7 @@ def pressure(held: DataFrame, since: datetime, crowded_pct: int = 85) -> DataFra
     """Each ward's tightest moments per day, which a daily mean hides, from :func:`held_statuses`.
 
     ``crowded_hours`` is the time during which at least ``crowded_pct`` of its beds were occupied.
-    ``most_doubtful`` is the most beds at once that had long been silent; see :func:`graded_periods`.
+    ``most_doubtful`` is the most beds at once that were long silent; see :func:`graded_periods`.
     """
     periods = graded_periods(held, since).drop("bed_id", "event_ts", "held_until")
     levels = count_open(

@@ -53,7 +53,8 @@ def hospital_onset(
         stay=running_max("begun"),
     )
     is_incubated = F.col("recorded_ts") >= F.col("stay.admit_ts") + incubation
-    return matched.where(is_incubated & (F.col("stay.ends") >= F.unix_micros("recorded_ts"))).select(
+    is_under_way = F.col("stay.ends") >= F.unix_micros("recorded_ts")
+    return matched.where(is_incubated & is_under_way).select(
         "patient_id",
         "icd10_category",
         "recorded_ts",

@@ -51,8 +51,8 @@ def admission_nowcast(stays: DataFrame, today: date, settling_days: int = 90) ->
     """What each ward's recent daily admissions should come to once the late ones have landed.
 
     A day is settled after ``settling_days``. The settled days tell which share of admissions has
-    landed at each age, and a recent day's count is divided by that ``completeness``. Admissions that
-    took even longer are part of the whole, so it can stay below one. Only stays loaded before
+    landed at each age, and a recent day's count is divided by that ``completeness``. Admissions
+    that took even longer are part of the whole, so it can stay below one. Only stays loaded before
     ``today`` are used, so ``stays`` needs ``loaded_at``.
     """
     start, admitted, loaded = F.lit(today), F.to_date("admit_ts"), F.to_date("loaded_at")

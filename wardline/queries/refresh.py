@@ -119,7 +119,9 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_headlines(warehouse)
 
 
-def catalog_warehouse(spark: SparkSession, data_dir: str, *, table_format: str = "orc") -> DataFrame:
+def catalog_warehouse(
+    spark: SparkSession, data_dir: str, *, table_format: str = "orc"
+) -> DataFrame:
     """Run the daily job on the catalog tables of a new namespace; return its three dashboards."""
     inputs = Inputs(spark, data_dir)
     database = Database(spark, f"hospital_{uuid4().hex}", table_format)

@@ -27,7 +27,11 @@ class Database:
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, table_format: str = "parquet", state: str | None = None
+        self,
+        spark: SparkSession,
+        name: str,
+        table_format: str = "parquet",
+        state: str | None = None,
     ):
         self.spark = configure(spark)
         self.name = name

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import join_null_safe
@@ -33,7 +33,7 @@ _ROWS_PER_KEYED_PAGE = 1000
 
 
 def in_runs(spec: TableSpec, keyed: bool = False) -> TableSpec:
-    """``spec`` with the columns that :class:`RunTable` adds. ``load_no`` counts the loads from 0."""
+    """``spec`` with the columns that :class:`RunTable` adds. ``load_no`` counts the loads."""
     added = {"key_hash": "bigint"} if keyed else {}
     return spec.plus(**added, load_no="bigint", slot="int").divided_by("slot", *spec.partition_by)
 
@@ -146,15 +146,13 @@ class RunTable:
     def _write(self, rows: DataFrame, run: Run) -> Run:
         spec, path = self.table.spec, self._folder(run.slot).path
         options = {"parquet.page.row.count.limit": _ROWS_PER_KEYED_PAGE} if self.key else {}
-        write_counted(
-            rows.select(*(name for name in spec.columns if name != "slot")).sortWithinPartitions(
-                *self._sort_order
-            ),
-            spec.name,
-            lambda writer: writer.options(**options, partitionOverwriteMode="static").parquet(
-                path, mode="overwrite", partitionBy=list(spec.partition_by[1:]) or None
-            ),
-        )
+
+        def save(writer: DataFrameWriter) -> None:
+            writer.options(**options, partitionOverwriteMode="static").mode("overwrite")
+            writer.parquet(path, partitionBy=list(spec.partition_by[1:]) or None)
+
+        stored = rows.select(*(name for name in spec.columns if name != "slot"))
+        write_counted(stored.sortWithinPartitions(*self._sort_order), spec.name, save)
         self._folder(run.slot, f"_holds-{run.first}-{run.last}-{run.load_id}").create()
         self.table.announce()
         return run
