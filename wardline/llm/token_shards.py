@@ -141,7 +141,7 @@ def write_token_shards(
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         pending: list[tuple] = []
-        for batch in small_batches(batches, "text", size=min(3 * BATCH_BYTES, 2 * shard_tokens)):
+        for batch in small_batches(batches, "text", size=min(BATCH_BYTES, shard_tokens)):
             lengths, ids = tokenizer.encoder.encode(Texts.of(batch["text"]))
             ended = np.insert(ids, lengths.cumsum(), end_id)
             pending.append((batch["range"][0].as_py(), batch["doc_id"], lengths + 1, ended))

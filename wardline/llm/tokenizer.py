@@ -9,6 +9,7 @@ other tokenizer is given whole texts.
 import codecs
 import json
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,15 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wardline.llm.arrays import bounds_of, ranges, to_lists
+from wardline.llm.arrays import bounds_of, to_lists
+from wardline.llm.piece_memory import PieceMemory
 from wardline.llm.texts import Texts
 
 ID_TYPE = np.dtype("<i4")
 
-# About a hundred megabytes for each Python worker.
-_MEMORY_BYTES = 100 * 2**20
-_BYTES_PER_ENTRY = 130
-_TEXTS_PER_CALL = 2000
+# A Python worker starts afresh once the pieces that it remembers take this much.
+_MEMORY_BYTES = 128 * 2**20
+_WORDS_PER_STRING = 64
+_TEXTS_PER_CALL = 32
 
 _WORD_SPLIT = {
     "type": "Split",
@@ -117,20 +119,23 @@ class Encoder:
         self._model_only = Tokenizer(self._tokenizer.model)
         tokens = map(self._tokenizer.id_to_token, range(self.vocabulary_size))
         self._tokens = pa.array(tokens, pa.string())
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._memory = PieceMemory()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """How many ids each text has, and all of them end to end."""
         if not self._splits_words:
-            return unpacked(self._encode_whole(texts.each()))
+            return self._encode_whole(texts.each())
+        if self._memory.size > _MEMORY_BYTES:
+            self._memory = PieceMemory()
         edges = piece_edges(texts)
-        pieces = texts.between(edges).dictionary_encode()
-        sizes, ids = unpacked(self._recall(pieces.dictionary.to_pylist()))
-        which = pieces.indices.to_numpy()
-        lengths = sizes[which]
-        text_bounds = bounds_of(lengths)[np.searchsorted(edges, texts.bounds)]
-        return np.diff(text_bounds), ids[ranges(bounds_of(sizes)[which], lengths)]
+        pieces, hashes = texts.between(edges), texts.hashes(edges[:-1], edges[1:])
+        entries = self._memory.find(pieces, hashes)
+        missing = np.flatnonzero(entries == 0)
+        new = pieces.take(missing).dictionary_encode()
+        entries[missing] = self._learn(new.dictionary)[new.indices.to_numpy()]
+        self._memory.file(hashes[missing], entries[missing])
+        lengths, ids = self._memory.ids_of(entries)
+        return np.diff(bounds_of(lengths)[np.searchsorted(edges, texts.bounds)]), ids
 
     def decode(self, lengths: np.ndarray, ids: np.ndarray) -> pa.Array:
         """The text of each sequence, special tokens included. Unknown ids are left out."""
@@ -140,43 +145,27 @@ class Encoder:
         each = [part[part >= 0].tolist() for part in np.split(ids, bounds_of(lengths)[1:])[:-1]]
         return pa.array(self._tokenizer.decode_batch(each, skip_special_tokens=False), pa.string())
 
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_pieces([pieces[place] for place in missing])):
-            found[place] = self._known[pieces[place]] = ids
-            self._known_bytes += _BYTES_PER_ENTRY + len(pieces[place]) + len(ids)
-        return found
-
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        if self._separator is None:
-            return self._encode_whole(pieces)
-        column = pa.array(pieces, pa.binary())
-        is_word = pc.match_substring_regex(column.view(pa.string()), _PLAIN_WORD)
-        words = iter(self._encode_words(column.filter(is_word).to_pylist()))
-        others = iter(self._encode_whole(column.filter(pc.invert(is_word)).to_pylist()))
-        return [next(words if word else others) for word in is_word.to_pylist()]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Have the library encode new pieces, and return their entries in the memory."""
+        is_plain = pc.match_substring_regex(pieces.view(pa.large_string()), _PLAIN_WORD)
+        is_word = is_plain.to_numpy(zero_copy_only=False) & (self._separator is not None)
+        entries = np.zeros(len(pieces), np.int64)
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_whole)):
+            some = pieces.filter(chosen).to_pylist()
+            entries[chosen] = self._memory.learn(some, *encode(some))
+        return entries
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Single words need no splitting, so many go to the library's model as one string."""
-        encoded, separator = [], bytes([_SEPARATOR])
-        for start in range(0, len(words), _TEXTS_PER_CALL):
-            joined = separator.join(words[start : start + _TEXTS_PER_CALL]) + separator
-            letters, _ = codecs.charmap_decode(joined, "strict", _BYTE_LETTERS)
-            ids = np.array(self._model_only.encode_batch_fast([letters])[0].ids, ID_TYPE)
-            ends = ids == self._separator
-            encoded += packed(np.diff(np.flatnonzero(ends), prepend=-1) - 1, ids[~ends])
-        return encoded
-
-    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
-            for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                encoded.append(np.array(each.ids, ID_TYPE).tobytes())
-        return encoded
+        separator, starts = bytes([_SEPARATOR]), range(0, len(words), _WORDS_PER_STRING)
+        joined = (separator.join(words[n : n + _WORDS_PER_STRING]) + separator for n in starts)
+        letters = [codecs.charmap_decode(text, "strict", _BYTE_LETTERS)[0] for text in joined]
+        _, ids = _encoded(self._model_only, letters)
+        ends = ids == self._separator
+        return np.diff(np.flatnonzero(ends), prepend=-1) - 1, ids[~ends]
+
+    def _encode_whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return _encoded(self._tokenizer, [text.decode(errors="replace") for text in texts])
 
 
 class SharedTokenizer:
@@ -195,6 +184,14 @@ class SharedTokenizer:
         return shared["encoder"]
 
 
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    # The library's results are large, so only a few are kept alive at a time.
+    calls = (texts[n : n + _TEXTS_PER_CALL] for n in range(0, len(texts), _TEXTS_PER_CALL))
+    results = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
+    each = [encoding.ids for encoding in chain.from_iterable(results)]
+    return np.fromiter(map(len, each), np.int64), np.fromiter(chain.from_iterable(each), ID_TYPE)
+
+
 def _steps(stage: dict | None, plural: str) -> list[dict]:
     return [] if stage is None else stage.get(plural, [stage])
 
