@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import bounds_of, from_lists, mix, to_lists
-from wardline.llm.texts import BATCH_BYTES, Texts, map_texts, small_batches
+from wardline.llm.texts import Texts, map_texts, small_batches
 from wardline.llm.tokenizer import ID_TYPE, Encoder, SharedTokenizer, packed, piece_edges, unpacked
 
 SHARED_BYTES = 8 * 2**20
@@ -64,7 +64,7 @@ def encode_documents(
         return [to_lists(*encoded), *([tokenizer.encoder.decode(*encoded)] if decode else [])]
 
     columns = "ids array<int>, decoded string" if decode else "ids array<int>"
-    return map_texts(texts, encode, columns, size=2 * BATCH_BYTES)
+    return map_texts(texts, encode, columns)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from wardline.llm.arrays import bounds_of, to_lists
 from wardline.llm.piece_memory import PieceMemory
@@ -115,8 +116,8 @@ class Encoder:
         settings = json.loads(definition)
         self.special_tokens = tuple(token["content"] for token in settings["added_tokens"])
         self._splits_words = _splits_words(settings)
-        self._separator = _separator_id(settings) if self._splits_words else None
-        self._model_only = Tokenizer(self._tokenizer.model)
+        is_simple = self._splits_words and _WordModel.suits(settings)
+        self._encode_words = _WordModel(self._tokenizer).encode if is_simple else self._encode_whole
         tokens = map(self._tokenizer.id_to_token, range(self.vocabulary_size))
         self._tokens = pa.array(tokens, pa.string())
         self._memory = PieceMemory()
@@ -148,26 +149,61 @@ class Encoder:
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Have the library encode new pieces, and return their entries in the memory."""
         is_plain = pc.match_substring_regex(pieces.view(pa.large_string()), _PLAIN_WORD)
-        is_word = is_plain.to_numpy(zero_copy_only=False) & (self._separator is not None)
+        is_word = is_plain.to_numpy(zero_copy_only=False)
         entries = np.zeros(len(pieces), np.int64)
         for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_whole)):
             some = pieces.filter(chosen).to_pylist()
             entries[chosen] = self._memory.learn(some, *encode(some))
         return entries
 
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Single words need no splitting, so many go to the library's model as one string."""
-        separator, starts = bytes([_SEPARATOR]), range(0, len(words), _WORDS_PER_STRING)
-        joined = (separator.join(words[n : n + _WORDS_PER_STRING]) + separator for n in starts)
-        letters = [codecs.charmap_decode(text, "strict", _BYTE_LETTERS)[0] for text in joined]
-        _, ids = _encoded(self._model_only, letters)
-        ends = ids == self._separator
-        return np.diff(np.flatnonzero(ends), prepend=-1) - 1, ids[~ends]
-
     def _encode_whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         return _encoded(self._tokenizer, [text.decode(errors="replace") for text in texts])
 
 
+class _WordModel:
+    """The library's BPE model without the steps before it, which single plain words don't need.
+
+    Many words go to it as one string. They are told apart again by their end-of-word tokens, or
+    else by a separator that no merge involves.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._bare, separator = Tokenizer(tokenizer.model), _BYTE_LETTERS[_SEPARATOR]
+        self._suffix = tokenizer.model.end_of_word_suffix
+        if self._suffix:
+            self._bare.pre_tokenizer = CharDelimiterSplit(separator)
+        ending, vocabulary = self._suffix or separator, tokenizer.get_vocab()
+        self._ends = np.array([n for token, n in vocabulary.items() if token.endswith(ending)])
+        self._lowers = tokenizer.encode("A").ids == tokenizer.encode("a").ids
+        self._drops_spaces = tokenizer.encode(" a").ids == tokenizer.encode("a").ids
+
+    @staticmethod
+    def suits(settings: dict) -> bool:
+        model, suffix = settings["model"], settings["model"].get("end_of_word_suffix") or ""
+        return (
+            model["type"] == "BPE"
+            and _steps(settings["pre_tokenizer"], "pretokenizers")[-1]["type"] == "ByteLevel"
+            and not any(map(model.get, ("continuing_subword_prefix", "ignore_merges")))
+            and not any(token["content"].strip().isalpha() for token in settings["added_tokens"])
+            and all(letter + suffix in model["vocab"] for letter in _BYTE_LETTERS)
+            and not suffix.isalpha()
+            and bool(suffix or sum(_BYTE_LETTERS[_SEPARATOR] in t for t in model["vocab"]) == 1)
+        )
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        groups = (words[n : n + _WORDS_PER_STRING] for n in range(0, len(words), _WORDS_PER_STRING))
+        _, ids = _encoded(self._bare, list(map(self._spelled, groups)))
+        ends = np.isin(ids, self._ends, kind="table")
+        lengths = np.diff(np.flatnonzero(ends), prepend=-1)
+        return (lengths, ids) if self._suffix else (lengths - 1, ids[~ends])
+
+    def _spelled(self, words: list[bytes]) -> str:
+        text = b"\n".join([*words, b""]).translate(None, b" " if self._drops_spaces else b"")
+        text = text.decode().lower().encode() if self._lowers else text
+        separated = text.replace(b"\n", bytes([_SEPARATOR]))
+        return codecs.charmap_decode(separated, "strict", _BYTE_LETTERS)[0]
+
+
 class SharedTokenizer:
     """A tokenizer file of a few megabytes, broadcast so that executors need no copy of their own."""
 
@@ -213,18 +249,3 @@ def _splits_words(settings: dict) -> bool:
         and all(step in _LOCAL_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
         and all(map(stays_in_one_piece, settings["added_tokens"]))
     )
-
-
-def _separator_id(settings: dict) -> int | None:
-    """An id that keeps words apart inside the model of a plain byte-level BPE, if there is one."""
-    model, letter = settings["model"], _BYTE_LETTERS[_SEPARATOR]
-    extras = ("end_of_word_suffix", "continuing_subword_prefix", "ignore_merges")
-    is_plain = (
-        model["type"] == "BPE"
-        and settings["normalizer"] is None
-        and settings["pre_tokenizer"]["type"] == "ByteLevel"
-        and not any(map(model.get, extras))
-        and not any(token["content"].strip().isalpha() for token in settings["added_tokens"])
-    )
-    alone = is_plain and [token for token in model["vocab"] if letter in token] == [letter]
-    return model["vocab"][letter] if alone else None
