@@ -40,7 +40,7 @@ def odd_rows(long_words: int = 200_000) -> list[tuple[int | None, str | None]]:
 
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
-    """Rows of an id and a text, perhaps a language and a source, and columns with clashing names."""
+    """Rows of an id and a text, perhaps a language and a source, and clashing columns."""
     filled = [(*row, *("en", "web")[len(row) - 2 :], *CLASHING) for row in rows]
     texts = ((name, pa.string()) for name in ("text", "lang", "source", *CLASHING))
     schema = pa.schema([("doc_id", pa.int64()), *texts])

@@ -17,7 +17,8 @@ OPENING, SEPARATING, CLOSING = range(50257, 50260)
 
 def turns(spark, rows):
     given_rows = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    return given_rows.withColumns({name: F.lit("x") for name in ("part", "end", "length")}).coalesce(2)
+    clashing = {name: F.lit("x") for name in ("part", "end", "length")}
+    return given_rows.withColumns(clashing).coalesce(2)
 
 
 @given(st.lists(st.sampled_from([*CONTROLS, *"\\<>/\n", "turn"])).map("".join))

@@ -13,11 +13,13 @@ def longest(name):
 
 
 def comment(text):
-    return f"/*\n * Copyright 2031 Nobody\n *\n{textwrap.indent(textwrap.fill(text, 60), ' * ')}\n */"
+    wrapped = textwrap.indent(textwrap.fill(text, 60), " * ")
+    return f"/*\n * Copyright 2031 Nobody\n *\n{wrapped}\n */"
 
 
 def scan(spark, rows):
-    return scan_licenses(documents(spark, rows).withColumnsRenamed({"lang": "repo", "source": "path"}))
+    files = documents(spark, rows).withColumnsRenamed({"lang": "repo", "source": "path"})
+    return scan_licenses(files)
 
 
 def test_notices_are_recognised_when_reworded_wrapped_or_buried(spark):

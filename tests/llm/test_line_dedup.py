@@ -31,8 +31,8 @@ def brute_force(rows):
 @pytest.mark.parametrize("batches", [1, 4])
 def test_the_smallest_id_keeps_each_line_however_the_corpus_is_batched(spark, batches):
     random = Random(0)
-    lines = [f"Line number {n}" for n in range(40)] + [" LINE NUMBER 1\r", "ééééééééé", "éééééééééé"]
-    lines += ["ÉÉÉÉÉÉÉÉÉÉ", "short", "", " Line number 2"]
+    lines = [f"Line number {n}" for n in range(40)] + [" LINE NUMBER 1\r", "é" * 9, "é" * 10]
+    lines += ["É" * 10, "short", "", " Line number 2"]
     ids = [*random.sample(range(-20, 200), 40), None]
     rows = [(doc_id, "\n".join(random.choices(lines, k=5))) for doc_id in ids] + odd_rows()
     docs = documents(spark, rows)

@@ -1,4 +1,4 @@
-"""Patterns and the CRF against brute force. All names, keys and numbers are made up for the test."""
+"""Patterns and the CRF against brute force. Names, keys and numbers are made up for the test."""
 
 import re
 from itertools import product
@@ -64,7 +64,8 @@ def test_viterbi_and_marginals_equal_an_enumeration_of_all_paths():
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    return train_tagger(bootstrap_examples(documents(spark, [(n, prose(12, n)) for n in range(900)])))
+    corpus = documents(spark, [(n, prose(12, n)) for n in range(900)])
+    return train_tagger(bootstrap_examples(corpus))
 
 
 def test_held_out_spans_are_found(spark, tagger):

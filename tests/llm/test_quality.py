@@ -47,7 +47,8 @@ def test_a_third_of_outliers_does_not_mask_itself_and_correlation_counts(spark):
     covariance = np.array([[400.0, 380.0], [380.0, 400.0]])
     bulk = random.multivariate_normal([0, 0], covariance, 2000)
     outliers = random.normal([30, -30], 2, (1000, 2))
-    rows = [(n, "all", vector, True) for n, vector in enumerate(np.vstack([bulk, outliers]).tolist())]
+    vectors = np.vstack([bulk, outliers]).tolist()
+    rows = [(n, "all", vector, True) for n, vector in enumerate(vectors)]
     points = spark.createDataFrame(rows, "id long, group string, vector array<double>, fit boolean")
     measured = robust_distances(stage(points), 2, cutoff=5).orderBy("id").toPandas().distance
 

@@ -42,12 +42,14 @@ def test_the_files_hold_the_corpus_in_order_and_answer_questions(spark, tmp_path
     stored = sorted(shards.documents().collect(), key=lambda row: row.start)
     expected = [(doc_id, [*library.encode(text or "").ids, 50256]) for doc_id, text in rows]
     assert_same_rows([(row.doc_id, row.ids) for row in stored], expected)
-    assert [row.doc_id for row in stored] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    ascending = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [*ascending, None, None]
     assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored])[:-1]]
 
     corpus = [(row.doc_id, offset, token) for row in stored for offset, token in enumerate(row.ids)]
     assert_same_rows(shards.read(1500, 9000), [(n, corpus[n][2]) for n in range(1500, 9000)])
-    assert_same_rows(shards.locate(13), [(n, *at[:2]) for n, at in enumerate(corpus) if at[2] == 13])
+    full_stops = [(n, *place) for n, (*place, token) in enumerate(corpus) if token == 13]
+    assert_same_rows(shards.locate(13), full_stops)
     assert_same_rows(shards.count([50256, 60000]), [(50256, len(rows) + 1), (60000, 0)])
     with pytest.raises(FileExistsError):
         write_token_shards(documents(spark, []), byte_tokenizer, folder)

@@ -1,6 +1,7 @@
 """Preparing text corpora for language-model training: filtering, deduplication and tokenization.
 
-Operators take a table of documents with a ``doc_id`` and a ``text``, and share these rules:
+Operators take a table of documents with an integer ``doc_id`` and a ``text``. Most read it more
+than once, so pass a stored or staged table. They share these rules:
 
 - A null text is an empty one, and texts are processed whole, however long.
 - Every input row gets a result, also where rows or ids repeat or an id is null. Wherever the

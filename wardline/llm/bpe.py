@@ -32,7 +32,7 @@ _IDS_PER_DECODING = 2**19
 
 
 class Joins(NamedTuple):
-    """Cuts between chunks, each with a window that reaches one whole word further on either side."""
+    """Cuts between chunks, each in a window with one more whole word on either side."""
 
     cuts: np.ndarray
     lows: np.ndarray
@@ -169,9 +169,9 @@ def encode_by_chunks(
 def _agrees(left: bytes, right: bytes, tail: bytes, head: bytes, window: bytes) -> bool:
     """Whether ``window`` can replace the ``tail`` of the left chunk and the ``head`` of the right.
 
-    A sequence is the BPE encoding of its text if each pair of neighbours in it is one (van Antwerpen
-    and Neubeck, 2024). When the window begins and ends with the ids that it replaces, every such
-    pair lies within the window or within a chunk.
+    A sequence is the BPE encoding of its text if each pair of neighbours in it is one. When the
+    window begins and ends with the ids that it replaces, every such pair lies within the window or
+    within a chunk.
     """
     one = ID_TYPE.itemsize
     return (

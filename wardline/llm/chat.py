@@ -108,7 +108,8 @@ def format_chats(
     return (
         placed.groupBy("conv_id", F.expr(f"(end - length) DIV {part_tokens:d}").alias("part"))
         .agg(in_order.alias("turns"))
-        .select("conv_id", "part", *(F.flatten(f"turns.{name}").alias(name) for name in added.names))
+        .withColumns({name: F.flatten(f"turns.{name}") for name in added.names})
+        .drop("turns")
     )
 
 
@@ -143,7 +144,7 @@ def summarize_chats(parsed: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_SUMMARY))
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in small_batches(batches, "loss_text") for part in batch.to_pylist())
+        parts = (part for some in small_batches(batches, "loss_text") for part in some.to_pylist())
         summaries = [_summary(*each) for each in groupby(parts, itemgetter("conv_id"))]
         yield pa.RecordBatch.from_pylist(summaries, schema)
 

@@ -99,7 +99,9 @@ def remove_contaminated(
     return without_rows(docs, stage(matches.select("row").distinct()))
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap
+) -> tuple[DataFrame, DataFrame]:
     """A row per document, and one per matching window with ``start``, ``end`` and ``item_id``."""
     texts = keyed_texts(docs)
     uses = stage(_passages(benchmark, overlap))

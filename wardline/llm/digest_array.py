@@ -1,6 +1,6 @@
 """A read-only map from strings to strings, as memory-mapped arrays sorted by a 64-bit digest.
 
-It is built by Spark in shards of bounded size, and never passes through the driver. A task maps
+It is built by Spark in shards of bounded size, and is never collected or broadcast. A task maps
 the shards that it needs, so a table of many millions of entries takes no heap and is shared by all
 workers of a machine. A lookup is a binary search for a whole batch of xxHash digests. The stored
 key is then compared too, so a collision costs one more step and never gives a wrong answer.

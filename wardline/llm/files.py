@@ -6,9 +6,6 @@ names that Spark commits are ever read. A lost or repeated task therefore leaves
 but a file that no table lists.
 """
 
-import mmap
-import shutil
-import tempfile
 from uuid import uuid4
 
 import pyarrow as pa
@@ -43,14 +40,8 @@ def write_batch(location: str, batch: pa.RecordBatch, suffix: str, codec: str |
 
 
 def read_batch(location: str, name: str) -> pa.RecordBatch:
-    """What :func:`write_batch` stored. Unless it is compressed, it is mapped rather than loaded."""
+    """What :func:`write_batch` stored. An uncompressed file on a mount is mapped, not loaded."""
     files, path = FileSystem.from_uri(f"{location}/{name}")
-    if isinstance(files, LocalFileSystem):
-        source = pa.memory_map(path)
-    else:
-        # Only a file on disk can be mapped. This copy has no name, and goes with its last reader.
-        with files.open_input_stream(path) as remote, tempfile.TemporaryFile() as copy:
-            shutil.copyfileobj(remote, copy)
-            copy.flush()
-            source = pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))
+    is_mounted = isinstance(files, LocalFileSystem)
+    source = pa.memory_map(path) if is_mounted else files.open_input_file(path)
     return pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(use_threads=False)).get_batch(0)

@@ -94,9 +94,9 @@ class Crf:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Of the log-likelihood, for the weights and the transitions: seen less expected counts."""
         of_token, of_pairs = marginals(self.scores(features), self.transitions, lengths)
-        surplus = np.eye(len(self.transitions))[labels] - of_token
+        surplus = (np.eye(len(self.transitions))[labels] - of_token).astype(np.float32)
         weights = np.zeros_like(self.weights)
-        np.add.at(weights, (np.arange(len(features))[:, None], features), surplus.astype(np.float32))
+        np.add.at(weights, (np.arange(len(features))[:, None], features), surplus)
         later = np.flatnonzero(ranges(0, lengths))
         np.subtract.at(of_pairs, (labels[later - 1], labels[later]), 1)
         return weights, -of_pairs

@@ -52,7 +52,7 @@ class Tagger:
 def train_tagger(labelled: DataFrame, max_rows: int = 5000, max_characters: int = 2000) -> Tagger:
     """Fit a tagger to ``text`` with ``spans`` of a ``kind``, ``start`` and ``end`` in code points.
 
-    The fit is small and runs on the driver. It uses at most ``max_rows`` rows, chosen by a hash of
+    The fit is small and not distributed. It uses at most ``max_rows`` rows, chosen by a hash of
     their text from those of at most ``max_characters``. Spans with a null field are ignored. With
     no spans at all, the tagger finds nothing.
     """
@@ -70,8 +70,8 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5000, max_characters: int
     for origin, (text, spans) in zip(texts.bounds, sample):
         for span in spans or []:
             start, end = (origin + len(text[:point].encode()) for point in (span.start, span.end))
-            touched = slice(tokens.ends.searchsorted(start, "right"), tokens.starts.searchsorted(end))
-            labels[touched] = kinds.index(span.kind) + 1
+            low, high = tokens.ends.searchsorted(start, "right"), tokens.starts.searchsorted(end)
+            labels[low:high] = kinds.index(span.kind) + 1
     return Tagger(kinds, Crf.train(_TEMPLATES, tokens.attributes, tokens.line_lengths, labels))
 
 
@@ -91,7 +91,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, redact: bool = False) ->
         return [certain, spans, *([list(map(_redacted, each, spans))] if redact else [])]
 
     columns = f"pattern_spans {_SPANS}, spans {_SPANS}" + (", redacted string" if redact else "")
-    return map_texts(docs.select("doc_id", docs["text"].cast("string").alias("text")), find, columns)
+    return map_texts(docs.selectExpr("doc_id", "string(text) AS text"), find, columns)
 
 
 def _decoded(text: bytes) -> str:

@@ -38,7 +38,14 @@ _KINDS = {
     "national_id": (["###-##-####"], ["{}", "SSN {}", "ssn: {}"]),
     "secret": (
         ["&" * 32, "&" * 40, "&" * 64, "*" * 24, "*" * 40, "^^^^#^#^^##^^^#^^#^^", "~_" + "*" * 30],
-        ['token = "{}"', "token={}", "api_key = '{}'", '"secret": "{}"', "password: {}", "Bearer {}"],
+        [
+            'token = "{}"',
+            "token={}",
+            "api_key = '{}'",
+            '"secret": "{}"',
+            "password: {}",
+            "Bearer {}",
+        ],
     ),
     "name": (["^~ ^~"], ["Mr. {},", "Mrs. {},", "Ms. {},", "Dr. {},", "name is {}.", "Name: {};"]),
     "address": (

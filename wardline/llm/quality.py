@@ -44,7 +44,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         ``doc_id``, the counts of :func:`text_statistics`, ``base_failed`` for the fixed rules,
         ``kept``, and ``distance``, which is null if the whole group fails the fixed rules.
     """
-    return _verdicts(docs, rules).select("row.doc_id", "counts.*", "base_failed", "kept", "distance")
+    verdicts = _verdicts(docs, rules)
+    return verdicts.select("row.doc_id", "counts.*", "base_failed", "kept", "distance")
 
 
 def keep_good_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -23,6 +23,8 @@ _BINS_PER_DOUBLING = 16
 _SMALLEST_DISTANCE = 2.0**-10
 # A step that lowers no group's determinant by more than this share is the last.
 _TOLERANCE = 0.01
+# A handful is usual. This only stops groups that the binning tips back and forth for ever.
+_MAX_STEPS = 100
 
 
 def robust_distances(points: DataFrame, dimensions: int, cutoff: float) -> DataFrame:
@@ -38,7 +40,7 @@ def robust_distances(points: DataFrame, dimensions: int, cutoff: float) -> DataF
     fitted = points.where("fit").select("group", "vector")
     sums = _sums(dimensions)
     estimates = stage(_estimates(fitted.groupBy("group").agg(*sums), dimensions))
-    while True:
+    for _ in range(_MAX_STEPS):
         half = _nearest_half(_measured(fitted, estimates, dimensions), dimensions)
         estimates, seen = stage_observed(
             _estimates(half, dimensions), gain=F.max(F.col("previous") - F.col("log_determinant"))

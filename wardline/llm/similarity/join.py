@@ -64,15 +64,15 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         labels = _connect(sets, probes, members, similarity)
         group = F.coalesce(F.unhex(F.hex("label")), "digest").alias("group")
         placed = stage(profiles.rows.join(labels, "digest", "left").select("row", "size", group))
-    first = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"]
+    first = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"].alias("first")
     linkable = placed.where("size > 0")
-    groups = linkable.groupBy("group").agg(first.alias("first"), F.count("*").alias("component_size"))
+    groups = linkable.groupBy("group").agg(first, F.count("*").alias("component_size"))
     alone = placed.where("size = 0").selectExpr("*", "row AS first", "1L AS component_size")
     return linkable.join(groups, "group").unionByName(alone)
 
 
 def _with_texts(survivors: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give each set its ``text``, and a ``set_id`` that rises with its number of private segments."""
+    """Give each set its ``text``, and a ``set_id`` that rises with its private segments."""
     rank = F.shiftleft(F.least("private", F.lit(2**13 - 1)), 50)
     sets = texts.join(survivors, "row").dropDuplicates(["row"])
     return sets.select(
@@ -88,7 +88,7 @@ def _with_texts(survivors: DataFrame, texts: DataFrame) -> DataFrame:
 def _connect(
     sets: DataFrame, probes: DataFrame, members: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Each set's ``digest`` with a ``label`` that it shares with exactly the sets connected to it."""
+    """Each set's ``digest`` with a ``label`` that only the sets connected to it share."""
     hubs = members.groupBy("list").agg(F.min("set_id").alias("partner"))
     likeliest = (
         probes.join(hubs, "list")

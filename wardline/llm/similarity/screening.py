@@ -24,6 +24,7 @@ from wardline.llm.texts import Texts, map_texts, small_batches
 from wardline.sources.scratch import stage_observed
 
 _ENTRIES_PER_BUCKET = 2**20
+_PROFILE = "size long, digest binary, tag long, filled array<long>, allowed array<long>, tight long"
 _PACKET = "bucket int, owners binary, values binary"
 
 
@@ -60,9 +61,8 @@ def profile(texts: DataFrame, similarity: Similarity) -> Profiles:
         digests = sets.digests()
         return [sets.sizes, digests, _tags(digests), filled.tolist(), allowed.tolist(), tight]
 
-    columns = "size long, digest binary, tag long, filled array<long>, allowed array<long>, tight long"
     rows, totals = stage_observed(
-        map_texts(texts, describe, columns),
+        map_texts(texts, describe, _PROFILE),
         filled=F.expr("sum(filled[0] + filled[1])"),
         tight=F.bit_or("tight"),
     )
@@ -83,8 +83,9 @@ def screen(texts: DataFrame, profiles: Profiles, similarity: Similarity) -> Data
     counts = _by_bucket(signatures, buckets, lambda some: _count_shared(some, buckets), _PACKET)
     shared = _by_bucket(counts, buckets, _add_up, "tag long, shared array<long>")
 
-    private = [F.col("filled")[n] - F.zeroifnull(F.col("shared")[n]) for n in (0, 1)]
-    at_home, below = ((F.col("filled")[n] > 0) & (private[n] <= F.col("allowed")[n]) for n in (0, 1))
+    filled, allowed = F.col("filled"), F.col("allowed")
+    private = [filled[band] - F.zeroifnull(F.col("shared")[band]) for band in (0, 1)]
+    at_home, below = ((filled[band] > 0) & (private[band] <= allowed[band]) for band in (0, 1))
     return (
         profiles.rows.join(shared, "tag", "left")
         .withColumns({"at_home": at_home, "below": below})

@@ -32,7 +32,8 @@ class Sets(NamedTuple):
 def hashed_sets(texts: Texts, width: int) -> Sets:
     """Shingles as 64-bit hashes, which mean the same in every batch."""
     words = texts.words(NOT_SPACE)
-    padded, starts, counts = _windows(texts.lowered().hashes(words.starts, words.ends), words, width)
+    hashes = texts.lowered().hashes(words.starts, words.ends)
+    padded, starts, counts = _windows(hashes, words, width)
     return _distinct(window_hashes(padded, width)[starts], counts)
 
 

@@ -104,7 +104,9 @@ class TokenShards:
 
         return self._ask(locate, "position long, doc_id long, offset long")
 
-    def _ask(self, answer: Callable[[Shard, int], list], columns: str, of: str = "true") -> DataFrame:
+    def _ask(
+        self, answer: Callable[[Shard, int], list], columns: str, where: str = "true"
+    ) -> DataFrame:
         location, schema = self._location, StructType.fromDDL(columns)
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +117,7 @@ class TokenShards:
 
         # The manifest is tiny next to the work, so Spark must be told how many tasks to use.
         tasks = shuffle_partitions(self.manifest.sparkSession)
-        listed = self.manifest.where(of).select("file", "start").repartition(tasks, "start")
+        listed = self.manifest.where(where).select("file", "start").repartition(tasks, "start")
         return listed.mapInArrow(visit, schema)
 
 

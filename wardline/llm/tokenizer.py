@@ -1,4 +1,4 @@
-"""Encoding with the ``tokenizers`` library inside tasks, without encoding any word twice.
+"""Encoding with the ``tokenizers`` library inside tasks, remembering the ids of each word.
 
 Common BPE tokenizers split a text into words before they merge anything. A text can then be cut
 wherever they are certain to split, and the ids of its pieces put end to end are the ids of the
@@ -205,7 +205,7 @@ class _WordModel:
 
 
 class SharedTokenizer:
-    """A tokenizer file of a few megabytes, broadcast so that executors need no copy of their own."""
+    """A tokenizer file of a few megabytes, broadcast so that executors need no copy."""
 
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
@@ -242,10 +242,11 @@ def _splits_words(settings: dict) -> bool:
         pieces = len(piece_edges(Texts.joined([b"a" + token["content"].encode()]))) - 1
         return pieces == 1 and not (token["lstrip"] or token["rstrip"] or token["single_word"])
 
+    normalizers = _steps(settings["normalizer"], "normalizers")
     splitters = _steps(settings["pre_tokenizer"], "pretokenizers")
     return (
         any(step == _WORD_SPLIT or step.get("use_regex") for step in splitters[:1])
         and all(step == _WORD_SPLIT or is_byte_level(step) for step in splitters)
-        and all(step in _LOCAL_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
+        and all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and all(map(stays_in_one_piece, settings["added_tokens"]))
     )

@@ -93,7 +93,7 @@ class WaveletMatrix:
         return cls(len(ids), alphabet.astype(np.int32), planes)
 
     def decode(self) -> np.ndarray:
-        """All ids, by undoing each reordering. For many, this is far cheaper than :meth:`access`."""
+        """All ids, by undoing each reordering. That is far cheaper than :meth:`access`."""
         symbols = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
         earlier = np.empty_like(symbols)
         for shift, plane in enumerate(reversed(self.planes)):
