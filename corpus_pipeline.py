@@ -20,7 +20,7 @@ from wardline.sources.scratch import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or outliers of their language and source."""
+    """Drop short and repetitive documents, and the outliers of each language and source."""
     return keep_good_quality(docs)
 
 
