@@ -31,6 +31,7 @@ from wardline.sources.exports import export_streams, restore_exports, split_by_f
 from wardline.sources.extract import Extract
 from wardline.sources.messages import folder_messages, from_kafka_records, to_kafka_records
 from wardline.streaming.ingest import ingest
+from wardline.streaming.runner import run_stream
 
 
 def admission_messages(spark, payloads):
@@ -88,6 +89,14 @@ def test_a_batch_repeated_after_a_failure_lands_once(spark, warehouse, tmp_path,
         assert_same_rows(warehouse.read(feed.bronze), expected)
 
 
+def test_a_stream_outlasts_the_folding_of_its_list_of_files(spark, warehouse, tmp_path):
+    for number in range(12):
+        add_file(tmp_path / "100% of the log", FEED_MESSAGES, [message(number, None, None)])
+    file_by_file, seen = folder_messages(spark, f"{tmp_path}/100% of the log", 1), []
+    run_stream(file_by_file, warehouse, "count", lambda batch, load: seen.append(batch.count()))
+    assert seen == [1] * 12
+
+
 def test_ingestion_can_run_until_it_is_stopped(spark, warehouse, tmp_path):
     add_file(tmp_path / "log", FEED_MESSAGES, [message(1, ADMISSIONS.topic, "{}")])
     messages = folder_messages(spark, str(tmp_path / "log"))

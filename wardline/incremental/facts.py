@@ -85,7 +85,7 @@ class FactUpdate:
 
     @property
     def changed(self) -> DataFrame:
-        return self.added.unionByName(self.withdrawn)
+        return stack([self.added, self.withdrawn])
 
     @cached_property
     def changed_days(self) -> set[date | None]:
@@ -115,7 +115,7 @@ class FactStore:
     def insert_unseen(self, deliveries: DataFrame, load: Load) -> FactUpdate:
         """Add the events whose id is not stored yet. A stored fact is never changed."""
         arrived, _ = self._begin(deliveries, load)
-        return self._insert(arrived, self.facts.table.no_rows(), load)
+        return self._insert(arrived, arrived.limit(0), load)
 
     def keep_first_copies(self, deliveries: DataFrame, load: Load) -> FactUpdate:
         """Like :meth:`insert_unseen`, but a copy loaded before the stored one replaces it.
@@ -123,17 +123,20 @@ class FactStore:
         The table then equals a full rebuild in whatever order the deliveries come.
         """
         arrived, earlier = self._begin(deliveries, load)
-        withdrawn = self.facts.table.no_rows()
+        withdrawn = arrived.limit(0)
         if earlier:
             outranked = _outranked_by(arrived, self.facts.read(earlier))
-            withdrawn = revise(self.facts.table, outranked, withdrawn, load).drop(CHANGE)
+            withdrawn = revise(self.facts.table, outranked, outranked.limit(0), load).drop(CHANGE)
         return self._insert(arrived, withdrawn, load)
 
     def _begin(self, deliveries: DataFrame, load: Load) -> tuple[DataFrame, list[Run]]:
         """The facts of the deliveries, and the runs of earlier loads."""
         self.warehouse.claim(self.spec, load.job)
-        for table in filter(None, (self.facts, self._ids, self._by_patient)):
-            table.compact(load.load_id)
+        step = f"{self.spec.name}-arrivals"
+        # The later steps of an interrupted attempt refer to the runs as they were then.
+        if not load.has_done(step):
+            for table in filter(None, (self.facts, self._ids, self._by_patient)):
+                table.compact(load.load_id)
         placement = {
             "event_day": day_number(self._time),
             "event_month": month_of(calendar_day(self._time)),
@@ -142,7 +145,7 @@ class FactStore:
         facts = self._build_facts(deliveries).withColumns(placement)
         facts = facts.select(*(name for name in facts.columns if name in self.spec.columns))
         earlier = self.facts.before(load.load_id)
-        return load.once(f"{self.spec.name}-arrivals", facts) if earlier else facts, earlier
+        return load.once(step, facts) if earlier else facts, earlier
 
     def _insert(self, arrived: DataFrame, withdrawn: DataFrame, load: Load) -> FactUpdate:
         known = self._ids.lookup(arrived, self._ids.before(load.load_id))
