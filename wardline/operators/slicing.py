@@ -74,9 +74,11 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     if row_count < min_hot_rows:
         return None
 
-    # With a tenth to spare, chance in the sample cannot reach the limit and leave a slice uncut.
-    slices = min(MAX_CUTS * 9 // 10, _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
+    slices = min(MAX_CUTS, _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
     slice_rows = math.ceil(row_count / slices) or 1
+    if slice_rows > _SAMPLED_ROWS_PER_SLICE:
+        # With a tenth to spare, chance in the sample cannot reach the limit and lose a cut.
+        slice_rows = max(slice_rows, math.ceil(1.1 * row_count / MAX_CUTS))
     hot_rows = max(min_hot_rows, _SLICES_OF_A_HOT_KEY * slice_rows)
     stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     of_key = Window.partitionBy(*keys)
