@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, smallest, words
+from tests.plan_checks import plan_of
 from wardline.llm.similarity.join import keep_one_of_each_group, similarity_groups
 from wardline.llm.similarity.probing import build_index, choose_probes, list_members
 from wardline.llm.similarity.screening import profile
@@ -97,7 +98,9 @@ def test_one_row_of_each_group_stays_and_an_exact_tie_is_a_link(spark):
     seven, other = " ".join(words(7, 0)), " ".join(words(6, 1))
     stay = [(1, f"{seven} more"), (3, other), (4, f"{other} more"), (5, None), (6, ""), (None, "x")]
     go = [(2, seven), (3, other), (None, seven), (7, other.replace(" ", "\n "))]
-    docs = documents(spark, go + stay)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(session, go + stay)
     kept = keep_one_of_each_group(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and plan_of(kept).count("Exchange") == 2
     assert_same_rows(kept.select("doc_id", "text"), stay)

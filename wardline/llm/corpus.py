@@ -21,8 +21,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def row_key(docs: DataFrame) -> Column:
     """``row``: tells apart different texts under one id, and joins also where the id is null."""
-    text_hash = F.xxhash64(docs["text"]).alias("text_hash")
-    return F.struct(docs["doc_id"].cast("long").alias("doc_id"), text_hash).alias("row")
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]))
+    # This is its type once stored. A join that had to cast it would hide its partitioning.
+    return key.cast("struct<doc_id: long, text_hash: long>").alias("row")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
