@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from wardline.llm.corpus import freeing_shuffles, keyed_texts, row_key
 from wardline.llm.sorted_runs import SortedRuns
 from wardline.llm.texts import Texts, map_texts
-from wardline.sources.scratch import new_folder, stage, stage_counted
+from wardline.sources.folders import TemporaryFolder
+from wardline.sources.scratch import discard, shared_folder, stage, stage_counted
 
 MIN_KEY_LENGTH = 10
 BATCHES = 3
@@ -63,7 +64,8 @@ def _cleaned_corpus(docs: DataFrame, min_length: int, batches: int, fanout: int)
     spark = docs.sparkSession
     lines, count = stage_counted(_hashed_lines(docs, min_length))
     buckets = max(count // _LINES_PER_BUCKET, spark.sparkContext.defaultParallelism)
-    seen = SortedRuns(spark, new_folder(spark), buckets, fanout)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    seen = SortedRuns(spark, folder.path, buckets, fanout)
     shares = [number / batches for number in range(1, batches)]
     cuts = lines.agg(F.percentile_approx("doc_id", shares)).first()[0] if shares else None
     batch_of_line = sum(
@@ -73,7 +75,10 @@ def _cleaned_corpus(docs: DataFrame, min_length: int, batches: int, fanout: int)
         repeats = [
             _repeats(lines.where(batch_of_line == batch), seen, batch) for batch in range(batches)
         ]
-        return _cleaned(docs, reduce(DataFrame.union, repeats))
+        cleaned = _cleaned(docs, reduce(DataFrame.union, repeats))
+    discard(lines)
+    folder.remove()
+    return cleaned
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:

@@ -16,7 +16,7 @@ from wardline.llm.similarity.segments import Similarity
 from wardline.llm.similarity.verifying import verify_lists, verify_pairs
 from wardline.operators.graphs import component_labels
 from wardline.operators.picking import first_per_key
-from wardline.sources.scratch import stage, stage_counted
+from wardline.sources.scratch import discard, stage, stage_counted
 
 # Lists up to this length give candidate pairs, and longer ones are compared in blocks.
 _SHORT_LIST = 8
@@ -64,6 +64,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         labels = _connect(sets, probes, members, similarity)
         group = F.coalesce(F.unhex(F.hex("label")), "digest").alias("group")
         placed = stage(profiles.rows.join(labels, "digest", "left").select("row", "size", group))
+    discard(profiles.rows, sets, index, probes, members)
     first = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"].alias("first")
     linkable = placed.where("size > 0")
     groups = linkable.groupBy("group").agg(first, F.count("*").alias("component_size"))
