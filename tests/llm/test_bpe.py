@@ -18,6 +18,7 @@ from wardline.llm.tokenizer import Encoder, SharedTokenizer
 
 FRAGMENTS = [
     *"  \n\t\r\x0b\x1c\x85    　̸́aAsé×ÿΣİя中🙂7.,;:!?'<=",
+    *')"#$%&*',
     *("'s", "'ll", "word", " the", "\n\n", "<|endoftext|>", "<|startoftext|>"),
 ]
 

@@ -42,7 +42,7 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
-_BREAKS, _MARKS = b" \t\r\n", b".,;:!?"
+_BREAKS, _MARKS = b" \t\r\n", b'.,;:!?)"#$%&*'
 
 
 def _endings(characters: str) -> np.ndarray:
