@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import prose
+from tests.plan_checks import plan_of
 from wardline.llm.chat import ChatTemplate, format_chats, read_chats, summarize_chats
 
 CONTROLS = [*ChatTemplate().marks, "<|endoftext|>"]
@@ -17,7 +18,7 @@ OPENING, SEPARATING, CLOSING = range(50257, 50260)
 
 def turns(spark, rows):
     given_rows = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    clashing = {name: F.lit("x") for name in ("part", "end", "length")}
+    clashing = {name: F.lit("x") for name in ("part", "end", "length", "bytes", "whole", "total")}
     return given_rows.withColumns(clashing).coalesce(2)
 
 
@@ -48,9 +49,10 @@ def test_odd_and_endless_conversations_come_back_unchanged(spark, byte_tokenizer
         None: [(0, "assistant", prose(30_000, 0))],
     }
     rows = [(conv_id, *turn) for conv_id, own in chats.items() for turn in reversed(own)]
-    formatted = format_chats(turns(spark, rows), byte_tokenizer, part_tokens=500)
+    formatted = format_chats(turns(spark, rows), byte_tokenizer, part_bytes=500)
     parts = formatted.collect()
     assert sum(part.conv_id == 4 for part in parts) > 10
+    assert {part.conv_id for part in parts if part.whole} == {1, 2, 3, None}
     assert sum(token >= 50256 for part in parts for token in part.input_ids) == 3 * len(rows)
 
     def summary(conv_id, own):
@@ -61,3 +63,21 @@ def test_odd_and_endless_conversations_come_back_unchanged(spark, byte_tokenizer
 
     read_back = summarize_chats(read_chats(formatted, byte_tokenizer)).drop("formatted_chars")
     assert_same_rows(read_back, map(summary, chats, chats.values()))
+
+
+def test_stored_chats_read_back_like_fresh_ones(spark, byte_tokenizer, tmp_path):
+    rows = [(n % 7, n, ("user", "assistant")[n % 2], prose(n % 7 * 9, n)) for n in range(70)]
+    formatted = format_chats(turns(spark, rows), byte_tokenizer, part_bytes=1500)
+    formatted.write.parquet(str(tmp_path / "chats"))
+    both = (spark.read.parquet(str(tmp_path / "chats")), formatted)
+    assert_same_rows(*(summarize_chats(read_chats(chats, byte_tokenizer)) for chats in both))
+
+
+def test_the_turns_are_shuffled_once(spark, byte_tokenizer):
+    formatted = format_chats(turns(spark, [(1, 0, "user", "Hi")]), byte_tokenizer)
+    assert plan_of(formatted).count("Exchange") == 1
+
+
+def test_no_turns_give_no_rows(spark, byte_tokenizer):
+    formatted = format_chats(turns(spark, []), byte_tokenizer)
+    assert summarize_chats(read_chats(formatted, byte_tokenizer)).collect() == []

@@ -10,12 +10,12 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice, starmap
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,19 +23,24 @@ from pyspark.sql.types import StructType
 from wardline.llm.arrays import bounds_of, from_lists, ranges, to_lists
 from wardline.llm.texts import BATCH_BYTES, Texts, small_batches, weighed_batches
 from wardline.llm.tokenizer import Encoder, SharedTokenizer
-from wardline.operators.timeline import annotate, running_sum
-from wardline.sources.scratch import stage
+from wardline.operators.timeline import annotate, running_sum, total_count
 
-PART_TOKENS = 2**16
+PART_BYTES = 2**18
 
+_PART = ["conv_id", "part", "whole"]
+_FORMATTED = (
+    "conv_id long, part long, whole boolean, input_ids array<int>, loss_mask array<boolean>"
+)
 _PARSED = (
-    "conv_id long, part long, turns array<struct<role: string, text: string>>, "
+    "conv_id long, part long, whole boolean, turns array<struct<role: string, text: string>>, "
     "loss_text string, formatted string"
 )
 _SUMMARY = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long"
 )
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+_SUMMARIES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -71,46 +76,29 @@ def format_chats(
     turns: DataFrame,
     tokenizer_path: str,
     template: ChatTemplate = ChatTemplate(),
-    part_tokens: int = PART_TOKENS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Format the rows of ``turns``, which has ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A null role or text is empty, and null ids form one conversation. Null turn numbers come last,
-    ties are ordered by role and a hash of the text, and repeated rows all appear.
+    ties are ordered by role and a hash of the text, and repeated rows all appear. Other columns are
+    ignored, and no turns give no rows.
 
     Returns:
-        ``conv_id``, ``part``, ``input_ids`` and ``loss_mask``. A conversation is one row, with part
-        0, unless it exceeds ``part_tokens``. It then goes on in further parts, cut between turns,
-        so that no row or task has to hold an unbounded conversation.
+        ``conv_id``, ``part``, ``whole``, ``input_ids`` and ``loss_mask``. A conversation is one
+        ``whole`` row, with part 0, unless its text exceeds ``part_bytes``. It then goes on in
+        further parts, cut between turns, so that no row or task holds an unbounded conversation.
     """
     tokenizer = SharedTokenizer(turns.sparkSession, tokenizer_path)
-    order = ["unnumbered", "turn", "role", "text_hash"]
-    given = turns.selectExpr(
-        "bigint(conv_id) AS conv_id",
-        "turn IS NULL AS unnumbered",
-        "turn",
-        "coalesce(string(role), '') AS role",
-        "xxhash64(coalesce(string(text), '')) AS text_hash",
-        "coalesce(string(text), '') AS text",
-    )
-    added = StructType.fromDDL("input_ids array<int>, loss_mask array<boolean>")
-    schema = StructType([*given.drop("text").schema, *added])
+    schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "role", "text"):
-            roles, texts = batch["role"].to_pylist(), batch["text"].to_pylist()
-            assembled = _assemble(roles, texts, tokenizer.encoder, template)
-            yield pa.record_batch([*batch.drop_columns("text").columns, *assembled], schema.names)
-
-    encoded = stage(given.mapInArrow(assemble, schema).withColumn("length", F.size("input_ids")))
-    placed = annotate(encoded, ["conv_id"], order, end=running_sum("length"))
-    in_order = F.sort_array(F.collect_list(F.struct("end", "input_ids", "loss_mask")))
-    return (
-        placed.groupBy("conv_id", F.expr(f"(end - length) DIV {part_tokens:d}").alias("part"))
-        .agg(in_order.alias("turns"))
-        .withColumns({name: F.flatten(f"turns.{name}") for name in added.names})
-        .drop("turns")
-    )
+        for given in batches:
+            for batch in weighed_batches(given, given["bytes"].to_numpy(), BATCH_BYTES):
+                assembled = _assemble(batch["turns"], tokenizer.encoder, template)
+                yield pa.record_batch([*batch.select(_PART).columns, *assembled], schema=schema)
+
+    return _parts(turns, part_bytes).mapInArrow(assemble, _FORMATTED)
 
 
 def read_chats(
@@ -119,44 +107,75 @@ def read_chats(
     """Decode the result of :func:`format_chats`. With a byte-level tokenizer, nothing is lost.
 
     Returns:
-        ``conv_id``, ``part``, its ``turns`` with ``role`` and ``text``, ``loss_text``, which is
-        all text under the mask, and ``formatted``, the escaped form with its marks spelled out.
+        ``conv_id``, ``part``, ``whole``, the ``turns`` with ``role`` and ``text``, ``loss_text``,
+        which is all text under the mask, and ``formatted``, the escaped form with spelled marks.
     """
     tokenizer = SharedTokenizer(formatted.sparkSession, tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(_PARSED))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            lengths, _ = from_lists(whole["input_ids"])
-            for batch in weighed_batches(whole, lengths, BATCH_BYTES // 4):
+        for given in batches:
+            lengths, _ = from_lists(given["input_ids"])
+            for batch in weighed_batches(given, lengths, BATCH_BYTES // 4):
                 parsed = _parse(batch, tokenizer.encoder, template)
-                yield pa.record_batch([batch["conv_id"], batch["part"], *parsed], schema=schema)
+                yield pa.record_batch([*batch.select(_PART).columns, *parsed], schema=schema)
 
-    return formatted.select("conv_id", "part", "input_ids", "loss_mask").mapInArrow(parse, _PARSED)
+    return formatted.select(*_PART, "input_ids", "loss_mask").mapInArrow(parse, _PARSED)
 
 
 def summarize_chats(parsed: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests per conversation of :func:`read_chats`, to compare runs by.
 
-    A digest cannot be computed in pieces, so a conversation's parts pass through one task. They are
-    streamed, and never held together.
+    A whole conversation is digested where it lies. A digest cannot be computed in pieces, so the
+    parts of a longer one pass through one task. They are streamed, and never held together.
     """
     schema = to_arrow_schema(StructType.fromDDL(_SUMMARY))
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for some in small_batches(batches, "loss_text") for part in some.to_pylist())
-        summaries = [_summary(*each) for each in groupby(parts, itemgetter("conv_id"))]
-        yield pa.RecordBatch.from_pylist(summaries, schema)
-
-    narrow = parsed.withColumn("formatted", F.length("formatted"))
+        parts = (part for some in small_batches(batches, "turns") for part in some.to_pylist())
+        summaries = starmap(_summary, groupby(parts, itemgetter("conv_id")))
+        while some := list(islice(summaries, _SUMMARIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("whole"), F.sha2(text, 256)).otherwise(text)
+
+    end = F.lit("\n")
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
+    narrow = parsed.select(
+        *_PART,
+        F.size("turns").alias("n_turns"),
+        F.length("loss_text").alias("loss_chars"),
+        F.length("formatted").alias("formatted_chars"),
+        digest_if_whole(F.concat_ws("", listed)).alias("turns"),
+        digest_if_whole(F.col("loss_text")).alias("loss"),
+    )
     ordered = narrow.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(summarize, _SUMMARY)
 
 
+def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Each part's ``turns`` in order, and their ``bytes``, in which a mark counts as one."""
+    given = turns.selectExpr(
+        "bigint(conv_id) AS conv_id",
+        "turn",
+        "coalesce(string(role), '') AS role",
+        "coalesce(string(text), '') AS text",
+    ).withColumn("bytes", F.octet_length("role") + F.octet_length("text") + 3)
+    order = [F.isnull("turn"), "turn", "role", F.xxhash64("text")]
+    placed = annotate(given, ["conv_id"], order, end=running_sum("bytes"), total=total_count())
+    return placed.groupBy("conv_id", F.expr(f"(end - bytes) DIV {part_bytes:d} AS part")).agg(
+        (F.count("*") == F.max("total")).alias("whole"),
+        F.sum("bytes").alias("bytes"),
+        F.sort_array(F.collect_list(F.struct("end", "role", "text"))).alias("turns"),
+    )
+
+
 def _assemble(
-    roles: list[str], texts: list[str], encoder: Encoder, template: ChatTemplate
+    parts: pa.ListArray, encoder: Encoder, template: ChatTemplate
 ) -> tuple[pa.Array, pa.Array]:
-    """The ids and the mask of each turn."""
+    """The ids and the mask of each list of turns."""
+    roles, texts = (parts.flatten().field(name).to_pylist() for name in ("role", "text"))
 
     def encoded(segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
         escaped = [template.escape(each, encoder.special_tokens).encode() for each in segments]
@@ -178,7 +197,8 @@ def _assemble(
     switches = np.zeros(len(ids) + 1, np.int8)
     switches[separating[trained] + 1] += 1
     switches[closing[trained] + template.train_closing] -= 1
-    return to_lists(lengths, ids), to_lists(lengths, switches.cumsum()[:-1] > 0)
+    per_part = np.diff(bounds_of(lengths)[bounds_of(parts.value_lengths().to_numpy())])
+    return to_lists(per_part, ids), to_lists(per_part, switches.cumsum()[:-1] > 0)
 
 
 def _parse(parts: pa.RecordBatch, encoder: Encoder, template: ChatTemplate) -> list[list]:
@@ -206,13 +226,12 @@ def _parse(parts: pa.RecordBatch, encoder: Encoder, template: ChatTemplate) -> l
 
 
 def _summary(conv_id: int | None, parts: Iterator[dict]) -> dict:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    summary = {"conv_id": conv_id} | dict.fromkeys(_COUNTS, 0)
+    running = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
     for part in parts:
-        turns.update("".join(f"{t['role']}\n{t['text']}\n" for t in part["turns"]).encode())
-        loss.update(part["loss_text"].encode())
-        counts["n_turns"] += len(part["turns"])
-        counts["loss_chars"] += len(part["loss_text"])
-        counts["formatted_chars"] += part["formatted"]
-    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-    return {"conv_id": conv_id} | counts | digests
+        for name in _COUNTS:
+            summary[name] += part[name]
+        for name, digest in running.items():
+            digest.update(part[name].encode())
+            summary[f"{name}_sha256"] = part[name] if part["whole"] else digest.hexdigest()
+    return summary
