@@ -5,6 +5,7 @@ from pathlib import Path
 from random import Random
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,6 +50,14 @@ def test_encoding_piece_by_piece_is_exact(both, texts):
     assert encoder.decode(*encoded).to_pylist() == library.decode_batch(expected, False)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.integers(0, 255) | st.integers(0, 50_256), max_size=5), max_size=3))
+def test_any_ids_decode_like_the_library_even_within_a_character(both, each):
+    encoder, library = both
+    lengths, ids = (np.array(values, np.int64) for values in ([*map(len, each)], sum(each, [])))
+    assert encoder.decode(lengths, ids).to_pylist() == library.decode_batch(each, False)
+
+
 def test_joins_are_repaired_wherever_they_fall(both):
     random, (encoder, library) = Random(0), both
     texts = ["".join(random.choices(FRAGMENTS, k=random.randrange(400))) for _ in range(600)]

@@ -9,6 +9,8 @@ other tokenizer is given whole texts.
 import codecs
 import json
 import os
+from contextlib import suppress
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -17,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.decoders import ByteLevel
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from wardline.llm.arrays import bounds_of, to_lists
@@ -143,9 +146,24 @@ class Encoder:
         all_known = not self._tokens.null_count and np.all((ids >= 0) & (ids < len(self._tokens)))
         if self._tokenizer.decoder is None and all_known:
             return pc.binary_join(to_lists(lengths, self._tokens.take(ids)), " ")
+        if isinstance(self._tokenizer.decoder, ByteLevel) and all_known:
+            joined = pc.binary_join(to_lists(lengths, self._token_bytes.take(ids)), b"")
+            # Ids that spell a broken character are left to the library, which replaces it.
+            with suppress(pa.ArrowInvalid):
+                return joined.cast(pa.string())
         each = [part[part >= 0].tolist() for part in np.split(ids, bounds_of(lengths)[1:])[:-1]]
         return pa.array(self._tokenizer.decode_batch(each, skip_special_tokens=False), pa.string())
 
+    @cached_property
+    def _token_bytes(self) -> pa.Array:
+        """What the tokens of a byte-level vocabulary stand for. Other tokens mean themselves."""
+        letters = set(_BYTE_LETTERS)
+        each = (
+            bytes(map(_BYTE_LETTERS.index, token)) if letters.issuperset(token) else token.encode()
+            for token in self._tokens.to_pylist()
+        )
+        return pa.array(each, pa.binary())
+
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Have the library encode new pieces, and return their entries in the memory."""
         is_plain = pc.match_substring_regex(pieces.view(pa.large_string()), _PLAIN_WORD)
