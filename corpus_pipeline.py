@@ -16,7 +16,7 @@ from wardline.llm.quality import keep_good_quality
 from wardline.llm.queries import WORD_TOKENIZER, token_digests
 from wardline.llm.similarity.join import keep_one_of_each_group
 from wardline.llm.tokenizer import tokenizer_file
-from wardline.sources.scratch import stage
+from wardline.sources.scratch import discard, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result in shared scratch space."""
+    """Apply all stages to the table ``documents``.
+
+    Each result is stored in shared scratch space, and freed once the next one is complete.
+    """
     docs = read_table(spark, sf_dir, "documents")
     with freeing_shuffles(spark):
         for _, apply in STAGES:
-            docs = stage(apply(spark, docs, sf_dir))
+            previous, docs = docs, stage(apply(spark, docs, sf_dir))
+            discard(previous)
     return docs

@@ -3,6 +3,7 @@
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -13,6 +14,7 @@ from wardline.llm.chat import format_chats, read_chats, summarize_chats
 from wardline.llm.corpus import read_table
 from wardline.llm.licenses.scan import scan_licenses
 from wardline.llm.statements import statement
+from wardline.sources.folders import Folder
 
 TABLES = ("documents", "benchmark", "pages", "conversations")
 
@@ -91,3 +93,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, word_tokenizer
     library = Tokenizer.from_file(word_tokenizer)
     encoded = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids")
     assert_same_rows(encoded, [(doc_id, library.encode(text).ids) for doc_id, text in kept])
+
+
+def test_the_pipeline_keeps_only_its_input_and_its_last_result(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    files = []
+
+    def doubled(spark, docs, folder):
+        files.append(docs.inputFiles()[0])
+        return docs.withColumn("text", F.repeat("text", 2))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("doubled", doubled)] * 3)
+    assert corpus_pipeline.run(spark, str(tmp_path)).first().text == "a" * 8
+    assert [Folder(spark, file).exists() for file in files] == [True, False, False]
